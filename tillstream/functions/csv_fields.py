@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An RFC 4180 field. The quantifiers are possessive so that long fields need no backtracking stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# An RFC 4180 field, with one group for quoted and one for bare content. The quantifiers are possessive
+# so that long fields need no backtracking stack.
+_FIELD = r'(?:"([^"\n]*+(?:""[^"\n]*+)*+)"|([^",\n]*+))'
 
 INTEGER_TEXT = r"[+-]?[0-9]++"
 DECIMAL_TEXT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -21,15 +22,12 @@ _TEXT_OF_TYPE = {"int": INTEGER_TEXT, "bigint": INTEGER_TEXT, "double": DECIMAL_
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """The fields of a line, still quoted; null unless it has exactly ``count`` well-formed ones."""
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
-    return F.when(well_formed, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")))
-
-
-def unquote(field: Column) -> Column:
-    """The text that a well-formed field stands for; null if that is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    """The unquoted fields of a line if it has exactly ``count`` well-formed ones, else an empty array."""
+    # One match turns each field into a line of its own, which is safe because no line holds a line feed.
+    whole_line = r"\A" + ",".join([_FIELD] * count) + r"\z|(?s:\A.*)"
+    contents = "".join(f"\n${2 * position + 1}${2 * position + 2}" for position in range(count))
+    unquoted = F.replace(F.regexp_replace(line, whole_line, contents), F.lit('""'), F.lit('"'))
+    return F.slice(F.split(unquoted, "\n"), 2, count)
 
 
 def read_as(text: Column, type_name: str, pattern: str | None = None) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.joins import join_summary
 from tillstream.operators.running import with_running
+from tillstream.sources.folders import materialize
 
 
 def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time: str, slice_width: timedelta) -> DataFrame:
@@ -28,7 +29,7 @@ def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time:
         .agg(F.count("*").alias("_events"), *([F.max(F.struct(details)).alias("_details")] if details else []))
         .select(*keys, time, "_events", F.struct(time, *[f"_details.{name}" for name in details]).alias("_event"))
     )
-    timeline = moments.unionByName(instants, allowMissingColumns=True)
+    timeline = materialize(moments.unionByName(instants, allowMissingColumns=True), "timeline")
     is_moment = F.col("_events").isNull()
     known = with_running(
         timeline,

@@ -1,11 +1,14 @@
-"""Row filters for tables and streams: samples and the removal of incomplete rows."""
+"""Row filters: samples, the removal of incomplete rows, and bounds that spare reading a table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
+
+from tillstream.functions import clock
 
 _HASH_RANGE = 1 << 53
 
@@ -15,6 +18,15 @@ def drop_incomplete(frame: DataFrame, columns: Sequence[str] | None = None) -> D
     return frame.dropna(subset=None if columns is None else list(columns))
 
 
+def span_of(frame: DataFrame, column: str) -> Column:
+    """A condition that every value of a frame's column meets, as constant bounds that reach a file scan."""
+    value, kind = F.col(column), frame.schema[column].dataType
+    low, high, nulls = frame.agg(F.min(value), F.max(value), F.count_if(value.isNull())).first()
+    constant = clock.literal if isinstance(kind, TimestampNTZType) else F.lit
+    within = F.lit(False) if low is None else value.between(constant(low), constant(high))
+    return within | value.isNull() if nulls else within
+
+
 def random_sample(frame: DataFrame, share: float, seed: int = 0, identity: Sequence[str] = ()) -> DataFrame:
     """Keep each row with probability ``share``.
 

@@ -43,25 +43,30 @@ def start_spend_alerts(
     costs = known.select("customer_id", hour, "file_date", "line_id", exact_cost().alias("cost"))
 
     def write(rows: DataFrame, delivery: int) -> None:
-        sums = F.sum("cost").alias("total_cost"), F.sum(F.when(F.col("cost") > 0, F.col("cost"))).alias("bought")
-        with cached(rows.groupBy(_KEYS).agg(*sums)) as added:
-            watched = _within_reach(added, totals.read(matching=added), threshold).join(alerts.read(), _KEYS, "left_anti")
-            alerts.append(_first_crossings(join_summary(rows, watched, _KEYS), threshold), delivery)
-            totals.merge(added.drop("bought"), delivery, {"total_cost": F.sum})
+        with cached(_hourly_changes(rows, totals.read_near(rows))) as hours:
+            # Only where the purchases alone would be enough do the lines need to be put in order.
+            watched = hours.where(F.col("at_most") >= threshold).join(alerts.read(), _KEYS, "left_anti")
+            alerts.append(_first_crossings(rows, watched.select(*_KEYS, "before"), threshold), delivery)
+            totals.upsert(hours, delivery)
 
     return LiveTable(alerts, for_each_delivery(costs, totals, write, settings).queries)
 
 
-def _within_reach(added: DataFrame, stored: DataFrame, threshold: Decimal) -> DataFrame:
-    """The hours, with their spend ``before`` the delivery, whose new purchases alone would be enough.
-    Only their lines need to be put in order."""
-    hours = added.drop("total_cost").join(stored, _KEYS, "left").withColumn("before", F.coalesce("total_cost", F.lit(0)))
-    return hours.where(F.col("before") + F.coalesce("bought", F.lit(0)) >= threshold).select(*_KEYS, "before")
+def _hourly_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each hour of ``lines``: its spend ``before`` them, after them, and ``at_most`` in between."""
+    together = lines.unionByName(stored, allowMissingColumns=True).groupBy(_KEYS)
+    before = F.coalesce(F.sum("total_cost"), F.lit(0))
+    hours = together.agg(
+        before.alias("before"),
+        (before + F.sum("cost")).alias("total_cost"),
+        (before + F.sum(F.greatest("cost", F.lit(0)))).alias("at_most"),
+    )
+    return hours.where(F.col("total_cost").isNotNull())
 
 
-def _first_crossings(lines: DataFrame, threshold: Decimal) -> DataFrame:
+def _first_crossings(lines: DataFrame, watched: DataFrame, threshold: Decimal) -> DataFrame:
     block = F.struct("file_date", F.shiftright("line_id", _BLOCK_BITS))
-    priced = lines.where(F.col("cost").isNotNull())
+    priced = join_summary(lines.where(F.col("cost").isNotNull()), watched, _KEYS)
     summed = with_running(priced, _KEYS, ["file_date", "line_id"], block, sums={"so_far": "cost"})
     reached = summed.withColumn("running_cost", F.col("before") + F.col("so_far")).where(F.col("running_cost") >= threshold)
     first = reached.groupBy(_KEYS).agg(F.min(F.struct("file_date", "line_id", "running_cost")).alias("first"))

@@ -48,11 +48,10 @@ class DailySpend:
         if new_lines.isEmpty():
             return []
         changes = materialize(_spend_per_day(new_lines, "file_date").sortWithinPartitions("file_date"), "day-files")
-        files = sorted(changes.groupBy("file_date").agg(F.min("invoice_day"), F.max("invoice_day")).collect())
-        for file_date, first_day, last_day in files:
-            rows = changes.where(F.col("file_date") == file_date).drop("file_date")
-            self.table.merge(rows, file_date, _COMBINE, within=F.col("invoice_day").between(first_day, last_day))
-        return [file[0] for file in files]
+        file_dates = sorted(row.file_date for row in changes.select("file_date").distinct().collect())
+        for file_date in file_dates:
+            self.table.merge(changes.where(F.col("file_date") == file_date).drop("file_date"), file_date, _COMBINE)
+        return file_dates
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -34,30 +34,33 @@ def start_leaderboard(
     boards = VersionedTable(spark, f"{output_folder}/leaderboard", _BOARDS, ["file_date", "place"], "leaderboard")
 
     def write(rows: DataFrame, delivery: int) -> None:
-        hour = clock.floor_time("invoice_date", clock.HOUR).alias("window_start")
-        with cached(rows.groupBy("file_date", "customer_id", hour).agg(F.sum(exact_cost()).alias("total_cost"))) as added:
-            days = [row.file_date for row in added.select("file_date").distinct().collect()]
-            dated = added.where(F.col("window_start").isNotNull())
-            boards.upsert(boards_after(days, totals.read(), dated, size), delivery)
-            totals.merge(dated.drop("file_date"), delivery, {"total_cost": F.sum})
+        days = [row.file_date for row in rows.select("file_date").distinct().collect()]
+        with cached(_standings(totals.read(), rows)) as standings:
+            boards.upsert(_boards(standings, days, size), delivery)
+            totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
 
     job = for_each_delivery(lines.select("file_date", *SPEND_COLUMNS), totals, write, settings)
     return LiveTable(boards, job.queries)
 
 
-def boards_after(days: Sequence[date], totals: DataFrame, added: DataFrame, size: int) -> DataFrame:
-    """The board after each of ``days``, from the ``totals`` before them and what each ``file_date`` added.
+def _standings(totals: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every value that a total takes, ``since`` the file that set it and ``until`` the next that changes it.
 
-    A total stands from the file that last changed it until the next that does. Only the best of the
-    totals that stand over the same span can reach a board, so all days are ranked in one pass.
+    ``since`` is null for a total from before these lines, and ``until`` for one that still stands.
     """
+    hours = lines.groupBy("file_date", "customer_id", clock.window("invoice_date", clock.HOUR))
+    added = hours.agg(F.sum(exact_cost()).alias("total_cost")).withColumn("window_start", F.col("window.start"))
     history = Window.partitionBy(*WINDOW_KEYS).orderBy(F.asc_nulls_first("file_date"))
-    standings = totals.unionByName(added, allowMissingColumns=True).select(
+    return added.unionByName(totals, allowMissingColumns=True).select(
         *WINDOW_KEYS,
         F.sum("total_cost").over(history).alias("total_cost"),
         F.col("file_date").alias("since"),
         F.lead("file_date").over(history).alias("until"),
     )
+
+
+def _boards(standings: DataFrame, days: Sequence[date], size: int) -> DataFrame:
+    """Only the best of the totals that stand over the same span can reach a board, so one pass ranks all days."""
     contenders = top_n_per_group(standings, ["since", "until"], largest_spend_first(), size)
     day = F.col("file_date")
     stands = (F.col("since").isNull() | (F.col("since") <= day)) & (F.col("until").isNull() | (day < F.col("until")))

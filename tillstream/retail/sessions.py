@@ -15,7 +15,7 @@ from tillstream.functions import clock
 from tillstream.retail.spend import SPEND_COLUMNS, totals
 from tillstream.sources.result_tables import VersionedTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery
+from tillstream.streaming.sinks import LiveTable, for_each_delivery
 
 SESSION_GAP = 30 * clock.MINUTE
 
@@ -32,9 +32,8 @@ def start_sessions(
     table = VersionedTable(lines.sparkSession, path, _stretches(known, gap).schema, ["customer_id", "first_time"], name)
 
     def write(rows: DataFrame, delivery: int) -> None:
-        with cached(_stretches(rows, gap)) as new:
-            changes = _session_changes(table.read(matching=new.select("customer_id").distinct()), new, gap)
-            table.upsert(changes, delivery, delete_where=F.col("absorbed"))
+        changes = _session_changes(table.read_near(rows.select("customer_id")), _stretches(rows, gap), gap)
+        table.upsert(changes, delivery, delete_where=F.col("absorbed"))
 
     return for_each_delivery(known, table, write, settings)
 

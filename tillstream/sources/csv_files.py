@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
-from tillstream.functions.csv_fields import read_as, split_fields, unquote
+from tillstream.functions.csv_fields import read_as, split_fields
 from tillstream.sources.file_streams import stream_reader
 
 _RFC_4180 = {"header": True, "escape": '"'}
@@ -64,8 +64,8 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add a text column per name, and ``well_formed``: whether ``raw_line`` has just these fields."""
     # A generator keeps the optimizer from repeating the split inside every later filter and column.
     split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line"), len(names)))))
-    texts = [unquote(F.col("_fields")[position]).alias(name) for position, name in enumerate(names)]
-    return split.select(*lines.columns, F.col("_fields").isNotNull().alias("well_formed"), *texts)
+    texts = [F.nullif(F.get("_fields", position), F.lit("")).alias(name) for position, name in enumerate(names)]
+    return split.select(*lines.columns, (F.size("_fields") > 0).alias("well_formed"), *texts)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -73,13 +73,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Nothing is trimmed, and an empty field is a valid null.
     """
-    values = {field.name: read_as(F.col(field.name), field.dataType.simpleString()) for field in schema}
-    record = F.struct([value.alias(name) for name, value in values.items()])
-    typed = split_lines(lines, schema.names).withColumn("_record", F.explode(F.array(record)))
+    texts = [f"_text_{position}" for position in range(len(schema))]
+    values = [read_as(F.col(text), field.dataType.simpleString()).alias(field.name) for text, field in zip(texts, schema)]
+    typed = split_lines(lines, texts).select("*", F.inline(F.array(F.struct(values))))
     problem = F.when(~F.col("well_formed"), "wrong field count or broken quoting")
-    for name in schema.names:
-        problem = problem.when(F.col(name).isNotNull() & F.col("_record")[name].isNull(), f"unreadable {name}")
-    return typed.select(*lines.columns, "_record.*", problem.alias("problem"))
+    for text, name in zip(texts, schema.names):
+        problem = problem.when(F.col(text).isNotNull() & F.col(name).isNull(), f"unreadable {name}")
+    return typed.select(*lines.columns, *schema.names, problem.alias("problem"))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

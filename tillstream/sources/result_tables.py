@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.filters import span_of
 from tillstream.operators.joins import join_null_safe
-from tillstream.sources.folders import Folder
+from tillstream.sources.folders import Folder, materialize
 from tillstream.sources.schemas import no_rows
 
 _DEFINITION = "_table.json"
@@ -135,9 +136,11 @@ class VersionedTable(ResultTable):
         keys: Sequence[str] = (),
         name: str | None = None,
         max_changes: int = 16,
+        small_bytes: int = 64 << 20,
     ):
         super().__init__(spark, path, schema, list(keys), name)
         self._max_changes = max_changes
+        self._small_bytes = small_bytes
         self._labels: set[str] = set()
         self._current: list[_Version] = []
         for folder_name in self.folder.names():
@@ -152,21 +155,20 @@ class VersionedTable(ResultTable):
     def has(self, label: object) -> bool:
         return label is not None and _label_text(label) in self._labels
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in its key columns."""
-        versions = self._current
-        if not versions:
-            return no_rows(self.spark, self.schema)
-        stored = StructType(list(self.schema)).add(_DELETED, "boolean").add("version", "string")
-        paths = [f"{self.path}/{version.folder_name}" for version in versions]
-        rows = self.spark.read.schema(stored).option("basePath", self.path).parquet(*paths)
-        if matching is not None:
-            rows = join_null_safe(rows, matching, [key for key in self.keys if key in matching.columns], "left_semi")
-        if len(versions) > 1:
-            number = F.substring_index("version", "-", 1).cast("long")
-            values = [name for name in [*self.schema.names, _DELETED] if name not in self.keys]
-            rows = rows.groupBy(self.keys).agg(*[F.max_by(name, number).alias(name) for name in values])
-        return rows.where(F.col(_DELETED).isNull()).select(self.schema.names)
+    def read(self) -> DataFrame:
+        return self._latest(self._stored())
+
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with a row of ``wanted`` in the key columns that it has.
+
+        A small table is returned whole. Of a large one, only the span of the first such key is read,
+        and rows of other keys are discarded before anything else is done with them.
+        """
+        if sum(map(self._size, self._current)) <= self._small_bytes:
+            return self.read()
+        keys = [key for key in self.keys if key in wanted.columns]
+        wanted = materialize(wanted.select(keys).distinct(), "wanted-keys")
+        return self._latest(join_null_safe(self._stored().where(span_of(wanted, keys[0])), wanted, keys, "left_semi"))
 
     def replace(self, rows: DataFrame, label: object = None) -> None:
         """Make ``rows`` the whole table."""
@@ -183,18 +185,31 @@ class VersionedTable(ResultTable):
         if sum(version.kind == _CHANGES for version in self._current) >= self._max_changes:
             self.replace(self.read())
 
-    def merge(
-        self, rows: DataFrame, label: object, combine: Mapping[str, Callable[[str], Column]], within: Column | None = None
-    ) -> None:
-        """Fold partial results into the stored rows of their keys, with one aggregate function per column.
-
-        ``within`` is a condition on the keys that all of ``rows`` meet; stored rows outside it are not read.
-        """
+    def merge(self, rows: DataFrame, label: object, combine: Mapping[str, Callable[[str], Column]]) -> None:
+        """Fold partial results into the stored rows of their keys, with one aggregate function per column."""
         if self.has(label):
             return
-        stored = self.read(matching=rows)
-        together = (stored if within is None else stored.where(within)).unionByName(rows)
-        self.upsert(together.groupBy(self.keys).agg(*[fold(name).alias(name) for name, fold in combine.items()]), label)
+        together = rows.withColumn("_new", F.lit(True)).unionByName(self.read_near(rows), allowMissingColumns=True)
+        folds = [fold(name).alias(name) for name, fold in {**combine, "_new": F.bool_or}.items()]
+        self.upsert(together.groupBy(self.keys).agg(*folds).where("_new"), label)
+
+    def _stored(self) -> DataFrame:
+        """The rows of the last snapshot and of all changes since."""
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("version", "string")
+        paths = [f"{self.path}/{version.folder_name}" for version in self._current]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _latest(self, stored: DataFrame) -> DataFrame:
+        if len(self._current) > 1:
+            number = F.substring_index("version", "-", 1).cast("long")
+            values = [name for name in [*self.schema.names, _DELETED] if name not in self.keys]
+            stored = stored.groupBy(self.keys).agg(*[F.max_by(name, number).alias(name) for name in values])
+        return stored.where(F.col(_DELETED).isNull()).select(self.schema.names)
+
+    def _size(self, version: _Version) -> int:
+        return self.folder.child(version.folder_name).size()
 
     def _commit(self, rows: DataFrame, kind: str, label: object) -> None:
         if self.has(label):
