@@ -13,6 +13,7 @@ from tillstream.functions import clock
 from tillstream.operators.asof import look_back
 from tillstream.operators.interval_join import IntervalJoin
 from tillstream.operators.ranking import top_n
+from tillstream.operators.salting import NO_SALTS, Salts
 from tillstream.sources.result_tables import store_result
 
 CLICK_LIMIT = clock.MINUTE
@@ -24,16 +25,21 @@ def click_rule(within: timedelta = CLICK_LIMIT) -> IntervalJoin:
 
 
 def attribute(
-    impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT, keep_unclicked: bool = True
+    impressions: DataFrame,
+    clicks: DataFrame,
+    within: timedelta = CLICK_LIMIT,
+    keep_unclicked: bool = True,
+    salts: Salts = NO_SALTS,
 ) -> DataFrame:
     """Pair impressions with their clicks, from two tables or from two streams.
 
     With ``keep_unclicked``, an impression without a click gives a row with null click columns. A stream
     gives that row only once both feeds have moved so far on that no click can come any more.
     """
-    rule = click_rule(within)
-    sides = IMPRESSIONS.join_side(impressions), CLICKS.join_side(clicks.where(CLICKS.has_valid_id()))
-    return clock.as_clock_times(rule.left_outer(*sides) if keep_unclicked else rule.inner(*sides))
+    rule, clickable = click_rule(within), CLICKS.has_valid_id()
+    join = rule.left_outer if keep_unclicked else rule.inner
+    shown = IMPRESSIONS.join_side(impressions if keep_unclicked else impressions.where(clickable))
+    return clock.as_clock_times(join(shown, CLICKS.join_side(clicks.where(clickable)), salts))
 
 
 def backfill(impressions: DataFrame, clicks: DataFrame, path: str, within: timedelta = CLICK_LIMIT) -> DataFrame:
@@ -74,9 +80,9 @@ def click_rate() -> Column:
 
 def click_rate_by_page_device(impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT) -> DataFrame:
     """The share of impressions that drew a click, per page and device."""
-    shown = with_clicked(placed_impressions(impressions).select("ad_id", IMPRESSIONS.time, page(), "device"), clicks, within)
+    shown = placed_impressions(impressions).select("ad_id", IMPRESSIONS.time, page(), "device")
     counts = F.count("*").alias("impression_count"), F.count_if("clicked").alias("clicked_count")
-    return shown.groupBy("page", "device").agg(*counts).select("*", click_rate())
+    return with_clicked(shown, clicks, within).groupBy("page", "device").agg(*counts).select("*", click_rate())
 
 
 def credit_last_impression(impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT) -> DataFrame:
@@ -95,9 +101,10 @@ def credit_last_impression(impressions: DataFrame, clicks: DataFrame, within: ti
             F.max("latest.time").alias(IMPRESSIONS.time),
             (F.max("event_count") - F.min("event_count")).alias("candidate_count"),
         )
+        .where(F.col("candidate_count") > 0)
     )
     delay = clock.millis_between(IMPRESSIONS.time, CLICKS.time).alias("delay_ms")
-    return credited.where(F.col("candidate_count") > 0).select("ad_id", CLICKS.time, IMPRESSIONS.time, delay, "candidate_count")
+    return credited.select("ad_id", CLICKS.time, IMPRESSIONS.time, delay, "candidate_count")
 
 
 def describe_clicks(clicks: DataFrame, impressions: DataFrame, within: timedelta = CLICK_LIMIT) -> DataFrame:
@@ -116,5 +123,6 @@ def attribute_views(events: DataFrame, key: str = "user_id", within: timedelta =
         rows = events.where(F.col("event_type") == kind).select(key, "event_id", "ts")
         return rows.toDF(f"{kind}_key", f"{kind}_id", f"{kind}_time")
 
-    pairs = IntervalJoin("view_key", "view_time", "click_key", "click_time", within).inner(of_type("view"), of_type("click"))
+    rule = IntervalJoin("view_key", "view_time", "click_key", "click_time", within)
+    pairs = rule.inner(of_type("view"), of_type("click"))
     return pairs.select(F.col("view_key").alias(key), "view_id", "view_time", "click_id", "click_time")

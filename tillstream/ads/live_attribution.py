@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,10 @@ from pyspark.sql import functions as F
 from tillstream.ads import feeds
 from tillstream.ads.attribution import CLICK_LIMIT, attribute, click_rate, click_rule, describe_clicks, with_clicked
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Feed
+from tillstream.ads.hot_ads import hot_ad_salts
 from tillstream.functions import clock
-from tillstream.operators.joins import hot_key_salts, salted_join
-from tillstream.sources.file_streams import stream_parquet
+from tillstream.operators.salting import salted_join
+from tillstream.sources.file_streams import read_parquet, stream_parquet
 from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable
 from tillstream.sources.schemas import no_rows
@@ -23,8 +22,6 @@ from tillstream.streaming.sinks import LiveTable, append_finished, append_to_tab
 
 AD_ATTRIBUTION = "ad_attribution"
 
-_SALTS_FILE = "_salts.json"
-
 
 def start_attribution_job(
     spark: SparkSession,
@@ -41,34 +38,45 @@ def start_attribution_job(
     A row is held only as long as a partner may still come. If ``screened``, only rows that were received
     in time count, and the result does not depend on the deliveries. Otherwise the job does its best
     with all valid rows: a late one matches if its partner happens to be held, and is dropped if it
-    trails the watermark.
+    trails the watermark. Ads that are hot among the impressions present at the first start are salted.
     """
+    path = f"{output_folder}/{AD_ATTRIBUTION}"
+    salts = hot_ad_salts(Folder(spark, path), IMPRESSIONS, read_parquet(spark, impressions_folder, IMPRESSIONS.schema))
     streams = [
         stream_parquet(spark, folder, feed.schema, settings.files_per_delivery)
         for feed, folder in ((IMPRESSIONS, impressions_folder), (CLICKS, clicks_folder))
     ]
-    rows = attribute(*(feeds.on_time(*streams) if screened else feeds.valid(*streams)), within, keep_unclicked)
-    return append_to_table(rows, f"{output_folder}/{AD_ATTRIBUTION}", AD_ATTRIBUTION, settings)
+    rows = attribute(*(feeds.on_time(*streams) if screened else feeds.valid(*streams)), within, keep_unclicked, salts)
+    return append_to_table(rows, path, AD_ATTRIBUTION, settings)
 
 
 def start_full_accounting(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
+    impression_history: DataFrame | None = None,
     within: timedelta = CLICK_LIMIT,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
-    """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'."""
+    """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'.
+
+    Ads that are hot in the stored ``impression_history`` are salted.
+    """
+    salts = hot_ad_salts(Folder(impressions.sparkSession, path), IMPRESSIONS, impression_history)
     impressions, clicks = feeds.on_time(impressions, clicks)
     rule = click_rule(within)
-    joined = clock.as_clock_times(rule.unsettled_full_outer(IMPRESSIONS.join_side(impressions), CLICKS.join_side(clicks)))
+    joined = rule.unsettled_full_outer(IMPRESSIONS.join_side(impressions), CLICKS.join_side(clicks), salts)
     outcome = (
         F.when(F.col(CLICKS.time).isNull(), "no_click")
         .when(F.col(IMPRESSIONS.time).isNull(), "no_impression")
         .otherwise("matched")
     )
-    return append_finished(joined, lambda rows: rule.settle(rows).withColumn("outcome", outcome), path, name, settings)
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return rule.settle(rows, salts).withColumn("outcome", outcome)
+
+    return append_finished(clock.as_clock_times(joined), settle, path, name, settings)
 
 
 def start_click_rate(
@@ -115,27 +123,20 @@ def start_join_on_ad_id(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    history: tuple[DataFrame, DataFrame] | None = None,
+    impression_history: DataFrame | None = None,
+    click_history: DataFrame | None = None,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Pair every click with every impression of its ad, whatever their times. The state grows for ever.
 
-    Ads that are hot in ``history``, the stored impressions and clicks, are spread over several tasks.
-    That choice shapes the state, so it is saved with the table and later runs keep it.
+    Ads that are hot in the stored history of either feed are salted.
     """
-    salts = _saved_salts(Folder(impressions.sparkSession, path), history)
-    shown, clicked = (rows.where(CLICKS.has_valid_id()) for rows in (impressions, clicks))
-    pairs = salted_join(shown.select("ad_id", IMPRESSIONS.time), clicked.select("ad_id", CLICKS.time), "ad_id", *salts)
-    return append_to_table(pairs, path, name, settings)
-
-
-def _saved_salts(folder: Folder, history: tuple[DataFrame, DataFrame] | None) -> list[Mapping[int, int]]:
-    if not folder.contains(_SALTS_FILE):
-        tasks = 4 * folder.spark.sparkContext.defaultParallelism
-        found = [hot_key_salts(rows.where(CLICKS.has_valid_id()), "ad_id", tasks) for rows in history] if history else [{}, {}]
-        folder.write_text(_SALTS_FILE, json.dumps([list(salts.items()) for salts in found]))
-    return [dict(pairs) for pairs in json.loads(folder.read_text(_SALTS_FILE))]
+    folder = Folder(impressions.sparkSession, path)
+    salts = hot_ad_salts(folder, IMPRESSIONS, impression_history), hot_ad_salts(folder, CLICKS, click_history)
+    shown = impressions.where(CLICKS.has_valid_id()).select("ad_id", IMPRESSIONS.time)
+    clicked = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
+    return append_to_table(salted_join(shown, clicked, "ad_id", *salts), path, name, settings)
 
 
 def start_click_enrichment(

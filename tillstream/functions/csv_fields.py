@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # An RFC 4180 field, with one group for quoted and one for bare content. The quantifiers are possessive
 # so that long fields need no backtracking stack.
-_FIELD = r'(?:"([^"\n]*+(?:""[^"\n]*+)*+)"|([^",\n]*+))'
+_FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 
 INTEGER_TEXT = r"[+-]?[0-9]++"
 DECIMAL_TEXT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -22,12 +22,16 @@ _TEXT_OF_TYPE = {"int": INTEGER_TEXT, "bigint": INTEGER_TEXT, "double": DECIMAL_
 
 
 def split_fields(line: Column, count: int) -> Column:
-    """The unquoted fields of a line if it has exactly ``count`` well-formed ones, else an empty array."""
-    # One match turns each field into a line of its own, which is safe because no line holds a line feed.
-    whole_line = r"\A" + ",".join([_FIELD] * count) + r"\z|(?s:\A.*)"
+    """The unquoted fields of a line. There are ``count`` of them only if the line has so many, all well-formed."""
+    # One match puts each field after a line feed. A line that does not match stays as it is, and so has none.
+    whole_line = r"\A" + ",".join([_FIELD] * count) + r"\z"
     contents = "".join(f"\n${2 * position + 1}${2 * position + 2}" for position in range(count))
     unquoted = F.replace(F.regexp_replace(line, whole_line, contents), F.lit('""'), F.lit('"'))
-    return F.slice(F.split(unquoted, "\n"), 2, count)
+    return (
+        F.when(line.contains("\n"), F.array())
+        .when(line.contains('"'), F.slice(F.split(unquoted, "\n"), 2, count))
+        .otherwise(F.split(line, ","))
+    )
 
 
 def read_as(text: Column, type_name: str, pattern: str | None = None) -> Column:

@@ -16,8 +16,10 @@ MONEY = DecimalType(38, 4)
 
 _STEP = Decimal("0.0001")
 _STEPS_PER_UNIT = 10_000
-# Below this amount a double still tells every half step from its neighbours.
-_LARGEST_STEPPED = 1e11
+# From here on a cost's whole units are counted apart from its steps, which keeps sums of steps within 64 bits.
+_LARGE_COST = 1e5
+# From here on a double has no fraction left to round.
+_WHOLE_COST = 2.0**52
 
 
 def is_finite(value: Column) -> Column:
@@ -25,29 +27,43 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def _whole_steps(amount: Column) -> Column:
-    """Ten-thousandths, halves away from zero. Twice as fast as a decimal cast, which goes through text."""
-    return (amount * _STEPS_PER_UNIT + F.signum(amount) / 2).cast("long")
-
-
-def _unrounded_cost() -> Column:
-    return F.col("quantity") * F.col("unit_price")
+def rounded_cost() -> Column:
+    """Quantity times unit price as a double of four decimals; null if either is missing or not finite."""
+    cost = _unrounded_cost()
+    units, steps = _units_and_steps(cost)
+    return F.when(F.abs(cost) < _WHOLE_COST, units + steps / _STEPS_PER_UNIT).when(is_finite(cost), cost)
 
 
 def exact_cost() -> Column:
-    """Quantity times unit price as a decimal of four places; null if either is missing or not finite."""
-    cost = _unrounded_cost()
-    stepped = (_whole_steps(cost) * F.lit(_STEP)).cast(MONEY)
-    return F.when(F.abs(cost) < _LARGEST_STEPPED, stepped).when(is_finite(cost), cost.cast(MONEY))
+    """The same cost as a decimal, for running sums."""
+    return _amount(*_units_and_steps(_unrounded_cost()))
 
 
-def rounded_cost() -> Column:
-    """The same cost as a double, for uses that compare costs but never add them."""
-    cost = _unrounded_cost()
-    return F.when(F.abs(cost) < _LARGEST_STEPPED, _whole_steps(cost) / _STEPS_PER_UNIT).when(is_finite(cost), cost)
+def cost_sum(where: Column | None = None) -> Column:
+    """The exact total cost of a group's lines, or of those that meet ``where``; null with nothing to add.
+
+    It adds 64-bit integers, in about half the time that adding decimals takes, and holds up to 9e18.
+    """
+    cost = _unrounded_cost() if where is None else F.when(where, _unrounded_cost())
+    units, steps = _units_and_steps(cost)
+    return _amount(F.sum(units), F.sum(steps))
 
 
 def as_doubles(frame: DataFrame) -> DataFrame:
     """Present every decimal column as a double."""
     amounts = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
     return frame.withColumns({name: F.col(name).cast("double") for name in amounts})
+
+
+def _unrounded_cost() -> Column:
+    return F.col("quantity") * F.col("unit_price")
+
+
+def _units_and_steps(cost: Column) -> tuple[Column, Column]:
+    """A cost as whole units plus ten-thousandths, with halves away from zero."""
+    units = F.when(F.abs(cost) < _LARGE_COST, 0).when(is_finite(cost), cost.cast("long"))
+    return units, ((cost - units) * _STEPS_PER_UNIT + F.signum(cost) / 2).cast("long")
+
+
+def _amount(units: Column, steps: Column) -> Column:
+    return (units + steps * F.lit(_STEP)).cast(MONEY)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.money import exact_cost
+from tillstream.functions.money import cost_sum
 from tillstream.retail.spend import invoice_day
 from tillstream.retail.summaries import is_purchase
 from tillstream.sources.folders import materialize
@@ -18,7 +18,7 @@ _MEASURES = ("recency_days", "active_days", "total_cost")
 def customer_activity(lines: DataFrame) -> DataFrame:
     """Per customer: days from their last paid purchase to the last of anyone, days with one, and spend."""
     paid = lines.where(is_purchase() & F.col("customer_id").isNotNull() & (F.col("unit_price") > 0))
-    days = paid.groupBy("customer_id", invoice_day()).agg(F.sum(exact_cost()).alias("cost")).where(F.col("cost") > 0)
+    days = paid.groupBy("customer_id", invoice_day()).agg(cost_sum().alias("cost")).where(F.col("cost") > 0)
     customers = days.groupBy("customer_id").agg(
         F.max("invoice_day").alias("last_day"), F.count("*").alias("active_days"), F.sum("cost").alias("total_cost")
     )

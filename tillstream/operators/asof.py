@@ -11,39 +11,39 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.joins import join_summary
 from tillstream.operators.running import with_running
-from tillstream.sources.folders import materialize
 
 
-def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time: str, slice_width: timedelta) -> DataFrame:
+def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time: str, block: timedelta) -> DataFrame:
     """Add to each moment what is known of the events with its keys at or before its ``time``.
 
     ``event_count`` is their number, and ``latest`` is a struct of the last one's time and further
     columns, of which the greatest win a tie. Moments and events are merged into one timeline per key,
-    so no pairs are formed, and a task holds no more of a key than the distinct times in ``slice_width``.
+    so no pairs are formed, and a task holds no more of a key than the distinct times in one ``block``.
     Moments should therefore be free of repeats; ``asof_join`` takes any rows.
     """
     details = [name for name in events.columns if name not in (*keys, time)]
+    relevant = join_summary(events.where(F.col(time).isNotNull()), moments.select(*keys).distinct(), keys, "left_semi")
     instants = (
-        join_summary(events.where(F.col(time).isNotNull()), moments.select(*keys).distinct(), keys, "left_semi")
-        .groupBy(*keys, time)
+        relevant.groupBy(F.struct(*keys, time).alias("_instant"))
         .agg(F.count("*").alias("_events"), *([F.max(F.struct(details)).alias("_details")] if details else []))
-        .select(*keys, time, "_events", F.struct(time, *[f"_details.{name}" for name in details]).alias("_event"))
+        .select("_instant.*", "_events", *[f"_details.{name}" for name in details])
+        .select(*keys, time, "_events", F.struct(time, *details).alias("_event"))
     )
-    timeline = materialize(moments.unionByName(instants, allowMissingColumns=True), "timeline")
+    timeline = moments.unionByName(instants, allowMissingColumns=True)
     is_moment = F.col("_events").isNull()
     known = with_running(
         timeline,
         keys,
         order=[time, is_moment],
-        block=clock.slot(timeline, time, slice_width),
+        block=clock.slot(timeline, time, block),
         sums={"event_count": "_events"},
         maxima={"latest": "_event"},
     )
     return known.where(is_moment).select(*moments.columns, "latest", "event_count").fillna({"event_count": 0})
 
 
-def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, slice_width: timedelta) -> DataFrame:
+def asof_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, block: timedelta) -> DataFrame:
     """Add the struct ``latest`` of ``look_back`` to every row; a null key or time finds no event."""
     moments = rows.select(*keys, time).dropna().distinct()
-    found = look_back(moments, events, keys, time, slice_width).drop("event_count")
+    found = look_back(moments, events, keys, time, block).drop("event_count")
     return rows.join(found, [*keys, time], "left")

@@ -4,6 +4,9 @@ Joining on the key alone would compare every row of a hot key with every other,
 therefore cut into slots as long as the limit, and the slot joins the key: a cause sits in its own
 slot, and an effect is offered to its own and to the one before. A key is then spread over as many
 tasks as it has slots, and only rows of neighbouring slots are ever compared.
+
+A single slot can still be too large. On tables, adaptive execution splits it. A stream, which sees
+few slots at a time, takes ``Salts`` for the causes, and each slot of a hot key becomes several.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import clock
 from tillstream.operators.joins import join_summary
+from tillstream.operators.salting import NO_SALTS, Salts
 
-_SLOTS_BACK = "_slots_back"
+# Numbers the offers of an effect from 0, starting with those to its own slot.
+_OFFER = "_offer"
 
 
 @dataclass(frozen=True)
@@ -38,44 +43,43 @@ class IntervalJoin:
         if self.within <= timedelta(0):
             raise ValueError(f"within must be positive, not {self.within}")
 
-    def inner(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
+    def inner(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
         """One row per matching pair."""
-        return self._join(causes, effects, "inner").drop(_SLOTS_BACK)
+        return self._join(causes, effects, "inner", salts).drop(_OFFER)
 
-    def left_outer(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
+    def left_outer(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
         """The pairs, and each unmatched cause with null effect columns."""
-        return self._join(causes, effects, "left_outer").drop(_SLOTS_BACK)
+        return self._join(causes, effects, "left_outer", salts).drop(_OFFER)
 
     def right_outer(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
         """The pairs, and each unmatched effect with null cause columns. For tables only."""
-        moment = [self.effect_key, self.effect_time]
-        pairs = self.inner(causes, effects.select(moment).distinct())
-        return effects.join(pairs, moment, "left").select(*causes.columns, *effects.columns)
+        pairs = self.inner(causes, effects.select(self._moment).distinct())
+        return effects.join(pairs, self._moment, "left").select(*causes.columns, *effects.columns)
 
-    def unsettled_full_outer(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
-        """The pairs and the unmatched rows of both sides, an effect once per slot in which it found nothing.
+    def unsettled_full_outer(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
+        """The pairs and the unmatched rows of both sides, an effect once per offer that found nothing.
 
-        Pass the result, or each micro-batch of it, to ``settle``. A stream gives up both offers of an
+        Pass the result, or each micro-batch of it, to ``settle``. A stream gives up all offers of an
         effect in the same micro-batch, since they carry the same time.
         """
-        return self._join(causes, effects, "full_outer")
-
-    def settle(self, joined: DataFrame) -> DataFrame:
-        """Keep an unmatched effect once, and only if it found nothing in either slot."""
-        moment = [self.effect_key, self.effect_time]
-        lone_offer = F.col(self.cause_time).isNull() & F.col(_SLOTS_BACK).isNotNull()
-        complete = F.col(self.effect_key).isNotNull() & F.col(self.effect_time).isNotNull()
-        own_slot = F.col(_SLOTS_BACK) == 0
-        missed_before = joined.where(lone_offer & ~own_slot).select(moment).distinct()
-        missed_twice = join_summary(joined.where(lone_offer & own_slot), missed_before, moment, "left_semi")
-        return joined.where(~lone_offer | (own_slot & ~complete)).unionByName(missed_twice).drop(_SLOTS_BACK)
+        return self._join(causes, effects, "full_outer", salts)
+
+    def settle(self, joined: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
+        """Keep an unmatched effect once, and only if none of its offers found anything."""
+        failed = F.col(self.cause_time).isNull() & F.col(_OFFER).isNotNull()
+        first_offer = F.col(_OFFER) == 0
+        incomplete = F.col(self.effect_key).isNull() | F.col(self.effect_time).isNull()
+        all_failed = F.count("*") == F.count_if(first_offer) * 2 * salts.count(self.effect_key)
+        unmatched = joined.where(failed).groupBy(self._moment).agg(all_failed.alias("_all_failed")).where("_all_failed")
+        alone = join_summary(joined.where(failed & first_offer), unmatched, self._moment, "left_semi")
+        return joined.where(~failed | (first_offer & incomplete)).unionByName(alone).drop(_OFFER)
 
     def flag_causes(self, causes: DataFrame, effects: DataFrame, flag: str) -> DataFrame:
         """Tell for each cause whether any effect matches it, without forming pairs. For tables only.
 
         It is enough to know the last effect of the cause's own slot and the first of the next.
         """
-        own_slot = F.col(_SLOTS_BACK) == 0
+        own_slot = F.col(_OFFER) == 0
         nearest = (
             self._offers(effects)
             .groupBy(F.col(self.effect_key).alias(self.cause_key), F.col("_offered_slot").alias("_slot"))
@@ -96,9 +100,8 @@ class IntervalJoin:
         ends = F.array_distinct(F.array(F.min(self.cause_time), F.max(self.cause_time)))
         slots = self._slotted(causes).groupBy(self.cause_key, "_slot").agg(ends.alias("_ends"))
         outermost = slots.select(self.cause_key, F.explode("_ends").alias(self.cause_time))
-        moment = [self.effect_key, self.effect_time]
-        matched = self.inner(outermost, effects.select(moment).distinct()).select(*moment, F.lit(True).alias(flag))
-        joined = join_summary(effects, matched.distinct(), moment, "left")
+        matched = self.inner(outermost, effects.select(self._moment).distinct()).select(self._moment).distinct()
+        joined = join_summary(effects, matched.withColumn(flag, F.lit(True)), self._moment, "left")
         return joined.select(*effects.columns, F.col(flag).isNotNull().alias(flag))
 
     def causes_near(self, causes: DataFrame, new_causes: DataFrame, new_effects: DataFrame) -> DataFrame:
@@ -108,7 +111,12 @@ class IntervalJoin:
         touched = self._slotted(new_causes).select(place).union(offered).distinct()
         return join_summary(self._slotted(causes), touched, place, "left_semi").select(causes.columns)
 
-    def _join(self, causes: DataFrame, effects: DataFrame, how: str) -> DataFrame:
+    @property
+    def _moment(self) -> list[str]:
+        """The columns that decide what an effect matches."""
+        return [self.effect_key, self.effect_time]
+
+    def _join(self, causes: DataFrame, effects: DataFrame, how: str, salts: Salts) -> DataFrame:
         # Spark derives the bound on a stream's state from the two time comparisons, in just this plain form.
         condition = [
             F.col(self.cause_key) == F.col(self.effect_key),
@@ -116,14 +124,19 @@ class IntervalJoin:
             F.col(self.effect_time) >= F.col(self.cause_time),
             F.col(self.effect_time) <= self._deadline(),
         ]
-        return self._slotted(causes).join(self._offers(effects), condition, how).drop("_slot", "_offered_slot")
+        joined = self._slotted(causes, salts).join(self._offers(effects, salts), condition, how)
+        return joined.drop("_slot", "_offered_slot")
 
     def _deadline(self) -> Column:
         return F.col(self.cause_time) + F.lit(self.within)
 
-    def _slotted(self, causes: DataFrame) -> DataFrame:
-        return causes.withColumn("_slot", clock.slot(causes, self.cause_time, self.within))
+    def _slotted(self, causes: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
+        """With n salts, the slot s is replaced by the n slots from s * n downwards."""
+        highest = clock.slot(causes, self.cause_time, self.within) * salts.count(self.cause_key)
+        return causes.withColumn("_slot", highest - salts.draw(self.cause_key))
 
-    def _offers(self, effects: DataFrame) -> DataFrame:
-        own = clock.slot(effects, self.effect_time, self.within)
-        return effects.select("*", F.posexplode(F.array(own, own - 1)).alias(_SLOTS_BACK, "_offered_slot"))
+    def _offers(self, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
+        salt_count = salts.count(self.effect_key)
+        highest = clock.slot(effects, self.effect_time, self.within) * salt_count
+        offers = effects.withColumn(_OFFER, F.explode(F.sequence(F.lit(0), 2 * salt_count - 1)))
+        return offers.withColumn("_offered_slot", highest - F.col(_OFFER))

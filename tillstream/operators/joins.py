@@ -1,12 +1,10 @@
-"""Equi-joins for null keys and for hot keys."""
+"""Equi-joins of tables for null keys and for hot keys."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,37 +21,8 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
     An aggregate is already partitioned by its keys and would get none, so it is given one here.
     Spark still broadcasts it instead when it turns out to be small.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
-
-
-def hot_key_salts(history: DataFrame, key: str, tasks: int) -> dict[Any, int]:
-    """For each key that holds more than a task's share of the rows, the number of tasks that it needs.
-
-    Fewer than ``tasks`` keys can be that large, which bounds the answer.
-    """
-    keyed = history.select(key).dropna()
-    total = keyed.count()
-    largest = keyed.groupBy(key).count().where(F.col("count") * tasks > total).collect()
-    return {value: math.ceil(rows * tasks / total) for value, rows in largest}
 
-
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, left_salts: Mapping[Any, int], right_salts: Mapping[Any, int]
-) -> DataFrame:
-    """An inner join for two streams, where adaptive execution cannot split a hot key.
-
-    A key's pairs are spread over a grid of its left salts by its right salts, one each unless listed.
-    A row draws one salt of its own side and is copied to all of the other's, so each pair meets once.
+    Nor does it split a partition that the next step relies on. To group the result by these keys and
+    more, group by one struct of them all, which gets a shuffle of its own.
     """
-
-    def count_of(salts: Mapping[Any, int]) -> Column:
-        return F.coalesce(*[F.when(F.col(key) == hot, count) for hot, count in salts.items()], F.lit(1))
-
-    def place(rows: DataFrame, own: str, own_salts: Mapping[Any, int], other: str, other_salts: Mapping[Any, int]) -> DataFrame:
-        drawn = F.pmod(F.hash(*rows.columns), count_of(own_salts))
-        return rows.select("*", drawn.alias(own), F.explode(F.sequence(F.lit(0), count_of(other_salts) - 1)).alias(other))
-
-    left = place(left, "_row", left_salts, "_column", right_salts)
-    right = place(right, "_column", right_salts, "_row", left_salts)
-    return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")
+    return rows.join(summary.hint("rebalance"), list(keys), how)

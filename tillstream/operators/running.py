@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_null_safe
 
-
-def _add(first: Column, second: Column) -> Column:
-    return F.coalesce(first + second, first, second)
+class _Measure(NamedTuple):
+    name: str
+    source: str
+    aggregate: Callable[[str], Column]
+    combine: Callable[[Column, Column], Column]
 
 
 def with_running(
@@ -32,18 +34,25 @@ def with_running(
         block: cuts a group into pieces that one task can hold; it must never fall along ``order``.
         sums, minima, maxima: the names of the new columns, each with the column that it aggregates.
     """
-    measures = [(name, source, F.sum, _add) for name, source in (sums or {}).items()]
-    measures += [(name, source, F.min, F.least) for name, source in (minima or {}).items()]
-    measures += [(name, source, F.max, F.greatest) for name, source in (maxima or {}).items()]
-    pieces = [*keys, "_block"]
-    blocked = frame.withColumn("_block", block)
-
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocked.groupBy(pieces).agg(*[total(source).alias(name) for name, source, total, _ in measures])
-    before = F.struct([total(name).over(earlier_blocks).alias(name) for name, _, total, _ in measures])
-    carried = blocks.select(*pieces, before.alias("_carried"))
-
-    so_far = Window.partitionBy(pieces).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = blocked.withColumns({name: total(source).over(so_far) for name, source, total, _ in measures})
-    combined = {name: combine(F.col("_carried")[name], F.col(name)) for name, _, _, combine in measures}
-    return join_null_safe(within, carried, pieces).withColumns(combined).drop("_block", "_carried")
+    measures = [
+        _Measure(name, source, aggregate, combine)
+        for columns, aggregate, combine in ((sums, F.sum, _add), (minima, F.min, F.least), (maxima, F.max, F.greatest))
+        for name, source in (columns or {}).items()
+    ]
+    # As one struct, the pieces get a shuffle of their own even if the frame is already partitioned by its keys.
+    pieces = frame.withColumn("_piece", F.struct(*keys, block.alias("_block")))
+
+    totals = pieces.groupBy("_piece").agg(*[m.aggregate(m.source).alias(m.name) for m in measures])
+    blocks = Window.partitionBy(*[F.col("_piece")[key] for key in keys]).orderBy("_piece._block")
+    earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct([m.aggregate(m.name).over(earlier).alias(m.name) for m in measures])
+    carried = totals.select("_piece", before.alias("_carried"))
+
+    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = pieces.withColumns({m.name: m.aggregate(m.source).over(so_far) for m in measures})
+    combined = {m.name: m.combine(F.col("_carried")[m.name], F.col(m.name)) for m in measures}
+    return within.join(carried, "_piece").withColumns(combined).drop("_piece", "_carried")
+
+
+def _add(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)

@@ -135,7 +135,11 @@ FULL_ACCOUNTING_SQL = f"""
 def stream_attribution_full_outer(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Matched pairs, impressions without a click and clicks without an impression, from the two streams."""
     replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "accounting")
-    return live_attribution.start_full_accounting(*_streams(replay), path, name="ad_outcomes", settings=replay.settings).finish()
+    history = tables.ad_impressions(spark, data_dir)
+    job = live_attribution.start_full_accounting(
+        *_streams(replay), path, history, name="ad_outcomes", settings=replay.settings
+    )
+    return job.finish()
 
 
 WINDOW_CLICK_RATE_SQL = f"""
@@ -150,7 +154,8 @@ WINDOW_CLICK_RATE_SQL = f"""
 def stream_click_rate_per_window(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The click-through rate of each ten minutes for which no more clicks can come."""
     replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "click-rate")
-    return live_attribution.start_click_rate(*_streams(replay), path, name="click_rate", settings=replay.settings).finish()
+    job = live_attribution.start_click_rate(*_streams(replay), path, name="click_rate", settings=replay.settings)
+    return job.finish()
 
 
 SAME_AD_PAIRS_SQL = """
@@ -161,7 +166,7 @@ def stream_join_on_ad_id(spark: SparkSession, data_dir: str, deliveries: int = D
     """Every click with every impression of the same ad, from two streams and with no time limit."""
     replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "ad-pairs")
     history = tables.ad_feeds(spark, data_dir)
-    return live_attribution.start_join_on_ad_id(*_streams(replay), path, history, "ad_pairs", replay.settings).finish()
+    return live_attribution.start_join_on_ad_id(*_streams(replay), path, *history, "ad_pairs", replay.settings).finish()
 
 
 DESCRIBED_CLICKS_SQL = f"""
@@ -173,7 +178,8 @@ def stream_clicks_to_stored_impressions(spark: SparkSession, data_dir: str, deli
     """Streaming clicks with the page and device of their stored impressions."""
     replay, path = _replay_clicks(spark, data_dir, deliveries), scratch_folder(spark, "described-clicks")
     sides = replay.stream("clicks"), tables.ad_impressions(spark, data_dir)
-    return live_attribution.start_click_enrichment(*sides, path, name="described_clicks", settings=replay.settings).finish()
+    job = live_attribution.start_click_enrichment(*sides, path, name="described_clicks", settings=replay.settings)
+    return job.finish()
 
 
 FEED_STATUS_COUNTS_SQL = f"""

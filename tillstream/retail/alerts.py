@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
-from tillstream.functions.money import MONEY, exact_cost
+from tillstream.functions.money import MONEY, cost_sum, exact_cost, rounded_cost
 from tillstream.operators.joins import join_summary
 from tillstream.operators.running import with_running
 from tillstream.retail.spend import WINDOW_KEYS
@@ -21,53 +21,59 @@ ALERT_THRESHOLD = Decimal(1000)
 
 _KEYS = list(WINDOW_KEYS)
 _HOUR = StructType().add("customer_id", "long").add("window_start", "timestamp_ntz")
-_TOTALS = StructType(list(_HOUR)).add("total_cost", MONEY)
+_TOTALS = StructType(list(_HOUR)).add("total_cost", MONEY).add("alerted", "boolean")
 _ALERTS = StructType(list(_HOUR)).add("line_id", "long").add("file_date", "date").add("running_cost", MONEY)
 # Line ids are unique, so a block of this many id bits holds at most 65,536 lines.
 _BLOCK_BITS = 16
 
 
 def start_spend_alerts(
-    lines: DataFrame, output_folder: str, threshold: Decimal = ALERT_THRESHOLD, settings: StreamSettings = DEFAULT_SETTINGS
+    lines: DataFrame,
+    output_folder: str,
+    threshold: Decimal = ALERT_THRESHOLD,
+    settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Append each alert to ``spend_alerts`` with the delivery that causes it.
 
     Deliveries must come in ``(file_date, line_id)`` order. Later returns neither withdraw an alert nor
-    allow a second one. The spend so far is kept in the table ``hourly_totals``.
+    allow a second one. The spend so far is kept in the table ``watched_hours``.
     """
     spark = lines.sparkSession
-    totals = VersionedTable(spark, f"{output_folder}/hourly_totals", _TOTALS, _KEYS)
+    totals = VersionedTable(spark, f"{output_folder}/watched_hours", _TOTALS, _KEYS)
     alerts = AppendTable(spark, f"{output_folder}/spend_alerts", _ALERTS, "spend_alerts")
-    hour = clock.floor_time("invoice_date", clock.HOUR).alias("window_start")
-    known = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-    costs = known.select("customer_id", hour, "file_date", "line_id", exact_cost().alias("cost"))
+    hour = clock.window("invoice_date", clock.HOUR)["start"].alias("window_start")
+    priced = lines.where(F.col("customer_id").isNotNull() & rounded_cost().isNotNull())
+    priced = priced.select("customer_id", hour, "file_date", "line_id", "quantity", "unit_price")
 
     def write(rows: DataFrame, delivery: int) -> None:
         with cached(_hourly_changes(rows, totals.read_near(rows))) as hours:
             # Only where the purchases alone would be enough do the lines need to be put in order.
-            watched = hours.where(F.col("at_most") >= threshold).join(alerts.read(), _KEYS, "left_anti")
-            alerts.append(_first_crossings(rows, watched.select(*_KEYS, "before"), threshold), delivery)
-            totals.upsert(hours, delivery)
+            suspects = hours.where(~F.col("alerted") & (F.col("at_most") >= threshold))
+            alerts.append(_first_crossings(rows, suspects.select(*_KEYS, "before"), threshold), delivery)
+            with_alerts = hours.join(alerts.read_delivery(delivery), _KEYS, "left")
+            totals.upsert(with_alerts.withColumn("alerted", F.col("alerted") | F.col("line_id").isNotNull()), delivery)
 
-    return LiveTable(alerts, for_each_delivery(costs, totals, write, settings).queries)
+    return LiveTable(alerts, for_each_delivery(priced, totals, write, settings).queries)
 
 
 def _hourly_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
     """For each hour of ``lines``: its spend ``before`` them, after them, and ``at_most`` in between."""
-    together = lines.unionByName(stored, allowMissingColumns=True).groupBy(_KEYS)
-    before = F.coalesce(F.sum("total_cost"), F.lit(0))
-    hours = together.agg(
+    added = lines.groupBy(_KEYS).agg(cost_sum().alias("net"), cost_sum(where=rounded_cost() > 0).alias("gross"))
+    before = F.zeroifnull("total_cost")
+    return added.join(stored, _KEYS, "left").select(
+        *_KEYS,
         before.alias("before"),
-        (before + F.sum("cost")).alias("total_cost"),
-        (before + F.sum(F.greatest("cost", F.lit(0)))).alias("at_most"),
+        (before + F.col("net")).alias("total_cost"),
+        (before + F.zeroifnull("gross")).alias("at_most"),
+        F.coalesce("alerted", F.lit(False)).alias("alerted"),
     )
-    return hours.where(F.col("total_cost").isNotNull())
 
 
-def _first_crossings(lines: DataFrame, watched: DataFrame, threshold: Decimal) -> DataFrame:
+def _first_crossings(lines: DataFrame, suspects: DataFrame, threshold: Decimal) -> DataFrame:
     block = F.struct("file_date", F.shiftright("line_id", _BLOCK_BITS))
-    priced = join_summary(lines.where(F.col("cost").isNotNull()), watched, _KEYS)
-    summed = with_running(priced, _KEYS, ["file_date", "line_id"], block, sums={"so_far": "cost"})
-    reached = summed.withColumn("running_cost", F.col("before") + F.col("so_far")).where(F.col("running_cost") >= threshold)
+    costs = join_summary(lines, suspects, _KEYS).withColumn("cost", exact_cost())
+    summed = with_running(costs, _KEYS, ["file_date", "line_id"], block, sums={"so_far": "cost"})
+    running = summed.withColumn("running_cost", F.col("before") + F.col("so_far"))
+    reached = running.where(F.col("running_cost") >= threshold)
     first = reached.groupBy(_KEYS).agg(F.min(F.struct("file_date", "line_id", "running_cost")).alias("first"))
     return first.select(*_KEYS, "first.*")

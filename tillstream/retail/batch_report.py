@@ -37,8 +37,7 @@ def run_batch_report(spark: SparkSession, input_folder: str, output_folder: str,
 
     A later run replaces the reports.
     """
-    parsed = csv_files.parse_lines(csv_files.read_lines(spark, input_folder), INVOICE_LINE)
-    parsed = materialize(parsed.withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line"))), "parsed")
+    parsed = materialize(csv_files.parse_lines(csv_files.read_lines(spark, input_folder), INVOICE_LINE), "parsed")
     lines = csv_files.valid_rows(parsed)
     lines.createOrReplaceTempView(RETAIL_TABLE)
 

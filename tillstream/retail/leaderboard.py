@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
-from tillstream.functions.money import MONEY, exact_cost
+from tillstream.functions.money import MONEY, cost_sum
+from tillstream.operators.joins import join_null_safe
 from tillstream.operators.ranking import top_n_per_group
 from tillstream.retail.spend import BOARD_SIZE, SPEND_COLUMNS, WINDOW_KEYS, largest_spend_first
 from tillstream.sources.result_tables import VersionedTable
@@ -35,7 +36,10 @@ def start_leaderboard(
 
     def write(rows: DataFrame, delivery: int) -> None:
         days = [row.file_date for row in rows.select("file_date").distinct().collect()]
-        with cached(_standings(totals.read(), rows)) as standings:
+        if not days:
+            return
+        added = _spend_per_file(rows)
+        with cached(_standings(_totals_in_play(totals, boards, added, size), added)) as standings:
             boards.upsert(_boards(standings, days, size), delivery)
             totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
 
@@ -43,15 +47,36 @@ def start_leaderboard(
     return LiveTable(boards, job.queries)
 
 
-def _standings(totals: DataFrame, lines: DataFrame) -> DataFrame:
+def _spend_per_file(lines: DataFrame) -> DataFrame:
+    hours = lines.groupBy("file_date", "customer_id", clock.window("invoice_date", clock.HOUR))
+    added = hours.agg(cost_sum().alias("total_cost")).withColumn("window_start", F.col("window.start"))
+    return added.drop("window")
+
+
+def _totals_in_play(totals: VersionedTable, boards: VersionedTable, added: DataFrame, size: int) -> DataFrame:
+    """At least the stored totals that ``added`` changes or that can be on the next boards, some of them twice.
+
+    Unless returns lower an entry of the last board, no unchanged total can overtake one. Only such a
+    delivery has to look at the whole history.
+    """
+    if totals.is_small():
+        return totals.read()
+    last_board = boards.read().orderBy(F.desc("file_date"), "place").limit(size)
+    newest = F.col("file_date") == last_board.agg(F.max("file_date")).scalar()
+    last_board = last_board.where(newest).select(_TOTALS.names)
+    if join_null_safe(added.where(F.col("total_cost") < 0), last_board, WINDOW_KEYS, "left_semi").isEmpty():
+        return totals.read_near(added).unionByName(last_board)
+    return totals.read()
+
+
+def _standings(totals: DataFrame, added: DataFrame) -> DataFrame:
     """Every value that a total takes, ``since`` the file that set it and ``until`` the next that changes it.
 
-    ``since`` is null for a total from before these lines, and ``until`` for one that still stands.
+    ``since`` is null for a total from before this delivery, and ``until`` for one that still stands.
     """
-    hours = lines.groupBy("file_date", "customer_id", clock.window("invoice_date", clock.HOUR))
-    added = hours.agg(F.sum(exact_cost()).alias("total_cost")).withColumn("window_start", F.col("window.start"))
+    steps = added.unionByName(totals, allowMissingColumns=True).repartition(*WINDOW_KEYS).distinct()
     history = Window.partitionBy(*WINDOW_KEYS).orderBy(F.asc_nulls_first("file_date"))
-    return added.unionByName(totals, allowMissingColumns=True).select(
+    return steps.select(
         *WINDOW_KEYS,
         F.sum("total_cost").over(history).alias("total_cost"),
         F.col("file_date").alias("since"),
@@ -64,5 +89,5 @@ def _boards(standings: DataFrame, days: Sequence[date], size: int) -> DataFrame:
     contenders = top_n_per_group(standings, ["since", "until"], largest_spend_first(), size)
     day = F.col("file_date")
     stands = (F.col("since").isNull() | (F.col("since") <= day)) & (F.col("until").isNull() | (day < F.col("until")))
-    per_day = contenders.withColumn("file_date", F.explode(F.lit(list(days)).cast("array<date>"))).where(stands)
+    per_day = contenders.withColumn("file_date", F.explode(F.lit(list(days)))).where(stands)
     return top_n_per_group(per_day, ["file_date"], largest_spend_first(), size).select(_BOARDS.names)

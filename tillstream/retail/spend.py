@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
-from tillstream.functions.money import exact_cost, rounded_cost
+from tillstream.functions.money import cost_sum, rounded_cost
 from tillstream.operators.ranking import top_n, top_n_per_group
 
 SPEND_COLUMNS = ("customer_id", "invoice_date", "quantity", "unit_price")
@@ -18,7 +18,7 @@ BOARD_SIZE = 20
 
 def totals() -> list[Column]:
     """The aggregates ``line_count`` and ``total_cost``; the cost is null if no line has one."""
-    return [F.count("*").alias("line_count"), F.sum(exact_cost()).alias("total_cost")]
+    return [F.count("*").alias("line_count"), cost_sum().alias("total_cost")]
 
 
 def invoice_day() -> Column:
@@ -77,5 +77,5 @@ def rolling_spend(lines: DataFrame) -> DataFrame:
 
 def _known_daily_spend(lines: DataFrame) -> DataFrame:
     known = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
-    daily = known.groupBy("customer_id", invoice_day()).agg(F.sum(exact_cost()).alias("day_cost"))
+    daily = known.groupBy("customer_id", invoice_day()).agg(cost_sum().alias("day_cost"))
     return daily.where(F.col("day_cost").isNotNull())

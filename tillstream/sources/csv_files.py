@@ -39,7 +39,9 @@ def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFr
     return _lines(spark.read, folder, line_end)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_delivery: int | None = 1, line_end: str = "\n") -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_delivery: int | None = 1, line_end: str = "\n"
+) -> DataFrame:
     """The rows of ``read_lines`` as a stream."""
     return _lines(stream_reader(spark, files_per_delivery), folder, line_end)
 
@@ -65,21 +67,22 @@ def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # A generator keeps the optimizer from repeating the split inside every later filter and column.
     split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line"), len(names)))))
     texts = [F.nullif(F.get("_fields", position), F.lit("")).alias(name) for position, name in enumerate(names)]
-    return split.select(*lines.columns, (F.size("_fields") > 0).alias("well_formed"), *texts)
+    return split.select(*lines.columns, (F.size("_fields") == len(names)).alias("well_formed"), *texts)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema``, and ``problem``: null for a valid line, else its first fault.
 
-    Nothing is trimmed, and an empty field is a valid null.
+    Nothing is trimmed, and an empty field is a valid null. Only faulty lines keep their ``raw_line``.
     """
-    texts = [f"_text_{position}" for position in range(len(schema))]
-    values = [read_as(F.col(text), field.dataType.simpleString()).alias(field.name) for text, field in zip(texts, schema)]
-    typed = split_lines(lines, texts).select("*", F.inline(F.array(F.struct(values))))
+    texts = {name: f"_text_of_{name}" for name in schema.names}
+    values = [read_as(F.col(texts[field.name]), field.dataType.simpleString()).alias(field.name) for field in schema]
+    typed = split_lines(lines, list(texts.values())).select("*", F.inline(F.array(F.struct(values))))
     problem = F.when(~F.col("well_formed"), "wrong field count or broken quoting")
-    for text, name in zip(texts, schema.names):
+    for name, text in texts.items():
         problem = problem.when(F.col(text).isNotNull() & F.col(name).isNull(), f"unreadable {name}")
-    return typed.select(*lines.columns, *schema.names, problem.alias("problem"))
+    parsed = typed.select(*lines.columns, *schema.names, problem.alias("problem"))
+    return parsed.withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

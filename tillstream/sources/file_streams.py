@@ -13,6 +13,13 @@ def stream_reader(spark: SparkSession, files_per_delivery: int | None) -> DataSt
     return reader if files_per_delivery is None else reader.option("maxFilesPerTrigger", files_per_delivery)
 
 
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int | None = 1) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType, files_per_delivery: int | None = 1
+) -> DataFrame:
     """Stream the Parquet files in and below a folder under a declared schema."""
     return stream_reader(spark, files_per_delivery).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows that ``stream_parquet`` would find in the folder now, as a table."""
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)

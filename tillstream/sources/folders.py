@@ -46,12 +46,14 @@ class Folder:
         return self._files.getContentSummary(self._at("")).getFileCount()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file; an existing one is never overwritten."""
-        stream = self._files.create(self._at(name), False)
+        """Create a small file, whole or not at all. An existing one is never overwritten."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.rename(draft, name)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))

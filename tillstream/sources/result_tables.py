@@ -9,6 +9,7 @@ a stream's checkpoint, needs a file system with atomic renames.
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -20,16 +21,19 @@ from pyspark.sql.types import StructType
 
 from tillstream.operators.filters import span_of
 from tillstream.operators.joins import join_null_safe
-from tillstream.sources.folders import Folder, materialize
+from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import no_rows
 
+# Up to this size, reading a whole table is cheaper than working out which part of it is needed.
+SMALL_TABLE_BYTES = 64 << 20
+
 _DEFINITION = "_table.json"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _DELETED = "_deleted"
 
 
-class ResultTable:
+class ResultTable(ABC):
     """A folder of published writes. With a ``name``, SQL in this session always sees the latest."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str] | None, name: str | None):
@@ -41,26 +45,24 @@ class ResultTable:
         self.name = name
         self._define()
 
+    @abstractmethod
     def has(self, label: object) -> bool:
         """Whether a write of this label has been published."""
-        raise NotImplementedError
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows as they are now; later writes do not change the returned frame."""
-        raise NotImplementedError
 
     def _define(self) -> None:
         if not self.folder.contains(_DEFINITION):
-            draft = f"_pending/{uuid4().hex}"
-            self.folder.write_text(draft, json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys}))
-            self.folder.rename(draft, _DEFINITION)
+            self.folder.write_text(_DEFINITION, json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys}))
             return
         schema, keys = _read_definition(self.folder)
         if (schema.simpleString(), keys) != (self.schema.simpleString(), self.keys):
             raise ValueError(f"{self.path} holds another table: {schema.simpleString()} with keys {keys}")
 
     def _publish(self, rows: DataFrame, folder_name: str) -> None:
-        draft = f"_pending/{uuid4().hex}"
+        draft = f"_draft-{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{draft}")
         self.folder.rename(draft, folder_name)
 
@@ -86,6 +88,10 @@ class AppendTable(ResultTable):
             return no_rows(self.spark, stored)
         return self.spark.read.schema(stored).parquet(self.path)
 
+    def read_delivery(self, delivery: int) -> DataFrame:
+        """The rows of one published delivery."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/delivery={delivery:d}")
+
     def append(self, rows: DataFrame, delivery: int) -> None:
         """Add the rows of one delivery, unless that delivery is already there."""
         if self.has(delivery):
@@ -136,11 +142,9 @@ class VersionedTable(ResultTable):
         keys: Sequence[str] = (),
         name: str | None = None,
         max_changes: int = 16,
-        small_bytes: int = 64 << 20,
     ):
         super().__init__(spark, path, schema, list(keys), name)
         self._max_changes = max_changes
-        self._small_bytes = small_bytes
         self._labels: set[str] = set()
         self._current: list[_Version] = []
         for folder_name in self.folder.names():
@@ -158,17 +162,25 @@ class VersionedTable(ResultTable):
     def read(self) -> DataFrame:
         return self._latest(self._stored())
 
+    def is_small(self) -> bool:
+        return sum(self.folder.child(version.folder_name).size() for version in self._current) <= SMALL_TABLE_BYTES
+
     def read_near(self, wanted: DataFrame) -> DataFrame:
         """At least the current rows that agree with a row of ``wanted`` in the key columns that it has.
 
         A small table is returned whole. Of a large one, only the span of the first such key is read,
         and rows of other keys are discarded before anything else is done with them.
         """
-        if sum(map(self._size, self._current)) <= self._small_bytes:
+        if self.is_small():
             return self.read()
         keys = [key for key in self.keys if key in wanted.columns]
-        wanted = materialize(wanted.select(keys).distinct(), "wanted-keys")
-        return self._latest(join_null_safe(self._stored().where(span_of(wanted, keys[0])), wanted, keys, "left_semi"))
+        nearby = self._stored().where(span_of(wanted, keys[0]))
+        return self._latest(join_null_safe(nearby, wanted.select(keys).distinct(), keys, "left_semi"))
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that new reads no longer need, for whoever looks after the storage to expire."""
+        current = {version.folder_name for version in self._current}
+        return [f"{self.path}/{name}" for name in self.folder.names() if name < min(current, default="")]
 
     def replace(self, rows: DataFrame, label: object = None) -> None:
         """Make ``rows`` the whole table."""
@@ -208,9 +220,6 @@ class VersionedTable(ResultTable):
             stored = stored.groupBy(self.keys).agg(*[F.max_by(name, number).alias(name) for name in values])
         return stored.where(F.col(_DELETED).isNull()).select(self.schema.names)
 
-    def _size(self, version: _Version) -> int:
-        return self.folder.child(version.folder_name).size()
-
     def _commit(self, rows: DataFrame, kind: str, label: object) -> None:
         if self.has(label):
             return
