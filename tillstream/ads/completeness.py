@@ -36,7 +36,8 @@ def feed_completeness(impressions: DataFrame, clicks: DataFrame, within: timedel
     steps = spans.selectExpr("stack(2, opened, impressions, closed, -impressions) AS (minute_end, step)")
     minutes = marks.join(steps.groupBy("minute_end").agg(F.sum("step").alias("step")), "minute_end", "left")
     minutes = materialize(minutes.fillna({"step": 0}), "minutes")
-    return with_running(minutes, [], ["minute_end"], clock.day_of("minute_end"), sums={"open_impressions": "step"}).drop("step")
+    summed = with_running(minutes, [], ["minute_end"], clock.day_of("minute_end"), sums={"open_impressions": "step"})
+    return summed.drop("step")
 
 
 def _marks(rows: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def _marks(rows: DataFrame) -> DataFrame:
         for feed in (IMPRESSIONS, CLICKS)
     ]
     names = {"impression_mark": IMPRESSIONS.name, "click_mark": CLICKS.name}
-    marks = with_running(rows.groupBy("minute_end").agg(*newest), [], ["minute_end"], clock.day_of("minute_end"), maxima=names)
+    minutes = rows.groupBy("minute_end").agg(*newest)
+    marks = with_running(minutes, [], ["minute_end"], clock.day_of("minute_end"), maxima=names)
     combined = F.when(F.col("impression_mark").isNotNull() & F.col("click_mark").isNotNull(), F.least(*names))
     return marks.select("minute_end", *names, combined.alias("combined_mark"))
 
@@ -65,7 +67,8 @@ def _with_closing_minute(deadlines: DataFrame, marks: DataFrame) -> DataFrame:
     counted = count_by(compared.withColumn("closed", passing), ["opened", "slot", "closed"], "impressions")
 
     # Walking back in time, the marks of a slot come after its deadlines and so serve only earlier slots.
-    walk = counted.unionByName(slots.select("slot", F.col("moves")[0]["reached"].alias("reached")), allowMissingColumns=True)
+    first_moves = slots.select("slot", F.col("moves")[0]["reached"].alias("reached"))
+    walk = counted.unionByName(first_moves, allowMissingColumns=True)
     order, day = [F.desc("slot"), F.asc_nulls_first("reached")], -F.floor(F.col("slot") / (clock.DAY // clock.MINUTE))
     walked = with_running(walk, [], order, day, minima={"next_reached": "reached"}).where(F.col("reached").isNull())
     return walked.select("opened", F.coalesce("closed", "next_reached").alias("closed"), "impressions")

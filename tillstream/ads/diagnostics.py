@@ -1,11 +1,11 @@
-"""Reports by which to judge the time limit of attribution and the lateness that the streams allow."""
+"""Reports by which to choose the time limit of attribution and the lateness that the streams allow."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.ads.attribution import CLICK_LIMIT
@@ -44,20 +44,23 @@ def limit_sweep(impressions: DataFrame, clicks: DataFrame, limits: Sequence[int]
     moments = count_by(clicks.select("ad_id", F.col(CLICKS.time).alias("time")).dropna(), ["ad_id", "time"], "copies")
     shown = impressions.select("ad_id", F.col(IMPRESSIONS.time).alias("time"))
     delay = F.col("time") - F.col("latest.time")
-    outcomes = [
-        F.struct(
+
+    def outcome(limit: int) -> Column:
+        attributed = F.when(delay <= F.lit(limit * clock.SECOND), F.col("copies"))
+        return F.struct(
             F.lit(limit).alias("limit_seconds"),
-            F.coalesce(F.sum("copies"), F.lit(0)).alias("click_count"),
-            F.coalesce(F.sum(F.when(delay <= F.lit(limit * clock.SECOND), F.col("copies"))), F.lit(0)).alias("attributed_count"),
+            F.zeroifnull(F.sum("copies")).alias("click_count"),
+            F.zeroifnull(F.sum(attributed)).alias("attributed_count"),
         )
-        for limit in limits
-    ]
+
     delays = look_back(moments, shown, ["ad_id"], "time", clock.MINUTE)
-    counts = delays.agg(F.array(outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    counts = delays.agg(F.array(*map(outcome, limits)).alias("outcomes")).select(F.inline("outcomes"))
     return counts.withColumn("attributed_share", F.try_divide("attributed_count", "click_count"))
 
 
-def arrival_lag_quantiles(impressions: DataFrame, clicks: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def arrival_lag_quantiles(
+    impressions: DataFrame, clicks: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Estimated quantiles of the milliseconds from event to receipt, per feed and hour of receipt."""
     timed = both_feeds(impressions, clicks).where(F.col("event_time").isNotNull())
     lag = clock.millis_between("event_time", "received_time")

@@ -61,8 +61,8 @@ class Feed:
         return clock.with_watermark(side, self.time, self.lateness) if rows.isStreaming else side
 
     def as_events(self, rows: DataFrame) -> DataFrame:
-        """The rows under the column names that both feeds share."""
-        return rows.select(F.lit(self.name).alias("feed"), "ad_id", F.col(self.time).alias("event_time"), "received_time")
+        """The rows with the name of their ``feed``, and with their time as ``event_time``."""
+        return rows.select(F.lit(self.name).alias("feed"), "*").withColumnRenamed(self.time, "event_time")
 
     def _is_ahead(self) -> Column:
         return F.col("received_time") < F.col(self.time)
@@ -77,7 +77,8 @@ CLICKS = Feed("click", schemas.AD_CLICKS, "click_time", 20 * clock.SECOND, needs
 
 def both_feeds(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """``feed``, ``ad_id``, ``event_time`` and ``received_time`` of all rows."""
-    return IMPRESSIONS.as_events(impressions).unionByName(CLICKS.as_events(clicks))
+    events = IMPRESSIONS.as_events(impressions).unionByName(CLICKS.as_events(clicks), allowMissingColumns=True)
+    return events.select("feed", "ad_id", "event_time", "received_time")
 
 
 def on_time(impressions: DataFrame, clicks: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -51,12 +51,9 @@ class AttributionTable:
         """
         impressions, clicks = feeds.valid(impressions, clicks)
         late = impressions.where(~IMPRESSIONS.is_on_time()), CLICKS.join_side(clicks.where(~CLICKS.is_on_time()))
-        before = self._rule.causes_near(self.table.read(), *late).withColumnRenamed("copies", "copies_before")
-        after = self._attribute(self._rule.causes_near(impressions, *late), clicks).withColumnRenamed("copies", "copies_after")
-
-        both = before.unionByName(after, allowMissingColumns=True).groupBy(_KEYS)
-        compared = both.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("copies_before", "copies_after")])
-        changes = materialize(compared.where(F.col("copies_before") != F.col("copies_after")), "attribution-changes")
+        before = self._rule.causes_near(self.table.read(), *late)
+        after = self._attribute(self._rule.causes_near(impressions, *late), clicks)
+        changes = materialize(_differences(before, after), "attribution-changes")
         if not changes.isEmpty():
             self.table.upsert(changes.withColumnRenamed("copies_after", "copies"), delete_where=F.col("copies") == 0)
         return changes
@@ -66,3 +63,11 @@ class AttributionTable:
         clicked = count_by(CLICKS.join_side(clicks), [CLICKS.key, CLICKS.time], "clicked")
         copies = F.col("shown") * F.coalesce("clicked", F.lit(1))
         return self._rule.left_outer(shown, clicked).select(*_KEYS, copies.alias("copies"))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    both = before.withColumnRenamed("copies", "copies_before").unionByName(after, allowMissingColumns=True)
+    compared = both.groupBy(_KEYS).agg(
+        F.zeroifnull(F.sum("copies_before")).alias("copies_before"), F.zeroifnull(F.sum("copies")).alias("copies_after")
+    )
+    return compared.where(F.col("copies_before") != F.col("copies_after"))

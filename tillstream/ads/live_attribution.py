@@ -99,7 +99,8 @@ def start_click_rate(
         """One row in each window that lies up to ``reach`` before the event."""
         offsets = sorted({*(width * step for step in range(reach // width + 1)), reach})
         anchors = F.explode(F.array([F.col(feed.time) - F.lit(offset) for offset in offsets])).alias("anchor")
-        anchored = rows.select(F.lit(feed is CLICKS).alias("is_click"), "ad_id", F.col(feed.time).alias("time"), anchors)
+        is_click = F.lit(feed is CLICKS).alias("is_click")
+        anchored = rows.select(is_click, "ad_id", F.col(feed.time).alias("time"), anchors)
         # A click may come exactly at the limit, and watermarks count in milliseconds.
         return clock.with_watermark(anchored, "anchor", feed.lateness + within + clock.MILLISECOND)
 

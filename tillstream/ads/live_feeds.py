@@ -21,7 +21,9 @@ from tillstream.streaming.sinks import LiveTable, append_to_folder, append_to_ta
 _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def start_event_split(events: DataFrame, output_folder: str, settings: StreamSettings = DEFAULT_SETTINGS) -> list[StreamingQuery]:
+def start_event_split(
+    events: DataFrame, output_folder: str, settings: StreamSettings = DEFAULT_SETTINGS
+) -> list[StreamingQuery]:
     """Turn one numbered event stream into the folders ``impression`` and ``click``."""
     derived = {IMPRESSIONS.name: feeds.impressions_from_events(events), CLICKS.name: feeds.clicks_from_events(events)}
     return [append_to_folder(rows, f"{output_folder}/{name}", settings) for name, rows in derived.items()]
@@ -36,18 +38,17 @@ def start_screening(
     feed and status, to ``quarantine``.
     """
     streams = ((IMPRESSIONS, impressions), (CLICKS, clicks))
-    shown, clicked = (
-        rows.select(F.lit(feed.name).alias("feed"), feed.status().alias("status"), "*").withColumnRenamed(feed.time, "event_time")
-        for feed, rows in streams
-    )
-    judged = shown.unionByName(clicked, allowMissingColumns=True)
+    shown, clicked = (feed.as_events(rows.withColumn("status", feed.status())) for feed, rows in streams)
+    screened = shown.unionByName(clicked, allowMissingColumns=True)
     keys = ["feed", "received_hour", "status"]
-    counts = count_by(judged.withColumn("received_hour", clock.floor_time("received_time", clock.HOUR)), keys, "row_count")
+    hours = screened.withColumn("received_hour", clock.floor_time("received_time", clock.HOUR))
+    counts = count_by(hours, keys, "row_count")
 
     job = upsert_to_table(counts, f"{output_folder}/feed_status_counts", keys, "feed_status_counts", settings)
     routes = {f"clean/{feed.name}": rows.where(feed.is_on_time()) for feed, rows in streams}
-    routes["quarantine"] = judged.where(F.col("status") != "on_time")
-    return job.along_with(*[append_to_folder(rows, f"{output_folder}/{name}", settings) for name, rows in routes.items()])
+    routes["quarantine"] = screened.where(F.col("status") != "on_time")
+    routing = [append_to_folder(rows, f"{output_folder}/{name}", settings) for name, rows in routes.items()]
+    return job.along_with(*routing)
 
 
 def start_impression_counts(
@@ -81,7 +82,7 @@ def start_click_dedup(
     timely = clock.with_watermark(timely, CLICKS.time, CLICKS.lateness + clock.MILLISECOND)
     # On a stream this is the time of the micro-batch, which is logged and so stays the same on a retry.
     stamped = timely.withColumn("seen", F.current_timestamp())
-    seen = stamped.groupBy("ad_id", CLICKS.time).agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
-    new = clock.as_clock_times(seen.where(F.col("first_seen") == F.col("last_seen")).select("ad_id", CLICKS.time))
+    seen = stamped.groupBy("ad_id", CLICKS.time).agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    new = clock.as_clock_times(seen.where("is_new").select("ad_id", CLICKS.time))
     table = AppendTable(clicks.sparkSession, path, new.schema, name)
     return for_each_delivery(new, table, table.append, settings, mode="update")

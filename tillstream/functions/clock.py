@@ -82,6 +82,11 @@ def window(time: Column | str, width: timedelta, slide: timedelta | None = None)
     return F.window(time, duration_text(width), duration_text(slide or width))
 
 
+def window_start(time: Column | str, width: timedelta) -> Column:
+    """Start of the tumbling window of a time. Cheaper than ``floor_time``, but it leaves out rows without one."""
+    return window(time, width)["start"]
+
+
 def window_bounds() -> list[Column]:
     """The struct column ``window`` as ``window_start`` and ``window_end``."""
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]

@@ -18,8 +18,9 @@ _STEP = Decimal("0.0001")
 _STEPS_PER_UNIT = 10_000
 # From here on a cost's whole units are counted apart from its steps, which keeps sums of steps within 64 bits.
 _LARGE_COST = 1e5
-# From here on a double has no fraction left to round.
+# From here on a double has no fraction.
 _WHOLE_COST = 2.0**52
+_LONG_RANGE = 2.0**63
 
 
 def is_finite(value: Column) -> Column:
@@ -61,7 +62,11 @@ def _unrounded_cost() -> Column:
 
 def _units_and_steps(cost: Column) -> tuple[Column, Column]:
     """A cost as whole units plus ten-thousandths, with halves away from zero."""
-    units = F.when(F.abs(cost) < _LARGE_COST, 0).when(is_finite(cost), cost.cast("long"))
+    units = (
+        F.when(F.abs(cost) < _LARGE_COST, 0)
+        .when(F.abs(cost) < _LONG_RANGE, cost.cast("long"))
+        .when(is_finite(cost), F.raise_error("a line's cost is too large to be added exactly"))
+    )
     return units, ((cost - units) * _STEPS_PER_UNIT + F.signum(cost) / 2).cast("long")
 
 

@@ -47,8 +47,8 @@ class ClickModel:
         factors = {}
         cells = cells.withColumn("expected", F.col("shown") * base_rate)
         for feature in features:
-            factor = (F.sum("clicked") + _PRIOR_CLICKS) / (F.sum("expected") + _PRIOR_CLICKS)
-            factors[feature] = materialize(cells.groupBy(feature).agg(F.round(factor, 9).alias("_factor")), "click-factor")
+            factor = F.round((F.sum("clicked") + _PRIOR_CLICKS) / (F.sum("expected") + _PRIOR_CLICKS), 9)
+            factors[feature] = materialize(cells.groupBy(feature).agg(factor.alias("_factor")), "click-factor")
             cells = _scale(cells, "expected", feature, factors[feature])
         return cls(base_rate, factors)
 
@@ -75,4 +75,5 @@ def score_from(impressions: DataFrame, clicks: DataFrame, start: date, within: t
     placed = placed_impressions(impressions).select("ad_id", IMPRESSIONS.time, "page_path", "device")
     settled = placed.where(shown_at < boundary - F.lit(within))
     model = ClickModel.fit(with_clicked(settled, clicks.where(F.col(CLICKS.time) < boundary), within))
-    return model.predict(with_clicked(placed.where(shown_at >= boundary), clicks.where(F.col(CLICKS.time) >= boundary), within))
+    later = placed.where(shown_at >= boundary)
+    return model.predict(with_clicked(later, clicks.where(F.col(CLICKS.time) >= boundary), within))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions import clock
 from tillstream.operators.aggregates import count_by
-from tillstream.retail.summaries import is_purchase
+from tillstream.retail.summaries import purchases_before
 from tillstream.sources.folders import materialize
 
 _TRIM_QUANTILE = 0.99
@@ -25,30 +25,36 @@ _MEDIAN_SHORTFALL = 1 / 3
 
 def forecast_demand(lines: DataFrame, start: date, fades: Sequence[float] = (1.0, 0.85, 0.7, 0.5)) -> DataFrame:
     """Each product's units in the seven days before ``start``, and the forecast for the seven days from it on."""
-    sold = lines.where(is_purchase() & F.col("stock_code").isNotNull() & (F.col("invoice_date") < clock.literal(start)))
     weeks_ago = F.floor((F.datediff(F.lit(start), clock.day_of("invoice_date")) - 1) / 7)
-    sales = materialize(count_by(sold.withColumn("week", weeks_ago), ["stock_code", "week", "quantity"], "lines"), "sales")
+    sold = purchases_before(lines, start).dropna(subset=["stock_code"]).withColumn("week", weeks_ago)
+    sales = materialize(count_by(sold, ["stock_code", "week", "quantity"], "lines"), "sales")
 
     # On a scale of quarter octaves there are so few sizes that their exact quantile is cheap.
     trim_step = F.percentile(F.ceil(4 * F.log2("quantity")), _TRIM_QUANTILE, F.col("lines"))
-    oldest_week, trim = sales.agg(F.coalesce(F.max("week"), F.lit(0)), F.ceil(F.pow(2, trim_step / 4))).first()
-    last_week = F.sum(F.when(F.col("week") == 0, F.col("quantity") * F.col("lines")).otherwise(0))
+    oldest_week, trim = sales.agg(F.zeroifnull(F.max("week")), F.ceil(F.pow(2, trim_step / 4))).first()
+    fade = _best_fade(sales, fades, oldest_week, trim) if oldest_week > 0 else fades[0]
+    return sales.groupBy("stock_code").agg(
+        _last_week_units().alias("last_week_units"), _forecast(0, oldest_week, fade, trim).alias("forecast_units")
+    )
 
-    fade = fades[0]
-    if oldest_week > 0:
-        misses = [F.abs(_forecast(1, oldest_week, fade, trim) - last_week).alias(f"miss_{n}") for n, fade in enumerate(fades)]
-        trial = sales.groupBy("stock_code").agg(*misses).drop("stock_code")
-        errors = trial.agg(*[F.sum(F.col(name).cast("decimal(28,4)")) for name in trial.columns]).first()
-        fade = fades[errors.index(min(errors))]
-    forecast = _forecast(0, oldest_week, fade, trim)
-    return sales.groupBy("stock_code").agg(last_week.alias("last_week_units"), forecast.alias("forecast_units"))
+
+def _best_fade(sales: DataFrame, fades: Sequence[float], oldest_week: int, trim: int) -> float:
+    """The fade with which the older weeks would have forecast the last one best."""
+    misses = [F.abs(_forecast(1, oldest_week, fade, trim) - _last_week_units()) for fade in fades]
+    products = sales.groupBy("stock_code").agg(F.array(misses).cast("array<decimal(28,4)>").alias("misses"))
+    errors = products.agg(*[F.sum(F.col("misses")[position]) for position in range(len(fades))]).first()
+    return fades[errors.index(min(errors))]
+
+
+def _last_week_units() -> Column:
+    return F.sum(F.when(F.col("week") == 0, F.col("quantity") * F.col("lines")).otherwise(0))
 
 
 def _forecast(newest_week: int, oldest_week: int, fade: float, trim: int | None) -> Column:
     """The aggregate that forecasts the week after ``newest_week``, from that week and the older ones."""
     lines = F.when(F.col("week") >= newest_week, F.col("lines"))
-    # Decimal weights make the sum independent of the order of the rows.
-    weight = F.pow(F.lit(fade), F.col("week") - newest_week).cast("decimal(12,9)")
-    rate = F.sum(lines * weight).cast("double") / sum(fade**age for age in range(oldest_week - newest_week + 1))
+    # Weights in whole millionths make the sum independent of the order of the rows.
+    weight = (F.pow(F.lit(fade), F.col("week") - newest_week) * 1e6).cast("long")
+    rate = F.sum(lines * weight) / 1e6 / sum(fade**age for age in range(oldest_week - newest_week + 1))
     size = F.sum(lines * F.least("quantity", F.lit(trim))) / F.sum(lines)
     return F.greatest((rate - _MEDIAN_SHORTFALL) * size, F.lit(0.0))

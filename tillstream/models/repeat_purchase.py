@@ -9,9 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions import clock
 from tillstream.retail.spend import invoice_day
-from tillstream.retail.summaries import is_purchase
+from tillstream.retail.summaries import purchases_before
 from tillstream.sources.folders import materialize
 
 _MIN_EXAMPLES_PER_OUTCOME = 5
@@ -24,7 +23,7 @@ def repeat_purchase_probability(lines: DataFrame, start: date, horizon_days: int
     of each customer when it began, against whether they bought in it. Where the history is too short
     for that, purchases are taken to go on at each customer's own rate.
     """
-    purchases = lines.where(is_purchase() & F.col("customer_id").isNotNull() & (F.col("invoice_date") < clock.literal(start)))
+    purchases = purchases_before(lines, start).dropna(subset=["customer_id"])
     days = materialize(purchases.select("customer_id", invoice_day()).distinct(), "purchase-days")
     examples = materialize(_profiles(days, start - timedelta(days=horizon_days), horizon_days), "examples")
     customers = _profiles(days, start, horizon_days)
@@ -35,7 +34,8 @@ def repeat_purchase_probability(lines: DataFrame, start: date, horizon_days: int
         probability = vector_to_array("probability")[1]
     else:
         scored, probability = customers, -F.expm1(-horizon_days * F.col("daily_rate"))
-    return scored.select("customer_id", "last_purchase_day", "purchase_days", F.round(probability, 6).alias("probability"))
+    rounded = F.round(probability, 6).alias("probability")
+    return scored.select("customer_id", "last_purchase_day", "purchase_days", rounded)
 
 
 def _profiles(days: DataFrame, today: date, horizon_days: int) -> DataFrame:

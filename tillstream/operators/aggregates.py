@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -57,8 +58,9 @@ def last_by(column: str, order: Sequence[str], where: Column | None = None) -> C
 
 
 def _ordered(column: str, order: Sequence[str], where: Column | None) -> Column:
-    counts = reduce(lambda so_far, name: so_far & F.col(name).isNotNull(), order, F.lit(True) if where is None else where)
-    return F.when(counts, F.struct(F.struct(*order).alias("position"), F.col(column).alias("value")))
+    conditions = [F.col(name).isNotNull() for name in order] + ([] if where is None else [where])
+    ordered = F.struct(F.struct(*order).alias("position"), F.col(column).alias("value"))
+    return F.when(reduce(operator.and_, conditions), ordered)
 
 
 def count_by(frame: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
@@ -66,6 +68,17 @@ def count_by(frame: DataFrame, keys: Sequence[str], name: str = "count") -> Data
     return frame.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def distinct_counts(frame: DataFrame, keys: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """Each group's exact numbers of different non-null values; ``columns`` maps new names to what they count.
+
+    Several ``count_distinct`` in one aggregate would copy every row, at full width, once for each of them.
+    A narrow scan per column is cheaper.
+    """
+    counts = [frame.groupBy(*keys).agg(F.count_distinct(column).alias(name)) for name, column in columns.items()]
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), counts)
+    return stacked.groupBy(*keys).agg(*[F.max(name).alias(name) for name in columns])
+
+
 def aggregate_pairs(frame: DataFrame, keys: Sequence[str], pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One column ``statistic(column)`` per ``(column, statistic)`` pair, for each group or, without keys, overall.
 
@@ -94,8 +107,8 @@ def column_profile(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         filled = F.col(name).isNotNull()
         return count_by(frame, [name], "_rows").agg(
             F.lit(name).alias("column_name"),
-            F.coalesce(F.sum(F.when(filled, F.col("_rows"))), F.lit(0)).alias("filled_count"),
-            F.coalesce(F.sum(F.when(~filled, F.col("_rows"))), F.lit(0)).alias("null_count"),
+            F.zeroifnull(F.sum(F.when(filled, F.col("_rows")))).alias("filled_count"),
+            F.zeroifnull(F.sum(F.when(~filled, F.col("_rows")))).alias("null_count"),
             F.count(name).alias("distinct_count"),
         )
 

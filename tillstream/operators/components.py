@@ -18,9 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are linked to no other do not appear.
     """
-    one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = materialize(edges.distinct(), "components")
+    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
     while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "components")
     centres = edges.select("low").distinct().select("low", "low")
@@ -38,7 +37,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its other smaller neighbours, to its smallest neighbour."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return join_summary(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
+    return join_summary(edges, smallest, ["high"]).select(moved, "smallest").toDF("high", "low").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

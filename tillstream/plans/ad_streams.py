@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillstream.ads import live_attribution, live_feeds
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS
 from tillstream.functions import clock
-from tillstream.plans.ads import BOTH_FEEDS_SQL, MATCHES_SQL, ON_TIME_CLICKS_SQL, ON_TIME_IMPRESSIONS_SQL, PAIR_COLUMNS_SQL
+from tillstream.plans.ads import (
+    BOTH_FEEDS_SQL,
+    MATCHES_SQL,
+    ON_TIME_CLICKS_SQL,
+    ON_TIME_IMPRESSIONS_SQL,
+    PAIR_COLUMNS_SQL,
+)
 from tillstream.sources import tables
 from tillstream.sources.folders import scratch_folder
 from tillstream.streaming.replay import DELIVERIES, Replay, in_order_of
@@ -27,7 +33,9 @@ _FINAL_WATERMARK_SQL = f"""(
 _SETTLED_UNTIL_SQL = f"{_FINAL_WATERMARK_SQL} - INTERVAL 60001 MILLISECONDS"
 
 
-def replay_feeds(spark: SparkSession, data_dir: str, deliveries: int, columns: Sequence[str] = _IDS_AND_TIMES) -> Replay:
+def replay_feeds(
+    spark: SparkSession, data_dir: str, deliveries: int, columns: Sequence[str] = _IDS_AND_TIMES
+) -> Replay:
     """Both feeds, as ``impressions`` and ``clicks``, cut into deliveries at the same times of receipt."""
     impressions, clicks = tables.ad_feeds(spark, data_dir)
     delivery = in_order_of(impressions, "received_time", deliveries)

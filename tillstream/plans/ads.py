@@ -33,7 +33,8 @@ def keyed_ad_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.sample_ads(*ad_feeds(spark, data_dir))
 
 
-ATTRIBUTED_PAIRS_SQL = f"SELECT {PAIR_COLUMNS_SQL} FROM ad_impressions i JOIN ad_clicks c ON {MATCHES_SQL} AND c.ad_id > 0"
+ATTRIBUTED_PAIRS_SQL = f"""
+    SELECT {PAIR_COLUMNS_SQL} FROM ad_impressions i JOIN ad_clicks c ON {MATCHES_SQL} AND c.ad_id > 0"""
 
 
 def attributed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ LINE_COST_SQL = f"SELECT line_id, customer_id, cost::DOUBLE AS total_cost, invoi
 
 def line_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of every line, with its customer and time."""
-    return spend.with_total_cost(retail_lines(spark, data_dir)).select("line_id", "customer_id", "total_cost", "invoice_date")
+    costed = spend.with_total_cost(retail_lines(spark, data_dir))
+    return costed.select("line_id", "customer_id", "total_cost", "invoice_date")
 
 
 LINES_WITHOUT_NULLS_SQL = "SELECT * FROM retail_lines WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(unit_price)"
@@ -121,10 +122,18 @@ def invoice_quantity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.invoice_quantity_stats(retail_lines(spark, data_dir))
 
 
-MAX_LINE_COST_PER_DAY_SQL = f"""
-    SELECT invoice_day, max(cost)::DOUBLE AS max_total_cost,
-           first(line_id ORDER BY cost DESC, line_id) FILTER (cost IS NOT NULL) AS line_id
-    FROM {COSTED_LINES_SQL} GROUP BY invoice_day"""
+_COSTLIEST_SQL = """
+    max(cost)::DOUBLE AS max_total_cost,
+    first(line_id ORDER BY cost DESC, line_id) FILTER (cost IS NOT NULL) AS line_id"""
+MAX_LINE_COST_SQL = f"SELECT {_COSTLIEST_SQL} FROM {COSTED_LINES_SQL}"
+
+
+def max_total_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The costliest line of the whole history."""
+    return spend.costliest_line(retail_lines(spark, data_dir))
+
+
+MAX_LINE_COST_PER_DAY_SQL = f"SELECT invoice_day, {_COSTLIEST_SQL} FROM {COSTED_LINES_SQL} GROUP BY invoice_day"
 
 
 def max_line_cost_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +157,8 @@ def spend_per_customer_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_spend(spend.spend_per_window(retail_lines(spark, data_dir), clock.DAY))
 
 
-_RANKED_HOURS_SQL = f"(SELECT row_number() OVER (ORDER BY {LARGEST_SPEND_FIRST_SQL}) AS place, * FROM {window_spend_sql('1 hour')})"
+_RANKED_HOURS_SQL = f"""(
+    SELECT row_number() OVER (ORDER BY {LARGEST_SPEND_FIRST_SQL}) AS place, * FROM {window_spend_sql("1 hour")})"""
 CUSTOMER_HOURS_RANKED_SQL = f"SELECT * EXCLUDE (window_end) FROM {_RANKED_HOURS_SQL}"
 
 
@@ -324,5 +334,5 @@ def approx_stock_code_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active customers over 1, 7 and 28 days, from stored daily sketches."""
-    sketches = estimates.store_customer_sketches(retail_lines(spark, data_dir), scratch_folder(spark, "customer-sketches"))
+    sketches = estimates.store_customer_sketches(retail_lines(spark, data_dir), scratch_folder(spark, "sketches"))
     return estimates.active_customers(sketches)

@@ -1,4 +1,4 @@
-"""Queries over the shops' CSV exports. The archived files are first restored to a folder."""
+"""Queries over CSV day files: the shops' archived exports, restored to a folder, and our own export."""
 
 from __future__ import annotations
 
@@ -7,15 +7,19 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans.retail import COST_SQL, present_spend, purchase_summary_sql, window_spend_sql
+from tillstream.functions.money import as_doubles
+from tillstream.plans.retail import COST_SQL, COSTED_LINES_SQL, present_spend, purchase_summary_sql, window_spend_sql
 from tillstream.retail.batch_report import run_batch_report
+from tillstream.retail.csv_export import export_day_files, read_day_files, stream_day_files
 from tillstream.retail.csv_load import start_csv_load
-from tillstream.retail.live_totals import start_purchase_stream
+from tillstream.retail.live_totals import start_daily_takings, start_purchase_stream
+from tillstream.retail.spend import daily_takings
 from tillstream.sources import csv_files, csv_schema
 from tillstream.sources.folders import Folder, scratch_folder
 from tillstream.sources.schemas import INVOICE_CSV_HEADER
-from tillstream.sources.tables import retail_csv_lines
+from tillstream.sources.tables import retail_csv_lines, retail_lines
 from tillstream.streaming.replay import DELIVERIES, settings_for
+from tillstream.streaming.settings import StreamSettings
 
 _FIELD_PATTERN = '("(?:[^"]|"")*"|[^",]*)'
 _INTEGER_PATTERN = "[+-]?[0-9]+"
@@ -42,10 +46,20 @@ VALID_CSV_LINES_SQL = f"""
 
 def _restore_day_files(spark: SparkSession, data_dir: str) -> str:
     folder = f"{scratch_folder(spark, 'day-files')}/csv"
-    csv_files.write_files(retail_csv_lines(spark, data_dir), folder, INVOICE_CSV_HEADER)
+    csv_files.restore_files(retail_csv_lines(spark, data_dir), folder, INVOICE_CSV_HEADER)
     return folder
 
 
+def _export_day_files(spark: SparkSession, data_dir: str) -> str:
+    folder = f"{scratch_folder(spark, 'export')}/csv"
+    export_day_files(retail_lines(spark, data_dir), folder)
+    return folder
+
+
+def _in_deliveries(files: Folder, deliveries: int) -> StreamSettings:
+    return settings_for(files, max(1, math.ceil(files.file_count() / deliveries)))
+
+
 def retail_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the load makes of the day files; bad lines go to quarantine."""
     return start_csv_load(spark, _restore_day_files(spark, data_dir), scratch_folder(spark, "csv-load")).finish()
@@ -66,13 +80,14 @@ CSV_HOURLY_SPEND_SQL = f"SELECT * FROM {window_spend_sql('1 hour', _COSTED_CSV_L
 def purchase_stream_live_table(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live table of spend per customer and hour, after the day files have streamed in."""
     files = Folder(spark, _restore_day_files(spark, data_dir))
-    settings = settings_for(files, max(1, math.ceil(files.file_count() / deliveries)))
+    settings = _in_deliveries(files, deliveries)
     job = start_purchase_stream(spark, files.path, scratch_folder(spark, "purchase-stream"), settings=settings)
     return present_spend(job.finish())
 
 
 CSV_COLUMN_TYPES_SQL = f"""
-    WITH cells AS (SELECT file_name, unnest({list(INVOICE_CSV_HEADER)}) AS column_name, unnest(f) AS v FROM {_FIELDS_SQL}),
+    WITH cells AS (
+        SELECT file_name, unnest({list(INVOICE_CSV_HEADER)}) AS column_name, unnest(f) AS v FROM {_FIELDS_SQL}),
     scopes AS (
         FROM cells UNION ALL SELECT NULL, column_name, v FROM cells
         UNION ALL SELECT NULL, unnest({list(INVOICE_CSV_HEADER)}), NULL)
@@ -93,3 +108,21 @@ def retail_csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame
     """The type of each CSV column per file and overall; the overall schema is saved for the readers."""
     lines = retail_csv_lines(spark, data_dir).where(F.col("line_no") > 1)
     return csv_schema.run_inference(lines, INVOICE_CSV_HEADER, scratch_folder(spark, "csv-schema"))
+
+
+DAILY_TAKINGS_SQL = f"""
+    SELECT invoice_day, count(*) AS line_count, sum(cost)::DOUBLE AS total_cost
+    FROM {COSTED_LINES_SQL} GROUP BY invoice_day"""
+
+
+def csv_scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the lines as CSV day files, and total per day what a reader that infers the types finds in them."""
+    return as_doubles(daily_takings(read_day_files(spark, _export_day_files(spark, data_dir))))
+
+
+def csv_stream_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+    """The live takings per day, from streaming the exported day files under the schema inferred from them."""
+    files = Folder(spark, _export_day_files(spark, data_dir))
+    settings = _in_deliveries(files, deliveries)
+    lines = stream_day_files(spark, files.path, settings.files_per_delivery)
+    return as_doubles(start_daily_takings(lines, scratch_folder(spark, "takings"), "daily_takings", settings).finish())

@@ -72,8 +72,7 @@ def purchase_stream_restart(spark: SparkSession, data_dir: str, stop_before: dat
     replay.deliver(F.lit(2), SPEND_COLUMNS, lines=lines.where(F.col("file_date") >= stop_before))
     run()
     after_idle_run = run()
-    totals = join_null_safe(after_idle_run, at_stop, WINDOW_KEYS, "left")
-    return as_doubles(totals)
+    return as_doubles(join_null_safe(after_idle_run, at_stop, WINDOW_KEYS, "left"))
 
 
 BOTH_MODES_SPEND_SQL = f"SELECT unnest(['batch', 'stream']) AS run_mode, * FROM {window_spend_sql('1 day')}"
@@ -100,7 +99,8 @@ CLOSED_HOURS_SQL = f"""
 def stream_spend_closed_hours(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The customer-hours that have become final, from the lines that came at most a day late."""
     lines, settings = replay_lines(spark, data_dir, RETAIL_LINES.names, deliveries)
-    return present_spend(live_totals.start_closed_hours(lines, scratch_folder(spark, "closed-hours"), settings=settings).finish())
+    job = live_totals.start_closed_hours(lines, scratch_folder(spark, "closed-hours"), settings=settings)
+    return present_spend(job.finish())
 
 
 CUSTOMER_TOTALS_SQL = f"""
@@ -112,7 +112,7 @@ CUSTOMER_TOTALS_SQL = f"""
 def stream_customer_totals_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """One current row per customer, upserted delivery by delivery."""
     lines, settings = replay_lines(spark, data_dir, ["line_id", "invoice_no", *SPEND_COLUMNS], deliveries)
-    job = live_totals.start_customer_totals(lines, scratch_folder(spark, "customer-totals"), "customer_totals", settings)
+    job = live_totals.start_customer_totals(lines, scratch_folder(spark, "customers"), "customer_totals", settings)
     return as_doubles(job.finish())
 
 
@@ -125,8 +125,8 @@ SLIDING_REVENUE_SQL = f"""
 def stream_sliding_revenue(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The shop's takings over an hour, moved on every ten minutes."""
     lines, settings = replay_lines(spark, data_dir, ["invoice_date", "quantity", "unit_price"], deliveries)
-    job = live_totals.start_sliding_revenue(lines, scratch_folder(spark, "revenue"), name="sliding_revenue", settings=settings)
-    return as_doubles(job.finish())
+    path = scratch_folder(spark, "revenue")
+    return as_doubles(live_totals.start_sliding_revenue(lines, path, name="revenue", settings=settings).finish())
 
 
 SESSIONS_SQL = f"""
@@ -166,8 +166,10 @@ def stream_spend_alerts(spark: SparkSession, data_dir: str, deliveries: int = DE
 
 def stream_approx_daily_distinct(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Live estimates of each day's customers, invoices and products."""
-    lines, settings = replay_lines(spark, data_dir, ["invoice_date", "customer_id", "invoice_no", "stock_code"], deliveries)
-    return live_totals.start_daily_distinct(lines, scratch_folder(spark, "daily-distinct"), "daily_distinct", settings).finish()
+    columns = ["invoice_date", "customer_id", "invoice_no", "stock_code"]
+    lines, settings = replay_lines(spark, data_dir, columns, deliveries)
+    job = live_totals.start_daily_distinct(lines, scratch_folder(spark, "daily-distinct"), "daily_distinct", settings)
+    return job.finish()
 
 
 def stream_approx_best_sellers(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

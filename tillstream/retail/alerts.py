@@ -41,7 +41,7 @@ def start_spend_alerts(
     spark = lines.sparkSession
     totals = VersionedTable(spark, f"{output_folder}/watched_hours", _TOTALS, _KEYS)
     alerts = AppendTable(spark, f"{output_folder}/spend_alerts", _ALERTS, "spend_alerts")
-    hour = clock.window("invoice_date", clock.HOUR)["start"].alias("window_start")
+    hour = clock.window_start("invoice_date", clock.HOUR).alias("window_start")
     priced = lines.where(F.col("customer_id").isNotNull() & rounded_cost().isNotNull())
     priced = priced.select("customer_id", hour, "file_date", "line_id", "quantity", "unit_price")
 

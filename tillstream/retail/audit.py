@@ -55,7 +55,8 @@ def quantity_outliers(lines: DataFrame, deviations: int = 3) -> DataFrame:
         (low + _is_outlier(low, deviations).cast("int")).alias("lowest"),
         (high - _is_outlier(high, deviations).cast("int")).alias("highest"),
     )
-    flagged = join_summary(counted, usual, ["stock_code"]).where(~F.col("quantity").between(F.col("lowest"), F.col("highest")))
+    is_usual = F.col("quantity").between(F.col("lowest"), F.col("highest"))
+    flagged = join_summary(counted, usual, ["stock_code"]).where(~is_usual)
     return flagged.select("line_id", "stock_code", "quantity", "avg_quantity", "stddev_quantity")
 
 

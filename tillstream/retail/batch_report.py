@@ -6,12 +6,12 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.operators.filters import drop_incomplete
 from tillstream.retail import summaries
 from tillstream.retail.csv_load import RETAIL_TABLE
 from tillstream.retail.estimates import stock_code_estimates
+from tillstream.session import side_by_side
 from tillstream.sources import csv_files
 from tillstream.sources.folders import materialize
 from tillstream.sources.result_tables import store_result
@@ -49,7 +49,9 @@ def run_batch_report(spark: SparkSession, input_folder: str, output_folder: str,
         "stock_code_estimate": stock_code_estimates(lines, [rsd_percent]),
         "lines_without_nulls": drop_incomplete(lines),
     }
-    tables = {name: store_result(rows, f"{output_folder}/{name}") for name, rows in reports.items()}
+    stored = side_by_side(spark, lambda name: store_result(reports[name], f"{output_folder}/{name}"), reports)
+    tables = dict(zip(reports, stored))
     rejected_count = tables["rejected_lines"].count()
-    _log.log(logging.WARNING if rejected_count else logging.INFO, "%d lines rejected in %s", rejected_count, input_folder)
+    level = logging.WARNING if rejected_count else logging.INFO
+    _log.log(level, "%d lines rejected in %s", rejected_count, input_folder)
     return BatchReport(tables, rejected_count)

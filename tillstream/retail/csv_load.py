@@ -24,7 +24,8 @@ def start_csv_load(
     Both are folders in ``output_folder``, and SQL can query the first by its name. The job remembers
     the files that it has read, so running it again adds only those that have come since.
     """
-    parsed = csv_files.parse_lines(csv_files.stream_lines(spark, input_folder, settings.files_per_delivery), INVOICE_LINE)
+    text = csv_files.stream_lines(spark, input_folder, settings.files_per_delivery)
+    parsed = csv_files.parse_lines(text, INVOICE_LINE)
     table = AppendTable(spark, f"{output_folder}/{RETAIL_TABLE}", csv_files.valid_rows(parsed).schema, RETAIL_TABLE)
     quarantine = AppendTable(spark, f"{output_folder}/{QUARANTINE}", csv_files.rejected_lines(parsed).schema)
 

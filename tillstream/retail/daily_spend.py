@@ -57,10 +57,12 @@ class DailySpend:
         return self.table.read()
 
     def _is_held(self) -> Column:
-        labels = self.table.labels
-        merged = [date.fromisoformat(label) for label in labels if not label.startswith(_HISTORY_LABEL)]
-        ends = [date.fromisoformat(label.removeprefix(_HISTORY_LABEL)) for label in labels if label.startswith(_HISTORY_LABEL)]
-        return F.col("file_date").isin(merged) | (F.col("file_date") < ends[0] if ends else F.lit(False))
+        """Whether a line's file lies in the history or has been merged, going by the labels of the writes."""
+        history = {label for label in self.table.labels if label.startswith(_HISTORY_LABEL)}
+        held = F.col("file_date").isin([date.fromisoformat(label) for label in self.table.labels - history])
+        for label in history:
+            held |= F.col("file_date") < date.fromisoformat(label.removeprefix(_HISTORY_LABEL))
+        return held
 
 
 def _spend_per_day(lines: DataFrame, *further_keys: str) -> DataFrame:

@@ -66,7 +66,8 @@ def active_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
         F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < span, F.col("customers")))).alias(f"active_{span}d")
         for span in spans
     ]
-    days = aged.groupBy(F.date_add("invoice_day", "age").alias("invoice_day")).agg(F.min("age").alias("age"), *estimates)
+    last_day = F.date_add("invoice_day", "age").alias("invoice_day")
+    days = aged.groupBy(last_day).agg(F.min("age").alias("age"), *estimates)
     return days.where(F.col("age") == 0).drop("age")
 
 
@@ -90,7 +91,8 @@ def weekly_best_sellers(lines: DataFrame, share: float = 0.005, error: float = 0
         F.count("*").alias("week_lines"),
         F.call_function("approx_top_k", F.col("stock_code"), F.lit(listed), F.lit(tracked)).alias("products"),
     )
-    return weeks.withColumn("products", F.filter("products", lambda product: product["count"] / F.col("week_lines") >= share))
+    best = F.filter("products", lambda product: product["count"] / F.col("week_lines") >= share)
+    return weeks.withColumn("products", best)
 
 
 def best_seller_rows(weeks: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def start_leaderboard(
         if not days:
             return
         added = _spend_per_file(rows)
-        with cached(_standings(_totals_in_play(totals, boards, added, size), added)) as standings:
+        # A retry may find its own boards already written, and must not take them for those of earlier days.
+        stored = totals.read_near(added) if boards.has(delivery) else _totals_in_play(totals, boards, added, size)
+        with cached(_standings(stored, added)) as standings:
             boards.upsert(_boards(standings, days, size), delivery)
             totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
 
@@ -48,9 +50,8 @@ def start_leaderboard(
 
 
 def _spend_per_file(lines: DataFrame) -> DataFrame:
-    hours = lines.groupBy("file_date", "customer_id", clock.window("invoice_date", clock.HOUR))
-    added = hours.agg(cost_sum().alias("total_cost")).withColumn("window_start", F.col("window.start"))
-    return added.drop("window")
+    hour = clock.window_start("invoice_date", clock.HOUR).alias("window_start")
+    return lines.groupBy("file_date", "customer_id", hour).agg(cost_sum().alias("total_cost"))
 
 
 def _totals_in_play(totals: VersionedTable, boards: VersionedTable, added: DataFrame, size: int) -> DataFrame:

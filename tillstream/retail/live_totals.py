@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.aggregates import last_by
 from tillstream.retail import estimates
-from tillstream.retail.spend import SPEND_COLUMNS, WINDOW_KEYS, spend_per_window, totals
+from tillstream.retail.spend import SPEND_COLUMNS, WINDOW_KEYS, daily_takings, spend_per_window, totals
 from tillstream.sources import csv_files
 from tillstream.sources.result_tables import VersionedTable, store_result
 from tillstream.sources.schemas import INVOICE_LINE, require_columns
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, append_to_folder, append_to_table, for_each_delivery, upsert_to_table
+from tillstream.streaming.sinks import (
+    LiveTable,
+    append_to_folder,
+    append_to_table,
+    for_each_delivery,
+    replace_table,
+    upsert_to_table,
+)
 
 PURCHASE_STREAM = "purchase_stream"
 
@@ -60,6 +67,13 @@ def publish_spend_totals(
     return store_result(spend_per_window(source, width), path, name)
 
 
+def start_daily_takings(
+    lines: DataFrame, path: str, name: str | None = None, settings: StreamSettings = DEFAULT_SETTINGS
+) -> LiveTable:
+    """Keep the shop's takings per day. With one row a day, the table is simply replaced after each delivery."""
+    return replace_table(daily_takings(lines), path, name, settings)
+
+
 def start_closed_hours(
     lines: DataFrame, output_folder: str, days_late: int = 1, settings: StreamSettings = DEFAULT_SETTINGS
 ) -> LiveTable:
@@ -100,8 +114,7 @@ def sliding_revenue(lines: DataFrame, width: timedelta = clock.HOUR, slide: time
     """
     if width % slide:
         raise ValueError(f"the width {width} must be a multiple of the slide {slide}")
-    dated = lines.where(F.col("invoice_date").isNotNull())
-    panes = dated.groupBy(clock.floor_time("invoice_date", slide).alias("pane")).agg(*totals())
+    panes = lines.groupBy(clock.window_start("invoice_date", slide).alias("pane")).agg(*totals())
     windows = panes.groupBy(clock.window("pane", width, slide)).agg(
         F.sum("line_count").alias("line_count"), F.sum("total_cost").alias("total_cost")
     )

@@ -39,10 +39,13 @@ def start_sessions(
 
 
 def _stretches(lines: DataFrame, gap: timedelta) -> DataFrame:
-    """Sum the lines of each span of length ``gap``, which cannot hold a break. This leaves even the
-    busiest customer a number of rows that the calendar bounds."""
-    spans = lines.groupBy("customer_id", clock.slot(lines, "invoice_date", gap).alias("span"))
-    return spans.agg(F.min("invoice_date").alias("first_time"), F.max("invoice_date").alias("last_time"), *totals()).drop("span")
+    """Sum the lines of each span of length ``gap``, which cannot hold a break.
+
+    This leaves even the busiest customer a number of rows that the calendar bounds.
+    """
+    spans = lines.groupBy("customer_id", clock.window("invoice_date", gap))
+    ends = F.min("invoice_date").alias("first_time"), F.max("invoice_date").alias("last_time")
+    return spans.agg(*ends, *totals()).drop("window")
 
 
 def _session_changes(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:

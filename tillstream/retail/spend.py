@@ -44,6 +44,11 @@ def spend_per_window(lines: DataFrame, width: timedelta = clock.HOUR) -> DataFra
     return grouped.select("customer_id", *clock.window_bounds(), "line_count", "total_cost")
 
 
+def daily_takings(lines: DataFrame) -> DataFrame:
+    """The shop's lines and takings per day, with undated lines under a null day. Works on tables and streams."""
+    return lines.groupBy(invoice_day()).agg(*totals())
+
+
 def top_spenders(spend: DataFrame, n: int = BOARD_SIZE) -> DataFrame:
     """The ``n`` largest rows of ``spend_per_window``, or of a live table of it."""
     return top_n(spend, largest_spend_first(), n)

@@ -1,14 +1,54 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, changing its settings for a moment, and running jobs in it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# No result depends on these; the library works in any session.
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every expression takes most of the time that building a plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of one micro-batch need more generated classes than the default of 100 keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing and, unless given, the master are left to ``spark-submit``."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    builder = SparkSession.builder.appName("tillstream").config(map=settings)
+    builder = SparkSession.builder.appName("tillstream").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run a Spark action for each of a few items at once, so that none leaves the cluster idle while it ends."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [job.result() for job in running]

@@ -16,11 +16,16 @@ from pyspark.sql.types import StringType, StructType
 from tillstream.functions.csv_fields import read_as, split_fields
 from tillstream.sources.file_streams import stream_reader
 
-_RFC_4180 = {"header": True, "escape": '"'}
-
-# With no quoting and a separator that text does not hold, the CSV reader yields whole lines. Unlike
+_RFC_4180 = {"header": True, "escape": '"', "timeZone": "UTC"}
+_AS_STORED = {
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
+# With Unicode noncharacters for its separator and quote, the CSV reader yields whole lines. Unlike
 # the text reader it knows which line is a file's header, also when the file is split over tasks.
-_WHOLE_LINES = {"header": True, "sep": "\x1f\x1e\x1d\x1c", "quote": "", "recursiveFileLookup": True}
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": "\ufdd2", "recursiveFileLookup": True}
 _LINE = StructType().add("raw_line", StringType())
 
 
@@ -34,6 +39,11 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType, files_per_del
     return stream_reader(spark, files_per_delivery).options(**_RFC_4180).csv(path, schema=schema)
 
 
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write files that ``read_csv`` reads back, into a folder that must not exist yet."""
+    rows.write.partitionBy(*partition_by).options(**_RFC_4180, **_AS_STORED).csv(folder)
+
+
 def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """``file_name`` and ``raw_line`` of every line that is neither a file's header nor blank."""
     return _lines(spark.read, folder, line_end)
@@ -52,7 +62,7 @@ def _lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: st
 
 
 def _file_name() -> Column:
-    """The name of the file being read or, for a part made by ``write_files``, of the file it belongs to."""
+    """The name of the file being read or, for a part made by ``restore_files``, of the file it belongs to."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -95,7 +105,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("file_name", "raw_line", "problem")
 
 
-def write_files(archive: DataFrame, folder: str, header: Sequence[str], lines_per_part: int = 250_000) -> None:
+def restore_files(archive: DataFrame, folder: str, header: Sequence[str], lines_per_part: int = 250_000) -> None:
     """Restore CSV files from an archive of ``(file_name, line_no, raw_line)`` rows.
 
     Each file becomes a folder of parts, so that many tasks can write a very long one. A part that

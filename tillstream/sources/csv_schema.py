@@ -52,7 +52,7 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         .groupBy("file_name", "column_name")
         .agg(
             F.coalesce(*preferred, F.lit("string")).alias("inferred_type"),
-            F.coalesce(F.sum("filled_count"), F.lit(0)).alias("filled_count"),
+            F.zeroifnull(F.sum("filled_count")).alias("filled_count"),
         )
     )
 
@@ -67,7 +67,8 @@ def _evidence(name: str) -> Column:
         .when(read_as(text, "timestamp_ntz").isNotNull(), _BIT["timestamp"])
         .when(text.isNotNull(), 0)
     )
-    return F.struct(F.lit(name).alias("column_name"), F.bit_and(fits).alias("fits"), F.count(text).alias("filled_count"))
+    filled = F.count(text).alias("filled_count")
+    return F.struct(F.lit(name).alias("column_name"), F.bit_and(fits).alias("fits"), filled)
 
 
 def overall_schema(types: DataFrame, names: Sequence[str]) -> StructType:

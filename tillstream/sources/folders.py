@@ -91,7 +91,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     visible to all executors and to survive their loss.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and not spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     return Folder(spark, root or tempfile.gettempdir()).new_scratch_child(f"tillstream-{purpose}")
 

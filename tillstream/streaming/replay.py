@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
+from tillstream.session import side_by_side
 from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.folders import Folder, scratch_folder
 from tillstream.streaming.settings import StreamSettings
@@ -48,7 +49,7 @@ class Replay:
 
         Only a feed's share of ``columns`` is copied. Call it again for further rows once a run has taken these.
         """
-        written = [self._write(name, rows, delivery, columns) for name, rows in feeds.items()]
+        written = side_by_side(self.spark, lambda name: self._write(name, feeds[name], delivery, columns), feeds)
         self._files_per_delivery = max((len(folder.names()) for folders in written for folder in folders), default=1)
         for folders in written:
             self._line_up(folders)

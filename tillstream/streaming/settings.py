@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.clock import duration_text
+from tillstream.session import session_conf
 from tillstream.sources.folders import Folder
 
 # Outer joins and closed windows rely on the slower feed setting the pace, and on a last batch without data.
@@ -36,7 +36,7 @@ _MOUNTED_CHECKPOINT = {
     ),
 }
 
-_session_conf_lock = threading.Lock()
+_one_start_at_a_time = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -67,25 +67,9 @@ class StreamSettings:
             **(conf or {}),
         }
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
-        with _session_conf(spark, query_conf):
+        # A query copies the session's settings when it starts, so they need only hold for that moment.
+        with _one_start_at_a_time, session_conf(spark, query_conf):
             return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
 
 
 DEFAULT_SETTINGS = StreamSettings()
-
-
-@contextmanager
-def _session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need only hold for that moment."""
-    with _session_conf_lock:
-        before = {key: spark.conf.get(key, None) for key in conf}
-        try:
-            for key, value in conf.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
