@@ -29,6 +29,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB finds for SQL over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Require the same column names, column types and rows."""
     with connect(data_dir) as connection:
@@ -47,8 +53,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return repr(exact), [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
+    """Doubles decide last, so that noise in their last digits does not change the order."""
+    exact = [(value is None, None if isinstance(value, float) else value) for value in row]
+    return exact, [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
 
 
 def _same(value: object, other: object) -> bool:
