@@ -10,8 +10,10 @@ from tillstream.ads.hot_ads import hot_ad_salts
 from tillstream.ads.late_merge import AttributionTable
 from tillstream.functions import clock
 from tillstream.plans import ad_streams, ads
+from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.folders import Folder
 from tillstream.sources.tables import ad_feeds
+from tillstream.streaming.sinks import append_to_table
 
 
 @pytest.fixture
@@ -130,13 +132,20 @@ def test_screening_sends_every_row_to_a_clean_folder_or_to_quarantine(spark, sho
     )
 
 
-def test_feeds_derived_from_a_counter_attribute_every_tenth_impression(spark):
-    counter = spark.range(300).selectExpr("id AS value", "timestamp_seconds(id) AS timestamp")
-    impressions = feeds.impressions_from_events(counter, "value", "timestamp")
-    table = attribution.attribute(impressions, feeds.clicks_from_events(counter, "value", "timestamp"))
-    delays = table.dropna().select("click_ad_id", clock.millis_between("impression_time", "click_time"))
-    assert_rows(delays, [(ad_id, 50_000) for ad_id in range(10, 250, 10)])
-    assert table.count() == 300
+def test_feeds_derived_from_a_counter_attribute_every_tenth_impression(spark, tmp_path, output):
+    def attributed(counter):
+        impressions = feeds.impressions_from_events(counter, "value", "timestamp")
+        return attribution.attribute(impressions, feeds.clicks_from_events(counter, "value", "timestamp"))
+
+    counter = spark.range(300).selectExpr("id AS value", "timestamp_seconds(1700000000 + id) AS timestamp")
+    counter.write.parquet(str(tmp_path / "counter"))
+    stream = stream_parquet(spark, str(tmp_path / "counter"), counter.schema, files_per_delivery=None)
+    # The stream still waits for clicks on the impressions of the last 90 seconds, four of which have one.
+    results = {300: attributed(counter), 214: append_to_table(attributed(stream), output, settings=ON_HEAP).finish()}
+    for rows, table in results.items():
+        delays = table.dropna().select("click_ad_id", clock.millis_between("impression_time", "click_time"))
+        assert_rows(delays, [(ad_id, 50_000) for ad_id in range(10, 250, 10)])
+        assert table.count() == rows
 
 
 def test_a_second_backfill_doubles_nothing(spark, output):

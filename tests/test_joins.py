@@ -102,9 +102,9 @@ def test_salts_on_both_sides_give_each_pair_once(sides):
 def test_measured_salts_spread_exact_copies_evenly(spark):
     rows = spark.range(3000).select(F.when(F.col("id") < 1000, -1).when(F.col("id") < 2400, F.col("id")).alias("key"))
     salts = Salts.measure(rows, "key", tasks=12)
-    assert salts == Salts({-1: 5})
+    assert salts == Salts({-1: 4})
     drawn = Counter(salt for (salt,) in rows.where("key = -1").select(salts.draw("key")).collect())
-    assert sorted(drawn) == [0, 1, 2, 3, 4] and max(drawn.values()) < 300
+    assert sorted(drawn) == [0, 1, 2, 3] and max(drawn.values()) < 1.5 * 250
 
 
 def test_a_null_safe_join_matches_null_keys(spark):

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 
 from tillstream.ads.feeds import Feed
 from tillstream.operators.salting import NO_SALTS, Salts
+from tillstream.session import task_width
 from tillstream.sources.folders import Folder
 
-# With shares of a quarter of a core's work, no salt of a hot ad decides how long a micro-batch takes.
-_SHARES_PER_CORE = 4
-
 
 def hot_ad_salts(job_folder: Folder, feed: Feed, history: DataFrame | None) -> Salts:
     """Salts for the ads that are hot in ``history``, some stored rows of the feed.
@@ -22,7 +20,8 @@ def hot_ad_salts(job_folder: Folder, feed: Feed, history: DataFrame | None) -> S
     """
     name = f"_hot_{feed.name}_ads.json"
     if not job_folder.contains(name):
-        shares = _SHARES_PER_CORE * job_folder.spark.sparkContext.defaultParallelism
+        # A salt holds up to half a task's rows, so the task that gets one is not much slower than the rest.
+        shares = 2 * task_width(job_folder.spark)
         salts = NO_SALTS if history is None else Salts.measure(history, "ad_id", shares)
         job_folder.write_text(name, json.dumps(list(salts.counts.items())))
     return Salts(dict(json.loads(job_folder.read_text(name))))

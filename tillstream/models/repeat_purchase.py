@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,19 +14,23 @@ from tillstream.retail.spend import invoice_day
 from tillstream.retail.summaries import purchases_before
 from tillstream.sources.folders import materialize
 
+# The spans begin a week apart. With only one, a single quiet week would shift every probability.
+_TRAINING_SPANS = 3
 _MIN_EXAMPLES_PER_OUTCOME = 5
 
 
 def repeat_purchase_probability(lines: DataFrame, start: date, horizon_days: int = 14) -> DataFrame:
     """Each earlier customer's chance of a purchase in the days from ``start`` on.
 
-    A logistic regression learns from the last span of that length before ``start``: what was known
-    of each customer when it began, against whether they bought in it. Where the history is too short
-    for that, purchases are taken to go on at each customer's own rate.
+    A logistic regression learns from the last few spans of that length before ``start``: what was known
+    of each customer when a span began, against whether they bought in it. Where the history is too
+    short for that, purchases are taken to go on at each customer's own rate.
     """
     purchases = purchases_before(lines, start).dropna(subset=["customer_id"])
     days = materialize(purchases.select("customer_id", invoice_day()).distinct(), "purchase-days")
-    examples = materialize(_profiles(days, start - timedelta(days=horizon_days), horizon_days), "examples")
+    beginnings = [start - timedelta(days=horizon_days, weeks=back) for back in range(_TRAINING_SPANS)]
+    spans = [_profiles(days, beginning, horizon_days) for beginning in beginnings]
+    examples = materialize(reduce(DataFrame.unionByName, spans), "examples")
     customers = _profiles(days, start, horizon_days)
 
     outcomes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
@@ -39,7 +44,7 @@ def repeat_purchase_probability(lines: DataFrame, start: date, horizon_days: int
 
 
 def _profiles(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
-    """What was known of each customer on the morning of ``today``, and as ``label`` whether they bought since.
+    """What was known of each customer on the morning of ``today``, and as ``label`` whether they bought in time.
 
     The features are rates and recent counts, which mean the same after a short and a long history.
     """
@@ -49,7 +54,7 @@ def _profiles(days: DataFrame, today: date, horizon_days: int) -> DataFrame:
         F.count_if(age > 0).alias("purchase_days"),
         F.count_if(age.between(1, 2 * horizon_days)).alias("recent_days"),
         F.max(age).alias("tenure"),
-        F.bool_or(age <= 0).cast("double").alias("label"),
+        F.bool_or(age.between(1 - horizon_days, 0)).cast("double").alias("label"),
     )
     known = known.where(F.col("purchase_days") > 0)
     rated = known.withColumn("daily_rate", F.col("purchase_days") / (F.col("tenure") + horizon_days))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from collections.abc import Sequence
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import cost_sum
 from tillstream.retail.spend import invoice_day
 from tillstream.retail.summaries import is_purchase
+from tillstream.session import side_by_side
 from tillstream.sources.folders import materialize
 
 _MEASURES = ("recency_days", "active_days", "total_cost")
@@ -27,17 +30,21 @@ def customer_activity(lines: DataFrame) -> DataFrame:
     return customers.withColumn("recency_days", F.datediff(today, "last_day")).select("customer_id", *_MEASURES)
 
 
-def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(lines: DataFrame, segments: int = 5, seeds: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Add a k-means ``segment`` to ``customer_activity``, numbered from the lowest spend to the highest.
 
     The measures are heavy-tailed, so customers are clustered on their standardized logarithms.
+    K-means can get stuck, so it starts once from each seed and the tightest result is kept.
     """
     customers = customer_activity(lines)
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(_standardized_logs(customers))))
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(points)
 
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=40, tol=0.005).fit(points)
+
+    model = min(side_by_side(lines.sparkSession, fit, seeds), key=lambda fitted: fitted.summary.trainingCost)
     spends = [centre[_MEASURES.index("total_cost")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=spends.__getitem__)
     segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")

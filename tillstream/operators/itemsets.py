@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.aggregates import count_by
 from tillstream.operators.cooccurrence import frequent_pairs
 from tillstream.operators.joins import join_summary
+from tillstream.session import task_width
 from tillstream.sources.folders import materialize
 
 
@@ -28,8 +29,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     common = count_by(members, ["item"]).where(F.col("count") >= min_baskets)
     members = materialize(join_summary(members, common, ["item"], "left_semi"), "common-items")
     contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tails = _branch(contents.select(F.slice("tail", 1, 0).alias("prefix"), "tail").repartition(width))
+    no_items = F.slice("tail", 1, 0)
+    tails = _branch(contents.select(no_items.alias("prefix"), "tail").repartition(task_width(members.sparkSession)))
 
     found = frequent_pairs(members, min_baskets).select(
         F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), F.col("shared").alias("baskets")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_TO_ESTIMATE_A_SHARE = 1000
+
 
 @dataclass(frozen=True)
 class Salts:
@@ -25,12 +26,14 @@ class Salts:
     def measure(cls, history: DataFrame, key: str, tasks: int) -> Salts:
         """Give each key with more than a task's share of ``history`` as many salts as it has shares.
 
-        Fewer than ``tasks`` keys can be that large, which bounds the answer.
+        At most ``tasks`` keys can be that large, which bounds the answer. Salts only decide where rows
+        are joined and never which, so estimated shares will do.
         """
-        keyed = history.select(key).dropna()
-        share = keyed.count() / tasks
-        hot = keyed.groupBy(key).count().where(F.col("count") > max(share, 1)).collect()
-        return cls({value: math.ceil(rows / max(share, 1)) for value, rows in hot})
+        total = max(history.count(), tasks)
+        looked_at = min(total, tasks * _ROWS_TO_ESTIMATE_A_SHARE)
+        counts = history.select(key).sample(looked_at / total, seed=0).dropna().groupBy(key).count()
+        shares = counts.select(key, F.ceil(F.col("count") * tasks / looked_at).alias("shares"))
+        return cls(dict(shares.where(F.col("shares") > 1).collect()))
 
     def count(self, key: str) -> Column:
         """The number of salts of each row's key."""

@@ -31,6 +31,11 @@ def create_session(master: str | None = None, conf: Mapping[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_width(spark: SparkSession) -> int:
+    """Into how many tasks to cut a step that Spark cannot size. The cores alone may be few while a cluster grows."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

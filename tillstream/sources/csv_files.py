@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from tillstream.functions.csv_fields import read_as, split_fields
+from tillstream.session import task_width
 from tillstream.sources.file_streams import stream_reader
 
 _RFC_4180 = {"header": True, "escape": '"', "timeZone": "UTC"}
@@ -112,7 +113,7 @@ def restore_files(archive: DataFrame, folder: str, header: Sequence[str], lines_
     does not begin with the file's own header line begins with ``header``.
     """
     parts = archive.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    spread = parts.repartition(archive.sparkSession.sparkContext.defaultParallelism, "file_name", "part")
+    spread = parts.repartition(task_width(archive.sparkSession), "file_name", "part")
     opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("line_no")) == 1
     is_header = (F.col("line_no") == 1) & F.col("raw_line").rlike(r"[^\x00-\x20]")
     lead = F.when(opens_part & ~is_header, ",".join(header) + "\n").otherwise("")

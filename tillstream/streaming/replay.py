@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
-from tillstream.session import side_by_side
+from tillstream.session import side_by_side, task_width
 from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.folders import Folder, scratch_folder
 from tillstream.streaming.settings import StreamSettings
@@ -68,9 +68,9 @@ class Replay:
     def _write(self, feed: str, rows: DataFrame, delivery: Column, columns: Sequence[str]) -> list[Folder]:
         schema = self._schemas[feed] = StructType([field for field in rows.schema if field.name in columns])
         target = self._root.child(f"{feed}/{uuid4().hex}")
-        # One task per core bounds the number of files without a shuffle.
+        # Coalescing bounds the number of files without a shuffle.
         numbered = rows.select(*schema.names, delivery.alias("delivery"))
-        numbered.coalesce(self.spark.sparkContext.defaultParallelism).write.partitionBy("delivery").parquet(target.path)
+        numbered.coalesce(task_width(self.spark)).write.partitionBy("delivery").parquet(target.path)
         return [target.child(name) for name in sorted(target.names(), key=lambda name: int(name.partition("=")[2]))]
 
     def _line_up(self, deliveries: Sequence[Folder]) -> None:
