@@ -108,7 +108,7 @@ def test_a_row_is_dropped_as_soon_as_an_earlier_delivery_has_closed_its_window(s
     shown.put(impression(1, 2), impression(1, 1210))
     job = live_feeds.start_impression_counts(shown.stream(spark), output, settings=ON_HEAP)
     assert_rows(job.finish(), [(at(), at(minutes=10), 2), (at(minutes=10), at(minutes=20), 2)])
-    assert rows_held(job) == 1
+    assert (job.late_rows_dropped, rows_held(job)) == (1, 1)
 
 
 def test_the_click_rate_of_a_window_waits_for_the_last_possible_click(spark, shown, clicked, output):
@@ -132,6 +132,14 @@ def test_screening_sends_every_row_to_a_clean_folder_or_to_quarantine(spark, sho
     )
 
 
+def test_attribution_can_follow_the_clean_folders_of_screening(spark, shown, clicked, output):
+    shown.put(impression(1, 0), impression(2, 0, lag=60))
+    clicked.put(click(1, 5), click(2, 5))
+    live_feeds.start_screening(shown.stream(spark), clicked.stream(spark), output, ON_HEAP).finish()
+    folders = f"{output}/clean/impression", f"{output}/clean/click", output
+    assert_rows(live_attribution.start_attribution_job(spark, *folders, settings=ON_HEAP).finish(), [pair(1, 0, 5)])
+
+
 def test_feeds_derived_from_a_counter_attribute_every_tenth_impression(spark, tmp_path, output):
     def attributed(counter):
         impressions = feeds.impressions_from_events(counter, "value", "timestamp")

@@ -38,6 +38,10 @@ def test_very_long_fields_are_kept_whole_but_no_record_spans_lines(spark):
     assert_rows(lines.select(split_fields(F.col("line"), 2)), [(["1", text],), ([],), ([],)])
 
 
+def read_lines(spark, folder):
+    return csv_files.read_lines(spark, folder, INVOICE_CSV_HEADER)
+
+
 def parse(spark, lines):
     named = frame(spark, [("day.csv", line) for line in lines], "file_name string, raw_line string")
     return csv_files.parse_lines(named, INVOICE_LINE)
@@ -68,14 +72,14 @@ def test_restored_files_read_back_as_archived(spark, output, lines_per_part):
     archive = odd_tables.retail_csv_lines()
     csv_files.restore_files(frame(spark, archive, RETAIL_CSV_LINES), output, INVOICE_CSV_HEADER, lines_per_part)
     expected = [(name, line) for name, number, line in archive if number > 1 and line]
-    assert_rows(csv_files.read_lines(spark, output), expected)
+    assert_rows(read_lines(spark, output), expected)
 
 
 def test_only_the_first_line_is_a_header_when_a_file_is_split_over_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     inbox, lines = Inbox(tmp_path / "in"), [f"{number},A,mug,1,2024-01-05 09:30:00,1.5,7" for number in range(100)]
     inbox.put_csv("a day+50%.csv", *lines)
-    read = csv_files.read_lines(spark, inbox.path)
+    read = read_lines(spark, inbox.path)
     assert read.select(F.spark_partition_id()).distinct().count() > 1
     assert_rows(read, [("a day+50%.csv", line) for line in lines])
 
@@ -84,14 +88,14 @@ def test_control_characters_stay_inside_their_line(spark, tmp_path):
     inbox = Inbox(tmp_path / "in")
     lines = [f"{sign}1,A,m{sign}ug,1,,,7" for sign in map(chr, [*range(10), *range(11, 33), 0x85, 0x2028, 0xFEFF])]
     inbox.put_csv("day.csv", *lines)
-    assert_rows(csv_files.read_lines(spark, inbox.path), [("day.csv", line) for line in lines])
+    assert_rows(read_lines(spark, inbox.path), [("day.csv", line) for line in lines])
 
 
 def test_inference_names_the_file_that_spoils_a_type_and_saves_a_schema_for_both_readers(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "in")
     inbox.put_csv("good.csv", "1,A,mug,2,2024-01-05 09:30:00,1.25,")
     inbox.put_csv("spoiler.csv", "R1,A,mug,2.5,2024-01-05 09:30:00,2,")
-    types = csv_schema.run_inference(csv_files.read_lines(spark, inbox.path), INVOICE_CSV_HEADER, output)
+    types = csv_schema.run_inference(read_lines(spark, inbox.path), INVOICE_CSV_HEADER, output)
     quantities = types.where("column_name = 'Quantity'").drop("column_name")
     assert_rows(quantities, [("good.csv", "int", 1), ("spoiler.csv", "double", 1), (None, "double", 2)])
 

@@ -1,5 +1,6 @@
 """The batch jobs over invoice lines. The CSV lines, also the broken ones, are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -29,6 +30,14 @@ def test_the_load_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path
     assert_rows(quarantine, [("monday.csv", "1,A,mug,two,,,7", "unreadable quantity")])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_loaded_too(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "in")
+    inbox.put_csv("today.csv", "1,A,,,,,")
+    start_csv_load(spark, inbox.path, output).finish()
+    os.utime(inbox.put_csv("restored.csv", "2,B,,,,,"), (1_000_000_000, 1_000_000_000))
+    assert start_csv_load(spark, inbox.path, output).finish().count() == 2
+
+
 def test_the_batch_job_stores_every_report_and_a_second_run_replaces_them(spark, tmp_path, output):
     inbox = Inbox(tmp_path / "in")
     inbox.put_csv("monday.csv", "1,B,jar,1,2024-01-01 09:00:00,2.5,7", "cut off")

@@ -37,6 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     options.command(create_session(options.master), options).show(options.rows, truncate=False)
 
 
@@ -58,7 +59,7 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Infer the column types of each CSV day file, and save the schema that fits them all."""
-    types = run_inference(read_lines(spark, options.input), INVOICE_CSV_HEADER, options.output)
+    types = run_inference(read_lines(spark, options.input, INVOICE_CSV_HEADER), INVOICE_CSV_HEADER, options.output)
     return types.orderBy("file_name", "column_name")
 
 

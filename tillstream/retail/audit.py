@@ -61,8 +61,11 @@ def quantity_outliers(lines: DataFrame, deviations: int = 3) -> DataFrame:
 
 
 def _quantity_moments(lines: DataFrame) -> DataFrame:
-    """Per product: ``n``, and the exact sums ``s1`` and ``s2`` of the quantities' offsets and squared offsets
-    from ``centre``, the whole number nearest their mean. Centring keeps all terms within 38 digits."""
+    """Each product's mean and deviation, and the exact numbers that they come from.
+
+    ``n`` counts the quantities. ``s1`` and ``s2`` sum their offsets and squared offsets from ``centre``,
+    the whole number nearest their mean. Centring keeps all terms within 38 digits.
+    """
     quantity, n, centre = F.col("quantity").cast(_WHOLE), F.col("n"), F.col("centre")
     raw = count_by(lines, ["stock_code", "quantity"], "copies").groupBy("stock_code").agg(
         F.sum("copies").alias("n"),

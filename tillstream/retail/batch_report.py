@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.filters import drop_incomplete
 from tillstream.retail import summaries
-from tillstream.retail.csv_load import RETAIL_TABLE
+from tillstream.retail.csv_load import RETAIL_TABLE, read_parsed_lines
 from tillstream.retail.estimates import stock_code_estimates
 from tillstream.session import side_by_side
 from tillstream.sources import csv_files
 from tillstream.sources.folders import materialize
 from tillstream.sources.result_tables import store_result
-from tillstream.sources.schemas import INVOICE_LINE
 
 _log = logging.getLogger(__name__)
 
@@ -37,7 +36,7 @@ def run_batch_report(spark: SparkSession, input_folder: str, output_folder: str,
 
     A later run replaces the reports.
     """
-    parsed = materialize(csv_files.parse_lines(csv_files.read_lines(spark, input_folder), INVOICE_LINE), "parsed")
+    parsed = materialize(read_parsed_lines(spark, input_folder), "parsed")
     lines = csv_files.valid_rows(parsed)
     lines.createOrReplaceTempView(RETAIL_TABLE)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources import csv_files
 from tillstream.sources.result_tables import AppendTable
-from tillstream.sources.schemas import INVOICE_LINE
+from tillstream.sources.schemas import INVOICE_CSV_HEADER, INVOICE_LINE
 from tillstream.streaming.settings import StreamSettings
 from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery
 
@@ -16,6 +16,17 @@ QUARANTINE = "quarantine"
 _ALL_NEW_FILES = StreamSettings(files_per_delivery=None)
 
 
+def read_parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a folder of day files as ``csv_files.parse_lines`` gives them: typed, or with their fault."""
+    return csv_files.parse_lines(csv_files.read_lines(spark, folder, INVOICE_CSV_HEADER), INVOICE_LINE)
+
+
+def stream_parsed_lines(spark: SparkSession, folder: str, files_per_delivery: int | None = 1) -> DataFrame:
+    """The same lines, under the same schema, as a stream."""
+    text = csv_files.stream_lines(spark, folder, INVOICE_CSV_HEADER, files_per_delivery)
+    return csv_files.parse_lines(text, INVOICE_LINE)
+
+
 def start_csv_load(
     spark: SparkSession, input_folder: str, output_folder: str, settings: StreamSettings = _ALL_NEW_FILES
 ) -> LiveTable:
@@ -24,8 +35,7 @@ def start_csv_load(
     Both are folders in ``output_folder``, and SQL can query the first by its name. The job remembers
     the files that it has read, so running it again adds only those that have come since.
     """
-    text = csv_files.stream_lines(spark, input_folder, settings.files_per_delivery)
-    parsed = csv_files.parse_lines(text, INVOICE_LINE)
+    parsed = stream_parsed_lines(spark, input_folder, settings.files_per_delivery)
     table = AppendTable(spark, f"{output_folder}/{RETAIL_TABLE}", csv_files.valid_rows(parsed).schema, RETAIL_TABLE)
     quarantine = AppendTable(spark, f"{output_folder}/{QUARANTINE}", csv_files.rejected_lines(parsed).schema)
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.aggregates import last_by
 from tillstream.retail import estimates
+from tillstream.retail.csv_load import stream_parsed_lines
 from tillstream.retail.spend import SPEND_COLUMNS, WINDOW_KEYS, daily_takings, spend_per_window, totals
 from tillstream.sources import csv_files
 from tillstream.sources.result_tables import VersionedTable, store_result
-from tillstream.sources.schemas import INVOICE_LINE, require_columns
+from tillstream.sources.schemas import require_columns
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
 from tillstream.streaming.sinks import (
     LiveTable,
@@ -41,8 +42,7 @@ def start_purchase_stream(
 
     Lines that the batch load would reject are left out.
     """
-    text = csv_files.stream_lines(spark, input_folder, settings.files_per_delivery)
-    lines = csv_files.valid_rows(csv_files.parse_lines(text, INVOICE_LINE))
+    lines = csv_files.valid_rows(stream_parsed_lines(spark, input_folder, settings.files_per_delivery))
     return start_spend_totals(lines, f"{output_folder}/{PURCHASE_STREAM}", width, PURCHASE_STREAM, settings)
 
 

@@ -24,10 +24,9 @@ _AS_STORED = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# With Unicode noncharacters for its separator and quote, the CSV reader yields whole lines. Unlike
-# the text reader it knows which line is a file's header, also when the file is split over tasks.
-_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1", "quote": "\ufdd2", "recursiveFileLookup": True}
-_LINE = StructType().add("raw_line", StringType())
+# With a separator and a quote that no line can hold, the CSV reader yields whole lines. Unlike the
+# text reader it knows which line is a file's header, also when the file is split over tasks.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "recursiveFileLookup": True}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -45,21 +44,25 @@ def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     rows.write.partitionBy(*partition_by).options(**_RFC_4180, **_AS_STORED).csv(folder)
 
 
-def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
-    """``file_name`` and ``raw_line`` of every line that is neither a file's header nor blank."""
-    return _lines(spark.read, folder, line_end)
+def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``raw_line`` of every line that is neither a file's first nor blank.
+
+    Only a line feed ends a line. Spark logs a warning for each file that does not begin with ``header``.
+    """
+    return _lines(spark.read, folder, header)
 
 
 def stream_lines(
-    spark: SparkSession, folder: str, files_per_delivery: int | None = 1, line_end: str = "\n"
+    spark: SparkSession, folder: str, header: Sequence[str], files_per_delivery: int | None = 1
 ) -> DataFrame:
     """The rows of ``read_lines`` as a stream."""
-    return _lines(stream_reader(spark, files_per_delivery), folder, line_end)
+    return _lines(stream_reader(spark, files_per_delivery), folder, header)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str, line_end: str) -> DataFrame:
-    lines = reader.options(**_WHOLE_LINES, lineSep=line_end).schema(_LINE).csv(folder)
-    return lines.select(_file_name().alias("file_name"), "raw_line")
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, header: Sequence[str]) -> DataFrame:
+    one_column = StructType().add(",".join(header), StringType())
+    lines = reader.options(**_WHOLE_LINES).schema(one_column).csv(folder)
+    return lines.select(_file_name(), "*").toDF("file_name", "raw_line")
 
 
 def _file_name() -> Column:
@@ -69,6 +72,7 @@ def _file_name() -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     owner = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    # A folder's name is escaped once as a partition value and again in the path.
     owner_name = unescape(unescape(F.substring_index(owner, "=", -1)))
     return F.when(owner.startswith("file_name="), owner_name).otherwise(unescape(F.col("_metadata.file_name")))
 

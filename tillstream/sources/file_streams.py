@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# By default Spark silently skips a file that is a week older than the newest, as a restored or copied one may be.
+_ANY_AGE = "36500d"
+
 
 def stream_reader(spark: SparkSession, files_per_delivery: int | None) -> DataStreamReader:
     """A reader that takes so many files at a time, or all that are new if the number is None."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     return reader if files_per_delivery is None else reader.option("maxFilesPerTrigger", files_per_delivery)
 
 

@@ -20,6 +20,7 @@ DELIVERIES = 3
 
 # Heap that a byte of compressed input may come to take as state, with room to spare.
 _HEAP_BYTES_PER_INPUT_BYTE = 100
+_INPUT_BYTES_PER_PARTITION = 16 << 20
 
 
 def in_order_of(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
@@ -85,9 +86,9 @@ class Replay:
 
 def settings_for(history: Folder, files_per_delivery: int | None) -> StreamSettings:
     """Settings for a run over input of known size: small state stays on the heap, in one wave of tasks."""
-    context = history.spark.sparkContext
+    context, size = history.spark.sparkContext, history.size()
     executors = context._jsc.sc().statusTracker().getExecutorInfos()
     heap = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    if history.size() * _HEAP_BYTES_PER_INPUT_BYTE > heap:
-        return StreamSettings(files_per_delivery)
-    return StreamSettings(files_per_delivery, state_partitions=context.defaultParallelism, state_on_disk=False)
+    partitions = min(max(context.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION), task_width(history.spark))
+    on_disk = size * _HEAP_BYTES_PER_INPUT_BYTE > heap
+    return StreamSettings(files_per_delivery, state_partitions=partitions, state_on_disk=on_disk)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +17,8 @@ from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
 
 _FAILURE_CHECK_SECONDS = 1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -37,6 +41,12 @@ class LiveTable:
     def is_running(self) -> bool:
         return any(query.isActive for query in self.queries)
 
+    @property
+    def late_rows_dropped(self) -> int:
+        """Rows that reached a stateful step behind its watermark, in the deliveries that Spark still remembers."""
+        deliveries = [progress for query in self.queries for progress in query.recentProgress]
+        return sum(step.numRowsDroppedByWatermark for progress in deliveries for step in progress.stateOperators)
+
     def stop(self) -> None:
         for query in self.queries:
             query.stop()
@@ -44,6 +54,8 @@ class LiveTable:
     def finish(self) -> DataFrame:
         """Wait until the job ends and return the table."""
         await_all(self.queries)
+        if dropped := self.late_rows_dropped:
+            _log.warning("%d rows came too late for %s", dropped, self.table.path)
         return self.table.read()
 
 
@@ -72,11 +84,13 @@ def for_each_delivery(
     """
 
     def write_once(rows: DataFrame, delivery: int) -> None:
+        started = time.monotonic()
         if table.has(delivery):
             # Stateful steps save their state only when their output is consumed.
             rows.write.format("noop").mode("append").save()
         else:
             write(rows, delivery)
+        _log.info("delivery %d of %s took %.1f s", delivery, table.path, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     return LiveTable(table, (settings.start(stream.sparkSession, writer, table.path, conf),))
