@@ -48,12 +48,14 @@ def test_an_unclicked_impression_is_written_only_once_no_click_can_come(spark, s
     assert rows_held(job) == 4
 
 
-def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, shown, clicked, output):
+def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, shown, clicked, output, as_if_large):
     def run():
         live_attribution.start_attribution_job(spark, shown.path, clicked.path, output).finish()
         return spark.sql("SELECT * FROM ad_attribution")
 
+    # At the first run, ad 1 is hot in both feeds and ad 2 among the clicks. Later another ad is.
     shown.put(*[impression(1, 0)] * 20, impression(2, 0))
+    clicked.put(*[click(1, -1), click(2, -1)] * 10)
     assert_rows(run(), [])
     shown.put(*[impression(3, 900)] * 100)
     clicked.put(click(1, 30), click(9, 900))
@@ -61,13 +63,14 @@ def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, sho
     assert run().count() == 21
 
 
-def test_hot_ads_are_measured_once_and_then_kept(spark, output):
+def test_hot_ads_are_measured_once_and_then_kept(spark, output, as_if_large):
     def history(hot_ad):
-        return frame(spark, [impression(hot_ad, 0)] * 50 + [impression(9, 0)], IMPRESSIONS.schema)
+        impressions = frame(spark, [impression(hot_ad, 0)] * 50 + [impression(9, 0)], IMPRESSIONS.schema)
+        return impressions, frame(spark, [click(hot_ad + 1, 0), click(0, 0)] * 50, CLICKS.schema)
 
-    first = hot_ad_salts(Folder(spark, output), IMPRESSIONS, history(1))
-    assert list(first.counts) == [1]
-    assert hot_ad_salts(Folder(spark, output), IMPRESSIONS, history(2)) == first
+    first = hot_ad_salts(Folder(spark, output), history(1))
+    assert [list(salts.counts) for salts in first] == [[1], [2]]
+    assert hot_ad_salts(Folder(spark, output), history(5)) == first
 
 
 def test_unscreened_a_late_click_matches_only_while_its_impression_is_held(spark, shown, clicked, output):

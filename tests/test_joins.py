@@ -1,6 +1,7 @@
 """Interval, as-of and salted joins, against nested loops."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from random import Random
 
@@ -48,16 +49,15 @@ def sides(spark):
     )
 
 
-@pytest.mark.parametrize("salts", [NO_SALTS, Salts({1: 5, 2: 2})], ids=["plain", "salted"])
-def test_inner_left_and_full_joins(sides, salts):
+@pytest.mark.parametrize("cause_salts", [NO_SALTS, Salts({1: 5, 2: 2})], ids=["plain causes", "salted causes"])
+@pytest.mark.parametrize("effect_salts", [NO_SALTS, Salts({1: 3, 3: 2})], ids=["plain effects", "salted effects"])
+def test_inner_and_outer_joins(sides, cause_salts, effect_salts):
     assert {effect_time - cause_time for _, cause_time, _, _, effect_time, _ in PAIRS} >= {timedelta(0), clock.MINUTE}
-    assert_rows(RULE.inner(*sides, salts), PAIRS)
-    assert_rows(RULE.left_outer(*sides, salts), PAIRS + LONE_CAUSES)
-    assert_rows(RULE.settle(RULE.unsettled_full_outer(*sides, salts), salts), PAIRS + LONE_CAUSES + LONE_EFFECTS)
-
-
-def test_right_join(sides):
-    assert_rows(RULE.right_outer(*sides), PAIRS + LONE_EFFECTS)
+    rule = replace(RULE, cause_salts=cause_salts, effect_salts=effect_salts)
+    assert_rows(rule.join(*sides), PAIRS)
+    assert_rows(rule.join(*sides, "left_outer"), PAIRS + LONE_CAUSES)
+    assert_rows(rule.join(*sides, "right_outer"), PAIRS + LONE_EFFECTS)
+    assert_rows(rule.join(*sides, "full_outer"), PAIRS + LONE_CAUSES + LONE_EFFECTS)
 
 
 def test_flags_agree_with_the_pairs(sides):
@@ -99,12 +99,15 @@ def test_salts_on_both_sides_give_each_pair_once(sides):
     assert_rows(salted_join(left, right, "key", Salts({1: 3, 2: 2}), Salts({1: 4, 3: 2})), expected)
 
 
-def test_measured_salts_spread_exact_copies_evenly(spark):
-    rows = spark.range(3000).select(F.when(F.col("id") < 1000, -1).when(F.col("id") < 2400, F.col("id")).alias("key"))
-    salts = Salts.measure(rows, "key", tasks=12)
+def test_measured_salts_spread_exact_copies_evenly(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "6"})
+    key = F.when(F.col("id") < 60_000, -1).when(F.col("id") < 150_000, F.col("id"))
+    rows = spark.range(200_000).select(key.alias("key"), (F.col("id") % 100).alias("slot"))
+    salts = Salts.measure(rows, "key")
     assert salts == Salts({-1: 4})
     drawn = Counter(salt for (salt,) in rows.where("key = -1").select(salts.draw("key")).collect())
-    assert sorted(drawn) == [0, 1, 2, 3] and max(drawn.values()) < 1.5 * 250
+    assert sorted(drawn) == [0, 1, 2, 3] and max(drawn.values()) < 1.1 * 15_000
+    assert Salts.measure(rows, "key", ["slot"]) == Salts.measure(rows.limit(1000), "key") == NO_SALTS
 
 
 def test_a_null_safe_join_matches_null_keys(spark):

@@ -92,6 +92,15 @@ def test_attribution_spreads_a_hot_ad_over_all_tasks(hot_rows, configure):
     assert largest_share_of_a_task(attribution.attribute(*as_feeds(hot_rows))) < 0.1
 
 
+@pytest.mark.parametrize("copied_feed", [0, 1], ids=["impressions", "clicks"])
+def test_attribution_spreads_exact_copies_of_either_feed(hot_rows, configure, copied_feed):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    copies = hot_rows.select(F.col("key").alias("ad_id"), clock.literal(at()))
+    shown, clicked = (copies if feed == copied_feed else copies.distinct() for feed in (0, 1))
+    table = attribution.attribute(shown.toDF("ad_id", "impression_time"), clicked.toDF("ad_id", "click_time"))
+    assert largest_share_of_a_task(table) < 0.1
+
+
 def test_running_sums_spread_a_hot_key_that_arrives_in_one_task(hot_rows):
     summed = with_running(hot_rows.repartition("key"), ["key"], ["id"], F.floor(F.col("id") / 100), {"total": "id"})
     assert largest_share_of_a_task(summed) < 0.1

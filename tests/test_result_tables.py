@@ -51,9 +51,9 @@ def test_merges_count_once_across_reopening_and_compaction(spark, rows, output,
     assert table.labels == {"a/1", "b-2", "c"}
     assert_rows(table.read(), [(None, 3), (3, 20), (1, 10)])
 
-    superseded = table.superseded_paths()
+    superseded = table.superseded_files()
     assert len(superseded) == 2
-    assert not any(Path(path).name in file for path in superseded for file in table.read().inputFiles())
+    assert not any(Path(glob).parent.name in file for glob in superseded for file in table.read().inputFiles())
 
 
 def test_a_large_table_is_read_only_where_it_is_wanted(spark, rows, output, as_if_large):

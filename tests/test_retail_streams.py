@@ -57,6 +57,12 @@ def test_the_purchase_stream_takes_one_file_at_a_time_and_resumes_with_unread_on
     assert_rows(totals, [(7, at(9), Decimal("1.25")), (None, at(10, days=1), 3)])
 
 
+def test_a_job_is_not_resumed_with_another_window(spark, inbox, output):
+    live_totals.start_spend_totals(inbox.stream(spark), output, clock.HOUR).finish()
+    with pytest.raises(ValueError, match="was started with"):
+        live_totals.start_spend_totals(inbox.stream(spark), output, clock.DAY)
+
+
 def test_a_source_without_a_needed_column_is_refused(spark, output):
     with pytest.raises(ValueError, match="unit_price"):
         live_totals.publish_spend_totals(lines_frame(spark, []).drop("unit_price"), clock.DAY, output)

@@ -11,7 +11,7 @@ from tests.making import ON_HEAP, Inbox, Line, day, lines_frame
 from tillstream.functions import clock
 from tillstream.plans import ad_streams, retail
 from tillstream.plans.live_reads import live_table_reads_while_running
-from tillstream.sources.result_tables import VersionedTable
+from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.sources.views import run_sql
 from tillstream.streaming import sinks
 from tillstream.streaming.polling import poll
@@ -71,6 +71,12 @@ def test_one_failing_query_stops_the_whole_job(spark, inbox, output):
     assert not healthy.is_running
 
 
+def test_a_table_that_has_lost_its_saved_progress_is_not_continued(spark, inbox, output):
+    AppendTable(spark, output, inbox.schema).append(lines_frame(spark, [Line()]), delivery=0)
+    with pytest.raises(ValueError, match="not the progress"):
+        sinks.append_to_table(inbox.stream(spark), output)
+
+
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, inbox, output):
     before = spark.conf.getAll
     sinks.append_to_table(inbox.stream(spark), output, settings=replace(ON_HEAP, state_on_disk=True)).finish()

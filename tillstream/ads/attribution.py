@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,33 +14,37 @@ from tillstream.functions import clock
 from tillstream.operators.asof import look_back
 from tillstream.operators.interval_join import IntervalJoin
 from tillstream.operators.ranking import top_n
-from tillstream.operators.salting import NO_SALTS, Salts
+from tillstream.operators.salting import Salts
+from tillstream.sources.folders import materialize
 from tillstream.sources.result_tables import store_result
 
 CLICK_LIMIT = clock.MINUTE
 
 
-def click_rule(within: timedelta = CLICK_LIMIT) -> IntervalJoin:
-    """The join of the two feeds' ``join_side`` frames."""
-    return IntervalJoin(IMPRESSIONS.key, IMPRESSIONS.time, CLICKS.key, CLICKS.time, within)
+def click_rule(within: timedelta = CLICK_LIMIT, salts: Sequence[Salts] = ()) -> IntervalJoin:
+    """The join of the frames of ``join_sides``, optionally with salts for the impressions and for the clicks."""
+    return IntervalJoin(IMPRESSIONS.key, IMPRESSIONS.time, CLICKS.key, CLICKS.time, within, *salts)
+
+
+def join_sides(impressions: DataFrame, clicks: DataFrame, keep_unclicked: bool = True) -> tuple[DataFrame, DataFrame]:
+    """The ids and times of the clicks on real ads, and of all impressions or of those that these can match."""
+    clickable = CLICKS.has_valid_id()
+    shown = impressions if keep_unclicked else impressions.where(clickable)
+    return IMPRESSIONS.join_side(shown), CLICKS.join_side(clicks.where(clickable))
 
 
 def attribute(
-    impressions: DataFrame,
-    clicks: DataFrame,
-    within: timedelta = CLICK_LIMIT,
-    keep_unclicked: bool = True,
-    salts: Salts = NO_SALTS,
+    impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT, keep_unclicked: bool = True
 ) -> DataFrame:
     """Pair impressions with their clicks, from two tables or from two streams.
 
     With ``keep_unclicked``, an impression without a click gives a row with null click columns. A stream
     gives that row only once both feeds have moved so far on that no click can come any more.
+    Tables are searched for hot ads right away; for streams, ``start_attribution_job`` does that.
     """
-    rule, clickable = click_rule(within), CLICKS.has_valid_id()
-    join = rule.left_outer if keep_unclicked else rule.inner
-    shown = IMPRESSIONS.join_side(impressions if keep_unclicked else impressions.where(clickable))
-    return clock.as_clock_times(join(shown, CLICKS.join_side(clicks.where(clickable)), salts))
+    sides = join_sides(impressions, clicks, keep_unclicked)
+    rule = click_rule(within) if impressions.isStreaming else click_rule(within).salted_for(*sides)
+    return clock.as_clock_times(rule.join(*sides, "left_outer" if keep_unclicked else "inner"))
 
 
 def backfill(impressions: DataFrame, clicks: DataFrame, path: str, within: timedelta = CLICK_LIMIT) -> DataFrame:
@@ -54,7 +59,8 @@ def preview(impressions: DataFrame, clicks: DataFrame, rows: int = 100, within:
     """
     impressions, clicks = feeds.valid(impressions, clicks)
     earliest = impressions.select("ad_id", IMPRESSIONS.time).orderBy(IMPRESSIONS.time, "ad_id").limit(rows)
-    their_clicks = clicks.join(F.broadcast(earliest), "ad_id", "left_semi")
+    earliest = materialize(earliest, "preview")
+    their_clicks = clicks.join(earliest, "ad_id", "left_semi")
     return top_n(attribute(earliest, their_clicks, within), [IMPRESSIONS.time, IMPRESSIONS.key, CLICKS.time], rows)
 
 
@@ -112,7 +118,8 @@ def describe_clicks(clicks: DataFrame, impressions: DataFrame, within: timedelta
     shown = impressions.where(F.col("ad_id") > 0).select(
         F.col("ad_id").alias(IMPRESSIONS.key), IMPRESSIONS.time, "page_path", "device"
     )
-    described = click_rule(within).right_outer(shown, CLICKS.join_side(clicks.where(CLICKS.has_valid_id())))
+    clicked = CLICKS.join_side(clicks.where(CLICKS.has_valid_id()))
+    described = clicked.join(click_rule(within).join(shown, clicked.distinct()), clicked.columns, "left")
     return described.select(F.col(CLICKS.key).alias("ad_id"), CLICKS.time, IMPRESSIONS.time, "page_path", "device")
 
 
@@ -123,6 +130,6 @@ def attribute_views(events: DataFrame, key: str = "user_id", within: timedelta =
         rows = events.where(F.col("event_type") == kind).select(key, "event_id", "ts")
         return rows.toDF(f"{kind}_key", f"{kind}_id", f"{kind}_time")
 
-    rule = IntervalJoin("view_key", "view_time", "click_key", "click_time", within)
-    pairs = rule.inner(of_type("view"), of_type("click"))
+    sides = of_type("view"), of_type("click")
+    pairs = IntervalJoin("view_key", "view_time", "click_key", "click_time", within).salted_for(*sides).join(*sides)
     return pairs.select(F.col("view_key").alias(key), "view_id", "view_time", "click_id", "click_time")

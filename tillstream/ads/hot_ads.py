@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 
-from tillstream.ads.feeds import Feed
-from tillstream.operators.salting import NO_SALTS, Salts
-from tillstream.session import task_width
+from tillstream.ads import feeds
+from tillstream.operators.salting import Salts
+from tillstream.session import side_by_side
 from tillstream.sources.folders import Folder
 
+History = tuple[DataFrame, DataFrame]
+
 
-def hot_ad_salts(job_folder: Folder, feed: Feed, history: DataFrame | None) -> Salts:
-    """Salts for the ads that are hot in ``history``, some stored rows of the feed.
+def hot_ad_salts(job_folder: Folder, history: History | None) -> list[Salts]:
+    """Salts for the impressions and for the clicks, from some stored rows of both.
 
     Salts decide where a join keeps its state. They are therefore measured at a job's first run and
     saved in its folder, and later runs keep them.
     """
-    name = f"_hot_{feed.name}_ads.json"
-    if not job_folder.contains(name):
-        # A salt holds up to half a task's rows, so the task that gets one is not much slower than the rest.
-        shares = 2 * task_width(job_folder.spark)
-        salts = NO_SALTS if history is None else Salts.measure(history, "ad_id", shares)
-        job_folder.write_text(name, json.dumps(list(salts.counts.items())))
-    return Salts(dict(json.loads(job_folder.read_text(name))))
+
+    def hot_ads(rows: DataFrame) -> list[tuple[int, int]]:
+        return list(Salts.measure(rows, "ad_id").counts.items())
+
+    def measure() -> list[list[tuple[int, int]]]:
+        return side_by_side(job_folder.spark, hot_ads, feeds.valid(*history)) if history else [[], []]
+
+    return [Salts(dict(pairs)) for pairs in job_folder.first_value("_hot_ads.json", measure)]

@@ -41,7 +41,7 @@ class AttributionTable:
 
     def build_from_on_time_rows(self, impressions: DataFrame, clicks: DataFrame) -> None:
         """Write the table as a stream would have left it: without the rows that came too late or too early."""
-        self.table.replace(self._attribute(*feeds.on_time(impressions, clicks)))
+        self.table.replace(self._attribute(*_counted(*feeds.on_time(impressions, clicks))))
 
     def merge_late_rows(self, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
         """Take in the rows of the whole feeds that were not on time, and report each row that changed.
@@ -52,17 +52,22 @@ class AttributionTable:
         impressions, clicks = feeds.valid(impressions, clicks)
         late = impressions.where(~IMPRESSIONS.is_on_time()), CLICKS.join_side(clicks.where(~CLICKS.is_on_time()))
         before = self._rule.causes_near(self.table.read(), *late)
-        after = self._attribute(self._rule.causes_near(impressions, *late), clicks)
+        shown, clicked = _counted(impressions, clicks)
+        after = self._attribute(self._rule.causes_near(shown, *late), clicked)
         changes = materialize(_differences(before, after), "attribution-changes")
         if not changes.isEmpty():
             self.table.upsert(changes.withColumnRenamed("copies_after", "copies"), delete_where=F.col("copies") == 0)
         return changes
 
-    def _attribute(self, impressions: DataFrame, clicks: DataFrame) -> DataFrame:
-        shown = count_by(impressions, ["ad_id", IMPRESSIONS.time], "shown")
-        clicked = count_by(CLICKS.join_side(clicks), [CLICKS.key, CLICKS.time], "clicked")
+    def _attribute(self, shown: DataFrame, clicked: DataFrame) -> DataFrame:
         copies = F.col("shown") * F.coalesce("clicked", F.lit(1))
-        return self._rule.left_outer(shown, clicked).select(*_KEYS, copies.alias("copies"))
+        return self._rule.join(shown, clicked, "left_outer").select(*_KEYS, copies.alias("copies"))
+
+
+def _counted(impressions: DataFrame, clicks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct ids and times of each feed, with how often they were ``shown`` or ``clicked``."""
+    shown = count_by(impressions, ["ad_id", IMPRESSIONS.time], "shown")
+    return shown, count_by(CLICKS.join_side(clicks), [CLICKS.key, CLICKS.time], "clicked")
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

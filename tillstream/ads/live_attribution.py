@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.ads import feeds
-from tillstream.ads.attribution import CLICK_LIMIT, attribute, click_rate, click_rule, describe_clicks, with_clicked
+from tillstream.ads.attribution import CLICK_LIMIT, click_rate, click_rule, describe_clicks, join_sides, with_clicked
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Feed
-from tillstream.ads.hot_ads import hot_ad_salts
+from tillstream.ads.hot_ads import History, hot_ad_salts
 from tillstream.functions import clock
 from tillstream.operators.salting import salted_join
 from tillstream.sources.file_streams import read_parquet, stream_parquet
@@ -18,7 +18,7 @@ from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable
 from tillstream.sources.schemas import no_rows
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery
+from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
 
 AD_ATTRIBUTION = "ad_attribution"
 
@@ -38,45 +38,44 @@ def start_attribution_job(
     A row is held only as long as a partner may still come. If ``screened``, only rows that were received
     in time count, and the result does not depend on the deliveries. Otherwise the job does its best
     with all valid rows: a late one matches if its partner happens to be held, and is dropped if it
-    trails the watermark. Ads that are hot among the impressions present at the first start are salted.
+    trails the watermark. Ads that are hot in the files present at the first start are salted.
     """
     path = f"{output_folder}/{AD_ATTRIBUTION}"
-    salts = hot_ad_salts(Folder(spark, path), IMPRESSIONS, read_parquet(spark, impressions_folder, IMPRESSIONS.schema))
-    streams = [
-        stream_parquet(spark, folder, feed.schema, settings.files_per_delivery)
-        for feed, folder in ((IMPRESSIONS, impressions_folder), (CLICKS, clicks_folder))
-    ]
-    rows = attribute(*(feeds.on_time(*streams) if screened else feeds.valid(*streams)), within, keep_unclicked, salts)
-    return append_to_table(rows, path, AD_ATTRIBUTION, settings)
+    pin_parameters(spark, path, within=within, keep_unclicked=keep_unclicked, screened=screened)
+    sources = (impressions_folder, IMPRESSIONS.schema), (clicks_folder, CLICKS.schema)
+    history = tuple(read_parquet(spark, *source) for source in sources)
+    streams = [stream_parquet(spark, *source, settings.files_per_delivery) for source in sources]
+
+    rule = click_rule(within, hot_ad_salts(Folder(spark, path), history))
+    sides = join_sides(*(feeds.on_time(*streams) if screened else feeds.valid(*streams)), keep_unclicked)
+    joined = clock.as_clock_times(rule.unsettled(*sides, "left_outer" if keep_unclicked else "inner"))
+    if rule.needs_settling(joined):
+        return append_finished(joined, rule.settle, path, AD_ATTRIBUTION, settings)
+    return append_to_table(joined, path, AD_ATTRIBUTION, settings)
 
 
 def start_full_accounting(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    impression_history: DataFrame | None = None,
+    history: History | None = None,
     within: timedelta = CLICK_LIMIT,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'.
 
-    Ads that are hot in the stored ``impression_history`` are salted.
+    Ads that are hot in ``history``, some stored impressions and clicks, are salted.
     """
-    salts = hot_ad_salts(Folder(impressions.sparkSession, path), IMPRESSIONS, impression_history)
-    impressions, clicks = feeds.on_time(impressions, clicks)
-    rule = click_rule(within)
-    joined = rule.unsettled_full_outer(IMPRESSIONS.join_side(impressions), CLICKS.join_side(clicks), salts)
+    pin_parameters(impressions.sparkSession, path, within=within)
+    rule = click_rule(within, hot_ad_salts(Folder(impressions.sparkSession, path), history))
+    joined = clock.as_clock_times(rule.unsettled(*join_sides(*feeds.on_time(impressions, clicks)), "full_outer"))
     outcome = (
         F.when(F.col(CLICKS.time).isNull(), "no_click")
         .when(F.col(IMPRESSIONS.time).isNull(), "no_impression")
         .otherwise("matched")
     )
-
-    def settle(rows: DataFrame) -> DataFrame:
-        return rule.settle(rows, salts).withColumn("outcome", outcome)
-
-    return append_finished(clock.as_clock_times(joined), settle, path, name, settings)
+    return append_finished(joined, lambda rows: rule.settle(rows).withColumn("outcome", outcome), path, name, settings)
 
 
 def start_click_rate(
@@ -93,6 +92,7 @@ def start_click_rate(
     Joining the streams would compare each impression of a hot ad with each of its clicks. Instead an
     aggregate holds the distinct events that bear on a window, and releases them together when it closes.
     """
+    pin_parameters(impressions.sparkSession, path, width=width, within=within)
     impressions, clicks = feeds.on_time(impressions, clicks)
 
     def events(feed: Feed, rows: DataFrame, reach: timedelta) -> DataFrame:
@@ -124,17 +124,15 @@ def start_join_on_ad_id(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    impression_history: DataFrame | None = None,
-    click_history: DataFrame | None = None,
+    history: History | None = None,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Pair every click with every impression of its ad, whatever their times. The state grows for ever.
 
-    Ads that are hot in the stored history of either feed are salted.
+    Ads that are hot in ``history``, some stored impressions and clicks, are salted.
     """
-    folder = Folder(impressions.sparkSession, path)
-    salts = hot_ad_salts(folder, IMPRESSIONS, impression_history), hot_ad_salts(folder, CLICKS, click_history)
+    salts = hot_ad_salts(Folder(impressions.sparkSession, path), history)
     shown = impressions.where(CLICKS.has_valid_id()).select("ad_id", IMPRESSIONS.time)
     clicked = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
     return append_to_table(salted_join(shown, clicked, "ad_id", *salts), path, name, settings)
@@ -153,6 +151,7 @@ def start_click_enrichment(
     A plain stream-static join would read all history for each delivery. Here a delivery reads only the
     span of time that its clicks can reach.
     """
+    pin_parameters(clicks.sparkSession, path, within=within)
     clicks = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
     schema = describe_clicks(no_rows(clicks.sparkSession, clicks.schema), stored_impressions, within).schema
     table = AppendTable(clicks.sparkSession, path, schema, name)

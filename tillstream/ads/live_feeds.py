@@ -14,7 +14,14 @@ from tillstream.functions import clock
 from tillstream.operators.aggregates import count_by
 from tillstream.sources.result_tables import AppendTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, append_to_folder, append_to_table, for_each_delivery, upsert_to_table
+from tillstream.streaming.sinks import (
+    LiveTable,
+    append_to_folder,
+    append_to_table,
+    for_each_delivery,
+    pin_parameters,
+    upsert_to_table,
+)
 
 # To allow chains of stateful steps, Spark tests for lateness against the watermark of one delivery
 # earlier than the one that closes windows. A query with a single such step can use the same for both.
@@ -63,6 +70,7 @@ def start_impression_counts(
 
     A row whose window an earlier delivery has closed is dropped.
     """
+    pin_parameters(impressions.sparkSession, path, width=width)
     timed = clock.with_watermark(impressions.select(IMPRESSIONS.time).dropna(), IMPRESSIONS.time, lateness)
     counts = timed.groupBy(clock.window(IMPRESSIONS.time, width)).agg(F.count("*").alias("impression_count"))
     windows = clock.as_clock_times(counts.select(*clock.window_bounds(), "impression_count"))

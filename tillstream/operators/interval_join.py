@@ -3,16 +3,19 @@
 Joining on the key alone would compare every row of a hot key with every other, in one task. Time is
 therefore cut into slots as long as the limit, and the slot joins the key: a cause sits in its own
 slot, and an effect is offered to its own and to the one before. A key is then spread over as many
-tasks as it has slots, and only rows of neighbouring slots are ever compared.
+tasks as it has slots, and only rows of neighbouring slots are ever compared. Where a single slot is
+still too large, salts cut it into a grid.
 
-A single slot can still be too large. On tables, adaptive execution splits it. A stream, which sees
-few slots at a time, takes ``Salts`` for the causes, and each slot of a hot key becomes several.
+Slots and salts copy rows. Every pair still meets once, but an outer join reports each copy that found
+nothing. Settling its result keeps a row as unmatched once, and only if all its copies were.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +24,20 @@ from tillstream.functions import clock
 from tillstream.operators.joins import join_summary
 from tillstream.operators.salting import NO_SALTS, Salts
 
-# Numbers the offers of an effect from 0, starting with those to its own slot.
-_OFFER = "_offer"
+JoinType = Literal["inner", "left_outer", "right_outer", "full_outer"]
+
+# In an unsettled result, these number the copies of a row that found nothing, and are otherwise null.
+_LONE_CAUSE = "_lone_cause_copy"
+_LONE_EFFECT = "_lone_effect_copy"
 
 
 @dataclass(frozen=True)
 class IntervalJoin:
     """An effect matches the causes of equal key that lie 0 to ``within`` before it, bounds included.
 
-    The two sides must not share a column name. A null key or time never matches. On streams both
-    time columns need a watermark, from which Spark tells when a row can no longer match.
+    Causes are the left side, and the two sides must not share a column name. A null key or time never
+    matches. On streams both time columns need a watermark, from which Spark tells when a row can no
+    longer match.
     """
 
     cause_key: str
@@ -38,48 +45,79 @@ class IntervalJoin:
     effect_key: str
     effect_time: str
     within: timedelta
+    cause_salts: Salts = NO_SALTS
+    effect_salts: Salts = NO_SALTS
 
     def __post_init__(self) -> None:
         if self.within <= timedelta(0):
             raise ValueError(f"within must be positive, not {self.within}")
 
-    def inner(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        """One row per matching pair."""
-        return self._join(causes, effects, "inner", salts).drop(_OFFER)
-
-    def left_outer(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        """The pairs, and each unmatched cause with null effect columns."""
-        return self._join(causes, effects, "left_outer", salts).drop(_OFFER)
-
-    def right_outer(self, causes: DataFrame, effects: DataFrame) -> DataFrame:
-        """The pairs, and each unmatched effect with null cause columns. For tables only."""
-        pairs = self.inner(causes, effects.select(self._moment).distinct())
-        return effects.join(pairs, self._moment, "left").select(*causes.columns, *effects.columns)
+    def salted_for(self, causes: DataFrame, effects: DataFrame) -> IntervalJoin:
+        """The same join, with salts for the keys that overfill a slot of either table."""
+        cause_salts = Salts.measure(self._slotted(causes), self.cause_key, ["_slot"])
+        effect_salts = Salts.measure(self._offers(effects), self.effect_key, ["_offered_slot"])
+        return replace(self, cause_salts=cause_salts, effect_salts=effect_salts)
 
-    def unsettled_full_outer(self, causes: DataFrame, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        """The pairs and the unmatched rows of both sides, an effect once per offer that found nothing.
+    def join(self, causes: DataFrame, effects: DataFrame, how: JoinType = "inner") -> DataFrame:
+        """One row per matching pair, and for an outer side one per unmatched row, with nulls for the other.
 
-        Pass the result, or each micro-batch of it, to ``settle``. A stream gives up all offers of an
-        effect in the same micro-batch, since they carry the same time.
+        Streams can be joined in one step if nothing needs settling: in an inner join, and in a left
+        outer join without effect salts. Otherwise pass each micro-batch of ``unsettled`` to ``settle``.
         """
-        return self._join(causes, effects, "full_outer", salts)
-
-    def settle(self, joined: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        """Keep an unmatched effect once, and only if none of its offers found anything."""
-        failed = F.col(self.cause_time).isNull() & F.col(_OFFER).isNotNull()
-        first_offer = F.col(_OFFER) == 0
-        incomplete = F.col(self.effect_key).isNull() | F.col(self.effect_time).isNull()
-        all_failed = F.count("*") == F.count_if(first_offer) * 2 * salts.count(self.effect_key)
-        unmatched = joined.where(failed).groupBy(self._moment).agg(all_failed.alias("_all_failed")).where("_all_failed")
-        alone = join_summary(joined.where(failed & first_offer), unmatched, self._moment, "left_semi")
-        return joined.where(~failed | (first_offer & incomplete)).unionByName(alone).drop(_OFFER)
+        return self.settle(self.unsettled(causes, effects, how))
+
+    def unsettled(self, causes: DataFrame, effects: DataFrame, how: JoinType) -> DataFrame:
+        """The join, in which a copied row of an outer side stands once for each copy that found nothing."""
+        placed = (
+            self._slotted(causes)
+            .withColumn("_row", self.cause_salts.draw(self.cause_key))
+            .withColumn("_column", self.effect_salts.each(self.cause_key))
+        )
+        offered = (
+            self._offers(effects)
+            .withColumn("_offered_column", self.effect_salts.draw(self.effect_key))
+            .withColumn("_offered_row", self.cause_salts.each(self.effect_key))
+        )
+        # Spark derives the bound on a stream's state from the two time comparisons, in just this plain form.
+        condition = [
+            F.col(self.cause_key) == F.col(self.effect_key),
+            *[F.col(part) == F.col(f"_offered{part}") for part in ("_slot", "_row", "_column")],
+            F.col(self.effect_time) >= F.col(self.cause_time),
+            F.col(self.effect_time) <= self._deadline(),
+        ]
+        marks = []
+        if how in ("left_outer", "full_outer") and self.effect_salts.counts:
+            was_copied = self.effect_salts.count(self.cause_key) > 1
+            marks.append(F.when(F.col("_slots_back").isNull() & was_copied, F.col("_column")).alias(_LONE_CAUSE))
+        if how in ("right_outer", "full_outer"):
+            copy = 2 * F.col("_offered_row") + F.col("_slots_back")
+            marks.append(F.when(F.col("_column").isNull(), copy).alias(_LONE_EFFECT))
+        return placed.join(offered, condition, how).select(*causes.columns, *effects.columns, *marks)
+
+    @staticmethod
+    def needs_settling(joined: DataFrame) -> bool:
+        return _LONE_CAUSE in joined.columns or _LONE_EFFECT in joined.columns
+
+    def settle(self, joined: DataFrame) -> DataFrame:
+        """Finish the result of ``unsettled``, which is read several times.
+
+        A stream gives up all copies of a row in the same micro-batch, since they carry the same time.
+        """
+        sides = {
+            _LONE_CAUSE: (F.struct(self.cause_key, self.cause_time), self.effect_salts.count(self.cause_key)),
+            _LONE_EFFECT: (F.struct(self.effect_key, self.effect_time), 2 * self.cause_salts.count(self.effect_key)),
+        }
+        marks = [mark for mark in sides if mark in joined.columns]
+        certain = joined.where(F.coalesce(*marks).isNull()) if marks else joined
+        unmatched = [_unmatched_in_all_copies(joined, mark, *sides[mark]) for mark in marks]
+        return reduce(DataFrame.unionByName, unmatched, certain).drop(*marks)
 
     def flag_causes(self, causes: DataFrame, effects: DataFrame, flag: str) -> DataFrame:
         """Tell for each cause whether any effect matches it, without forming pairs. For tables only.
 
         It is enough to know the last effect of the cause's own slot and the first of the next.
         """
-        own_slot = F.col(_OFFER) == 0
+        own_slot = F.col("_slots_back") == 0
         nearest = (
             self._offers(effects)
             .groupBy(F.col(self.effect_key).alias(self.cause_key), F.col("_offered_slot").alias("_slot"))
@@ -100,8 +138,9 @@ class IntervalJoin:
         ends = F.array_distinct(F.array(F.min(self.cause_time), F.max(self.cause_time)))
         slots = self._slotted(causes).groupBy(self.cause_key, "_slot").agg(ends.alias("_ends"))
         outermost = slots.select(self.cause_key, F.explode("_ends").alias(self.cause_time))
-        matched = self.inner(outermost, effects.select(self._moment).distinct()).select(self._moment).distinct()
-        joined = join_summary(effects, matched.withColumn(flag, F.lit(True)), self._moment, "left")
+        moment = [self.effect_key, self.effect_time]
+        matched = self.join(outermost, effects.select(moment).distinct()).select(moment).distinct()
+        joined = join_summary(effects, matched.withColumn(flag, F.lit(True)), moment, "left")
         return joined.select(*effects.columns, F.col(flag).isNotNull().alias(flag))
 
     def causes_near(self, causes: DataFrame, new_causes: DataFrame, new_effects: DataFrame) -> DataFrame:
@@ -111,32 +150,20 @@ class IntervalJoin:
         touched = self._slotted(new_causes).select(place).union(offered).distinct()
         return join_summary(self._slotted(causes), touched, place, "left_semi").select(causes.columns)
 
-    @property
-    def _moment(self) -> list[str]:
-        """The columns that decide what an effect matches."""
-        return [self.effect_key, self.effect_time]
-
-    def _join(self, causes: DataFrame, effects: DataFrame, how: str, salts: Salts) -> DataFrame:
-        # Spark derives the bound on a stream's state from the two time comparisons, in just this plain form.
-        condition = [
-            F.col(self.cause_key) == F.col(self.effect_key),
-            F.col("_slot") == F.col("_offered_slot"),
-            F.col(self.effect_time) >= F.col(self.cause_time),
-            F.col(self.effect_time) <= self._deadline(),
-        ]
-        joined = self._slotted(causes, salts).join(self._offers(effects, salts), condition, how)
-        return joined.drop("_slot", "_offered_slot")
-
     def _deadline(self) -> Column:
         return F.col(self.cause_time) + F.lit(self.within)
 
-    def _slotted(self, causes: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        """With n salts, the slot s is replaced by the n slots from s * n downwards."""
-        highest = clock.slot(causes, self.cause_time, self.within) * salts.count(self.cause_key)
-        return causes.withColumn("_slot", highest - salts.draw(self.cause_key))
+    def _slotted(self, causes: DataFrame) -> DataFrame:
+        return causes.withColumn("_slot", clock.slot(causes, self.cause_time, self.within))
+
+    def _offers(self, effects: DataFrame) -> DataFrame:
+        own = clock.slot(effects, self.effect_time, self.within)
+        return effects.select("*", F.posexplode(F.array(own, own - 1)).alias("_slots_back", "_offered_slot"))
+
 
-    def _offers(self, effects: DataFrame, salts: Salts = NO_SALTS) -> DataFrame:
-        salt_count = salts.count(self.effect_key)
-        highest = clock.slot(effects, self.effect_time, self.within) * salt_count
-        offers = effects.withColumn(_OFFER, F.explode(F.sequence(F.lit(0), 2 * salt_count - 1)))
-        return offers.withColumn("_offered_slot", highest - F.col(_OFFER))
+def _unmatched_in_all_copies(joined: DataFrame, mark: str, moment: Column, copies: Column) -> DataFrame:
+    """The first copy of each row whose ``copies`` all bear the mark. Rows of one ``moment`` share their fate."""
+    lone = joined.where(F.col(mark).isNotNull()).withColumn("_moment", moment)
+    is_first = F.col(mark) == 0
+    verdicts = lone.groupBy("_moment").agg((F.count("*") == F.sum(F.when(is_first, copies))).alias("_all_lone"))
+    return join_summary(lone.where(is_first), verdicts.where("_all_lone"), ["_moment"], "left_semi").drop("_moment")

@@ -1,14 +1,22 @@
-"""Spreading the hot keys of a join over several tasks, for streams, where adaptive execution cannot."""
+"""Spreading the hot keys of a join over several tasks where adaptive execution cannot.
+
+It does not run on streams, never splits the optional side of an outer join, and goes by compressed
+bytes, which hide a large group of exact copies.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import task_width
+
+# So few rows are not worth a task of their own.
+MIN_ROWS_PER_SALT = 10_000
 _ROWS_TO_ESTIMATE_A_SHARE = 1000
 
 
@@ -23,17 +31,22 @@ class Salts:
     counts: Mapping[int | str, int]
 
     @classmethod
-    def measure(cls, history: DataFrame, key: str, tasks: int) -> Salts:
-        """Give each key with more than a task's share of ``history`` as many salts as it has shares.
+    def measure(cls, rows: DataFrame, key: str, further_keys: Sequence[str] = ()) -> Salts:
+        """Enough salts that no group of ``key`` and ``further_keys`` puts more than half a task's rows on one.
 
-        At most ``tasks`` keys can be that large, which bounds the answer. Salts only decide where rows
-        are joined and never which, so estimated shares will do.
+        Only twice as many keys as there are tasks can need any, which bounds the answer. Salts decide
+        where rows are joined and never which, so estimated sizes will do.
         """
-        total = max(history.count(), tasks)
-        looked_at = min(total, tasks * _ROWS_TO_ESTIMATE_A_SHARE)
-        counts = history.select(key).sample(looked_at / total, seed=0).dropna().groupBy(key).count()
-        shares = counts.select(key, F.ceil(F.col("count") * tasks / looked_at).alias("shares"))
-        return cls(dict(shares.where(F.col("shares") > 1).collect()))
+        total = rows.count()
+        shares = min(2 * task_width(rows.sparkSession), total // MIN_ROWS_PER_SALT)
+        if shares < 2:
+            return cls({})
+        looked_at = min(total, shares * _ROWS_TO_ESTIMATE_A_SHARE)
+        groups = rows.sample(looked_at / total, seed=0).groupBy(key, *further_keys).count()
+        needs = groups.select(key, F.ceil(F.col("count") * shares / looked_at).alias("salts"))
+        hot = needs.where(F.col(key).isNotNull() & (F.col("salts") > 1)).collect()
+        # Sorted, the greatest need of a key comes last and stays.
+        return cls(dict(sorted(hot)))
 
     def count(self, key: str) -> Column:
         """The number of salts of each row's key."""
@@ -47,8 +60,8 @@ class Salts:
         return (F.rand() * self.count(key)).cast("int") if self.counts else F.lit(0)
 
     def each(self, key: str) -> Column:
-        """A generator of one row per salt."""
-        return F.explode(F.sequence(F.lit(0), self.count(key) - 1))
+        """One row per salt."""
+        return F.explode(F.sequence(F.lit(0), self.count(key) - 1)) if self.counts else F.lit(0)
 
 
 NO_SALTS = Salts({})

@@ -15,7 +15,7 @@ from tillstream.operators.running import with_running
 from tillstream.retail.spend import WINDOW_KEYS
 from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery
+from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery, pin_parameters
 
 ALERT_THRESHOLD = Decimal(1000)
 
@@ -41,6 +41,7 @@ def start_spend_alerts(
     spark = lines.sparkSession
     totals = VersionedTable(spark, f"{output_folder}/watched_hours", _TOTALS, _KEYS)
     alerts = AppendTable(spark, f"{output_folder}/spend_alerts", _ALERTS, "spend_alerts")
+    pin_parameters(spark, alerts.path, threshold=threshold)
     hour = clock.window_start("invoice_date", clock.HOUR).alias("window_start")
     priced = lines.where(F.col("customer_id").isNotNull() & rounded_cost().isNotNull())
     priced = priced.select("customer_id", hour, "file_date", "line_id", "quantity", "unit_price")

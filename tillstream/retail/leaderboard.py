@@ -16,7 +16,7 @@ from tillstream.operators.ranking import top_n_per_group
 from tillstream.retail.spend import BOARD_SIZE, SPEND_COLUMNS, WINDOW_KEYS, largest_spend_first
 from tillstream.sources.result_tables import VersionedTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery
+from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery, pin_parameters
 
 _TOTALS = StructType().add("customer_id", "long").add("window_start", "timestamp_ntz").add("total_cost", MONEY)
 _BOARDS = StructType([*StructType().add("file_date", "date").add("place", "integer"), *_TOTALS])
@@ -33,6 +33,7 @@ def start_leaderboard(
     spark = lines.sparkSession
     totals = VersionedTable(spark, f"{output_folder}/hourly_totals", _TOTALS, WINDOW_KEYS, "hourly_totals")
     boards = VersionedTable(spark, f"{output_folder}/leaderboard", _BOARDS, ["file_date", "place"], "leaderboard")
+    pin_parameters(spark, boards.path, size=size)
 
     def write(rows: DataFrame, delivery: int) -> None:
         days = [row.file_date for row in rows.select("file_date").distinct().collect()]

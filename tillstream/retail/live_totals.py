@@ -24,6 +24,7 @@ from tillstream.streaming.sinks import (
     append_to_folder,
     append_to_table,
     for_each_delivery,
+    pin_parameters,
     replace_table,
     upsert_to_table,
 )
@@ -54,6 +55,7 @@ def start_spend_totals(
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Keep each customer's lines and spend per window current from any stream of invoice lines."""
+    pin_parameters(lines.sparkSession, path, width=width)
     return upsert_to_table(spend_per_window(lines, width), path, WINDOW_KEYS, name, settings)
 
 
@@ -83,11 +85,13 @@ def start_closed_hours(
     the sale; the others go to the folder ``overdue_lines``. An accepted line can thus trail the newest
     by less than ``days_late + 1`` days, and an hour that much older than the newest line is final.
     """
+    path = f"{output_folder}/closed_hours"
+    pin_parameters(lines.sparkSession, path, days_late=days_late)
     delay = F.datediff("file_date", clock.day_of("invoice_date"))
     accepted = F.coalesce(delay.between(0, days_late), F.lit(False))
     timely = clock.with_watermark(lines.where(accepted), "invoice_date", (days_late + 1) * clock.DAY)
     hours = clock.as_clock_times(spend_per_window(timely, clock.HOUR))
-    job = append_to_table(hours, f"{output_folder}/closed_hours", "closed_hours", settings)
+    job = append_to_table(hours, path, "closed_hours", settings)
     return job.along_with(append_to_folder(lines.where(~accepted), f"{output_folder}/overdue_lines", settings))
 
 
@@ -131,6 +135,7 @@ def start_sliding_revenue(
 ) -> LiveTable:
     """Keep ``sliding_revenue`` current by adding each delivery's share to the stored windows."""
     schema = sliding_revenue(lines, width, slide).schema
+    pin_parameters(lines.sparkSession, path, width=width, slide=slide)
     table = VersionedTable(lines.sparkSession, path, schema, ["window_start", "window_end"], name)
 
     def add(rows: DataFrame, delivery: int) -> None:

@@ -15,7 +15,7 @@ from tillstream.functions import clock
 from tillstream.retail.spend import SPEND_COLUMNS, totals
 from tillstream.sources.result_tables import VersionedTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, for_each_delivery
+from tillstream.streaming.sinks import LiveTable, for_each_delivery, pin_parameters
 
 SESSION_GAP = 30 * clock.MINUTE
 
@@ -28,6 +28,7 @@ def start_sessions(
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Keep each known customer's sessions current; a pause of more than ``gap`` starts a new one."""
+    pin_parameters(lines.sparkSession, path, gap=gap)
     known = lines.select(*SPEND_COLUMNS).where(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
     table = VersionedTable(lines.sparkSession, path, _stretches(known, gap).schema, ["customer_id", "first_time"], name)
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
+from collections.abc import Callable
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +65,12 @@ class Folder:
         finally:
             stream.close()
 
+    def first_value(self, name: str, make: Callable[[], Any]) -> Any:
+        """The value in a JSON note. If there is none yet, what ``make`` returns is saved for all later calls."""
+        if not self.contains(name):
+            self.write_text(name, json.dumps(make()))
+        return json.loads(self.read_text(name))
+
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is still free."""
         if self.contains(new):

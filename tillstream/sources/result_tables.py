@@ -54,12 +54,10 @@ class ResultTable(ABC):
         """The rows as they are now; later writes do not change the returned frame."""
 
     def _define(self) -> None:
-        if not self.folder.contains(_DEFINITION):
-            self.folder.write_text(_DEFINITION, json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys}))
-            return
-        schema, keys = _read_definition(self.folder)
-        if (schema.simpleString(), keys) != (self.schema.simpleString(), self.keys):
-            raise ValueError(f"{self.path} holds another table: {schema.simpleString()} with keys {keys}")
+        saved = self.folder.first_value(_DEFINITION, lambda: {"schema": self.schema.jsonValue(), "keys": self.keys})
+        columns = StructType.fromJson(saved["schema"]).simpleString()
+        if (columns, saved["keys"]) != (self.schema.simpleString(), self.keys):
+            raise ValueError(f"{self.path} holds another table: {columns} with keys {saved['keys']}")
 
     def _publish(self, rows: DataFrame, folder_name: str) -> None:
         draft = f"_draft-{uuid4().hex}"
@@ -177,10 +175,13 @@ class VersionedTable(ResultTable):
         nearby = self._stored().where(span_of(wanted, keys[0]))
         return self._latest(join_null_safe(nearby, wanted.select(keys).distinct(), keys, "left_semi"))
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that new reads no longer need, for whoever looks after the storage to expire."""
-        current = {version.folder_name for version in self._current}
-        return [f"{self.path}/{name}" for name in self.folder.names() if name < min(current, default="")]
+    def superseded_files(self) -> list[str]:
+        """Globs for the files that new reads no longer need, for whoever looks after the storage to expire.
+
+        Their folders must stay, because the names record which writes have been made.
+        """
+        oldest_needed = self._current[0].folder_name if self._current else ""
+        return [f"{self.path}/{name}/*.parquet" for name in self.folder.names() if name < oldest_needed]
 
     def replace(self, rows: DataFrame, label: object = None) -> None:
         """Make ``rows`` the whole table."""
@@ -248,15 +249,11 @@ def store_result(rows: DataFrame, path: str, name: str | None = None) -> DataFra
 
 def read_result_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that any job of this library wrote, or is still writing."""
-    schema, keys = _read_definition(Folder(spark, path))
+    saved = json.loads(Folder(spark, path).read_text(_DEFINITION))
+    schema, keys = StructType.fromJson(saved["schema"]), saved["keys"]
     return (AppendTable(spark, path, schema) if keys is None else VersionedTable(spark, path, schema, keys)).read()
 
 
-def _read_definition(folder: Folder) -> tuple[StructType, list[str] | None]:
-    definition = json.loads(folder.read_text(_DEFINITION))
-    return StructType.fromJson(definition["schema"]), definition["keys"]
-
-
 def _label_text(label: object) -> str:
     return quote(str(label), safe="")
 

@@ -14,6 +14,8 @@ from tillstream.functions.clock import duration_text
 from tillstream.session import session_conf
 from tillstream.sources.folders import Folder
 
+CHECKPOINT = "_checkpoint"
+
 # Outer joins and closed windows rely on the slower feed setting the pace, and on a last batch without data.
 _WATERMARK_RULES = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -69,7 +71,7 @@ class StreamSettings:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
         # A query copies the session's settings when it starts, so they need only hold for that moment.
         with _one_start_at_a_time, session_conf(spark, query_conf):
-            return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+            return writer.option("checkpointLocation", f"{output}/{CHECKPOINT}").trigger(**trigger).start()
 
 
 DEFAULT_SETTINGS = StreamSettings()

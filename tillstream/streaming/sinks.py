@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable, ResultTable, VersionedTable
 from tillstream.sources.schemas import no_rows
-from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
+from tillstream.streaming.settings import CHECKPOINT, DEFAULT_SETTINGS, StreamSettings
 
 _FAILURE_CHECK_SECONDS = 1
 
@@ -70,6 +71,14 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def pin_parameters(spark: SparkSession, path: str, **parameters: object) -> None:
+    """Refuse to resume the job at ``path`` with other parameters than it began with, which would mix two results."""
+    given = {name: str(value) for name, value in parameters.items()}
+    first = Folder(spark, path).first_value("_parameters.json", lambda: given)
+    if given != first:
+        raise ValueError(f"{path} was started with {first}; use a new folder for {given}")
+
+
 def for_each_delivery(
     stream: DataFrame,
     table: ResultTable,
@@ -82,6 +91,9 @@ def for_each_delivery(
 
     ``write`` labels its writes with the delivery's number, and writes to ``table`` last if it has several.
     """
+    if table.folder.names() and not table.folder.contains(CHECKPOINT):
+        # A new query numbers its deliveries from 0, and those would be taken for ones already written.
+        raise ValueError(f"{table.path} holds rows but not the progress of the stream that wrote them")
 
     def write_once(rows: DataFrame, delivery: int) -> None:
         started = time.monotonic()
