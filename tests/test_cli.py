@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import assert_rows
-from tests.making import Inbox, at, click, impression
+from tests.making import Inbox, Line, at, click, day, impression
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS
 from tillstream.cli import main
 from tillstream.sources.result_tables import read_result_table
@@ -50,9 +50,38 @@ def test_the_purchase_stream_can_be_watched(spark, day_files, output, capsys):
     assert "2024-01-01 09:30:00|2024-01-01 09:40:00|2         |7.5000" in printed
 
 
-def test_attribution_takes_its_limit_from_the_command_line(spark, tmp_path, output):
+@pytest.mark.parametrize(
+    ("command", "table", "rows"),
+    [
+        (["merge-daily-spend"], "", 2),
+        (["line-stream", "--job", "customer-totals"], "", 1),
+        (["line-stream", "--job", "closed-hours", "--files-per-delivery", "0"], "closed_hours", 1),
+    ],
+)
+def test_commands_over_typed_lines_store_their_tables(spark, tmp_path, output, command, table, rows):
+    inbox = Inbox(tmp_path / "lines")
+    inbox.put(Line(1), Line(2, day(5), invoice_date=at(days=5)))
+    main([*command, inbox.path, output])
+    assert read_result_table(spark, f"{output}/{table}").count() == rows
+
+
+@pytest.fixture
+def feed_folders(tmp_path):
     shown, clicked = Inbox(tmp_path / "shown", IMPRESSIONS.schema), Inbox(tmp_path / "clicked", CLICKS.schema)
     shown.put(impression(1, 0), impression(2, 0), impression(3, 900))
     clicked.put(click(1, 90), click(2, 900))
-    main(["attribute", shown.path, clicked.path, output, "--within-seconds", "90", "--pairs-only"])
-    assert_rows(read_result_table(spark, f"{output}/ad_attribution"), [(1, at(), 1, at(seconds=90))])
+    return shown.path, clicked.path
+
+
+def test_attribution_takes_its_limit_from_the_command_line(spark, feed_folders, output):
+    main(["attribute", *feed_folders, output, "--within-seconds", "90", "--pairs-only"])
+    main(["backfill", *feed_folders, f"{output}/backfill", "--within-seconds", "90"])
+    pairs = [(1, at(), 1, at(seconds=90))]
+    assert_rows(read_result_table(spark, f"{output}/ad_attribution"), pairs)
+    assert_rows(read_result_table(spark, f"{output}/backfill").dropna(), pairs)
+
+
+def test_screening_counts_the_rows_of_both_feeds(spark, feed_folders, output):
+    main(["screen", *feed_folders, output])
+    counts = read_result_table(spark, f"{output}/feed_status_counts")
+    assert_rows(counts, [("impression", at(), "on_time", 3), ("click", at(), "on_time", 2)])

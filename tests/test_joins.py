@@ -105,7 +105,7 @@ def test_measured_salts_spread_exact_copies_evenly(spark, configure):
     rows = spark.range(200_000).select(key.alias("key"), (F.col("id") % 100).alias("slot"))
     salts = Salts.measure(rows, "key")
     assert salts == Salts({-1: 4})
-    drawn = Counter(salt for (salt,) in rows.where("key = -1").select(salts.draw("key")).collect())
+    drawn = Counter(row.salt for row in salts.draw(rows.where("key = -1"), "key", "salt").collect())
     assert sorted(drawn) == [0, 1, 2, 3] and max(drawn.values()) < 1.1 * 15_000
     assert Salts.measure(rows, "key", ["slot"]) == Salts.measure(rows.limit(1000), "key") == NO_SALTS
 

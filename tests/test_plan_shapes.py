@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.making import at
 from tillstream.ads import attribution, diagnostics, feeds
 from tillstream.functions import clock
+from tillstream.operators.filters import span_of
 from tillstream.operators.running import with_running
+from tillstream.operators.salting import NO_SALTS, Salts, salted_join
 from tillstream.plans import ads, retail
 from tillstream.retail import audit
 from tillstream.sources import tables
@@ -67,6 +69,12 @@ def test_the_filter_on_shifted_ids_reaches_the_files(spark, small_dir, plan_of):
     assert "GreaterThan(event_id,50)" in plan_of(feeds.clicks_from_events(tables.events(spark, small_dir)))
 
 
+def test_the_span_of_a_delivery_reaches_the_files_of_the_history(spark, small_dir, plan_of):
+    impressions = tables.ad_impressions(spark, small_dir)
+    plan = plan_of(impressions.where(span_of(impressions.limit(5), "impression_time")))
+    assert "GreaterThanOrEqual(impression_time" in plan and "LessThanOrEqual(impression_time" in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -101,6 +109,11 @@ def test_attribution_spreads_exact_copies_of_either_feed(hot_rows, configure, co
     assert largest_share_of_a_task(table) < 0.1
 
 
+def test_salts_are_drawn_in_an_order_that_a_retried_task_repeats(hot_rows, plan_of):
+    plan = plan_of(salted_join(hot_rows, hot_rows.select("key"), "key", Salts({1: 4}), NO_SALTS))
+    assert re.search(r"rand\(.*\n.*Sort \[xxhash64", plan)
+
+
 def test_running_sums_spread_a_hot_key_that_arrives_in_one_task(hot_rows):
     summed = with_running(hot_rows.repartition("key"), ["key"], ["id"], F.floor(F.col("id") / 100), {"total": "id"})
     assert largest_share_of_a_task(summed) < 0.1

@@ -113,16 +113,6 @@ def credit_last_impression(impressions: DataFrame, clicks: DataFrame, within: ti
     return credited.select("ad_id", CLICKS.time, IMPRESSIONS.time, delay, "candidate_count")
 
 
-def describe_clicks(clicks: DataFrame, impressions: DataFrame, within: timedelta = CLICK_LIMIT) -> DataFrame:
-    """Each stored click with the time, page and device of each of its impressions, or with nulls if it has none."""
-    shown = impressions.where(F.col("ad_id") > 0).select(
-        F.col("ad_id").alias(IMPRESSIONS.key), IMPRESSIONS.time, "page_path", "device"
-    )
-    clicked = CLICKS.join_side(clicks.where(CLICKS.has_valid_id()))
-    described = clicked.join(click_rule(within).join(shown, clicked.distinct()), clicked.columns, "left")
-    return described.select(F.col(CLICKS.key).alias("ad_id"), CLICKS.time, IMPRESSIONS.time, "page_path", "device")
-
-
 def attribute_views(events: DataFrame, key: str = "user_id", within: timedelta = clock.DAY) -> DataFrame:
     """Pair the clicks of a general event log with the views of the same ``key`` up to ``within`` before them."""
 

@@ -6,19 +6,27 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.ads import feeds
-from tillstream.ads.attribution import CLICK_LIMIT, click_rate, click_rule, describe_clicks, join_sides, with_clicked
+from tillstream.ads.attribution import CLICK_LIMIT, click_rate, click_rule, join_sides, with_clicked
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Feed
 from tillstream.ads.hot_ads import History, hot_ad_salts
 from tillstream.functions import clock
+from tillstream.operators.filters import span_of
 from tillstream.operators.salting import salted_join
 from tillstream.sources.file_streams import read_parquet, stream_parquet
 from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable
-from tillstream.sources.schemas import no_rows
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
-from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
+from tillstream.streaming.sinks import (
+    LiveTable,
+    append_finished,
+    append_to_table,
+    cached,
+    for_each_delivery,
+    pin_parameters,
+)
 
 AD_ATTRIBUTION = "ad_attribution"
 
@@ -31,6 +39,7 @@ def start_attribution_job(
     within: timedelta = CLICK_LIMIT,
     keep_unclicked: bool = True,
     screened: bool = True,
+    history: History | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Follow two folders of Parquet files, in order of receipt, and append to the table ``ad_attribution``.
@@ -38,12 +47,14 @@ def start_attribution_job(
     A row is held only as long as a partner may still come. If ``screened``, only rows that were received
     in time count, and the result does not depend on the deliveries. Otherwise the job does its best
     with all valid rows: a late one matches if its partner happens to be held, and is dropped if it
-    trails the watermark. Ads that are hot in the files present at the first start are salted.
+    trails the watermark.
+
+    Ads that are hot in ``history``, by default in the files present at the first start, are salted.
     """
     path = f"{output_folder}/{AD_ATTRIBUTION}"
     pin_parameters(spark, path, within=within, keep_unclicked=keep_unclicked, screened=screened)
     sources = (impressions_folder, IMPRESSIONS.schema), (clicks_folder, CLICKS.schema)
-    history = tuple(read_parquet(spark, *source) for source in sources)
+    history = history or tuple(read_parquet(spark, *source) for source in sources)
     streams = [stream_parquet(spark, *source, settings.files_per_delivery) for source in sources]
 
     rule = click_rule(within, hot_ad_salts(Folder(spark, path), history))
@@ -94,30 +105,30 @@ def start_click_rate(
     """
     pin_parameters(impressions.sparkSession, path, width=width, within=within)
     impressions, clicks = feeds.on_time(impressions, clicks)
-
-    def events(feed: Feed, rows: DataFrame, reach: timedelta) -> DataFrame:
-        """One row in each window that lies up to ``reach`` before the event."""
-        offsets = sorted({*(width * step for step in range(reach // width + 1)), reach})
-        anchors = F.explode(F.array([F.col(feed.time) - F.lit(offset) for offset in offsets])).alias("anchor")
-        is_click = F.lit(feed is CLICKS).alias("is_click")
-        anchored = rows.select(is_click, "ad_id", F.col(feed.time).alias("time"), anchors)
-        # A click may come exactly at the limit, and watermarks count in milliseconds.
-        return clock.with_watermark(anchored, "anchor", feed.lateness + within + clock.MILLISECOND)
-
-    both = events(IMPRESSIONS, impressions, timedelta(0)).unionByName(events(CLICKS, clicks, within))
+    both = _anchored(IMPRESSIONS, impressions, width, within).unionByName(_anchored(CLICKS, clicks, width, within))
     held = both.groupBy(clock.window("anchor", width), "is_click", "ad_id", "time").agg(F.count("*").alias("copies"))
     released = clock.as_clock_times(held.select(*clock.window_bounds(), "is_click", "ad_id", "time", "copies"))
+    return append_finished(released, lambda events: _window_rates(events, within), path, name, settings)
 
-    def rates(rows: DataFrame) -> DataFrame:
-        shown = rows.where(~F.col("is_click")).withColumnRenamed("time", IMPRESSIONS.time)
-        shown = with_clicked(shown, rows.where("is_click").withColumnRenamed("time", CLICKS.time), within)
-        counts = shown.groupBy("window_start", "window_end").agg(
-            F.sum("copies").alias("impression_count"),
-            F.sum(F.when(F.col("clicked"), F.col("copies")).otherwise(0)).alias("clicked_count"),
-        )
-        return counts.select("*", click_rate())
 
-    return append_finished(released, rates, path, name, settings)
+def _anchored(feed: Feed, rows: DataFrame, width: timedelta, within: timedelta) -> DataFrame:
+    """Give each event an ``anchor`` time in every window that it bears on; a click does so up to ``within`` back."""
+    reach = within if feed is CLICKS else timedelta(0)
+    offsets = sorted({*(width * step for step in range(reach // width + 1)), reach})
+    anchors = F.explode(F.array([F.col(feed.time) - F.lit(offset) for offset in offsets])).alias("anchor")
+    events = rows.select(F.lit(feed is CLICKS).alias("is_click"), "ad_id", F.col(feed.time).alias("time"), anchors)
+    # A click may come exactly at the limit, and watermarks count in milliseconds.
+    return clock.with_watermark(events, "anchor", feed.lateness + within + clock.MILLISECOND)
+
+
+def _window_rates(events: DataFrame, within: timedelta) -> DataFrame:
+    shown = events.where(~F.col("is_click")).withColumnRenamed("time", IMPRESSIONS.time)
+    shown = with_clicked(shown, events.where("is_click").withColumnRenamed("time", CLICKS.time), within)
+    counts = shown.groupBy("window_start", "window_end").agg(
+        F.sum("copies").alias("impression_count"),
+        F.sum(F.when(F.col("clicked"), F.col("copies")).otherwise(0)).alias("clicked_count"),
+    )
+    return counts.select("*", click_rate())
 
 
 def start_join_on_ad_id(
@@ -148,18 +159,20 @@ def start_click_enrichment(
 ) -> LiveTable:
     """Append streaming clicks with the page and device of their stored impressions, however late they come.
 
-    A plain stream-static join would read all history for each delivery. Here a delivery reads only the
-    span of time that its clicks can reach.
+    A click without an impression gets nulls. A plain stream-static join would read all history for
+    each delivery; here a delivery reads only the span of time that its clicks can reach.
     """
     pin_parameters(clicks.sparkSession, path, within=within)
     clicks = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
-    schema = describe_clicks(no_rows(clicks.sparkSession, clicks.schema), stored_impressions, within).schema
-    table = AppendTable(clicks.sparkSession, path, schema, name)
+    details = [IMPRESSIONS.time, "page_path", "device"]
+    shown = stored_impressions.where(CLICKS.has_valid_id()).select(F.col("ad_id").alias(IMPRESSIONS.key), *details)
+    table = AppendTable(clicks.sparkSession, path, StructType([*clicks.schema, *shown.select(details).schema]), name)
 
     def write(rows: DataFrame, delivery: int) -> None:
-        span = rows.agg(clock.micros(F.min(CLICKS.time) - F.lit(within)), clock.micros(F.max(CLICKS.time))).first()
-        first, last = (clock.from_micros(F.lit(end).cast("long")) for end in span)
-        reachable = stored_impressions.where(F.col(IMPRESSIONS.time).between(first, last))
-        table.append(describe_clicks(rows, reachable, within), delivery)
+        reach = F.explode(F.array(F.col(CLICKS.time) - F.lit(within), CLICKS.time)).alias(IMPRESSIONS.time)
+        sides = shown.where(span_of(rows.select(reach).dropna(), IMPRESSIONS.time)), CLICKS.join_side(rows)
+        rule = click_rule(within).salted_for(*sides)
+        with cached(rule.unsettled(*sides, "right_outer")) as joined:
+            table.append(rule.settle(joined).withColumnRenamed(CLICKS.key, "ad_id"), delivery)
 
     return for_each_delivery(clicks, table, write, settings)

@@ -10,24 +10,42 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.ads.feeds import IMPRESSIONS
+from tillstream.ads.attribution import backfill
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS
 from tillstream.ads.live_attribution import start_attribution_job
+from tillstream.ads.live_feeds import start_screening
 from tillstream.plans.catalog import named_queries
+from tillstream.retail import live_totals
+from tillstream.retail.alerts import start_spend_alerts
 from tillstream.retail.batch_report import run_batch_report
 from tillstream.retail.csv_load import start_csv_load
-from tillstream.retail.live_totals import start_purchase_stream
+from tillstream.retail.daily_spend import DailySpend
+from tillstream.retail.leaderboard import start_leaderboard
+from tillstream.retail.sessions import start_sessions
 from tillstream.retail.spend import top_spenders
 from tillstream.session import create_session
 from tillstream.sources.csv_files import read_lines
 from tillstream.sources.csv_schema import run_inference
+from tillstream.sources.file_streams import read_parquet, stream_parquet
 from tillstream.sources.result_tables import read_result_table, store_result
-from tillstream.sources.schemas import INVOICE_CSV_HEADER
+from tillstream.sources.schemas import INVOICE_CSV_HEADER, RETAIL_LINES
 from tillstream.sources.views import run_sql
 from tillstream.streaming.settings import StreamSettings
 from tillstream.streaming.sinks import LiveTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_LINE_STREAM_JOBS = {
+    "alerts": start_spend_alerts,
+    "best-sellers": live_totals.start_best_sellers,
+    "closed-hours": live_totals.start_closed_hours,
+    "customer-totals": live_totals.start_customer_totals,
+    "daily-distinct": live_totals.start_daily_distinct,
+    "leaderboard": start_leaderboard,
+    "sessions": start_sessions,
+    "sliding-revenue": live_totals.start_sliding_revenue,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
@@ -71,8 +89,37 @@ def _batch_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 def _purchase_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep each customer's spend per window current while CSV day files arrive."""
     width = timedelta(minutes=options.window_minutes)
-    job = start_purchase_stream(spark, options.input, options.output, width, _stream_settings(options))
-    return _watch(job, top_spenders, options)
+    job = live_totals.start_purchase_stream(spark, options.input, options.output, width, _stream_settings(options))
+    return _watch(job, options, top_spenders)
+
+
+def _line_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a stream job over a folder in which Parquet files of typed invoice lines arrive."""
+    settings = _stream_settings(options)
+    lines = stream_parquet(spark, options.input, RETAIL_LINES, settings.files_per_delivery)
+    return _watch(_LINE_STREAM_JOBS[options.job](lines, options.output, settings=settings), options)
+
+
+def _merge_daily_spend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the day files among some typed invoice lines into the table of daily spend, each file once."""
+    table = DailySpend(spark, options.output)
+    table.merge_files(read_parquet(spark, options.input, RETAIL_LINES))
+    return table.read()
+
+
+def _screen(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Sort both ad streams into clean folders and a quarantine, and count each kind of row per hour."""
+    settings = _stream_settings(options)
+    impressions = stream_parquet(spark, options.impressions, IMPRESSIONS.schema, settings.files_per_delivery)
+    clicks = stream_parquet(spark, options.clicks, CLICKS.schema, settings.files_per_delivery)
+    return _watch(start_screening(impressions, clicks, options.output, settings), options)
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rebuild the whole attribution table from the stored feeds, late rows included."""
+    impressions = read_parquet(spark, options.impressions, IMPRESSIONS.schema)
+    clicks = read_parquet(spark, options.clicks, CLICKS.schema)
+    return backfill(impressions, clicks, options.output, timedelta(seconds=options.within_seconds))
 
 
 def _attribute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +134,7 @@ def _attribute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         screened=not options.unscreened,
         settings=_stream_settings(options),
     )
-    return _watch(job, lambda rows, count: rows.orderBy(IMPRESSIONS.time, IMPRESSIONS.key).limit(count), options)
+    return _watch(job, options, lambda rows, count: rows.orderBy(IMPRESSIONS.time, IMPRESSIONS.key).limit(count))
 
 
 def _stream_settings(options: argparse.Namespace) -> StreamSettings:
@@ -98,7 +145,14 @@ def _stream_settings(options: argparse.Namespace) -> StreamSettings:
     )
 
 
-def _watch(job: LiveTable, first_rows: Callable[[DataFrame, int], DataFrame], options: argparse.Namespace) -> DataFrame:
+def _any_rows(rows: DataFrame, count: int) -> DataFrame:
+    return rows.limit(count)
+
+
+def _watch(
+    job: LiveTable, options: argparse.Namespace, first_rows: Callable[[DataFrame, int], DataFrame] = _any_rows
+) -> DataFrame:
+    """Wait for a job, printing the first rows of its table now and then if asked to, and return the last such."""
     with job:
         while options.watch and job.is_running:
             first_rows(job.table.read(), options.rows).show(options.rows, truncate=False)
@@ -131,16 +185,23 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", _load_csv, "input", "output")
     add("infer-schema", _infer_schema, "input", "output")
     add("batch-report", _batch_report, "input", "output")
+    add("merge-daily-spend", _merge_daily_spend, "input", "output")
 
     purchases = add("purchase-stream", _purchase_stream, "input", "output")
     purchases.add_argument("--window-minutes", type=int, default=60, help="width of a window (default: 60)")
-    _add_stream_options(purchases)
-
-    ads = add("attribute", _attribute, "impressions", "clicks", "output")
-    ads.add_argument("--within-seconds", type=float, default=60, help="how long a click may take (default: 60)")
-    ads.add_argument("--pairs-only", action="store_true", help="leave out impressions without a click")
-    ads.add_argument("--unscreened", action="store_true", help="also try to match rows that were received late")
-    _add_stream_options(ads)
+    lines = add("line-stream", _line_stream, "input", "output")
+    lines.add_argument("--job", choices=_LINE_STREAM_JOBS, required=True)
+
+    screen = add("screen", _screen, "impressions", "clicks", "output")
+    rebuild = add("backfill", _backfill, "impressions", "clicks", "output")
+    attribute = add("attribute", _attribute, "impressions", "clicks", "output")
+    attribute.add_argument("--pairs-only", action="store_true", help="leave out impressions without a click")
+    attribute.add_argument("--unscreened", action="store_true", help="also try to match rows that were received late")
+
+    for command in (rebuild, attribute):
+        command.add_argument("--within-seconds", type=float, default=60, help="how long a click may take (default: 60)")
+    for command in (purchases, lines, screen, attribute):
+        _add_stream_options(command)
     return parser
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
-from tillstream.operators.joins import join_summary
+from tillstream.operators.joins import join_null_safe, join_summary
 from tillstream.operators.salting import NO_SALTS, Salts
+from tillstream.session import side_by_side
 
 JoinType = Literal["inner", "left_outer", "right_outer", "full_outer"]
 
@@ -54,8 +55,11 @@ class IntervalJoin:
 
     def salted_for(self, causes: DataFrame, effects: DataFrame) -> IntervalJoin:
         """The same join, with salts for the keys that overfill a slot of either table."""
-        cause_salts = Salts.measure(self._slotted(causes), self.cause_key, ["_slot"])
-        effect_salts = Salts.measure(self._offers(effects), self.effect_key, ["_offered_slot"])
+        sides = [
+            (self._slotted(causes), self.cause_key, ["_slot"]),
+            (self._offers(effects), self.effect_key, ["_offered_slot"]),
+        ]
+        cause_salts, effect_salts = side_by_side(causes.sparkSession, lambda side: Salts.measure(*side), sides)
         return replace(self, cause_salts=cause_salts, effect_salts=effect_salts)
 
     def join(self, causes: DataFrame, effects: DataFrame, how: JoinType = "inner") -> DataFrame:
@@ -68,16 +72,10 @@ class IntervalJoin:
 
     def unsettled(self, causes: DataFrame, effects: DataFrame, how: JoinType) -> DataFrame:
         """The join, in which a copied row of an outer side stands once for each copy that found nothing."""
-        placed = (
-            self._slotted(causes)
-            .withColumn("_row", self.cause_salts.draw(self.cause_key))
-            .withColumn("_column", self.effect_salts.each(self.cause_key))
-        )
-        offered = (
-            self._offers(effects)
-            .withColumn("_offered_column", self.effect_salts.draw(self.effect_key))
-            .withColumn("_offered_row", self.cause_salts.each(self.effect_key))
-        )
+        placed = self._slotted(self.cause_salts.draw(causes, self.cause_key, "_row"))
+        placed = self.effect_salts.copy(placed, self.cause_key, "_column")
+        offered = self._offers(self.effect_salts.draw(effects, self.effect_key, "_offered_column"))
+        offered = self.cause_salts.copy(offered, self.effect_key, "_offered_row")
         # Spark derives the bound on a stream's state from the two time comparisons, in just this plain form.
         condition = [
             F.col(self.cause_key) == F.col(self.effect_key),
@@ -103,9 +101,10 @@ class IntervalJoin:
 
         A stream gives up all copies of a row in the same micro-batch, since they carry the same time.
         """
+        cause_copies, effect_copies = self.effect_salts.count(self.cause_key), self.cause_salts.count(self.effect_key)
         sides = {
-            _LONE_CAUSE: (F.struct(self.cause_key, self.cause_time), self.effect_salts.count(self.cause_key)),
-            _LONE_EFFECT: (F.struct(self.effect_key, self.effect_time), 2 * self.cause_salts.count(self.effect_key)),
+            _LONE_CAUSE: (self.cause_key, self.cause_time, cause_copies, self.cause_salts),
+            _LONE_EFFECT: (self.effect_key, self.effect_time, 2 * effect_copies, self.effect_salts),
         }
         marks = [mark for mark in sides if mark in joined.columns]
         certain = joined.where(F.coalesce(*marks).isNull()) if marks else joined
@@ -161,9 +160,13 @@ class IntervalJoin:
         return effects.select("*", F.posexplode(F.array(own, own - 1)).alias("_slots_back", "_offered_slot"))
 
 
-def _unmatched_in_all_copies(joined: DataFrame, mark: str, moment: Column, copies: Column) -> DataFrame:
-    """The first copy of each row whose ``copies`` all bear the mark. Rows of one ``moment`` share their fate."""
-    lone = joined.where(F.col(mark).isNotNull()).withColumn("_moment", moment)
+def _unmatched_in_all_copies(
+    joined: DataFrame, mark: str, key: str, time: str, copies: Column, salts: Salts
+) -> DataFrame:
+    """The first copy of each row whose ``copies`` all bear the mark. Rows of one key and time share their fate."""
+    lone = joined.where(F.col(mark).isNotNull())
     is_first = F.col(mark) == 0
-    verdicts = lone.groupBy("_moment").agg((F.count("*") == F.sum(F.when(is_first, copies))).alias("_all_lone"))
-    return join_summary(lone.where(is_first), verdicts.where("_all_lone"), ["_moment"], "left_semi").drop("_moment")
+    verdicts = lone.groupBy(key, time).agg((F.count("*") == F.count_if(is_first) * copies).alias("_all_lone"))
+    unmatched = salts.copy(verdicts.where("_all_lone"), key, "_salt")
+    first_copies = salts.draw(lone.where(is_first), key, "_salt")
+    return join_null_safe(first_copies, unmatched, [key, time, "_salt"], "left_semi").drop("_salt")

@@ -55,13 +55,20 @@ class Salts:
             keys_by_count[count].append(value)
         return F.coalesce(*[F.when(F.col(key).isin(hot), count) for count, hot in keys_by_count.items()], F.lit(1))
 
-    def draw(self, key: str) -> Column:
-        """One salt per row. It is random and not a hash, so that exact copies of a row spread as well."""
-        return (F.rand() * self.count(key)).cast("int") if self.counts else F.lit(0)
+    def draw(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Give each row one of its key's salts. They are random and not a hash, so that exact copies spread too.
 
-    def each(self, key: str) -> Column:
-        """One row per salt."""
-        return F.explode(F.sequence(F.lit(0), self.count(key) - 1)) if self.counts else F.lit(0)
+        A task that is run again must draw the same salts, or rows would be lost and doubled. A stream's
+        source repeats its order; a table may come from a shuffle, which does not, and so is sorted first.
+        """
+        if not self.counts:
+            return rows.withColumn(name, F.lit(0))
+        repeatable = rows if rows.isStreaming else rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        return repeatable.withColumn(name, (F.rand() * self.count(key)).cast("int"))
+
+    def copy(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """Repeat each row once for every salt of its key."""
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self.count(key) - 1)) if self.counts else F.lit(0))
 
 
 NO_SALTS = Salts({})
@@ -69,6 +76,6 @@ NO_SALTS = Salts({})
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, left_salts: Salts, right_salts: Salts) -> DataFrame:
     """An inner join that spreads the pairs of a key over a grid of its left salts by its right salts."""
-    left = left.withColumn("_row", left_salts.draw(key)).withColumn("_column", right_salts.each(key))
-    right = right.withColumn("_column", right_salts.draw(key)).withColumn("_row", left_salts.each(key))
+    left = right_salts.copy(left_salts.draw(left, key, "_row"), key, "_column")
+    right = left_salts.copy(right_salts.draw(right, key, "_column"), key, "_row")
     return left.join(right, [key, "_row", "_column"]).drop("_row", "_column")

@@ -1,17 +1,20 @@
-"""One alert per customer and clock hour, for the first line that takes their spend to a threshold."""
+"""One alert per customer and clock hour, for the first line that takes their spend to a threshold.
+
+A running sum over a whole customer-hour would put the busiest one into a single task. Its lines are
+therefore cut into blocks of bounded size and summed per block first. Only the few blocks in which the
+threshold can be crossed have their lines put in order.
+"""
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
 from tillstream.functions.money import MONEY, cost_sum, exact_cost, rounded_cost
-from tillstream.operators.joins import join_summary
-from tillstream.operators.running import with_running
 from tillstream.retail.spend import WINDOW_KEYS
 from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
@@ -19,12 +22,14 @@ from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery, pin
 
 ALERT_THRESHOLD = Decimal(1000)
 
-_KEYS = list(WINDOW_KEYS)
+_HOUR_KEYS = list(WINDOW_KEYS)
+_BLOCK_KEYS = [*WINDOW_KEYS, "file_date", "block"]
+# Line ids are unique, so a block of this many id bits holds at most 65,536 lines.
+_BLOCK_BITS = 16
+
 _HOUR = StructType().add("customer_id", "long").add("window_start", "timestamp_ntz")
 _TOTALS = StructType(list(_HOUR)).add("total_cost", MONEY).add("alerted", "boolean")
 _ALERTS = StructType(list(_HOUR)).add("line_id", "long").add("file_date", "date").add("running_cost", MONEY)
-# Line ids are unique, so a block of this many id bits holds at most 65,536 lines.
-_BLOCK_BITS = 16
 
 
 def start_spend_alerts(
@@ -39,42 +44,45 @@ def start_spend_alerts(
     allow a second one. The spend so far is kept in the table ``watched_hours``.
     """
     spark = lines.sparkSession
-    totals = VersionedTable(spark, f"{output_folder}/watched_hours", _TOTALS, _KEYS)
+    totals = VersionedTable(spark, f"{output_folder}/watched_hours", _TOTALS, _HOUR_KEYS)
     alerts = AppendTable(spark, f"{output_folder}/spend_alerts", _ALERTS, "spend_alerts")
     pin_parameters(spark, alerts.path, threshold=threshold)
+
     hour = clock.window_start("invoice_date", clock.HOUR).alias("window_start")
+    block = F.shiftright("line_id", _BLOCK_BITS).alias("block")
     priced = lines.where(F.col("customer_id").isNotNull() & rounded_cost().isNotNull())
-    priced = priced.select("customer_id", hour, "file_date", "line_id", "quantity", "unit_price")
+    priced = priced.select("customer_id", hour, "file_date", block, "line_id", "quantity", "unit_price")
 
     def write(rows: DataFrame, delivery: int) -> None:
-        with cached(_hourly_changes(rows, totals.read_near(rows))) as hours:
-            # Only where the purchases alone would be enough do the lines need to be put in order.
-            suspects = hours.where(~F.col("alerted") & (F.col("at_most") >= threshold))
-            alerts.append(_first_crossings(rows, suspects.select(*_KEYS, "before"), threshold), delivery)
-            with_alerts = hours.join(alerts.read_delivery(delivery), _KEYS, "left")
-            totals.upsert(with_alerts.withColumn("alerted", F.col("alerted") | F.col("line_id").isNotNull()), delivery)
+        with cached(_block_totals(rows, totals.read_near(rows))) as blocks:
+            alerts.append(_first_crossings(rows, blocks, threshold), delivery)
+            hours = blocks.where("is_last").join(alerts.read_delivery(delivery), _HOUR_KEYS, "left")
+            totals.upsert(hours.withColumn("alerted", F.col("alerted") | F.col("line_id").isNotNull()), delivery)
 
     return LiveTable(alerts, for_each_delivery(priced, totals, write, settings).queries)
 
 
-def _hourly_changes(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each hour of ``lines``: its spend ``before`` them, after them, and ``at_most`` in between."""
-    added = lines.groupBy(_KEYS).agg(cost_sum().alias("net"), cost_sum(where=rounded_cost() > 0).alias("gross"))
-    before = F.zeroifnull("total_cost")
-    return added.join(stored, _KEYS, "left").select(
-        *_KEYS,
-        before.alias("before"),
-        (before + F.col("net")).alias("total_cost"),
-        (before + F.zeroifnull("gross")).alias("at_most"),
-        F.coalesce("alerted", F.lit(False)).alias("alerted"),
-    )
-
-
-def _first_crossings(lines: DataFrame, suspects: DataFrame, threshold: Decimal) -> DataFrame:
-    block = F.struct("file_date", F.shiftright("line_id", _BLOCK_BITS))
-    costs = join_summary(lines, suspects, _KEYS).withColumn("cost", exact_cost())
-    summed = with_running(costs, _KEYS, ["file_date", "line_id"], block, sums={"so_far": "cost"})
-    running = summed.withColumn("running_cost", F.col("before") + F.col("so_far"))
+def _block_totals(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each block: its hour's spend ``before`` it, after it as ``total_cost``, and ``at_most`` in between."""
+    blocks = lines.groupBy(_BLOCK_KEYS).agg(cost_sum().alias("net"), cost_sum(where=rounded_cost() > 0).alias("gross"))
+    # A stored total has no file date, and so comes before all blocks of its hour.
+    steps = blocks.unionByName(stored.withColumnRenamed("total_cost", "net"), allowMissingColumns=True)
+    so_far = Window.partitionBy(_HOUR_KEYS).orderBy(F.asc_nulls_first("file_date"), "block")
+    after = F.sum("net").over(so_far)
+    return steps.select(
+        *_BLOCK_KEYS,
+        (after - F.col("net")).alias("before"),
+        after.alias("total_cost"),
+        (after - F.col("net") + F.zeroifnull("gross")).alias("at_most"),
+        F.coalesce(F.bool_or("alerted").over(so_far), F.lit(False)).alias("alerted"),
+        F.lead("block").over(so_far).isNull().alias("is_last"),
+    ).where(F.col("block").isNotNull())
+
+
+def _first_crossings(lines: DataFrame, blocks: DataFrame, threshold: Decimal) -> DataFrame:
+    suspects = blocks.where(~F.col("alerted") & (F.col("at_most") >= threshold)).select(*_BLOCK_KEYS, "before")
+    in_block = F.sum(exact_cost()).over(Window.partitionBy(_BLOCK_KEYS).orderBy("line_id"))
+    running = lines.join(suspects, _BLOCK_KEYS).withColumn("running_cost", F.col("before") + in_block)
     reached = running.where(F.col("running_cost") >= threshold)
-    first = reached.groupBy(_KEYS).agg(F.min(F.struct("file_date", "line_id", "running_cost")).alias("first"))
-    return first.select(*_KEYS, "first.*")
+    first = reached.groupBy(_HOUR_KEYS).agg(F.min(F.struct("file_date", "line_id", "running_cost")).alias("first"))
+    return first.select(*_HOUR_KEYS, "first.*")
