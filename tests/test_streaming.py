@@ -15,7 +15,7 @@ from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.sources.views import run_sql
 from tillstream.streaming import sinks
 from tillstream.streaming.polling import poll
-from tillstream.streaming.replay import Replay, in_order_of
+from tillstream.streaming.replay import Replay, in_order_of, settings_for
 
 FOLLOWING = replace(ON_HEAP, interval=clock.SECOND / 10)
 
@@ -92,6 +92,13 @@ def test_a_replay_delivers_uneven_parts_whole_and_in_order(spark, output):
     assert_rows(job.table.read_deliveries(), [(number, arrival // 4) for number, arrival in enumerate(days)])
 
 
+def test_a_long_replay_keeps_its_state_on_disk_and_in_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    short, long = (settings_for(spark, rows, files_per_delivery=1) for rows in (1000, 10**12))
+    assert (short.state_on_disk, short.state_partitions) == (False, spark.sparkContext.defaultParallelism)
+    assert (long.state_on_disk, long.state_partitions) == (True, 5000)
+
+
 def test_reads_of_running_tables_only_grow_and_end_complete(spark, small_dir):
     reads = live_table_reads_while_running(spark, small_dir).orderBy("read_no").collect()
     final_rows = {

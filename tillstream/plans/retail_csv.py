@@ -56,8 +56,9 @@ def _export_day_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _in_deliveries(files: Folder, deliveries: int) -> StreamSettings:
-    return settings_for(files, max(1, math.ceil(files.file_count() / deliveries)))
+def _in_deliveries(files: Folder, lines: DataFrame, deliveries: int) -> StreamSettings:
+    """Settings that stream the files made from ``lines`` in about so many deliveries."""
+    return settings_for(files.spark, lines.count(), max(1, math.ceil(files.file_count() / deliveries)))
 
 
 def retail_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ CSV_HOURLY_SPEND_SQL = f"SELECT * FROM {window_spend_sql('1 hour', _COSTED_CSV_L
 def purchase_stream_live_table(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live table of spend per customer and hour, after the day files have streamed in."""
     files = Folder(spark, _restore_day_files(spark, data_dir))
-    settings = _in_deliveries(files, deliveries)
+    settings = _in_deliveries(files, retail_csv_lines(spark, data_dir), deliveries)
     job = start_purchase_stream(spark, files.path, scratch_folder(spark, "purchase-stream"), settings=settings)
     return present_spend(job.finish())
 
@@ -123,6 +124,6 @@ def csv_scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_stream_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The live takings per day, from streaming the exported day files under the schema inferred from them."""
     files = Folder(spark, _export_day_files(spark, data_dir))
-    settings = _in_deliveries(files, deliveries)
+    settings = _in_deliveries(files, retail_lines(spark, data_dir), deliveries)
     lines = stream_day_files(spark, files.path, settings.files_per_delivery)
     return as_doubles(start_daily_takings(lines, scratch_folder(spark, "takings"), "daily_takings", settings).finish())

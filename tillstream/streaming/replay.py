@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -12,15 +13,15 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
 from tillstream.session import side_by_side, task_width
-from tillstream.sources.file_streams import stream_parquet
+from tillstream.sources.file_streams import read_parquet, stream_parquet
 from tillstream.sources.folders import Folder, scratch_folder
 from tillstream.streaming.settings import StreamSettings
 
 DELIVERIES = 3
 
-# Heap that a byte of compressed input may come to take as state, with room to spare.
-_HEAP_BYTES_PER_INPUT_BYTE = 100
-_INPUT_BYTES_PER_PARTITION = 16 << 20
+# Heap that a row of input may come to take as state, with room to spare.
+_HEAP_BYTES_PER_ROW = 1000
+_ROWS_PER_STATE_PARTITION = 1_000_000
 
 
 def in_order_of(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
@@ -42,6 +43,7 @@ class Replay:
         self.spark = spark
         self._root = Folder(spark, scratch_folder(spark, "replay"))
         self._schemas: dict[str, StructType] = {}
+        self._row_counts: Counter[str] = Counter()
         self._files_per_delivery = 1
         self._next_stamp = int(time.time())
 
@@ -64,7 +66,7 @@ class Replay:
 
     @property
     def settings(self) -> StreamSettings:
-        return settings_for(self._root, self._files_per_delivery)
+        return settings_for(self.spark, self._row_counts.total(), self._files_per_delivery)
 
     def _write(self, feed: str, rows: DataFrame, delivery: Column, columns: Sequence[str]) -> list[Folder]:
         schema = self._schemas[feed] = StructType([field for field in rows.schema if field.name in columns])
@@ -72,6 +74,7 @@ class Replay:
         # Coalescing bounds the number of files without a shuffle.
         numbered = rows.select(*schema.names, delivery.alias("delivery"))
         numbered.coalesce(task_width(self.spark)).write.partitionBy("delivery").parquet(target.path)
+        self._row_counts[feed] += read_parquet(self.spark, target.path, schema).count()
         return [target.child(name) for name in sorted(target.names(), key=lambda name: int(name.partition("=")[2]))]
 
     def _line_up(self, deliveries: Sequence[Folder]) -> None:
@@ -84,11 +87,10 @@ class Replay:
             self._next_stamp += 1
 
 
-def settings_for(history: Folder, files_per_delivery: int | None) -> StreamSettings:
-    """Settings for a run over input of known size: small state stays on the heap, in one wave of tasks."""
-    context, size = history.spark.sparkContext, history.size()
+def settings_for(spark: SparkSession, rows: int, files_per_delivery: int | None) -> StreamSettings:
+    """Settings for a run over a known number of rows: small state stays on the heap, in one wave of tasks."""
+    context = spark.sparkContext
     executors = context._jsc.sc().statusTracker().getExecutorInfos()
-    heap = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    partitions = min(max(context.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION), task_width(history.spark))
-    on_disk = size * _HEAP_BYTES_PER_INPUT_BYTE > heap
+    on_disk = rows * _HEAP_BYTES_PER_ROW > sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    partitions = min(max(context.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION), task_width(spark))
     return StreamSettings(files_per_delivery, state_partitions=partitions, state_on_disk=on_disk)
