@@ -71,6 +71,11 @@ def test_causes_near_new_effects_include_all_that_match(sides):
     assert {pair[:3] for pair in PAIRS if pair[5] < 8} <= near < set(CAUSES)
 
 
+def test_an_unknown_join_type_is_refused(sides):
+    with pytest.raises(ValueError, match="how must be"):
+        RULE.join(*sides, "outer")
+
+
 def test_a_limit_must_be_positive():
     with pytest.raises(ValueError, match="within"):
         IntervalJoin("a", "b", "c", "d", timedelta(0))

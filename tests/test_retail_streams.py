@@ -114,7 +114,7 @@ def test_an_alert_comes_once_with_its_delivery_even_after_a_crash(spark, inbox,
     assert_rows(job.table.read_deliveries(), [(1, at(), 4, day(0), 1000, 1)])
 
 
-def test_late_lines_join_sessions_and_leave_no_absorbed_row(spark, inbox, output):
+def test_late_lines_join_sessions_and_leave_no_absorbed_row(spark, inbox, output, as_if_large):
     def sessions_after(*minutes):
         inbox.put(*[Line(invoice_date=at(minutes=minute)) for minute in minutes])
         stored = start_sessions(inbox.stream(spark), output, settings=ON_HEAP).finish()
@@ -124,6 +124,7 @@ def test_late_lines_join_sessions_and_leave_no_absorbed_row(spark, inbox, output
     assert_rows(sessions_after(60, 120, 150.001), [(at(1), at(1), 1), (at(2), at(2), 1), apart])
     assert_rows(sessions_after(90), [(at(1), at(2), 3), apart])
     assert_rows(sessions_after(30), [(at(0.5), at(2), 4), apart])
+    assert_rows(sessions_after(180.001), [(at(0.5), at(2), 4), (apart[0], at(minutes=180.001), 2)])
 
 
 def test_sliding_windows_must_be_whole_slides(spark):

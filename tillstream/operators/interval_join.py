@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import reduce
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +72,8 @@ class IntervalJoin:
 
     def unsettled(self, causes: DataFrame, effects: DataFrame, how: JoinType) -> DataFrame:
         """The join, in which a copied row of an outer side stands once for each copy that found nothing."""
+        if how not in get_args(JoinType):
+            raise ValueError(f"how must be one of {get_args(JoinType)}, not {how!r}")
         placed = self._slotted(self.cause_salts.draw(causes, self.cause_key, "_row"))
         placed = self.effect_salts.copy(placed, self.cause_key, "_column")
         offered = self._offers(self.effect_salts.draw(effects, self.effect_key, "_offered_column"))

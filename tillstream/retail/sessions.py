@@ -33,7 +33,12 @@ def start_sessions(
     table = VersionedTable(lines.sparkSession, path, _stretches(known, gap).schema, ["customer_id", "first_time"], name)
 
     def write(rows: DataFrame, delivery: int) -> None:
-        changes = _session_changes(table.read_near(rows.select("customer_id")), _stretches(rows, gap), gap)
+        earliest = rows.agg(F.min("invoice_date")).first()[0]
+        if earliest is None:
+            return
+        # A session that ended longer ago cannot be touched, and a session's end never moves back.
+        in_reach = F.col("last_time") >= clock.literal(earliest) - F.lit(gap)
+        changes = _session_changes(table.read_near(rows.select("customer_id"), in_reach), _stretches(rows, gap), gap)
         table.upsert(changes, delivery, delete_where=F.col("absorbed"))
 
     return for_each_delivery(known, table, write, settings)

@@ -163,16 +163,17 @@ class VersionedTable(ResultTable):
     def is_small(self) -> bool:
         return sum(self.folder.child(version.folder_name).size() for version in self._current) <= SMALL_TABLE_BYTES
 
-    def read_near(self, wanted: DataFrame) -> DataFrame:
-        """At least the current rows that agree with a row of ``wanted`` in the key columns that it has.
+    def read_near(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """At least the current rows that meet ``where`` and agree with a row of ``wanted`` in the keys that it has.
 
         A small table is returned whole. Of a large one, only the span of the first such key is read,
-        and rows of other keys are discarded before anything else is done with them.
+        and rows of other keys are discarded before anything else is done with them. ``where`` reaches
+        the files too, so a key that has once met it must meet it in all later writes.
         """
         if self.is_small():
             return self.read()
         keys = [key for key in self.keys if key in wanted.columns]
-        nearby = self._stored().where(span_of(wanted, keys[0]))
+        nearby = self._stored().where(span_of(wanted, keys[0])).where(F.lit(True) if where is None else where)
         return self._latest(join_null_safe(nearby, wanted.select(keys).distinct(), keys, "left_semi"))
 
     def superseded_files(self) -> list[str]:

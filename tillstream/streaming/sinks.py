@@ -44,7 +44,10 @@ class LiveTable:
 
     @property
     def late_rows_dropped(self) -> int:
-        """Rows that reached a stateful step behind its watermark, in the deliveries that Spark still remembers."""
+        """Rows that reached a stateful step behind its watermark, in the deliveries that Spark still remembers.
+
+        They are counted as the step sees them: partial totals for an aggregate, and every copy for a join.
+        """
         deliveries = [progress for query in self.queries for progress in query.recentProgress]
         return sum(step.numRowsDroppedByWatermark for progress in deliveries for step in progress.stateOperators)
 
@@ -56,7 +59,7 @@ class LiveTable:
         """Wait until the job ends and return the table."""
         await_all(self.queries)
         if dropped := self.late_rows_dropped:
-            _log.warning("%d rows came too late for %s", dropped, self.table.path)
+            _log.warning("some input came too late for %s (%d drops at the watermark)", self.table.path, dropped)
         return self.table.read()
 
 
