@@ -10,6 +10,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import session_conf
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder seen through Hadoop's file system API. It handles names and small notes, never rows."""
@@ -48,16 +52,19 @@ class Folder:
         """Number of files below the folder."""
         return self._files.getContentSummary(self._at("")).getFileCount()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, whole or not at all. An existing one is never overwritten."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._at(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:
@@ -114,3 +121,9 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def materialize_and_free(frame: DataFrame, purpose: str) -> DataFrame:
+    """Materialize a frame and give back the disk of its shuffles at once, and not at the next garbage collection."""
+    with session_conf(frame.sparkSession, _FREE_SHUFFLES):
+        return materialize(frame, purpose)
