@@ -6,40 +6,42 @@ hashed n-gram anywhere in the text, so one insult weighs as much in a long text
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import private_name
 from tillstream.llm.labelled import labelled_sample, prior_logit, sigmoid
-from tillstream.llm.ragged import Ragged, offsets_of, starts_run
-from tillstream.llm.tasks import bytes_function, map_batches, sliced, text_bytes
-from tillstream.sources.folders import materialize
-
-_SHORTEST, _LONGEST = 3, 5
-_BUCKET_BITS = 22
-_BUCKETS = 1 << _BUCKET_BITS
-_MULTIPLIER = np.uint32(0x9E3779B1)
+from tillstream.llm.ragged import Ragged
+from tillstream.llm.tasks import bytes_function, map_bytes, text_bytes
+from tillstream.llm.words import Words, window_hashes
+from tillstream.sources.folders import materialize_and_free
+
+# Lengths of the n-grams, which lie within one word and the space on either side of it.
+NGRAM_LENGTHS = (4, 5, 6, 8, 10)
+
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
-# A G statistic that chance exceeds for about one n-gram in 100,000.
-_MIN_EVIDENCE = 20
+# A G statistic that chance exceeds for about one n-gram in 10,000.
+_MIN_EVIDENCE = 15
+_MIN_LOG_RATIO = 1.5
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hash buckets of the n-grams that count, each with its ratio times its learned coefficient."""
+    """The hashes of the n-grams that count, each with its log-count ratio times its learned coefficient."""
 
-    buckets: np.ndarray
+    ngrams: np.ndarray
     weights: np.ndarray
     intercept: float
     examples: int
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
-        present = _features(texts, self.buckets)
+        present = _features(texts, self.ngrams)
         return sigmoid(self.intercept + present.holding(self.weights[present.values]).reduce(np.add, np.float64))
 
 
@@ -47,29 +49,29 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_texts: int = 20_000,
-    max_features: int = 2048,
-    penalty: float = 20.0,
+    max_texts: int = 16_000,
+    max_features: int = 8192,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and a 0 or 1 in ``label``) covers.
 
-    At most ``max_texts`` distinct texts are used. Executors count their n-grams; the ``max_features``
+    At most ``max_texts`` distinct texts are used. Spark counts their n-grams; the ``max_features``
     that tell the classes apart best enter a regression with an L2 ``penalty``. With one class or no
     labels, every text gets the smoothed base rate.
     """
-    sample = materialize(labelled_sample(docs, labels, label, max_texts), "toxicity")
-    buckets, ratios = _log_count_ratios(sample, max_features)
+    sample = materialize_and_free(labelled_sample(docs, labels, label, max_texts), "toxicity")
+    ngrams, ratios = _log_count_ratios(sample, max_features)
 
     def chosen_ngrams(texts: Ragged) -> pa.Array:
-        return _features(texts, buckets).to_lists()
+        return _features(texts, ngrams).to_lists()
 
     present = bytes_function(docs.sparkSession, chosen_ngrams, "array<int>")("content")
     rows = sample.select("text_key", "label", present.alias("present")).toArrow().sort_by("text_key")
     targets = rows["label"].to_numpy()
-    if not len(buckets):
-        return ToxicityModel(buckets, ratios, prior_logit(targets), len(targets))
+    if not len(ngrams):
+        return ToxicityModel(ngrams, ratios, prior_logit(targets), len(targets))
     coefficients, intercept = _regress(Ragged.from_lists(rows["present"]), ratios, targets, penalty)
-    return ToxicityModel(buckets, ratios * coefficients, intercept, len(targets))
+    return ToxicityModel(ngrams, ratios * coefficients, intercept, len(targets))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -87,52 +89,59 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return score_toxicity(docs, model, score).where(F.col(score) < threshold).drop(score) if model.examples else docs
 
 
-def _ngram_buckets(texts: Ragged, wanted: np.ndarray) -> Ragged:
-    """The distinct ``wanted`` buckets of each text's n-grams, in lower case and with ASCII signs as spaces."""
+def _spellings(texts: Ragged) -> tuple[Ragged, Ragged]:
+    """The numbers of each text's distinct words, and the characters of each word between two spaces.
+
+    Words are in lower case, and ASCII signs separate them like spaces.
+    """
     spaced = (texts[row].tobytes().translate(_ASCII_SIGNS_TO_SPACES) for row in range(len(texts)))
-    plain = [f" {text.decode(errors='replace').lower()} " for text in spaced]
-    offsets = offsets_of([len(text) for text in plain])
-    characters = np.frombuffer("".join(plain).encode("utf-32-le"), np.uint32)
-    hashes, found = characters * _MULTIPLIER, []
-    for length in range(2, _LONGEST + 1):
-        hashes = ((hashes ^ (hashes >> 15))[:-1] + characters[length - 1 :]) * _MULTIPLIER
-        if length >= _SHORTEST:
-            buckets = hashes >> (32 - _BUCKET_BITS)
-            places = np.flatnonzero(wanted.take(buckets))
-            rows = Ragged(places, np.searchsorted(places, offsets)).row_numbers()
-            found.append((rows << _BUCKET_BITS | buckets[places])[places + length <= offsets[rows + 1]])
-    keys = np.concatenate(found)
-    keys.sort()
-    keys = keys[starts_run(keys)]
-    return Ragged(keys % _BUCKETS, np.searchsorted(keys, np.arange(len(texts) + 1) << _BUCKET_BITS))
-
-
-def _features(texts: Ragged, buckets: np.ndarray) -> Ragged:
-    """For each text, the places among ``buckets`` of those that it has."""
-    wanted = np.zeros(_BUCKETS, bool)
-    wanted[buckets] = True
-    present = _ngram_buckets(texts, wanted)
-    return present.holding(np.searchsorted(buckets, present.values).astype(np.int32))
-
-
-def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many clean and toxic texts of a partition have each bucket."""
-    counts, every_bucket = np.zeros((2, _BUCKETS), np.int32), np.ones(_BUCKETS, bool)
-    for texts, labels in sliced(batches):
-        for row, label in enumerate(labels.to_pylist()):
-            text = Ragged.of_lengths(texts[row], [len(texts[row])])
-            counts[label, _ngram_buckets(text, every_bucket).values] += 1
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    words = Words.of(Ragged.from_binary(pa.array([text.decode(errors="replace").lower() for text in spaced])))
+    coded = words.spelled().dictionary_encode()
+    vocabulary = [f" {word} " for word in coded.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False)]
+    characters = np.frombuffer("".join(vocabulary).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    used = words.starts.holding(coded.indices.to_numpy()).distinct()
+    return used, Ragged.of_lengths(characters, list(map(len, vocabulary)))
+
+
+def _gather(used: Ragged, by_word: Ragged) -> Ragged:
+    """For each text, the distinct values of its words."""
+    return by_word.take(used.values).regroup(used.offsets).distinct()
+
+
+def _features(texts: Ragged, ngrams: np.ndarray) -> Ragged:
+    """For each text, the places among ``ngrams`` of those that it has."""
+    used, characters = _spellings(texts)
+    words, places = [], []
+    for length in NGRAM_LENGTHS:
+        hashes = window_hashes(characters, length)
+        found = pc.index_in(hashes.values.view(np.int64), pa.array(ngrams)).fill_null(-1).to_numpy()
+        known = hashes.holding(found).where(found >= 0)
+        words.append(known.row_numbers())
+        places.append(known.values)
+    words, places = np.concatenate(words), np.concatenate(places)
+    return _gather(used, Ragged.of_lengths(places[np.argsort(words)], np.bincount(words, minlength=len(characters))))
+
+
+def _count_ngrams(texts: Ragged, labels: pa.Array) -> dict:
+    """How many clean and toxic texts of a slice have each n-gram."""
+    used, characters = _spellings(texts)
+    parts = []
+    for length in NGRAM_LENGTHS:
+        hashes = window_hashes(characters, length)
+        ngrams, numbers = np.unique(hashes.values.view(np.int64), return_inverse=True)
+        present = _gather(used, hashes.holding(numbers))
+        counts = np.bincount(2 * present.values + present.spread(labels.to_numpy()), minlength=2 * len(ngrams))
+        parts.append((ngrams, counts[::2], counts[1::2]))
+    return dict(zip(("ngram", "clean", "toxic"), map(np.concatenate, zip(*parts))))
 
 
 def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the most evidence of a difference between the classes, and the log ratios of their rates."""
+    """The n-grams with the most evidence of a difference between the classes, and the log ratios of their rates."""
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
         return np.zeros(0, np.int64), np.zeros(0)
-    partial = map_batches(sample.select("content", "label"), _count_ngrams, "bucket long, clean int, toxic int")
-    counts = partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean long, toxic long")
+    counts = partial.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     clean, toxic, texts = F.col("clean"), F.col("toxic"), sum(sizes.values())
     rate = (clean + toxic) / texts
     evidence = 2 * sum(
@@ -141,12 +150,12 @@ def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         for seen, expected in ((having, size * rate), (size - having, size * (1 - rate)))
     )
     ratio = F.log((toxic + 1) / (sizes[1] + 2)) - F.log((clean + 1) / (sizes[0] + 2))
-    rated = counts.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
-    best = rated.orderBy(F.desc("evidence"), "bucket").limit(max_features).toArrow().sort_by("bucket")
-    buckets, ratios, evidence = (column.to_numpy() for column in best.columns)
+    rated = counts.where(F.abs(ratio) >= _MIN_LOG_RATIO).select("ngram", ratio, evidence.alias("evidence"))
+    best = rated.orderBy(F.desc("evidence"), "ngram").limit(max_features).toArrow().sort_by("ngram")
+    ngrams, ratios, evidence = (column.to_numpy() for column in best.columns)
     # A few dozen labels cannot give strong evidence for anything, and then the best there is has to do.
     telling = evidence >= min(_MIN_EVIDENCE, evidence.max(initial=0) / 2)
-    return buckets[telling], ratios[telling]
+    return ngrams[telling], ratios[telling]
 
 
 def _regress(present: Ragged, scales: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:

@@ -42,11 +42,14 @@ class Words:
     def hashes(self) -> Ragged:
         return self.starts.holding(hash_spans(self.texts.values, self.starts.values, self.ends))
 
+    def spelled(self) -> pa.Array:
+        """The bytes of every word."""
+        data = self.texts.values
+        return Ragged.of_lengths(data[~is_white_space(data)], self.ends - self.starts.values).to_binary()
+
     def symbols(self) -> Ragged:
         """Numbers from 0 that are equal exactly where the words are."""
-        data = self.texts.values
-        spelled = Ragged.of_lengths(data[~is_white_space(data)], self.ends - self.starts.values)
-        return self.starts.holding(spelled.to_binary().dictionary_encode().indices.to_numpy())
+        return self.starts.holding(self.spelled().dictionary_encode().indices.to_numpy())
 
     def excerpts(self, firsts: np.ndarray, counts: np.ndarray) -> Ragged:
         """The bytes of runs of words, which may overlap, each with the white space after it."""
