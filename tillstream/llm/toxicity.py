@@ -28,7 +28,8 @@ NGRAM_LENGTHS = (4, 5, 6, 8, 10)
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # A G statistic that chance exceeds for about one n-gram in 10,000.
 _MIN_EVIDENCE = 15
-_MIN_LOG_RATIO = 1.5
+# An n-gram must be about twelve times as frequent in one class, which rules out those of a language or topic.
+_MIN_LOG_RATIO = 2.5
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def fit_toxicity(
     label: str = "toxic",
     max_texts: int = 16_000,
     max_features: int = 8192,
-    penalty: float = 10.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and a 0 or 1 in ``label``) covers.
 
@@ -103,11 +104,6 @@ def _spellings(texts: Ragged) -> tuple[Ragged, Ragged]:
     return used, Ragged.of_lengths(characters, list(map(len, vocabulary)))
 
 
-def _gather(used: Ragged, by_word: Ragged) -> Ragged:
-    """For each text, the distinct values of its words."""
-    return by_word.take(used.values).regroup(used.offsets).distinct()
-
-
 def _features(texts: Ragged, ngrams: np.ndarray) -> Ragged:
     """For each text, the places among ``ngrams`` of those that it has."""
     used, characters = _spellings(texts)
@@ -119,43 +115,43 @@ def _features(texts: Ragged, ngrams: np.ndarray) -> Ragged:
         words.append(known.row_numbers())
         places.append(known.values)
     words, places = np.concatenate(words), np.concatenate(places)
-    return _gather(used, Ragged.of_lengths(places[np.argsort(words)], np.bincount(words, minlength=len(characters))))
+    by_word = Ragged.of_lengths(places[np.argsort(words)], np.bincount(words, minlength=len(characters)))
+    return by_word.take(used.values).regroup(used.offsets).distinct()
 
 
 def _count_ngrams(texts: Ragged, labels: pa.Array) -> dict:
-    """How many clean and toxic texts of a slice have each n-gram."""
+    """How often each n-gram occurs in a slice's clean and toxic texts, and under a null their numbers of words.
+
+    A word counts once per text, so a stem of many insults stands out, but not one word said many times.
+    """
     used, characters = _spellings(texts)
-    parts = []
-    for length in NGRAM_LENGTHS:
-        hashes = window_hashes(characters, length)
-        ngrams, numbers = np.unique(hashes.values.view(np.int64), return_inverse=True)
-        present = _gather(used, hashes.holding(numbers))
-        counts = np.bincount(2 * present.values + present.spread(labels.to_numpy()), minlength=2 * len(ngrams))
-        parts.append((ngrams, counts[::2], counts[1::2]))
-    return dict(zip(("ngram", "clean", "toxic"), map(np.concatenate, zip(*parts))))
+    uses = np.bincount(2 * used.values + used.spread(labels.to_numpy()), minlength=2 * len(characters)).reshape(-1, 2)
+    windows = [window_hashes(characters, length) for length in NGRAM_LENGTHS]
+    words = np.concatenate([hashes.row_numbers() for hashes in windows])
+    ngrams, numbers = np.unique(np.concatenate([hashes.values for hashes in windows]), return_inverse=True)
+    clean, toxic = (np.append(np.bincount(numbers, column[words]), float(column.sum())) for column in uses.T)
+    keys = pa.concat_arrays([pa.array(ngrams.view(np.int64)), pa.nulls(1, pa.int64())])
+    return {"ngram": keys, "clean": clean, "toxic": toxic}
 
 
 def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with the most evidence of a difference between the classes, and the log ratios of their rates."""
-    sizes = dict(sample.groupBy("label").count().collect())
-    if len(sizes) < 2:
+    partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean double, toxic double")
+    counts = materialize_and_free(partial.groupBy("ngram").sum("clean", "toxic").toDF(*partial.columns), "ngrams")
+    _, clean_words, toxic_words = counts.where(F.col("ngram").isNull()).first() or (None, 0, 0)
+    if not clean_words or not toxic_words:
         return np.zeros(0, np.int64), np.zeros(0)
-    partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean long, toxic long")
-    counts = partial.groupBy("ngram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    clean, toxic, texts = F.col("clean"), F.col("toxic"), sum(sizes.values())
-    rate = (clean + toxic) / texts
+    clean, toxic = F.col("clean"), F.col("toxic")
+    rate = (clean + toxic) / (clean_words + toxic_words)
     evidence = 2 * sum(
-        F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
-        for having, size in ((clean, sizes[0]), (toxic, sizes[1]))
-        for seen, expected in ((having, size * rate), (size - having, size * (1 - rate)))
+        F.when(seen > 0, seen * F.log(seen / (words * rate))).otherwise(0)
+        for seen, words in ((clean, clean_words), (toxic, toxic_words))
     )
-    ratio = F.log((toxic + 1) / (sizes[1] + 2)) - F.log((clean + 1) / (sizes[0] + 2))
-    rated = counts.where(F.abs(ratio) >= _MIN_LOG_RATIO).select("ngram", ratio, evidence.alias("evidence"))
-    best = rated.orderBy(F.desc("evidence"), "ngram").limit(max_features).toArrow().sort_by("ngram")
-    ngrams, ratios, evidence = (column.to_numpy() for column in best.columns)
-    # A few dozen labels cannot give strong evidence for anything, and then the best there is has to do.
-    telling = evidence >= min(_MIN_EVIDENCE, evidence.max(initial=0) / 2)
-    return ngrams[telling], ratios[telling]
+    ratio = F.log((toxic + 1) / toxic_words) - F.log((clean + 1) / clean_words)
+    telling = counts.dropna().where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_LOG_RATIO))
+    best = telling.orderBy(evidence.desc(), "ngram").limit(max_features).select("ngram", ratio.alias("ratio"))
+    chosen = best.toArrow().sort_by("ngram")
+    return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
 
 
 def _regress(present: Ragged, scales: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
