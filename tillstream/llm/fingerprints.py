@@ -96,7 +96,9 @@ class MinHash:
                 F.map_keys(filled), lambda other: F.xxhash64(number, other).bitwiseAND(-self.bins).bitwiseOR(other)
             )
             first_in_turn = F.array_min(turns).bitwiseAND(self.bins - 1).cast("int")
-            return F.coalesce(*(F.try_element_at(filled, probe) for probe in (number, *probes, first_in_turn)))
+            found = F.coalesce(*(F.try_element_at(filled, probe) for probe in (number, *probes, first_in_turn)))
+            # Otherwise all bins that copy one hash would keep the same bits, and match by chance together.
+            return F.xxhash64(found, number)
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), value)
 
