@@ -121,6 +121,7 @@ def train(
     for done, chosen in enumerate(batches):
         rate = learning_rate * (1 - done / steps) * (1 - 0.99 ** (done + 1)) ** 0.5 / (1 - 0.9 ** (done + 1))
         gradients = network.gradients(windows[:, chosen], labels[chosen])
+        gradients.inputs[:, :, PADDING] = 0
         for weights, gradient, mean, square in zip(network, gradients, means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
