@@ -1,12 +1,12 @@
 """Exact groups of near-duplicate documents, by a pigeonhole join of their word shingles (see ``pigeonhole``).
 
 1. Documents with equal sets become one set, and a set with too few segments that occur elsewhere is done.
-2. The others are indexed by their segments and by each segment less one token. Each then spends its
-   units where the inverted lists are shortest, which steers it away from boilerplate.
-3. Sets are stored in blocks of bounded size, likely partners together. A set travels once to each
-   block that its lists reach and is verified there, so pairs are never rows.
-4. It goes to its own block and the first block of each list first. That joins up a large group in linear
-   work, and the other blocks are then visited only where a list still holds a set of another group.
+2. The others are stored in blocks of bounded size, likely partners together, and indexed by their
+   segments and by each segment less one token. Blocks tell each other the lengths of their inverted lists.
+3. Each set spends its units where the lists are shortest, which steers it away from boilerplate, and is
+   verified within its block. It travels once to each other block that it must meet, so pairs are never rows.
+4. It first visits the first block of each list. That joins up a large group in linear work, and further
+   blocks are then visited only where a list still holds a set of another group.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -15,16 +15,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from tillstream.llm import parcels
 from tillstream.llm.frames import private_name, text_key, total, with_sum_before
 from tillstream.llm.pigeonhole import Pigeonhole
 from tillstream.llm.ragged import Ragged
-from tillstream.llm.set_blocks import link_to_block
+from tillstream.llm.set_blocks import Block, Sets, lists_elsewhere
 from tillstream.llm.shared_keys import shared_keys
-from tillstream.llm.tasks import bytes_function, map_bytes, text_bytes
+from tillstream.llm.tasks import bytes_function, text_bytes
 from tillstream.llm.words import shingle_sets
 from tillstream.operators.components import connected_components
 from tillstream.operators.joins import join_summary
@@ -35,8 +37,11 @@ BLOCK_SHINGLES = 1 << 18
 # A set takes this much more room in a block than its shingles, which bounds the number of tiny sets in one.
 _ROOM_PER_SET = 64
 _BLOCKS_PER_ROW = 256
-_PROFILE = "n_shingles long, set_key binary, min_token long, needed long"
-_ENTRIES = "set_id long, is_own_band boolean, spare long, segment long, signature long"
+_SIGNATURES_PER_GROUP = 500_000
+_PROFILE = "n_shingles long, set_key binary, min_token long, needed array<struct<parity: long, segments: long>>"
+_SUMMARY = parcels.parcel_schema(block="long", signature="long", is_segment="boolean", segments="int", deletions="int")
+_FAR_LISTS = "block long, list long, far_length long, first_block long"
+_PROBES = "set_id long, label long, lists array<long>, first_blocks array<long>, listed_on array<long>"
 
 
 def similarity_groups(
@@ -94,11 +99,14 @@ def _profiles(docs: DataFrame, shingle_words: int, scheme: Pigeonhole) -> DataFr
 
     def profile(texts: Ragged) -> pa.Array:
         sets = shingle_sets(texts, shingle_words)
+        bands = scheme.bands(sets.lengths)
+        fewest = scheme.fewest_equal_segments(bands.spread(sets.lengths), bands.values)
+        needed = pa.StructArray.from_arrays([bands.values % 2, fewest], ["parity", "segments"])
         fields = {
             "n_shingles": sets.lengths,
             "set_key": [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))],
             "min_token": sets.reduce(np.minimum, np.uint64).view(np.int64),
-            "needed": scheme.fewest_equal_segments(sets.lengths),
+            "needed": bands.holding(needed).to_lists(),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -120,9 +128,9 @@ def _suspects(docs: DataFrame, rows: DataFrame, shingle_words: int, scheme: Pige
 
     shared = shared_keys(docs, segment_keys, total(rows, "n_shingles") // 2)
     in_odd_band = F.size(F.filter("shared", lambda key: key.bitwiseAND(1) == 1))
-    counts = shared.select("text_key", F.greatest(in_odd_band, F.size("shared") - in_odd_band).alias("found"))
+    counts = shared.select("text_key", F.array(F.size("shared") - in_odd_band, in_odd_band).alias("found"))
     counted = join_summary(rows.select("*", "row_key.text_key"), counts, ["text_key"])
-    matched = counted.where(F.col("found") >= F.col("needed"))
+    matched = counted.where(F.exists("needed", lambda cut: F.col("found")[cut["parity"]] >= cut["segments"]))
     sets = matched.groupBy("set_key", "min_token", "n_shingles").agg(F.min("row_key").alias("row_key"))
     sized = sets.withColumn("room", F.col("n_shingles") + _ROOM_PER_SET)
     return with_sum_before(sized, ["min_token", "set_key"], "room", "set_id")
@@ -145,83 +153,62 @@ class _SetJoin:
 
     def labels(self) -> DataFrame:
         """``set_id`` and a ``label`` that is equal exactly for connected sets."""
-        segments, deletions = self._entries(is_deletion=False), self._entries(is_deletion=True)
-        # A deletion can only ever meet a whole segment.
-        useful = join_summary(deletions, segments.select("signature").distinct(), ["signature"], "left_semi")
-        entries = materialize_and_free(segments.unionByName(useful), "signatures")
-        listed_under = F.when(F.col("is_deletion"), F.bitwise_not("signature")).otherwise(F.col("signature"))
-        postings = entries.where("is_own_band").select(listed_under.alias("list"), "set_id", self._block())
-        probes = materialize_and_free(self._allocate(entries, postings), "probes")
-
-        labels = self._sets.select("set_id", F.col("set_id").alias("label"))
-        labels = self._verify(probes.select("set_id", F.explode("first_blocks").alias("block")), probes, labels)
-        other_visits = materialize_and_free(self._other_visits(probes, postings, labels), "visits")
+        probes = materialize_and_free(self._join_within_blocks(), "probes")
+        first_visits = probes.select("set_id", F.explode(F.array_remove("first_blocks", self._block())).alias("block"))
+        labels = self._verify(first_visits, probes, probes.select("set_id", "label"))
+        other_visits = materialize_and_free(self._other_visits(probes, labels), "visits")
         return self._verify(other_visits, probes, labels)
 
     def _block(self) -> Column:
-        return F.expr(f"set_id div {self._block_shingles}").alias("block")
-
-    def _entries(self, is_deletion: bool) -> DataFrame:
-        """A row for each segment of each cut, or for each of them less one token."""
-        scheme = self._scheme
-
-        def entries(content: Ragged, set_ids: pa.Array) -> dict:
-            cuts = scheme.cut(content.view(np.uint64))
-            signatures, segments = cuts.signatures, cuts.signatures.positions()
-            if is_deletion:
-                signatures, segments = cuts.deletions(), segments[cuts.slots]
-            return {
-                "set_id": signatures.spread(cuts.by_set.spread(set_ids.to_numpy())),
-                "is_own_band": signatures.spread(cuts.is_own_band),
-                "spare": signatures.spread(scheme.spare_units(cuts)),
-                "segment": segments,
-                "signature": signatures.values.view(np.int64),
-            }
-
-        rows = map_bytes(self._sets.select("tokens", "set_id"), entries, _ENTRIES)
-        return rows.withColumn("is_deletion", F.lit(is_deletion))
-
-    def _allocate(self, entries: DataFrame, postings: DataFrame) -> DataFrame:
-        """Spend each cut's units greedily by the length of the lists that they read.
-
-        Gives each set that has candidates its ``lists``, the ``wide_lists`` among them that span blocks,
-        and the ``first_blocks`` to visit.
-        """
+        return F.expr(f"set_id div {self._block_shingles}")
+
+    def _join_within_blocks(self) -> DataFrame:
+        """Each set's ``label`` within its block, and what ties it to others.
 
-        def read(key: Column, unit: int) -> Column:
-            return F.struct(key.alias("list"), F.lit(unit).alias("unit"))
-
-        signature, is_first = F.col("signature"), F.col("unit") == 1
-        of_segment = F.array(read(signature, 1), read(F.bitwise_not(signature), 2))
-        reads = F.inline(F.when(F.col("is_deletion"), F.array(read(signature, 2))).otherwise(of_segment))
-        extent = F.count("*").alias("length"), F.min("block").alias("first"), F.max("block").alias("last")
-        lookups = entries.select("set_id", "is_own_band", "spare", "segment", reads)
-        lookups = join_summary(lookups, postings.groupBy("list").agg(*extent), ["list"], "left").repartition("set_id")
-
-        others = F.coalesce("length", F.lit(0)) - (F.col("is_own_band") & is_first).cast("int")
-        up_to_unit = Window.partitionBy("set_id", "is_own_band", "segment").orderBy("unit")
-        # A second unit is never cheaper than the first, without which it cannot be spent.
-        price = F.greatest(*[F.sum(F.when(is_unit, others)).over(up_to_unit) for is_unit in (is_first, ~is_first)])
-        dearest_first = Window.partitionBy("set_id", "is_own_band").orderBy(F.desc("price"), F.desc("unit"), "segment")
-        priced = lookups.withColumn("price", price).where(F.col("price") > 0)
-        spent = priced.withColumn("place", F.dense_rank().over(dearest_first)).where(F.col("place") > F.col("spare"))
-        return spent.where(others > 0).groupBy("set_id").agg(
-            F.collect_set("list").alias("lists"),
-            F.collect_set(F.when(F.col("last") > F.col("first"), F.col("list"))).alias("wide_lists"),
-            F.array_union(F.collect_set("first"), F.array(self._block())).alias("first_blocks"),
-        )
-
-    def _other_visits(self, probes: DataFrame, postings: DataFrame, labels: DataFrame) -> DataFrame:
+        Those are the ``lists`` that it must read there with their ``first_blocks``, and the shared lists
+        that it is ``listed_on``.
+        """
+        scheme, sets = self._scheme, self._sets.withColumn("block", self._block())
+        groups = parcels.group_count(sets.sparkSession, total(sets, "room"), _SIGNATURES_PER_GROUP)
+
+        def summarize(rows: pa.Table) -> pa.Table:
+            summary = Block(scheme, Sets.of(rows)).summary()
+            block = np.full(len(summary["signature"]), rows["block"][0].as_py())
+            return pa.table(parcels.pack(summary["signature"] % groups, block=block, **summary))
+
+        def join(rows: pa.Table, far: pa.Table) -> pa.Table:
+            block, shared = Block(scheme, Sets.of(rows)), far["list"].combine_chunks()
+            ids, lists = block.sets.ids, block.allocate(shared, far["far_length"].combine_chunks())
+            links = block.link(ids, block.sets, ids, lists)
+            told = far.take(pc.index_in(lists.values, shared))
+            is_far = told["far_length"].fill_null(0).to_numpy() > 0
+            first_blocks = lists.holding(told["first_block"].fill_null(0).to_numpy()).where(is_far).distinct()
+            return pa.table(
+                {
+                    "set_id": ids,
+                    "label": links["root"][np.searchsorted(links["label"], ids)],
+                    "lists": lists.where(is_far).to_lists(),
+                    "first_blocks": first_blocks.to_lists(),
+                    "listed_on": block.postings(shared.to_numpy()).to_lists(),
+                }
+            )
+
+        summaries = _grouped(sets, ["block"], "set_id", "tokens").applyInArrow(summarize, _SUMMARY)
+        far = parcels.per_group(summaries, lists_elsewhere, _FAR_LISTS)
+        return _grouped(sets, ["block"], "set_id", "tokens").cogroup(far.groupBy("block")).applyInArrow(join, _PROBES)
+
+    def _other_visits(self, probes: DataFrame, labels: DataFrame) -> DataFrame:
         """``set_id`` and each ``block`` not yet visited in which one of its lists holds a set of another label."""
-        readers = probes.join(labels, "set_id").select("set_id", "label", F.explode("wide_lists").alias("list"))
-        wide = join_summary(postings, readers.select("list").distinct(), ["list"], "left_semi").join(labels, "set_id")
+        labelled = probes.drop("label").join(labels, "set_id").withColumn("block", self._block())
+        readers = labelled.select("set_id", "label", F.explode("lists").alias("list"))
+        postings = labelled.select("block", "label", F.explode("listed_on").alias("list"))
         sole_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label")
-        parts = wide.groupBy("list", "block").agg(sole_label)
+        parts = postings.groupBy("list", "block").agg(sole_label)
         shelf = F.expr(f"block div {_BLOCKS_PER_ROW}").alias("shelf")
         shelves = parts.groupBy("list", "sole_label", shelf).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
         foreign = join_summary(readers, shelves, ["list"]).where(~F.col("label").eqNullSafe(F.col("sole_label")))
         due = foreign.groupBy("set_id", "shelf").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))
-        unvisited = F.explode(F.array_except("blocks", "first_blocks")).alias("block")
+        unvisited = F.explode(F.array_except("blocks", F.array_append("first_blocks", self._block()))).alias("block")
         return due.join(probes.select("set_id", "first_blocks"), "set_id").select("set_id", unvisited)
 
     def _verify(self, visits: DataFrame, probes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -231,18 +218,22 @@ class _SetJoin:
         scheme, sets = self._scheme, self._sets.join(labels, "set_id")
         demand = visits.join(self._sets, "set_id").groupBy("block")
         copies = demand.agg(F.ceil(F.sum("room") / self._block_shingles).alias("copies"))
-        visitors = join_summary(visits, copies, ["block"]).join(probes, "set_id").join(sets, "set_id")
-        visitors = visitors.withColumn("copy", F.pmod(F.xxhash64("set_id"), "copies"))
+        visitors = join_summary(visits, copies, ["block"]).join(probes.select("set_id", "lists"), "set_id")
+        visitors = visitors.join(sets, "set_id").withColumn("copy", F.pmod(F.xxhash64("set_id"), "copies"))
         residents = sets.withColumn("block", self._block()).join(copies, "block")
         residents = residents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
-        def by_task(rows: DataFrame, *further: str) -> GroupedData:
-            names = "block", "copy", "set_id", "label", "tokens", *further
-            return rows.select(*[F.col(name).alias(name) for name in names]).groupBy("block", "copy")
+        def link(guests: pa.Table, rows: pa.Table) -> pa.Table:
+            arriving = Sets.of(guests), guests["label"].to_numpy(), Ragged.from_lists(guests["lists"])
+            return pa.table(Block(scheme, Sets.of(rows)).link(rows["label"].to_numpy(), *arriving))
 
-        def link(probe_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
-            return link_to_block(scheme, probe_rows, block_rows)
-
-        links = by_task(visitors, "lists").cogroup(by_task(residents)).applyInArrow(link, "label long, root long")
-        merged = labels.join(connected_components(links).toDF("label", "root"), "label", "left")
+        task, columns = ["block", "copy"], ["set_id", "label", "tokens"]
+        tasks = _grouped(visitors, task, *columns, "lists").cogroup(_grouped(residents, task, *columns))
+        roots = connected_components(tasks.applyInArrow(link, "label long, root long")).toDF("label", "root")
+        merged = join_summary(labels, roots, ["label"], "left")
         return materialize_and_free(merged.select("set_id", F.coalesce("root", "label").alias("label")), "labels")
+
+
+def _grouped(rows: DataFrame, keys: list[str], *columns: str) -> GroupedData:
+    """Some columns by keys. They are renamed to themselves, so that two groupings of one table can be cogrouped."""
+    return rows.select(*[F.col(name).alias(name) for name in (*keys, *columns)]).groupBy(*keys)

@@ -80,18 +80,15 @@ class Pigeonhole:
         np.add.at(signatures.values, slots, tokens.values)
         return Cuts(by_set, tokens, signatures, slots)
 
-    def fewest_equal_segments(self, sizes: np.ndarray) -> np.ndarray:
-        """How many segments of one of its cuts each set has in common with any similar set, at least."""
-        by_set = self.bands(sizes)
-        smaller = np.minimum(by_set.spread(sizes), self._tops[by_set.values])
-        return by_set.holding(self._segments(by_set.values) - self._reach(smaller)).reduce(np.minimum)
-
-    def spare_units(self, cuts: Cuts) -> np.ndarray:
-        """How many of its two units per segment each cut may leave out and still find all similar smaller sets."""
-        sizes, bands = cuts.tokens.lengths, cuts.by_set.values
-        both = sizes + np.minimum(sizes, self._tops[bands])
-        distances = both * (self._whole - self._shared) // (self._whole + self._shared)
-        return 2 * self._segments(bands) - (distances + 1)
+    def fewest_equal_segments(self, sizes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """How many segments a set has in common, at least, with a similar set that it meets in a band."""
+        return self._segments(bands) - self._reach(np.minimum(sizes, self._tops[bands]))
+
+    def units(self, cuts: Cuts) -> np.ndarray:
+        """How many units each cut must spend to find all similar sets that are no larger than its own."""
+        sizes = cuts.tokens.lengths
+        both = sizes + np.minimum(sizes, self._tops[cuts.by_set.values])
+        return both * (self._whole - self._shared) // (self._whole + self._shared) + 1
 
     def _reach(self, sizes: np.ndarray) -> np.ndarray:
         """In how many tokens a set can differ from a similar one of any size."""

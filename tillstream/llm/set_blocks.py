@@ -1,77 +1,145 @@
-"""Exact verification within one task: probing sets against a block of indexed sets."""
+"""What one task does with a block of sets: index them, choose the lists that each reads, and verify exactly.
+
+A segment is listed under its signature, and a segment less one token under the complement of its signature.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillstream.llm.pigeonhole import Pigeonhole
-from tillstream.llm.ragged import Ragged, ranges
+from tillstream.llm.ragged import Ragged, ranges, run_lengths, starts_run
 
 
 @dataclass(frozen=True)
-class _Sets:
+class Sets:
     ids: np.ndarray
-    labels: np.ndarray
     tokens: Ragged
 
     @classmethod
-    def of(cls, rows: pa.Table) -> _Sets:
-        tokens = Ragged.from_binary(rows["tokens"].combine_chunks()).view(np.uint64)
-        return cls(rows["set_id"].to_numpy(), rows["label"].to_numpy(), tokens)
+    def of(cls, rows: pa.Table) -> Sets:
+        return cls(rows["set_id"].to_numpy(), Ragged.from_binary(rows["tokens"].combine_chunks()).view(np.uint64))
 
 
-class _Block:
-    """The inverted lists of some sets. A segment is listed under its signature, a deletion under the complement."""
+class Block:
+    """Some sets with their inverted lists."""
 
-    def __init__(self, scheme: Pigeonhole, sets: _Sets):
-        self._scheme, self._ids, self._sizes = scheme, sets.ids, sets.tokens.lengths
-        cuts = scheme.cut(sets.tokens)
-        own = np.flatnonzero(cuts.is_own_band)
-        segments, deletions = cuts.signatures.take(own), cuts.deletions().take(own)
-        keys = np.concatenate([segments.values, ~deletions.values]).view(np.int64)
+    def __init__(self, scheme: Pigeonhole, sets: Sets):
+        self.sets, self._scheme, self._cuts = sets, scheme, scheme.cut(sets.tokens)
+        self._segments, self._deletions = (
+            signatures.holding(signatures.values.view(np.int64))
+            for signatures in (self._cuts.signatures, self._cuts.deletions())
+        )
+        own = np.flatnonzero(self._cuts.is_own_band)
+        segments, deletions = self._segments.take(own), self._deletions.take(own)
+        keys = np.concatenate([segments.values, ~deletions.values])
         order = np.argsort(keys)
         self._keys, self._listed = keys[order], np.concatenate([segments.row_numbers(), deletions.row_numbers()])[order]
-        self._vocabulary, numbers = np.unique(sets.tokens.values, return_inverse=True)
-        self._numbered = sets.tokens.holding(numbers)
 
-    def candidates(self, lists: np.ndarray, set_id: int, size: int) -> np.ndarray:
+    def summary(self) -> dict[str, np.ndarray]:
+        """Each signature that occurs here, whether it is a whole segment's, and the lengths of its two lists."""
+        signatures = np.sort(np.concatenate([self._segments.values, self._deletions.values]))
+        signatures = signatures[starts_run(signatures)]
+        is_segment = np.zeros(len(signatures), bool)
+        is_segment[np.searchsorted(signatures, self._segments.values)] = True
+        lengths = {"segments": self._lengths(signatures), "deletions": self._lengths(~signatures)}
+        return {"signature": signatures, "is_segment": is_segment, **lengths}
+
+    def allocate(self, far_lists: pa.Array, far_lengths: pa.Array) -> Ragged:
+        """The lists that each set must read, given how many sets of other blocks are on some of them.
+
+        Each cut spends its units greedily where they add the fewest candidates.
+        """
+        segments, count = self._segments, len(self._segments.values)
+        lists = np.concatenate([segments.values, ~segments.values, self._deletions.values])
+        units = np.concatenate([np.arange(2 * count), count + self._cuts.slots])
+        others = self._lengths(lists) + far_lengths.take(pc.index_in(lists, far_lists)).fill_null(0).to_numpy()
+        others[:count] -= segments.spread(self._cuts.is_own_band)
+        prices = np.bincount(units, others, 2 * count)
+        # A second unit is never cheaper than the first, without which it cannot be spent.
+        prices[count:] = np.maximum(prices[count:], prices[:count])
+        by_price = Ragged.of_lengths(np.lexsort((prices, np.tile(segments.row_numbers(), 2))), 2 * segments.lengths)
+        is_spent = np.empty(2 * count, bool)
+        is_spent[by_price.values] = by_price.positions() < by_price.spread(self._scheme.units(self._cuts))
+        chosen = np.flatnonzero(is_spent[units] & (others > 0))
+        return self._by_set(segments.spread(self._cuts.by_set.row_numbers())[units[chosen] % count], lists[chosen])
+
+    def postings(self, lists: np.ndarray) -> Ragged:
+        """For each set, those of some lists that it is on."""
+        found = self._find(lists)
+        return self._by_set(self._listed[found], self._keys[found])
+
+    def link(self, labels: np.ndarray, probes: Sets, probe_labels: np.ndarray, lists: Ragged) -> dict[str, np.ndarray]:
+        """Each ``label`` with the smallest ``root`` that similar pairs of a probe and one of these sets connect it to.
+
+        A candidate that is already connected to the probe is not verified, so a tight group costs a few
+        tests per member.
+        """
+        distinct, nodes = np.unique(np.concatenate([labels, probe_labels]), return_inverse=True)
+        roots = np.arange(len(distinct))
+        for probe in np.flatnonzero(lists.lengths):
+            node, tokens, at_once = nodes[len(labels) + probe], probes.tokens[probe], 8
+            waiting = self._candidates(lists[probe], probes.ids[probe], len(tokens))
+            while len(waiting := waiting[roots[nodes[waiting]] != roots[node]]):
+                if len(linked := self._similar(waiting[:at_once], tokens)):
+                    merged = np.append(roots[nodes[linked]], roots[node])
+                    roots[np.isin(roots, merged)] = merged.min()
+                waiting, at_once = waiting[at_once:], 8 * at_once
+        return {"label": distinct, "root": distinct[roots]}
+
+    def _lengths(self, lists: np.ndarray) -> np.ndarray:
+        return (np.searchsorted(self._keys, lists, "right") - np.searchsorted(self._keys, lists)).astype(np.int32)
+
+    def _find(self, lists: np.ndarray) -> np.ndarray:
+        return ranges(np.searchsorted(self._keys, lists), self._lengths(lists))
+
+    def _by_set(self, rows: np.ndarray, values: np.ndarray) -> Ragged:
+        return Ragged.of_lengths(values[np.argsort(rows)], np.bincount(rows, minlength=len(self.sets.ids)))
+
+    def _candidates(self, lists: np.ndarray, set_id: int, size: int) -> np.ndarray:
         """The sets on these lists that come before a set by size and id, and are not too small for it."""
-        firsts = np.searchsorted(self._keys, lists)
-        is_listed = np.zeros(len(self._ids), bool)
-        is_listed[self._listed[ranges(firsts, np.searchsorted(self._keys, lists, "right") - firsts)]] = True
-        is_before = (self._sizes < size) | (self._sizes == size) & (self._ids < set_id)
-        return np.flatnonzero(is_listed & is_before & self._scheme.is_similar(self._sizes, self._sizes, size))
+        sizes = self.sets.tokens.lengths
+        is_listed = np.zeros(len(sizes), bool)
+        is_listed[self._listed[self._find(lists)]] = True
+        is_before = (sizes < size) | (sizes == size) & (self.sets.ids < set_id)
+        return np.flatnonzero(is_listed & is_before & self._scheme.is_similar(sizes, sizes, size))
+
+    @cached_property
+    def _numbered_tokens(self) -> tuple[np.ndarray, Ragged]:
+        vocabulary, numbers = np.unique(self.sets.tokens.values, return_inverse=True)
+        return vocabulary, self.sets.tokens.holding(numbers)
 
-    def similar(self, candidates: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    def _similar(self, candidates: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Those of the candidates that reach the threshold with a set."""
-        places = np.searchsorted(self._vocabulary, tokens).clip(max=len(self._vocabulary) - 1)
-        is_held = np.zeros(len(self._vocabulary), bool)
-        is_held[places[self._vocabulary[places] == tokens]] = True
-        theirs = self._numbered.take(candidates)
+        vocabulary, numbered = self._numbered_tokens
+        places = np.searchsorted(vocabulary, tokens).clip(max=len(vocabulary) - 1)
+        is_held = np.zeros(len(vocabulary), bool)
+        is_held[places[vocabulary[places] == tokens]] = True
+        theirs = numbered.take(candidates)
         overlaps = theirs.holding(is_held[theirs.values]).reduce(np.add)
         return candidates[self._scheme.is_similar(overlaps, theirs.lengths, len(tokens))]
 
 
-def link_to_block(scheme: Pigeonhole, probe_rows: pa.Table, block_rows: pa.Table) -> pa.Table:
-    """Pairs of ``label`` and ``root`` that connect the same labels as all similar pairs of a probe and a block's set.
+def lists_elsewhere(block: pa.Array, signature: pa.Array, is_segment: pa.Array, *lengths: pa.Array) -> dict:
+    """From the summaries of all blocks for some signatures: what each block must know of the others.
 
-    Both tables have ``set_id``, ``label`` and ``tokens``, and probes also the ``lists`` to read. A candidate
-    that is already connected to the probe is not verified, so a tight group costs a few tests per member.
+    A row tells a ``block`` of a ``list`` that it shares: its ``far_length`` in the other blocks, and the
+    ``first_block`` with a set on it. A deletion can only ever meet a whole segment.
     """
-    probes, members, lists = _Sets.of(probe_rows), _Sets.of(block_rows), Ragged.from_lists(probe_rows["lists"])
-    block = _Block(scheme, members)
-    labels, nodes = np.unique(np.concatenate([members.labels, probes.labels]), return_inverse=True)
-    roots = np.arange(len(labels))
-    for probe, node in enumerate(nodes[len(block_rows) :]):
-        tokens, at_once = probes.tokens[probe], 8
-        waiting = block.candidates(lists[probe], probes.ids[probe], len(tokens))
-        while len(waiting := waiting[roots[nodes[waiting]] != roots[node]]):
-            if len(linked := block.similar(waiting[:at_once], tokens)):
-                merged = np.append(roots[nodes[linked]], roots[node])
-                roots[np.isin(roots, merged)] = merged.min()
-            waiting, at_once = waiting[at_once:], 8 * at_once
-    is_moved = roots != np.arange(len(labels))
-    return pa.table({"label": labels[is_moved], "root": labels[roots[is_moved]]})
+    order = np.argsort(signature.to_numpy())
+    signatures = signature.to_numpy()[order]
+    blocks = Ragged.of_lengths(block.to_numpy()[order], run_lengths(starts_run(signatures)))
+    wholes = blocks.holding(is_segment.to_numpy(zero_copy_only=False)[order]).reduce(np.add)
+    parts = []
+    for lists, near in zip((signatures, ~signatures), (column.to_numpy()[order] for column in lengths)):
+        totals = blocks.holding(near).reduce(np.add)
+        firsts = blocks.holding(np.where(near > 0, blocks.values, blocks.values.max())).reduce(np.minimum)
+        told = blocks.spread((blocks.lengths > 1) & (wholes > 0) & (totals > 0))
+        columns = blocks.values, lists, blocks.spread(totals) - near, blocks.spread(firsts)
+        parts.append([column[told] for column in columns])
+    return dict(zip(("block", "list", "far_length", "first_block"), map(np.concatenate, zip(*parts))))
