@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
@@ -69,7 +68,9 @@ def test_sums_are_exact_across_small_and_huge_costs(spark):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_cost_too_large_to_add_exactly_is_an_error(spark, configure, ansi):
+def test_no_cost_makes_a_sum_fail(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
-    with pytest.raises(SparkRuntimeException, match="too large"):
-        lines_frame(spark, [Line(unit_price=1e30)]).agg(cost_sum()).collect()
+    prices = {"huge": [1e30, 1e19, 0.0001], "beyond any amount": [1e34, 2.0], "sum beyond any amount": [9e33, 9e33]}
+    lines = lines_frame(spark, [Line(stock_code=code, unit_price=price) for code in prices for price in prices[code]])
+    sums = [Decimal(f"{10**30 + 10**19}.0001"), 2, None]
+    assert_rows(lines.groupBy("stock_code").agg(cost_sum()), zip(prices, sums))

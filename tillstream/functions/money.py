@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(38, 4)
+# An amount holds anything below this, in either sign.
+MAX_COST = 1e34
 
 _STEP = Decimal("0.0001")
 _STEPS_PER_UNIT = 10_000
-# From here on a cost's whole units are counted apart from its steps, which keeps sums of steps within 64 bits.
+# From here on a cost's whole units are set apart before it is scaled, which would lose decimals.
 _LARGE_COST = 1e5
 # From here on a double has no fraction.
 _WHOLE_COST = 2.0**52
@@ -36,18 +38,27 @@ def rounded_cost() -> Column:
 
 
 def exact_cost() -> Column:
-    """The same cost as a decimal, for running sums."""
-    return _amount(*_units_and_steps(_unrounded_cost()))
+    """The same cost as a decimal. One of ``MAX_COST`` or more is null, like an infinite one."""
+    cost = _unrounded_cost()
+    units, steps = _units_and_steps(cost)
+    return (
+        F.when(F.abs(cost) < _LARGE_COST, (_steps(cost).cast("int") * F.lit(_STEP)).cast(MONEY))
+        .when(F.abs(cost) < _LONG_RANGE, (units + steps * F.lit(_STEP)).cast(MONEY))
+        .when(F.abs(cost) < MAX_COST, cost.cast(MONEY))
+    )
+
+
+def is_too_costly() -> Column:
+    """Whether a line has a cost that no amount can hold."""
+    return F.abs(_unrounded_cost()) >= MAX_COST
 
 
 def cost_sum(where: Column | None = None) -> Column:
-    """The exact total cost of a group's lines, or of those that meet ``where``; null with nothing to add.
+    """The exact total cost of a group's lines, or of those that meet ``where``.
 
-    It adds 64-bit integers, in about half the time that adding decimals takes, and holds up to 9e18.
+    It is null with nothing to add, and also if it reaches ``MAX_COST``: no input can make it fail.
     """
-    cost = _unrounded_cost() if where is None else F.when(where, _unrounded_cost())
-    units, steps = _units_and_steps(cost)
-    return _amount(F.sum(units), F.sum(steps))
+    return F.try_sum(exact_cost() if where is None else F.when(where, exact_cost()))
 
 
 def as_doubles(frame: DataFrame) -> DataFrame:
@@ -61,14 +72,11 @@ def _unrounded_cost() -> Column:
 
 
 def _units_and_steps(cost: Column) -> tuple[Column, Column]:
-    """A cost as whole units plus ten-thousandths, with halves away from zero."""
-    units = (
-        F.when(F.abs(cost) < _LARGE_COST, 0)
-        .when(F.abs(cost) < _LONG_RANGE, cost.cast("long"))
-        .when(is_finite(cost), F.raise_error("a line's cost is too large to be added exactly"))
-    )
-    return units, ((cost - units) * _STEPS_PER_UNIT + F.signum(cost) / 2).cast("long")
+    """A cost within the range of a long as whole units plus ten-thousandths."""
+    units = F.when(F.abs(cost) < _LARGE_COST, 0).when(F.abs(cost) < _LONG_RANGE, cost.cast("long"))
+    return units, _steps(cost - units)
 
 
-def _amount(units: Column, steps: Column) -> Column:
-    return (units + steps * F.lit(_STEP)).cast(MONEY)
+def _steps(amount: Column) -> Column:
+    """Ten-thousandths, with halves away from zero."""
+    return (amount * _STEPS_PER_UNIT + F.signum(amount) / 2).cast("long")
