@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.operators import salting
 from tillstream.session import session_conf
-from tillstream.sources import result_tables, schemas
+from tillstream.sources import schemas
 from tillstream.sources.file_streams import stream_parquet
 from tillstream.streaming.settings import StreamSettings
 
@@ -79,11 +79,10 @@ def _arrow_table(rows: Iterable[tuple], schema: StructType) -> pa.Table:
 
 @contextmanager
 def large_input_paths(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: shuffled and salted joins, and partial reads of tables."""
+    """Make small inputs take the paths of large ones: shuffled joins, and salted joins of tables."""
     with (
         session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch.object(salting, "MIN_ROWS_PER_SALT", 1),
-        patch.object(result_tables, "SMALL_TABLE_BYTES", 0),
     ):
         yield
 

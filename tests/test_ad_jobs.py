@@ -1,18 +1,24 @@
 """The ad jobs: what they write when, what they hold, and what a second run does."""
 
+from collections import Counter
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_rows
 from tests.making import ON_HEAP, Inbox, at, click, frame, impression
 from tillstream.ads import attribution, feeds, live_attribution, live_feeds
-from tillstream.ads.feeds import CLICKS, IMPRESSIONS
-from tillstream.ads.hot_ads import hot_ad_salts
+from tillstream.ads.calibration import calibrate
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Allowances
 from tillstream.ads.late_merge import AttributionTable
 from tillstream.functions import clock
 from tillstream.plans import ad_streams, ads
 from tillstream.sources.file_streams import stream_parquet
-from tillstream.sources.folders import Folder
+from tillstream.sources.schemas import EVENTS
 from tillstream.sources.tables import ad_feeds
+from tillstream.streaming import sinks
 from tillstream.streaming.sinks import append_to_table
 
 
@@ -44,11 +50,11 @@ def test_an_unclicked_impression_is_written_only_once_no_click_can_come(spark, s
     clicked.put(click(1, 60), click(1, 60.001), click(9, 300))
     job = live_attribution.start_attribution_job(spark, shown.path, clicked.path, output, settings=ON_HEAP)
     assert_rows(job.finish(), [pair(1, 0, 60), unclicked(2, 219.999)])
-    # Two impressions, and the last click once for each slot in which it looks for one.
-    assert rows_held(job) == 4
+    # Two impressions, and the last click once for each slot and salt in which it looks for one.
+    assert rows_held(job) == 2 + 2 * live_attribution.SALTS
 
 
-def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, shown, clicked, output, as_if_large):
+def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, shown, clicked, output):
     def run():
         live_attribution.start_attribution_job(spark, shown.path, clicked.path, output).finish()
         return spark.sql("SELECT * FROM ad_attribution")
@@ -63,14 +69,117 @@ def test_an_impression_that_waits_at_a_stop_matches_after_the_restart(spark, sho
     assert run().count() == 21
 
 
-def test_hot_ads_are_measured_once_and_then_kept(spark, output, as_if_large):
-    def history(hot_ad):
-        impressions = frame(spark, [impression(hot_ad, 0)] * 50 + [impression(9, 0)], IMPRESSIONS.schema)
-        return impressions, frame(spark, [click(hot_ad + 1, 0), click(0, 0)] * 50, CLICKS.schema)
+def start_join(kind, spark, shown, clicked, output, settings):
+    if kind in ("inner", "left"):
+        folders = shown.path, clicked.path, output
+        return live_attribution.start_attribution_job(spark, *folders, keep_unclicked=kind == "left", settings=settings)
+    start = live_attribution.start_full_accounting if kind == "full" else live_attribution.start_join_on_ad_id
+    return start(shown.stream(spark), clicked.stream(spark), output, settings=settings)
+
+
+def state_partitions(spark, job, side):
+    """The partition of each row that a join holds."""
+    state = spark.read.format("statestore").option("joinSide", side).load(f"{job.table.path}/_checkpoint")
+    return [row.partition_id for row in state.select("partition_id").collect()]
+
+
+@pytest.mark.parametrize("state_on_disk", [False, True], ids=["heap", "disk"])
+@pytest.mark.parametrize("kind", ["inner", "left", "full", "id only"])
+def test_a_crash_after_part_of_the_state_is_saved_loses_and_doubles_nothing(
+    spark, shown, clicked, output, monkeypatch, kind, state_on_disk
+):
+    def save_some_and_crash(rows, delivery):
+        runs = (spark.sparkContext.runJob(rows.rdd, lambda pairs: [len(list(pairs))], [number]) for number in range(4))
+        saved = next(count for (count,) in runs if count)
+        raise OSError(f"power cut with {len(times) - saved} impressions unsaved")
+
+    def crashing_sink(stream, table, write, *options, **named):
+        return for_each_delivery(stream, table, save_some_and_crash, *options, **named)
+
+    settings = replace(ON_HEAP, state_partitions=4, state_on_disk=state_on_disk)
+    times = [number / 1000 for number in range(30_000)]
+    shown.put(*[impression(1, time) for time in times])
+    clicked.put(click(1, 40))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut with [1-9]"):
+        for_each_delivery = sinks.for_each_delivery
+        patch.setattr(sinks, "for_each_delivery", crashing_sink)
+        start_join(kind, spark, shown, clicked, output, settings).finish()
+
+    clicked.put(click(1, 50))
+    pairs = start_join(kind, spark, shown, clicked, output, settings).finish().select("impression_time", "click_time")
+    expected = [(at(seconds=time), at(seconds=second)) for second in (40, 50) for time in times]
+    assert Counter(pairs.collect()) == Counter(expected)
+
+
+@pytest.mark.parametrize("kind", ["left", "id only"])
+def test_copies_of_an_ad_that_turns_hot_later_are_spread_for_under_twice_the_rows(spark, shown, clicked, output, kind):
+    settings = replace(ON_HEAP, state_partitions=16)
+    start_join(kind, spark, shown, clicked, output, settings).finish()
+    shown.put(*[impression(1, 30)] * 3000)
+    clicked.put(*[click(1, 20)] * 30, *[click(ad_id, 20) for ad_id in range(2, 272)])
+    job = start_join(kind, spark, shown, clicked, output, settings)
+    job.finish()
+    left, right = (state_partitions(spark, job, side) for side in ("left", "right"))
+    assert len(left) == 3000 and max(Counter(left).values()) < 0.55 * 3000
+    assert len(left + right) < 2 * 3300
+
+
+@pytest.mark.parametrize("files_per_delivery", [1, None], ids=["file by file", "all at once"])
+@pytest.mark.parametrize("kind", ["inner", "left", "full"])
+def test_a_row_right_at_its_allowance_counts_under_any_cut(spark, shown, clicked, output, kind, files_per_delivery):
+    shown.put(impression(1, 70), impression(7, 100, lag=0))
+    for row in (click(8, 100, lag=0), click(9, 100, lag=0), click(1, 80, lag=20)):
+        clicked.put(row)
+    job = start_join(kind, spark, shown, clicked, output, replace(ON_HEAP, files_per_delivery=files_per_delivery))
+    assert_rows(job.finish().drop("outcome"), [pair(1, 70, 80)])
+
+
+@pytest.mark.parametrize("state_on_disk", [False, True], ids=["heap", "disk"])
+@pytest.mark.parametrize("leader", ["impressions", "clicks"])
+def test_a_restart_remembers_how_far_the_leading_feed_had_come(spark, shown, clicked, output, leader, state_on_disk):
+    def run():
+        return start_join("left", spark, shown, clicked, output, replace(ON_HEAP, state_on_disk=state_on_disk)).finish()
+
+    steps = [lambda: shown.put(impression(2, 4200)), lambda: clicked.put(click(9, 3540))]
+    lead, follow = steps if leader == "impressions" else reversed(steps)
+    shown.put(impression(1, 0))
+    lead()
+    assert_rows(run(), [])
+    follow()
+    assert_rows(run(), [unclicked(1, 0)])
+
+
+def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
+    lags = [*[0.5] * 98, 30.001, 900, -5]
+    history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)
+    allowances = calibrate(history, frame(spark, [click(0, 0, 999)], CLICKS.schema))
+    assert allowances == Allowances(31 * clock.SECOND, 20 * clock.SECOND)
+
+    shown.put(impression(1, 0, lag=31), impression(2, 0, lag=31.001), impression(3, 0.001), impression(4, 91.001))
+    clicked.put(click(9, 500))
+    folders = shown.path, clicked.path, output
+    job = live_attribution.start_attribution_job(spark, *folders, allowances=allowances, settings=ON_HEAP)
+    assert_rows(job.finish(), [unclicked(1, 0)])
 
-    first = hot_ad_salts(Folder(spark, output), history(1))
-    assert [list(salts.counts) for salts in first] == [[1], [2]]
-    assert hot_ad_salts(Folder(spark, output), history(5)) == first
+
+def test_an_event_log_reaches_the_attribution_table_through_its_split_or_directly(spark, tmp_path, output):
+    log = Inbox(tmp_path / "events", EVENTS)
+    log.put((10, at(), 1, "view"), (11, at(), 1, "view"))
+    log.put((60, at(seconds=30), 1, "view"), (1000, at(seconds=81), 1, "view"))
+    sinks.await_all(live_feeds.start_event_split(log.stream(spark), output, ON_HEAP))
+    folders = f"{output}/impression", f"{output}/click", output
+    chained = live_attribution.start_attribution_job(spark, *folders, settings=ON_HEAP).finish()
+    direct = live_attribution.start_feed_attribution(spark, log.path, f"{output}/direct", settings=ON_HEAP).finish()
+    for table in (chained, direct):
+        assert_rows(table, [pair(10, 0, 30), unclicked(11, 0)])
+
+
+def test_windows_before_1970_are_counted(spark, shown, output):
+    early = [datetime(1969, 12, 31, 23, 50), datetime(1, 1, 1)]
+    shown.put(*[(1, time, at(), "/", "tv") for time in early], impression(1, 0))
+    job = live_feeds.start_impression_counts(shown.stream(spark), output, settings=ON_HEAP)
+    windows = job.finish().selectExpr("string(window_start)", "impression_count")
+    assert_rows(windows, [(time.isoformat(" "), 1) for time in early])
 
 
 def test_unscreened_a_late_click_matches_only_while_its_impression_is_held(spark, shown, clicked, output):

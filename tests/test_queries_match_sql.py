@@ -47,12 +47,14 @@ SQL_OF_QUERY = {
     retail_streams.stream_customer_totals_upsert: retail_streams.CUSTOMER_TOTALS_SQL,
     retail_streams.stream_sliding_revenue: retail_streams.SLIDING_REVENUE_SQL,
     retail_streams.stream_customer_sessions: retail_streams.SESSIONS_SQL,
+    retail_streams.product_price_history: retail_streams.PRICE_PERIODS_SQL,
     retail_streams.stream_spend_alerts: retail_streams.SPEND_ALERTS_SQL,
     ads.keyed_ad_sample: ads.KEYED_AD_SAMPLE_SQL,
     ads.attributed_pairs: ads.ATTRIBUTED_PAIRS_SQL,
     ads.attribution_backfill: ads.ATTRIBUTION_TABLE_SQL,
     ads.attribution_preview: ads.ATTRIBUTION_PREVIEW_SQL,
     ads.attribution_late_merge: ads.LATE_CHANGES_SQL,
+    ads.conversion_funnel: ads.DAILY_FUNNEL_SQL,
     ads.view_click_attribution: ads.VIEW_CLICKS_SQL,
     ads.click_rate_by_page_device: ads.PAGE_CLICK_RATE_SQL,
     ads.last_impression_attribution: ads.LAST_IMPRESSION_SQL,
@@ -62,6 +64,8 @@ SQL_OF_QUERY = {
     ad_streams.event_feed_to_ad_streams: ad_streams.DERIVED_FEEDS_SQL,
     ad_streams.ad_attribution_stream: ad_streams.STREAMED_ATTRIBUTION_SQL,
     ad_streams.stream_attribution_inner: ad_streams.STREAMED_PAIRS_SQL,
+    ad_streams.attribution_calibrated_lateness: ad_streams.CALIBRATED_ATTRIBUTION_SQL,
+    ad_streams.single_feed_to_attribution: ad_streams.SINGLE_FEED_ATTRIBUTION_SQL,
     ad_streams.ad_attribution_restart: ad_streams.RESTARTED_ATTRIBUTION_SQL,
     ad_streams.stream_attribution_full_outer: ad_streams.FULL_ACCOUNTING_SQL,
     ad_streams.stream_click_rate_per_window: ad_streams.WINDOW_CLICK_RATE_SQL,

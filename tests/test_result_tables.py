@@ -1,5 +1,6 @@
 """Stored tables under repeated, failed and concurrent writes, and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
-from tests.making import frame
+from tests.making import day, frame
 from tillstream.sources.folders import Folder, materialize, scratch_folder
 from tillstream.sources.result_tables import AppendTable, VersionedTable, read_result_table, store_result
 
@@ -44,7 +45,7 @@ def test_upserts_update_insert_and_delete_by_key(spark, rows, output):
     assert_rows(before, [(None, 1), (1, 1), (2, 1), (3, 1)])
 
 
-def test_merges_count_once_across_reopening_and_compaction(spark, rows, output, as_if_large):
+def test_merges_count_once_across_reopening_and_compaction(spark, rows, output):
     for label in ["a/1", "b-2", "a/1", "c", "b-2"]:
         table = VersionedTable(spark, output, SCHEMA, ["key"], max_changes=2)
         table.merge(rows((None, 1), (len(label), 10)), label, {"total": F.sum})
@@ -56,13 +57,33 @@ def test_merges_count_once_across_reopening_and_compaction(spark, rows, output,
     assert not any(Path(glob).parent.name in file for glob in superseded for file in table.read().inputFiles())
 
 
-def test_a_large_table_is_read_only_where_it_is_wanted(spark, rows, output, as_if_large):
+def test_a_table_is_read_only_where_it_is_wanted(spark, rows, output):
     table = VersionedTable(spark, output, SCHEMA, ["key"])
     table.replace(rows(*[(key, 0) for key in [None, *range(10)]]))
     table.upsert(rows((7, 1), (8, 1)))
     assert_rows(table.read_near(rows((3, 9), (7, 9), (None, 9))), [(3, 0), (7, 1), (None, 0)])
 
 
+def test_after_forty_deliveries_no_untouched_day_has_been_rewritten_or_is_shuffled(spark, output, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    schema = StructType.fromDDL("day date, key long, total long")
+    table = VersionedTable(spark, output, schema, ["day", "key"])
+    table.replace(frame(spark, [(date, 0, 0) for date in (day(0), day(1), day(2), None)], schema))
+    table.upsert(frame(spark, [(day(2), 0, 0), (None, 0, 5)], schema), delete_where=F.col("total") == 0)
+    for number in range(1, 40):
+        table.upsert(frame(spark, [(day(1), number % 2, number)], schema))
+
+    current = read_result_table(spark, output)
+    assert_rows(current, [(day(0), 0, 0), (day(1), 0, 38), (day(1), 1, 39), (None, 0, 5)])
+    assert len(list(Path(output).glob(f"*/*={day(0)}/*.parquet"))) == 1
+    assert not any(str(day(0)) in file for file in table.read_near(frame(spark, [(day(1), 0, 0)], schema)).inputFiles())
+    read_result_table(spark, output).explain()
+    plan = capsys.readouterr().out
+    # Only the changes are shuffled, and the untouched day is not even joined.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert re.search(rf"^   \+- FileScan .*{day(0)}", plan, re.MULTILINE)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, output):
     table = VersionedTable(spark, output, SCHEMA, ["key"])
     table.upsert(rows((1, 1)), "first")

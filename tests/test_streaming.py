@@ -15,7 +15,7 @@ from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.sources.views import run_sql
 from tillstream.streaming import sinks
 from tillstream.streaming.polling import poll
-from tillstream.streaming.replay import Replay, in_order_of, settings_for
+from tillstream.streaming.replay import Replay, by_span, state_partitions_for
 
 FOLLOWING = replace(ON_HEAP, interval=clock.SECOND / 10)
 
@@ -86,17 +86,35 @@ def test_a_job_leaves_the_settings_of_the_session_alone(spark, inbox, output):
 def test_a_replay_delivers_uneven_parts_whole_and_in_order(spark, output):
     days = [0] * 30 + [4] + [8, 9] * 5
     lines = lines_frame(spark, [Line(number, day(arrival)) for number, arrival in enumerate(days)]).repartition(3)
-    replay = Replay(spark).deliver(in_order_of(lines, "file_date", deliveries=3), ["line_id"], lines=lines)
+    replay = Replay(spark).prepare(by_span(lines, "file_date", 4 * clock.DAY), ["line_id"], lines=lines)
     job = sinks.append_to_table(replay.stream("lines"), output, settings=replay.settings)
-    job.finish()
+    replay.finish(job)
     assert_rows(job.table.read_deliveries(), [(number, arrival // 4) for number, arrival in enumerate(days)])
+    assert replay.settings.state_on_disk and not job.is_running
 
 
-def test_a_long_replay_keeps_its_state_on_disk_and_in_many_tasks(spark, configure):
+def test_the_deliveries_of_a_long_history_stay_bounded(spark):
+    seconds = spark.range(30_000_000).select(clock.from_micros(F.col("id")).alias("arrival"))
+    sizes = seconds.groupBy(by_span(seconds, "arrival", clock.DAY)).count().select("count")
+    assert_rows(sizes, [(3_000_000,)] * 10)
+
+
+def test_a_long_replay_keeps_its_state_in_many_tasks(spark, configure):
     configure({"spark.sql.shuffle.partitions": "5000"})
-    short, long = (settings_for(spark, rows, files_per_delivery=1) for rows in (1000, 10**12))
-    assert (short.state_on_disk, short.state_partitions) == (False, spark.sparkContext.defaultParallelism)
-    assert (long.state_on_disk, long.state_partitions) == (True, 5000)
+    assert state_partitions_for(spark, 1000) == spark.sparkContext.defaultParallelism
+    assert state_partitions_for(spark, 10**12) == 5000
+
+
+def test_a_read_sees_whole_deliveries_only(spark, inbox, output):
+    for _ in range(8):
+        inbox.put(*[Line(customer_id=number) for number in range(50)])
+    appended = sinks.append_to_table(inbox.stream(spark).repartition(3), f"{output}/lines", "lines", ON_HEAP)
+    counts = inbox.stream(spark).groupBy("customer_id").count()
+    upserted = sinks.upsert_to_table(counts, f"{output}/counts", ["customer_id"], "counts", ON_HEAP)
+    text = "SELECT (SELECT count(*) FROM lines) AS lines, count(*) AS keys, count(DISTINCT count) AS states FROM counts"
+    reads = poll(spark, [appended, upserted], text, pause=clock.MILLISECOND).collect()
+    assert all(read.lines % 50 == 0 and (read.keys, read.states) in ((0, 0), (50, 1)) for read in reads)
+    assert any(0 < read.lines < 400 for read in reads)
 
 
 def test_reads_of_running_tables_only_grow_and_end_complete(spark, small_dir):

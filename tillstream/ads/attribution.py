@@ -40,7 +40,7 @@ def attribute(
 
     With ``keep_unclicked``, an impression without a click gives a row with null click columns. A stream
     gives that row only once both feeds have moved so far on that no click can come any more.
-    Tables are searched for hot ads right away; for streams, ``start_attribution_job`` does that.
+    Tables are searched for hot ads right away; streams are salted by ``start_attribution_job``.
     """
     sides = join_sides(impressions, clicks, keep_unclicked)
     rule = click_rule(within) if impressions.isStreaming else click_rule(within).salted_for(*sides)
@@ -123,3 +123,26 @@ def attribute_views(events: DataFrame, key: str = "user_id", within: timedelta =
     sides = of_type("view"), of_type("click")
     pairs = IntervalJoin("view_key", "view_time", "click_key", "click_time", within).salted_for(*sides).join(*sides)
     return pairs.select(F.col("view_key").alias(key), "view_id", "view_time", "click_id", "click_time")
+
+
+def conversion_funnel(events: DataFrame, key: str = "user_id", within: timedelta = clock.DAY) -> DataFrame:
+    """How many of each day's views led to a click, and how many on to a purchase, each step ``within`` the last.
+
+    Each step only asks whether any event follows, so no pairs are formed.
+    """
+    rule = IntervalJoin("visitor", "time", "next_visitor", "next_time", within)
+
+    def of_type(kind: str) -> DataFrame:
+        return events.where(F.col("event_type") == kind).select(key, "ts").toDF("visitor", "time").dropna()
+
+    def flag(steps: DataFrame, next_steps: DataFrame, name: str) -> DataFrame:
+        return rule.flag_causes(steps, next_steps.select("visitor", "time").toDF("next_visitor", "next_time"), name)
+
+    converting_clicks = flag(of_type("click"), of_type("purchase"), "converts").where("converts")
+    views = flag(flag(of_type("view"), of_type("click"), "clicked"), converting_clicks, "converted")
+    days = views.groupBy(clock.day_of("time").alias("view_day")).agg(
+        F.count("*").alias("view_count"),
+        F.count_if("clicked").alias("clicked_count"),
+        F.count_if("converted").alias("converted_count"),
+    )
+    return days.withColumn("conversion_rate", F.col("converted_count") / F.col("view_count"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ class Feed:
     def is_on_time(self) -> Column:
         """Valid, and received neither before the event nor too long after it.
 
-        A stream of such rows in order of receipt never falls behind its watermark, so what is
-        computed from it does not depend on how it is cut into deliveries.
+        A stream of such rows in order of receipt always stays ahead of the watermark of ``watermarked``,
+        so what is computed from it does not depend on how it is cut into deliveries.
         """
         return self.is_valid() & ~self._is_ahead() & ~self._is_late()
 
@@ -58,7 +59,15 @@ class Feed:
     def join_side(self, rows: DataFrame) -> DataFrame:
         """The id and event time under names of their own; a stream also gets the feed's watermark."""
         side = rows.select(F.col("ad_id").alias(self.key), self.time)
-        return clock.with_watermark(side, self.time, self.lateness) if rows.isStreaming else side
+        return self.watermarked(side) if rows.isStreaming else side
+
+    def watermarked(self, stream: DataFrame) -> DataFrame:
+        """Spark drops a row that lies exactly on the watermark, so that trails by a millisecond more than a row may."""
+        return clock.with_watermark(stream, self.time, self.lateness + clock.MILLISECOND)
+
+    def lag(self) -> Column:
+        """How long after the event a row was received, in microseconds."""
+        return clock.micros("received_time") - clock.micros(self.time)
 
     def as_events(self, rows: DataFrame) -> DataFrame:
         """The rows with the name of their ``feed``, and with their time as ``event_time``."""
@@ -75,6 +84,22 @@ IMPRESSIONS = Feed("impression", schemas.AD_IMPRESSIONS, "impression_time", 10 *
 CLICKS = Feed("click", schemas.AD_CLICKS, "click_time", 20 * clock.SECOND, needs_positive_id=True)
 
 
+class Allowances(NamedTuple):
+    """How late the rows of each feed may be received."""
+
+    impressions: timedelta = IMPRESSIONS.lateness
+    clicks: timedelta = CLICKS.lateness
+
+    def feeds(self) -> tuple[Feed, Feed]:
+        """The two feeds under these allowances."""
+        if any(lateness < timedelta(0) or lateness % clock.MILLISECOND for lateness in self):
+            raise ValueError(f"allowances must be whole milliseconds and not negative; got {self}")
+        return replace(IMPRESSIONS, lateness=self.impressions), replace(CLICKS, lateness=self.clicks)
+
+
+USUAL_ALLOWANCES = Allowances()
+
+
 def both_feeds(impressions: DataFrame, clicks: DataFrame) -> DataFrame:
     """``feed``, ``ad_id``, ``event_time`` and ``received_time`` of all rows."""
     events = IMPRESSIONS.as_events(impressions).unionByName(CLICKS.as_events(clicks), allowMissingColumns=True)

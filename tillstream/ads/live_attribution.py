@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.ads import feeds
-from tillstream.ads.attribution import CLICK_LIMIT, click_rate, click_rule, join_sides, with_clicked
-from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Feed
-from tillstream.ads.hot_ads import History, hot_ad_salts
+from tillstream.ads.attribution import CLICK_LIMIT, click_rate, click_rule, with_clicked
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS, USUAL_ALLOWANCES, Allowances, Feed
 from tillstream.functions import clock
-from tillstream.operators.filters import span_of
-from tillstream.operators.salting import salted_join
-from tillstream.sources.file_streams import read_parquet, stream_parquet
-from tillstream.sources.folders import Folder
+from tillstream.operators.filters import near_times
+from tillstream.operators.interval_join import IntervalJoin, JoinType
+from tillstream.operators.salting import Salts, salted_join
+from tillstream.sources.file_streams import stream_parquet, with_origin
 from tillstream.sources.result_tables import AppendTable
+from tillstream.streaming.marks import with_lasting_watermark
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
 from tillstream.streaming.sinks import (
     LiveTable,
@@ -30,6 +30,10 @@ from tillstream.streaming.sinks import (
 
 AD_ATTRIBUTION = "ad_attribution"
 
+# The impressions of one ad and minute are dealt over so many tasks, and its clicks are copied to each.
+# With a click for every tenth impression, the join then takes in 1.6 times the rows of the feeds.
+SALTS = 4
+
 
 def start_attribution_job(
     spark: SparkSession,
@@ -39,29 +43,53 @@ def start_attribution_job(
     within: timedelta = CLICK_LIMIT,
     keep_unclicked: bool = True,
     screened: bool = True,
-    history: History | None = None,
+    allowances: Allowances = USUAL_ALLOWANCES,
+    salts: int = SALTS,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Follow two folders of Parquet files, in order of receipt, and append to the table ``ad_attribution``.
 
     A row is held only as long as a partner may still come. If ``screened``, only rows that were received
-    in time count, and the result does not depend on the deliveries. Otherwise the job does its best
-    with all valid rows: a late one matches if its partner happens to be held, and is dropped if it
-    trails the watermark.
+    within their feed's allowance count, and the result does not depend on the deliveries. Otherwise the
+    job does its best with all valid rows: a late one matches if its partner happens to be held, and is
+    dropped if it trails the watermark.
+    """
+    path, both = f"{output_folder}/{AD_ATTRIBUTION}", allowances.feeds()
+    how: JoinType = "left_outer" if keep_unclicked else "inner"
+    pin_parameters(spark, path, within=within, how=how, screened=screened, allowances=allowances, salts=salts)
+
+    def usable(feed: Feed, folder: str) -> DataFrame:
+        rows = stream_parquet(spark, folder, feed.schema, settings.files_per_delivery)
+        return rows.where(feed.is_on_time() if screened else feed.is_valid())
+
+    streams = map(usable, both, (impressions_folder, clicks_folder))
+    joined = _join_streams(_stream_rule(within, salts), *streams, how, allowances, path)
+    return append_to_table(joined, path, AD_ATTRIBUTION, settings)
+
 
-    Ads that are hot in ``history``, by default in the files present at the first start, are salted.
+def start_feed_attribution(
+    spark: SparkSession,
+    feed_folder: str,
+    output_folder: str,
+    number: str = "event_id",
+    time: str = "ts",
+    within: timedelta = CLICK_LIMIT,
+    allowances: Allowances = USUAL_ALLOWANCES,
+    salts: int = SALTS,
+    settings: StreamSettings = DEFAULT_SETTINGS,
+) -> LiveTable:
+    """Derive both ad streams from one numbered feed of Parquet files, and append their join to ``ad_attribution``.
+
+    The feed needs no time of arrival. It must come in order of ``time``, give or take the allowances.
     """
     path = f"{output_folder}/{AD_ATTRIBUTION}"
-    pin_parameters(spark, path, within=within, keep_unclicked=keep_unclicked, screened=screened)
-    sources = (impressions_folder, IMPRESSIONS.schema), (clicks_folder, CLICKS.schema)
-    history = history or tuple(read_parquet(spark, *source) for source in sources)
-    streams = [stream_parquet(spark, *source, settings.files_per_delivery) for source in sources]
-
-    rule = click_rule(within, hot_ad_salts(Folder(spark, path), history))
-    sides = join_sides(*(feeds.on_time(*streams) if screened else feeds.valid(*streams)), keep_unclicked)
-    joined = clock.as_clock_times(rule.unsettled(*sides, "left_outer" if keep_unclicked else "inner"))
-    if rule.needs_settling(joined):
-        return append_finished(joined, rule.settle, path, AD_ATTRIBUTION, settings)
+    pin_parameters(spark, path, number=number, time=time, within=within, allowances=allowances, salts=salts)
+    schema = StructType().add(number, "long").add(time, "timestamp_ntz")
+    events = stream_parquet(spark, feed_folder, schema, settings.files_per_delivery).dropna()
+    events = clock.shifted(events, [time], clock.head_start())
+    streams = feeds.impressions_from_events(events, number, time), feeds.clicks_from_events(events, number, time)
+    joined = _join_streams(_stream_rule(within, salts), *streams, "left_outer", allowances, path)
+    joined = clock.shifted(joined, [IMPRESSIONS.time, CLICKS.time], -clock.head_start())
     return append_to_table(joined, path, AD_ATTRIBUTION, settings)
 
 
@@ -69,18 +97,17 @@ def start_full_accounting(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    history: History | None = None,
     within: timedelta = CLICK_LIMIT,
+    allowances: Allowances = USUAL_ALLOWANCES,
+    salts: int = SALTS,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
-    """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'.
-
-    Ads that are hot in ``history``, some stored impressions and clicks, are salted.
-    """
-    pin_parameters(impressions.sparkSession, path, within=within)
-    rule = click_rule(within, hot_ad_salts(Folder(impressions.sparkSession, path), history))
-    joined = clock.as_clock_times(rule.unsettled(*join_sides(*feeds.on_time(impressions, clicks)), "full_outer"))
+    """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'."""
+    pin_parameters(impressions.sparkSession, path, within=within, allowances=allowances, salts=salts)
+    rule = _stream_rule(within, salts)
+    streams = [rows.where(feed.is_on_time()) for feed, rows in zip(allowances.feeds(), (impressions, clicks))]
+    joined = _join_streams(rule, *streams, "full_outer", allowances, path)
     outcome = (
         F.when(F.col(CLICKS.time).isNull(), "no_click")
         .when(F.col(IMPRESSIONS.time).isNull(), "no_impression")
@@ -89,6 +116,24 @@ def start_full_accounting(
     return append_finished(joined, lambda rows: rule.settle(rows).withColumn("outcome", outcome), path, name, settings)
 
 
+def _stream_rule(within: timedelta, salts: int) -> IntervalJoin:
+    return click_rule(within, [Salts.for_every_key(salts)])
+
+
+def _join_streams(
+    rule: IntervalJoin, impressions: DataFrame, clicks: DataFrame, how: JoinType, allowances: Allowances, path: str
+) -> DataFrame:
+    """The unsettled join of two streams of valid rows, for the job at ``path``."""
+
+    def side(feed: Feed, rows: DataFrame, name: str) -> DataFrame:
+        origin = f"_{name}_origin"
+        slim = with_origin(rows, origin).select(F.col("ad_id").alias(feed.key), feed.time, origin)
+        return with_lasting_watermark(slim, feed.time, feed.watermarked, path, name)
+
+    sides = map(side, allowances.feeds(), (impressions, clicks), ("left", "right"))
+    return clock.as_clock_times(rule.unsettled(*sides, how).drop("_left_origin", "_right_origin"))
+
+
 def start_click_rate(
     impressions: DataFrame,
     clicks: DataFrame,
@@ -135,18 +180,22 @@ def start_join_on_ad_id(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    history: History | None = None,
+    grid: tuple[int, int] = (2 * SALTS, 1),
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Pair every click with every impression of its ad, whatever their times. The state grows for ever.
 
-    Ads that are hot in ``history``, some stored impressions and clicks, are salted.
+    Each ad is spread over a ``grid`` of tasks: an impression takes one of its rows and a click one of its
+    columns. The default copies only the clicks, which are the fewer.
     """
-    salts = hot_ad_salts(Folder(impressions.sparkSession, path), history)
-    shown = impressions.where(CLICKS.has_valid_id()).select("ad_id", IMPRESSIONS.time)
-    clicked = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
-    return append_to_table(salted_join(shown, clicked, "ad_id", *salts), path, name, settings)
+    pin_parameters(impressions.sparkSession, path, grid=grid)
+    shown, clicked = (
+        with_origin(rows, f"_{feed.name}").where(CLICKS.has_valid_id()).select("ad_id", feed.time, f"_{feed.name}")
+        for feed, rows in ((IMPRESSIONS, impressions), (CLICKS, clicks))
+    )
+    pairs = salted_join(shown, clicked, "ad_id", *map(Salts.for_every_key, grid))
+    return append_to_table(pairs.select("ad_id", IMPRESSIONS.time, CLICKS.time), path, name, settings)
 
 
 def start_click_enrichment(
@@ -160,7 +209,7 @@ def start_click_enrichment(
     """Append streaming clicks with the page and device of their stored impressions, however late they come.
 
     A click without an impression gets nulls. A plain stream-static join would read all history for
-    each delivery; here a delivery reads only the span of time that its clicks can reach.
+    each delivery; here a delivery reads, once, only the stretches of time that its clicks can reach.
     """
     pin_parameters(clicks.sparkSession, path, within=within)
     clicks = clicks.where(CLICKS.has_valid_id()).select("ad_id", CLICKS.time)
@@ -169,10 +218,10 @@ def start_click_enrichment(
     table = AppendTable(clicks.sparkSession, path, StructType([*clicks.schema, *shown.select(details).schema]), name)
 
     def write(rows: DataFrame, delivery: int) -> None:
-        reach = F.explode(F.array(F.col(CLICKS.time) - F.lit(within), CLICKS.time)).alias(IMPRESSIONS.time)
-        sides = shown.where(span_of(rows.select(reach).dropna(), IMPRESSIONS.time)), CLICKS.join_side(rows)
-        rule = click_rule(within).salted_for(*sides)
-        with cached(rule.unsettled(*sides, "right_outer")) as joined:
-            table.append(rule.settle(joined).withColumnRenamed(CLICKS.key, "ad_id"), delivery)
+        clicked = CLICKS.join_side(rows)
+        with cached(shown.where(near_times(IMPRESSIONS.time, rows, CLICKS.time, within))) as reachable:
+            rule = click_rule(within).salted_for(reachable, clicked)
+            with cached(rule.unsettled(reachable, clicked, "right_outer")) as joined:
+                table.append(rule.settle(joined).withColumnRenamed(CLICKS.key, "ad_id"), delivery)
 
     return for_each_delivery(clicks, table, write, settings)

@@ -31,9 +31,15 @@ _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 def start_event_split(
     events: DataFrame, output_folder: str, settings: StreamSettings = DEFAULT_SETTINGS
 ) -> list[StreamingQuery]:
-    """Turn one numbered event stream into the folders ``impression`` and ``click``."""
-    derived = {IMPRESSIONS.name: feeds.impressions_from_events(events), CLICKS.name: feeds.clicks_from_events(events)}
-    return [append_to_folder(rows, f"{output_folder}/{name}", settings) for name, rows in derived.items()]
+    """Turn one numbered event stream into the folders ``impression`` and ``click``, ready for attribution.
+
+    The log has no time of arrival, so a row counts as received when it happened.
+    """
+    derived = (IMPRESSIONS, feeds.impressions_from_events(events)), (CLICKS, feeds.clicks_from_events(events))
+    return [
+        append_to_folder(rows.withColumn("received_time", F.col(feed.time)), f"{output_folder}/{feed.name}", settings)
+        for feed, rows in derived
+    ]
 
 
 def start_screening(
@@ -71,9 +77,11 @@ def start_impression_counts(
     A row whose window an earlier delivery has closed is dropped.
     """
     pin_parameters(impressions.sparkSession, path, width=width)
-    timed = clock.with_watermark(impressions.select(IMPRESSIONS.time).dropna(), IMPRESSIONS.time, lateness)
+    ahead = clock.shifted(impressions.select(IMPRESSIONS.time).dropna(), [IMPRESSIONS.time], clock.head_start(width))
+    timed = clock.with_watermark(ahead, IMPRESSIONS.time, lateness)
     counts = timed.groupBy(clock.window(IMPRESSIONS.time, width)).agg(F.count("*").alias("impression_count"))
     windows = clock.as_clock_times(counts.select(*clock.window_bounds(), "impression_count"))
+    windows = clock.shifted(windows, ["window_start", "window_end"], -clock.head_start(width))
     return append_to_table(windows, path, name, settings, conf=_ONE_WATERMARK)
 
 
@@ -85,9 +93,7 @@ def start_click_dedup(
     ``dropDuplicates`` would shuffle all copies of a click to one task. An aggregate collapses them before
     the shuffle; it notes when a click was first seen, and passes it on only in that micro-batch.
     """
-    timely = clicks.where(CLICKS.is_on_time()).select("ad_id", CLICKS.time)
-    # Spark drops a row that lies exactly on the watermark, but the lateness is inclusive.
-    timely = clock.with_watermark(timely, CLICKS.time, CLICKS.lateness + clock.MILLISECOND)
+    timely = CLICKS.watermarked(clicks.where(CLICKS.is_on_time()).select("ad_id", CLICKS.time))
     # On a stream this is the time of the micro-batch, which is logged and so stays the same on a retry.
     stamped = timely.withColumn("seen", F.current_timestamp())
     seen = stamped.groupBy("ad_id", CLICKS.time).agg((F.min("seen") == F.max("seen")).alias("is_new"))

@@ -7,6 +7,7 @@ the number of microseconds since the epoch instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +108,19 @@ def with_watermark(stream: DataFrame, time: str, lateness: timedelta) -> DataFra
     return stream.withWatermark(time, duration_text(lateness))
 
 
+def head_start(step: timedelta = DAY) -> timedelta:
+    """A whole number of steps that moves even the year 1 past 1970, where Spark's watermarks begin.
+
+    Event times that are not moved count as late if they lie before then, as those of a reset clock do.
+    """
+    return ((_EPOCH - datetime.min) // step + 1) * step
+
+
+def shifted(frame: DataFrame, columns: Sequence[str], by: timedelta) -> DataFrame:
+    """Move the times in some columns."""
+    return frame.withColumns({name: F.col(name) + F.lit(by) for name in columns})
+
+
 def as_clock_times(frame: DataFrame) -> DataFrame:
     """Turn every column of instants into UTC clock times."""
     instants = [name for name in frame.columns if is_instant(frame, name)]

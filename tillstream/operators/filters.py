@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from tillstream.functions import clock
 
 _HASH_RANGE = 1 << 53
+_MAX_RANGES = 16
 
 
 def drop_incomplete(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -27,6 +31,26 @@ def span_of(frame: DataFrame, column: str) -> Column:
     return within | value.isNull() if nulls else within
 
 
+def near_times(column: str, rows: DataFrame, time: str, before: timedelta) -> Column:
+    """A condition that every clock time meets which lies up to ``before`` ahead of a ``time`` of some rows.
+
+    It is made of a few constant ranges that reach a file scan. They leave out the widest gaps between the
+    times, so that a straggler adds its own surroundings and not all that lies in between.
+    """
+    slots = rows.select(clock.slot(rows, time, before).alias("slot")).dropna().distinct()
+    # The window holds one row per slot in use, however many rows there are.
+    steps = slots.withColumn("next", F.lead("slot").over(Window.orderBy("slot")))
+    steps = steps.withColumn("first", F.min("slot").over(Window.orderBy("slot")))
+    gaps = sorted(steps.orderBy(F.desc_nulls_first(F.col("next") - F.col("slot"))).limit(_MAX_RANGES).collect())
+
+    def start_of(slot: int) -> Column:
+        return clock.from_micros(F.lit(slot * (before // clock.MICROSECOND)))
+
+    firsts = [gap["first"] for gap in gaps[:1]] + [gap["next"] for gap in gaps]
+    ranges = [F.col(column).between(start_of(first - 1), start_of(gap.slot + 1)) for first, gap in zip(firsts, gaps)]
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
 def random_sample(frame: DataFrame, share: float, seed: int = 0, identity: Sequence[str] = ()) -> DataFrame:
     """Keep each row with probability ``share``.
 

@@ -78,15 +78,18 @@ class IntervalJoin:
         placed = self.effect_salts.copy(placed, self.cause_key, "_column")
         offered = self._offers(self.effect_salts.draw(effects, self.effect_key, "_offered_column"))
         offered = self.cause_salts.copy(offered, self.effect_key, "_offered_row")
-        # Spark derives the bound on a stream's state from the two time comparisons, in just this plain form.
+        # Spark derives from the two time comparisons when a stream can let go of a row. It keeps a row a
+        # millisecond longer for an inclusive one, so they are strict comparisons with the next microsecond.
+        placed = placed.withColumn("_after_cause", F.col(self.cause_time) + F.lit(clock.MICROSECOND))
+        offered = offered.withColumn("_after_effect", F.col(self.effect_time) + F.lit(clock.MICROSECOND))
         condition = [
             F.col(self.cause_key) == F.col(self.effect_key),
             *[F.col(part) == F.col(f"_offered{part}") for part in ("_slot", "_row", "_column")],
-            F.col(self.effect_time) >= F.col(self.cause_time),
-            F.col(self.effect_time) <= self._deadline(),
+            F.col(self.cause_time) < F.col("_after_effect"),
+            F.col(self.effect_time) < F.col("_after_cause") + F.lit(self.within),
         ]
         marks = []
-        if how in ("left_outer", "full_outer") and self.effect_salts.counts:
+        if how in ("left_outer", "full_outer") and self.effect_salts.spread_anything:
             was_copied = self.effect_salts.count(self.cause_key) > 1
             marks.append(F.when(F.col("_slots_back").isNull() & was_copied, F.col("_column")).alias(_LONE_CAUSE))
         if how in ("right_outer", "full_outer"):
@@ -94,10 +97,6 @@ class IntervalJoin:
             marks.append(F.when(F.col("_column").isNull(), copy).alias(_LONE_EFFECT))
         return placed.join(offered, condition, how).select(*causes.columns, *effects.columns, *marks)
 
-    @staticmethod
-    def needs_settling(joined: DataFrame) -> bool:
-        return _LONE_CAUSE in joined.columns or _LONE_EFFECT in joined.columns
-
     def settle(self, joined: DataFrame) -> DataFrame:
         """Finish the result of ``unsettled``, which is read several times.
 

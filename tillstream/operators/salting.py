@@ -22,13 +22,25 @@ _ROWS_TO_ESTIMATE_A_SHARE = 1000
 
 @dataclass(frozen=True)
 class Salts:
-    """The number of salts of each hot key on one side of a join; any other key has one.
+    """The number of salts of each hot key on one side of a join; any other key has ``default``.
 
     A row of that side draws one of its key's salts, and a row of the other side is copied to all of
     them. Every pair thus meets exactly once, whatever is drawn.
     """
 
     counts: Mapping[int | str, int]
+    default: int = 1
+
+    @classmethod
+    def for_every_key(cls, count: int) -> Salts:
+        """Salts for a stream, where any key may turn hot after the salts have been built into the state."""
+        if count < 1:
+            raise ValueError(f"there must be at least one salt, not {count}")
+        return cls({}, count)
+
+    @property
+    def spread_anything(self) -> bool:
+        return bool(self.counts) or self.default > 1
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, further_keys: Sequence[str] = ()) -> Salts:
@@ -53,22 +65,26 @@ class Salts:
         keys_by_count = defaultdict(list)
         for value, count in self.counts.items():
             keys_by_count[count].append(value)
-        return F.coalesce(*[F.when(F.col(key).isin(hot), count) for count, hot in keys_by_count.items()], F.lit(1))
+        of_hot_keys = [F.when(F.col(key).isin(hot), count) for count, hot in keys_by_count.items()]
+        return F.coalesce(*of_hot_keys, F.lit(self.default))
 
     def draw(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Give each row one of its key's salts. They are random and not a hash, so that exact copies spread too.
+        """Give each row one of its key's salts, and the same one again if its task or micro-batch is retried.
 
-        A task that is run again must draw the same salts, or rows would be lost and doubled. A stream's
-        source repeats its order; a table may come from a shuffle, which does not, and so is sorted first.
+        A stream's row gets a hash of all its columns, so exact copies spread only if ``with_origin`` tells
+        them apart. A table's rows draw by lot, in an order that does not depend on an earlier shuffle.
         """
-        if not self.counts:
+        if not self.spread_anything:
             return rows.withColumn(name, F.lit(0))
-        repeatable = rows if rows.isStreaming else rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-        return repeatable.withColumn(name, (F.rand() * self.count(key)).cast("int"))
+        content = F.xxhash64(*rows.columns)
+        if rows.isStreaming:
+            return rows.withColumn(name, F.pmod(content, self.count(key)).cast("int"))
+        return rows.sortWithinPartitions(content).withColumn(name, (F.rand() * self.count(key)).cast("int"))
 
     def copy(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self.count(key) - 1)) if self.counts else F.lit(0))
+        every_salt = F.explode(F.sequence(F.lit(0), self.count(key) - 1))
+        return rows.withColumn(name, every_salt if self.spread_anything else F.lit(0))
 
 
 NO_SALTS = Salts({})

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.ads import live_attribution, live_feeds
-from tillstream.ads.feeds import CLICKS, IMPRESSIONS
+from tillstream.ads.calibration import calibrate
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS, both_feeds
 from tillstream.functions import clock
 from tillstream.plans.ads import (
     BOTH_FEEDS_SQL,
@@ -20,8 +22,11 @@ from tillstream.plans.ads import (
 )
 from tillstream.sources import tables
 from tillstream.sources.folders import scratch_folder
-from tillstream.streaming.replay import DELIVERIES, Replay, in_order_of
-from tillstream.streaming.sinks import LiveTable, await_all
+from tillstream.streaming.replay import Replay, by_span
+from tillstream.streaming.sinks import LiveTable
+
+# The hours of arrival that one delivery of a replay brings, at most.
+DELIVERY_SPAN = 6 * clock.HOUR
 
 _IDS_AND_TIMES = ("ad_id", IMPRESSIONS.time, CLICKS.time, "received_time")
 
@@ -34,29 +39,34 @@ _SETTLED_UNTIL_SQL = f"{_FINAL_WATERMARK_SQL} - INTERVAL 60001 MILLISECONDS"
 
 
 def replay_feeds(
-    spark: SparkSession, data_dir: str, deliveries: int, columns: Sequence[str] = _IDS_AND_TIMES
+    spark: SparkSession, data_dir: str, span: timedelta, columns: Sequence[str] = _IDS_AND_TIMES
 ) -> Replay:
     """Both feeds, as ``impressions`` and ``clicks``, cut into deliveries at the same times of receipt."""
-    impressions, clicks = tables.ad_feeds(spark, data_dir)
-    delivery = in_order_of(impressions, "received_time", deliveries)
-    return Replay(spark).deliver(delivery, columns, impressions=impressions, clicks=clicks)
+    return _replay_together(*tables.ad_feeds(spark, data_dir), span, columns)
+
+
+def _replay_together(impressions: DataFrame, clicks: DataFrame, span: timedelta, columns: Sequence[str]) -> Replay:
+    delivery = by_span(both_feeds(impressions, clicks), "received_time", span)
+    return Replay(impressions.sparkSession).prepare(delivery, columns, impressions=impressions, clicks=clicks)
 
 
-def start_attribution(replay: Replay, output: str, keep_unclicked: bool = True, screened: bool = True) -> LiveTable:
-    """Start the attribution job on the inboxes of ``replay_feeds``."""
+def start_attribution(replay: Replay, output: str, **options: Any) -> LiveTable:
+    """Start the attribution job, with any of its options, on the inboxes of ``replay_feeds``."""
     inboxes = replay.inbox("impressions"), replay.inbox("clicks")
-    return live_attribution.start_attribution_job(
-        replay.spark, *inboxes, output, keep_unclicked=keep_unclicked, screened=screened, settings=replay.settings
-    )
+    return live_attribution.start_attribution_job(replay.spark, *inboxes, output, settings=replay.settings, **options)
+
+
+def _attributed(replay: Replay, **options: Any) -> DataFrame:
+    return replay.finish(start_attribution(replay, scratch_folder(replay.spark, "attribution"), **options))
 
 
 def _streams(replay: Replay) -> tuple[DataFrame, DataFrame]:
     return replay.stream("impressions"), replay.stream("clicks")
 
 
-def _replay_clicks(spark: SparkSession, data_dir: str, deliveries: int) -> Replay:
+def _replay_clicks(spark: SparkSession, data_dir: str, span: timedelta) -> Replay:
     clicks = tables.ad_clicks(spark, data_dir)
-    return Replay(spark).deliver(in_order_of(clicks, "received_time", deliveries), clicks.columns, clicks=clicks)
+    return Replay(spark).prepare(by_span(clicks, "received_time", span), clicks.columns, clicks=clicks)
 
 
 DERIVED_FEEDS_SQL = """
@@ -64,11 +74,11 @@ DERIVED_FEEDS_SQL = """
     UNION ALL SELECT 'click', event_id - 50, ts FROM events WHERE event_id % 10 = 0 AND event_id > 50"""
 
 
-def event_feed_to_ad_streams(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def event_feed_to_ad_streams(spark: SparkSession, data_dir: str, span: timedelta = 10 * clock.DAY) -> DataFrame:
     """The impression and click feeds that a stream derives from the numbered event log."""
     events, output = tables.events(spark, data_dir), scratch_folder(spark, "derived-feeds")
-    replay = Replay(spark).deliver(in_order_of(events, "ts", deliveries), ["event_id", "ts"], events=events)
-    await_all(live_feeds.start_event_split(replay.stream("events"), output, replay.settings))
+    replay = Replay(spark).prepare(by_span(events, "ts", span), ["event_id", "ts"], events=events)
+    replay.play(live_feeds.start_event_split(replay.stream("events"), output, replay.settings))
     shown, clicked = (
         spark.read.schema(feed.schema).parquet(f"{output}/{feed.name}").select(F.lit(feed.name), "ad_id", feed.time)
         for feed in (IMPRESSIONS, CLICKS)
@@ -81,25 +91,80 @@ STREAMED_ATTRIBUTION_SQL = f"""
     WHERE click_time IS NOT NULL OR impression_time <= {_SETTLED_UNTIL_SQL}"""
 
 
-def ad_attribution_stream(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def ad_attribution_stream(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Each on-time impression with its clicks, or with none once none can come."""
-    return start_attribution(replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "attribution")).finish()
+    return _attributed(replay_feeds(spark, data_dir, span))
 
 
 STREAMED_PAIRS_SQL = f"""
     SELECT {PAIR_COLUMNS_SQL} FROM {ON_TIME_IMPRESSIONS_SQL} i JOIN {ON_TIME_CLICKS_SQL} c ON {MATCHES_SQL}"""
 
 
-def stream_attribution_inner(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_attribution_inner(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Each on-time click with the impressions of its ad in the minute before it."""
-    replay = replay_feeds(spark, data_dir, deliveries)
-    return start_attribution(replay, scratch_folder(spark, "attribution"), keep_unclicked=False).finish()
+    return _attributed(replay_feeds(spark, data_dir, span), keep_unclicked=False)
 
 
-def ad_attribution_best_effort(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def ad_attribution_best_effort(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Attribution over unscreened feeds, where a late row still matches if its partner happens to be held."""
-    replay = replay_feeds(spark, data_dir, deliveries)
-    return start_attribution(replay, scratch_folder(spark, "attribution"), screened=False).finish()
+    return _attributed(replay_feeds(spark, data_dir, span), screened=False)
+
+
+def _calibrated_sql(feed: str, valid: str, usual_seconds: int) -> str:
+    """The table ``{feed}s``: the rows received from March on within the ``allowance`` that the earlier ones set."""
+    return f"""
+        {feed}_lags AS (
+            SELECT *, epoch_us(received_time) - epoch_us({feed}_time) AS lag
+            FROM ad_{feed}s WHERE {valid} AND lag >= 0),
+        {feed}_ranks AS (
+            SELECT lag, 100 * row_number() OVER (ORDER BY lag) >= 99 * count(*) OVER () AS covers
+            FROM {feed}_lags WHERE received_time < DATE '2024-03-01'),
+        {feed}s AS (
+            SELECT * FROM (
+                SELECT *, (SELECT coalesce(min((lag + 999999) // 1000000), {usual_seconds})
+                           FROM {feed}_ranks WHERE covers) AS allowance FROM {feed}_lags)
+            WHERE received_time >= DATE '2024-03-01' AND lag <= 1000000 * allowance)"""
+
+
+CALIBRATED_ATTRIBUTION_SQL = f"""
+    WITH {_calibrated_sql("impression", "ad_id IS NOT NULL", 10)}, {_calibrated_sql("click", "ad_id > 0", 20)},
+    marks AS (
+        SELECT max(impression_time - to_seconds(allowance)) AS mark FROM impressions
+        UNION ALL SELECT max(click_time - to_seconds(allowance)) FROM clicks)
+    SELECT {PAIR_COLUMNS_SQL}, i.allowance AS impression_allowance,
+           (SELECT max(allowance) FROM clicks) AS click_allowance
+    FROM impressions i LEFT JOIN clicks c ON {MATCHES_SQL}
+    WHERE click_time IS NOT NULL OR impression_time + INTERVAL 60001 MILLISECONDS <= (
+        SELECT CASE WHEN count(mark) = 2 THEN date_trunc('millisecond', min(mark)) END FROM marks)"""
+
+
+def attribution_calibrated_lateness(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 3, 1), span: timedelta = DELIVERY_SPAN / 2
+) -> DataFrame:
+    """The attribution stream from a date on, under the allowances that covered 99 percent of the earlier rows."""
+    stored, is_history = tables.ad_feeds(spark, data_dir), F.col("received_time") < clock.literal(start)
+    allowances = calibrate(*(rows.where(is_history) for rows in stored))
+    replay = _replay_together(*(rows.where(~is_history) for rows in stored), span, _IDS_AND_TIMES)
+    seconds = [F.lit(feed.lateness // clock.SECOND).cast("long") for feed in allowances.feeds()]
+    table = _attributed(replay, allowances=allowances)
+    return table.withColumns(dict(zip(("impression_allowance", "click_allowance"), seconds)))
+
+
+SINGLE_FEED_ATTRIBUTION_SQL = f"""
+    WITH ad_impressions AS (SELECT ad_id, impression_time, impression_time AS received_time FROM main.ad_impressions),
+    ad_clicks AS (
+        SELECT i.ad_id - 50 AS ad_id, impression_time AS click_time, received_time
+        FROM ad_impressions i WHERE i.ad_id > 50 AND i.ad_id % 10 = 0)
+    {STREAMED_ATTRIBUTION_SQL}"""
+
+
+def single_feed_to_attribution(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
+    """The attribution table of the impressions and clicks that a stream derives from one numbered feed."""
+    columns = ["ad_id", IMPRESSIONS.time]
+    feed = tables.ad_impressions(spark, data_dir).dropna(subset=columns)
+    replay = Replay(spark).prepare(by_span(feed, IMPRESSIONS.time, span), columns, feed=feed)
+    folders = replay.inbox("feed"), scratch_folder(spark, "attribution")
+    return replay.finish(live_attribution.start_feed_attribution(spark, *folders, *columns, settings=replay.settings))
 
 
 RESTARTED_ATTRIBUTION_SQL = f"""
@@ -119,12 +184,12 @@ def ad_attribution_restart(spark: SparkSession, data_dir: str, stop_before: date
 
     def run() -> DataFrame:
         job = start_attribution(replay, output)
-        job.finish()
+        replay.finish(job)
         return job.table.read_deliveries()
 
-    replay.deliver(F.lit(1), _IDS_AND_TIMES, impressions=impressions.where(early), clicks=clicks.where(early))
+    replay.prepare(F.lit(1), _IDS_AND_TIMES, impressions=impressions.where(early), clicks=clicks.where(early))
     last_of_first_run = run().agg(F.max("delivery")).first()[0]
-    replay.deliver(F.lit(2), _IDS_AND_TIMES, impressions=impressions.where(~early), clicks=clicks.where(~early))
+    replay.prepare(F.lit(2), _IDS_AND_TIMES, impressions=impressions.where(~early), clicks=clicks.where(~early))
     run()
     after_idle_run = run()
     run_no = F.when(F.col("delivery") <= F.lit(last_of_first_run), 1).otherwise(2)
@@ -140,14 +205,11 @@ FULL_ACCOUNTING_SQL = f"""
        OR click_time <= {_FINAL_WATERMARK_SQL} - INTERVAL 1 MILLISECOND"""
 
 
-def stream_attribution_full_outer(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_attribution_full_outer(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Matched pairs, impressions without a click and clicks without an impression, from the two streams."""
-    replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "accounting")
-    history = tables.ad_feeds(spark, data_dir)
-    job = live_attribution.start_full_accounting(
-        *_streams(replay), path, history, name="ad_outcomes", settings=replay.settings
-    )
-    return job.finish()
+    replay, path = replay_feeds(spark, data_dir, span), scratch_folder(spark, "accounting")
+    job = live_attribution.start_full_accounting(*_streams(replay), path, name="ad_outcomes", settings=replay.settings)
+    return replay.finish(job)
 
 
 WINDOW_CLICK_RATE_SQL = f"""
@@ -159,22 +221,22 @@ WINDOW_CLICK_RATE_SQL = f"""
     GROUP BY 1 HAVING window_end <= {_SETTLED_UNTIL_SQL}"""
 
 
-def stream_click_rate_per_window(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_click_rate_per_window(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The click-through rate of each ten minutes for which no more clicks can come."""
-    replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "click-rate")
+    replay, path = replay_feeds(spark, data_dir, span), scratch_folder(spark, "click-rate")
     job = live_attribution.start_click_rate(*_streams(replay), path, name="click_rate", settings=replay.settings)
-    return job.finish()
+    return replay.finish(job)
 
 
 SAME_AD_PAIRS_SQL = """
     SELECT ad_id, impression_time, click_time FROM ad_impressions JOIN ad_clicks USING (ad_id) WHERE ad_id > 0"""
 
 
-def stream_join_on_ad_id(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_join_on_ad_id(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Every click with every impression of the same ad, from two streams and with no time limit."""
-    replay, path = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "ad-pairs")
-    history = tables.ad_feeds(spark, data_dir)
-    return live_attribution.start_join_on_ad_id(*_streams(replay), path, history, "ad_pairs", replay.settings).finish()
+    replay, path = replay_feeds(spark, data_dir, span), scratch_folder(spark, "ad-pairs")
+    job = live_attribution.start_join_on_ad_id(*_streams(replay), path, name="ad_pairs", settings=replay.settings)
+    return replay.finish(job)
 
 
 DESCRIBED_CLICKS_SQL = f"""
@@ -182,12 +244,14 @@ DESCRIBED_CLICKS_SQL = f"""
     FROM ad_clicks c LEFT JOIN ad_impressions i ON {MATCHES_SQL} WHERE c.ad_id > 0"""
 
 
-def stream_clicks_to_stored_impressions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_clicks_to_stored_impressions(
+    spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN
+) -> DataFrame:
     """Streaming clicks with the page and device of their stored impressions."""
-    replay, path = _replay_clicks(spark, data_dir, deliveries), scratch_folder(spark, "described-clicks")
+    replay, path = _replay_clicks(spark, data_dir, span), scratch_folder(spark, "described-clicks")
     sides = replay.stream("clicks"), tables.ad_impressions(spark, data_dir)
     job = live_attribution.start_click_enrichment(*sides, path, name="described_clicks", settings=replay.settings)
-    return job.finish()
+    return replay.finish(job)
 
 
 FEED_STATUS_COUNTS_SQL = f"""
@@ -200,10 +264,11 @@ FEED_STATUS_COUNTS_SQL = f"""
     FROM {BOTH_FEEDS_SQL} GROUP BY ALL"""
 
 
-def stream_ad_feed_validation(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_ad_feed_validation(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The hourly counts of on-time, late, early and invalid rows, from screening both streams."""
-    replay = replay_feeds(spark, data_dir, deliveries, [*IMPRESSIONS.schema.names, *CLICKS.schema.names])
-    return live_feeds.start_screening(*_streams(replay), scratch_folder(spark, "screening"), replay.settings).finish()
+    replay = replay_feeds(spark, data_dir, span, [*IMPRESSIONS.schema.names, *CLICKS.schema.names])
+    job = live_feeds.start_screening(*_streams(replay), scratch_folder(spark, "screening"), replay.settings)
+    return replay.finish(job)
 
 
 CLOSED_IMPRESSION_WINDOWS_SQL = """
@@ -223,15 +288,17 @@ def stream_impressions_closed_windows(spark: SparkSession, data_dir: str) -> Dat
     """Impressions per closed ten-minute window, from a stream that is delivered hour by hour."""
     impressions, path = tables.ad_impressions(spark, data_dir), scratch_folder(spark, "impression-counts")
     hour = clock.slot(impressions, "received_time", clock.HOUR)
-    replay = Replay(spark).deliver(hour, [IMPRESSIONS.time], impressions=impressions)
+    replay = Replay(spark).prepare(hour, [IMPRESSIONS.time], impressions=impressions)
     stream = replay.stream("impressions")
-    return live_feeds.start_impression_counts(stream, path, name="impression_counts", settings=replay.settings).finish()
+    job = live_feeds.start_impression_counts(stream, path, name="impression_counts", settings=replay.settings)
+    return replay.finish(job)
 
 
 DISTINCT_CLICKS_SQL = f"SELECT DISTINCT ad_id, click_time FROM {ON_TIME_CLICKS_SQL}"
 
 
-def stream_click_dedup(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_click_dedup(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The on-time clicks without their redelivered copies."""
-    replay, path = _replay_clicks(spark, data_dir, deliveries), scratch_folder(spark, "distinct-clicks")
-    return live_feeds.start_click_dedup(replay.stream("clicks"), path, "distinct_clicks", replay.settings).finish()
+    replay, path = _replay_clicks(spark, data_dir, span), scratch_folder(spark, "distinct-clicks")
+    job = live_feeds.start_click_dedup(replay.stream("clicks"), path, "distinct_clicks", replay.settings)
+    return replay.finish(job)

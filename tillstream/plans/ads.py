@@ -178,3 +178,23 @@ def ad_feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late impressions and clicks arrive in each hour, as estimated quantiles."""
     return diagnostics.arrival_lag_quantiles(*ad_feeds(spark, data_dir))
+
+
+DAILY_FUNNEL_SQL = """
+    WITH steps AS (SELECT event_type AS kind, user_id, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+    clicks AS (
+        SELECT *, EXISTS (FROM steps p WHERE p.kind = 'purchase' AND p.user_id = c.user_id
+                          AND p.ts BETWEEN c.ts AND c.ts + INTERVAL 24 HOURS) AS converts
+        FROM steps c WHERE kind = 'click'),
+    views AS (
+        SELECT ts, (SELECT bool_or(converts) FROM clicks c
+                    WHERE c.user_id = v.user_id AND c.ts BETWEEN v.ts AND v.ts + INTERVAL 24 HOURS) AS converted
+        FROM steps v WHERE kind = 'view')
+    SELECT ts::DATE AS view_day, count(*) AS view_count, count(converted) AS clicked_count,
+           count(*) FILTER (converted) AS converted_count, converted_count / view_count AS conversion_rate
+    FROM views GROUP BY 1"""
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str, within: timedelta = clock.DAY) -> DataFrame:
+    """How many of each day's views led to a click within a day, and on to a purchase within another."""
+    return attribution.conversion_funnel(events(spark, data_dir), within=within)

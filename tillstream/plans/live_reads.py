@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.ads.live_attribution import AD_ATTRIBUTION
 from tillstream.functions import clock
-from tillstream.plans.ad_streams import replay_feeds, start_attribution
-from tillstream.plans.retail_streams import replay_lines
+from tillstream.plans import ad_streams, retail_streams
 from tillstream.retail.live_totals import PURCHASE_STREAM, start_spend_totals
 from tillstream.retail.spend import SPEND_COLUMNS
+from tillstream.session import side_by_side
 from tillstream.sources.folders import scratch_folder
 from tillstream.streaming.polling import poll
-from tillstream.streaming.replay import DELIVERIES
 
 _PROGRESS = f"""
     SELECT '{PURCHASE_STREAM}' AS table_name, count(*) AS row_count, coalesce(sum(line_count), 0) AS event_count,
@@ -21,16 +20,23 @@ _PROGRESS = f"""
     UNION ALL SELECT '{AD_ATTRIBUTION}', count(*), count(click_time), max(impression_time) FROM {AD_ATTRIBUTION}"""
 
 
-def live_table_reads_while_running(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def live_table_reads_while_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of SQL reads of both live tables while their streams run, ending with one of the final tables.
 
     A read gives each table's rows, its latest time, and as ``event_count`` the invoice lines or the
     attributed clicks in it. It always sees whole deliveries; how many reads there are depends on timing.
     """
-    lines, settings = replay_lines(spark, data_dir, SPEND_COLUMNS, deliveries)
-    feeds, output = replay_feeds(spark, data_dir, deliveries), scratch_folder(spark, "live-tables")
+    lines = retail_streams.replay_lines(spark, data_dir, SPEND_COLUMNS, retail_streams.DELIVERY_SPAN)
+    feeds = ad_streams.replay_feeds(spark, data_dir, ad_streams.DELIVERY_SPAN)
+    output = scratch_folder(spark, "live-tables")
+    totals_path = f"{output}/{PURCHASE_STREAM}"
     with (
-        start_spend_totals(lines, f"{output}/{PURCHASE_STREAM}", clock.HOUR, PURCHASE_STREAM, settings) as purchases,
-        start_attribution(feeds, output) as attribution,
+        start_spend_totals(lines.stream("lines"), totals_path, clock.HOUR, PURCHASE_STREAM, lines.settings) as totals,
+        ad_streams.start_attribution(feeds, output) as attribution,
     ):
-        return poll(spark, [purchases, attribution], _PROGRESS, pause=clock.SECOND / 4)
+        steps = [
+            lambda: poll(spark, [totals, attribution], _PROGRESS, pause=clock.SECOND / 4),
+            lambda: lines.play(totals.queries),
+            lambda: feeds.play(attribution.queries),
+        ]
+        return side_by_side(spark, lambda step: step(), steps)[0]

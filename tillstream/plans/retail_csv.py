@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +12,16 @@ from tillstream.retail.csv_export import export_day_files, read_day_files, strea
 from tillstream.retail.csv_load import start_csv_load
 from tillstream.retail.live_totals import start_daily_takings, start_purchase_stream
 from tillstream.retail.spend import daily_takings
+from tillstream.session import task_width
 from tillstream.sources import csv_files, csv_schema
-from tillstream.sources.folders import Folder, scratch_folder
+from tillstream.sources.folders import scratch_folder
 from tillstream.sources.schemas import INVOICE_CSV_HEADER
 from tillstream.sources.tables import retail_csv_lines, retail_lines
-from tillstream.streaming.replay import DELIVERIES, settings_for
+from tillstream.streaming.replay import state_partitions_for
 from tillstream.streaming.settings import StreamSettings
 
+_FILES_PER_TASK = 4
+
 _FIELD_PATTERN = '("(?:[^"]|"")*"|[^",]*)'
 _INTEGER_PATTERN = "[+-]?[0-9]+"
 _DECIMAL_PATTERN = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)"
@@ -56,9 +57,11 @@ def _export_day_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _in_deliveries(files: Folder, lines: DataFrame, deliveries: int) -> StreamSettings:
-    """Settings that stream the files made from ``lines`` in about so many deliveries."""
-    return settings_for(files.spark, lines.count(), max(1, math.ceil(files.file_count() / deliveries)))
+def catch_up_settings(lines: DataFrame) -> StreamSettings:
+    """Settings for streaming the files made from ``lines``: a delivery brings each task a few, however many wait."""
+    spark = lines.sparkSession
+    partitions = state_partitions_for(spark, lines.count())
+    return StreamSettings(_FILES_PER_TASK * task_width(spark), state_partitions=partitions)
 
 
 def retail_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +81,10 @@ _COSTED_CSV_LINES_SQL = f"(SELECT *, {COST_SQL} AS cost FROM ({VALID_CSV_LINES_S
 CSV_HOURLY_SPEND_SQL = f"SELECT * FROM {window_spend_sql('1 hour', _COSTED_CSV_LINES_SQL)}"
 
 
-def purchase_stream_live_table(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def purchase_stream_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of spend per customer and hour, after the day files have streamed in."""
-    files = Folder(spark, _restore_day_files(spark, data_dir))
-    settings = _in_deliveries(files, retail_csv_lines(spark, data_dir), deliveries)
-    job = start_purchase_stream(spark, files.path, scratch_folder(spark, "purchase-stream"), settings=settings)
+    files, settings = _restore_day_files(spark, data_dir), catch_up_settings(retail_csv_lines(spark, data_dir))
+    job = start_purchase_stream(spark, files, scratch_folder(spark, "purchase-stream"), settings=settings)
     return present_spend(job.finish())
 
 
@@ -121,9 +123,8 @@ def csv_scan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(daily_takings(read_day_files(spark, _export_day_files(spark, data_dir))))
 
 
-def csv_stream_totals(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def csv_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live takings per day, from streaming the exported day files under the schema inferred from them."""
-    files = Folder(spark, _export_day_files(spark, data_dir))
-    settings = _in_deliveries(files, retail_lines(spark, data_dir), deliveries)
-    lines = stream_day_files(spark, files.path, settings.files_per_delivery)
+    files, settings = _export_day_files(spark, data_dir), catch_up_settings(retail_lines(spark, data_dir))
+    lines = stream_day_files(spark, files, settings.files_per_delivery)
     return as_doubles(start_daily_takings(lines, scratch_folder(spark, "takings"), "daily_takings", settings).finish())

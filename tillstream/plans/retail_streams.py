@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +18,31 @@ from tillstream.retail import live_totals
 from tillstream.retail.alerts import start_spend_alerts
 from tillstream.retail.estimates import best_seller_rows
 from tillstream.retail.leaderboard import start_leaderboard
+from tillstream.retail.price_history import PRICE_COLUMNS, start_price_history
 from tillstream.retail.sessions import start_sessions
 from tillstream.retail.spend import SPEND_COLUMNS, WINDOW_KEYS
+from tillstream.session import task_width
+from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.folders import scratch_folder
 from tillstream.sources.schemas import RETAIL_LINES
 from tillstream.sources.tables import retail_lines
-from tillstream.streaming.replay import DELIVERIES, Replay, in_order_of
-from tillstream.streaming.settings import StreamSettings
+from tillstream.streaming.replay import Replay, by_span
+from tillstream.streaming.sinks import LiveTable
 
+# The day files that one delivery of a replay brings, at most.
+DELIVERY_SPAN = 28 * clock.DAY
 
-def replay_lines(
-    spark: SparkSession, data_dir: str, columns: Sequence[str], deliveries: int
-) -> tuple[DataFrame, StreamSettings]:
-    """Some columns of all invoice lines as a stream, and settings that suit its size."""
+
+def replay_lines(spark: SparkSession, data_dir: str, columns: Sequence[str], span: timedelta) -> Replay:
+    """Some columns of all invoice lines, as the feed ``lines``."""
     lines = retail_lines(spark, data_dir)
-    replay = Replay(spark).deliver(in_order_of(lines, "file_date", deliveries), columns, lines=lines)
-    return replay.stream("lines"), replay.settings
+    return Replay(spark).prepare(by_span(lines, "file_date", span), columns, lines=lines)
+
+
+def _final_table(replay: Replay, start: Callable[..., LiveTable], **options: Any) -> DataFrame:
+    """What a job that takes a stream of lines and an output folder has stored at the end of a replay."""
+    output = scratch_folder(replay.spark, start.__name__.removeprefix("start_"))
+    return replay.finish(start(replay.stream("lines"), output, settings=replay.settings, **options))
 
 
 LEADERBOARDS_SQL = f"""
@@ -46,10 +57,10 @@ LEADERBOARDS_SQL = f"""
     FROM standings QUALIFY place <= 20"""
 
 
-def purchase_stream_leaderboard(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def purchase_stream_leaderboard(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The 20 largest customer-hours as they stood after each day's file."""
-    lines, settings = replay_lines(spark, data_dir, ["file_date", *SPEND_COLUMNS], deliveries)
-    return as_doubles(start_leaderboard(lines, scratch_folder(spark, "leaderboard"), settings=settings).finish())
+    replay = replay_lines(spark, data_dir, ["file_date", *SPEND_COLUMNS], span)
+    return as_doubles(_final_table(replay, start_leaderboard))
 
 
 RESTARTED_SPEND_SQL = f"""
@@ -64,12 +75,12 @@ def purchase_stream_restart(spark: SparkSession, data_dir: str, stop_before: dat
     lines, replay, path = retail_lines(spark, data_dir), Replay(spark), scratch_folder(spark, "stream-table")
 
     def run() -> DataFrame:
-        stream = replay.stream("lines")
-        return live_totals.start_spend_totals(stream, path, 10 * clock.MINUTE, "stream_table", replay.settings).finish()
+        stream, width = replay.stream("lines"), 10 * clock.MINUTE
+        return replay.finish(live_totals.start_spend_totals(stream, path, width, "stream_table", replay.settings))
 
-    replay.deliver(F.lit(1), SPEND_COLUMNS, lines=lines.where(F.col("file_date") < stop_before))
+    replay.prepare(F.lit(1), SPEND_COLUMNS, lines=lines.where(F.col("file_date") < stop_before))
     at_stop = run().select(*WINDOW_KEYS, F.col("total_cost").alias("cost_at_stop"))
-    replay.deliver(F.lit(2), SPEND_COLUMNS, lines=lines.where(F.col("file_date") >= stop_before))
+    replay.prepare(F.lit(2), SPEND_COLUMNS, lines=lines.where(F.col("file_date") >= stop_before))
     run()
     after_idle_run = run()
     return as_doubles(join_null_safe(after_idle_run, at_stop, WINDOW_KEYS, "left"))
@@ -78,9 +89,13 @@ def purchase_stream_restart(spark: SparkSession, data_dir: str, stop_before: dat
 BOTH_MODES_SPEND_SQL = f"SELECT unnest(['batch', 'stream']) AS run_mode, * FROM {window_spend_sql('1 day')}"
 
 
-def purchase_totals_entry_point(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def purchase_totals_entry_point(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Spend per customer and day from one entry point, run on the stored table and on its stream."""
-    stream, settings = replay_lines(spark, data_dir, SPEND_COLUMNS, deliveries)
+    # The entry point runs until it has taken all that is there, and its totals do not depend on the order.
+    replay, files = replay_lines(spark, data_dir, SPEND_COLUMNS, span), task_width(spark)
+    replay.play([])
+    stream = stream_parquet(spark, replay.inbox("lines"), RETAIL_LINES, files)
+    settings = replace(replay.settings, files_per_delivery=files, interval=None)
     output = scratch_folder(spark, "spend-totals")
 
     def run(mode: str, source: DataFrame) -> DataFrame:
@@ -96,11 +111,10 @@ CLOSED_HOURS_SQL = f"""
     WHERE window_end <= (SELECT max(invoice_date) - INTERVAL 48 HOURS FROM {_ACCEPTED_LINES_SQL})"""
 
 
-def stream_spend_closed_hours(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_spend_closed_hours(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The customer-hours that have become final, from the lines that came at most a day late."""
-    lines, settings = replay_lines(spark, data_dir, RETAIL_LINES.names, deliveries)
-    job = live_totals.start_closed_hours(lines, scratch_folder(spark, "closed-hours"), settings=settings)
-    return present_spend(job.finish())
+    replay = replay_lines(spark, data_dir, RETAIL_LINES.names, span)
+    return present_spend(_final_table(replay, live_totals.start_closed_hours))
 
 
 CUSTOMER_TOTALS_SQL = f"""
@@ -109,11 +123,10 @@ CUSTOMER_TOTALS_SQL = f"""
     FROM {COSTED_LINES_SQL} WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
 
-def stream_customer_totals_upsert(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_customer_totals_upsert(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """One current row per customer, upserted delivery by delivery."""
-    lines, settings = replay_lines(spark, data_dir, ["line_id", "invoice_no", *SPEND_COLUMNS], deliveries)
-    job = live_totals.start_customer_totals(lines, scratch_folder(spark, "customers"), "customer_totals", settings)
-    return as_doubles(job.finish())
+    replay = replay_lines(spark, data_dir, ["line_id", "invoice_no", *SPEND_COLUMNS], span)
+    return as_doubles(_final_table(replay, live_totals.start_customer_totals, name="customer_totals"))
 
 
 SLIDING_REVENUE_SQL = f"""
@@ -122,11 +135,10 @@ SLIDING_REVENUE_SQL = f"""
     FROM (SELECT *, unnest(range(6)) AS steps FROM {COSTED_LINES_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1"""
 
 
-def stream_sliding_revenue(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_sliding_revenue(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The shop's takings over an hour, moved on every ten minutes."""
-    lines, settings = replay_lines(spark, data_dir, ["invoice_date", "quantity", "unit_price"], deliveries)
-    path = scratch_folder(spark, "revenue")
-    return as_doubles(live_totals.start_sliding_revenue(lines, path, name="revenue", settings=settings).finish())
+    replay = replay_lines(spark, data_dir, ["invoice_date", "quantity", "unit_price"], span)
+    return as_doubles(_final_table(replay, live_totals.start_sliding_revenue, name="revenue"))
 
 
 SESSIONS_SQL = f"""
@@ -142,11 +154,10 @@ SESSIONS_SQL = f"""
     FROM numbered GROUP BY customer_id, session_no"""
 
 
-def stream_customer_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_customer_sessions(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Each customer's shopping sessions, joined where late lines bridge them."""
-    lines, settings = replay_lines(spark, data_dir, SPEND_COLUMNS, deliveries)
-    job = start_sessions(lines, scratch_folder(spark, "sessions"), name="customer_sessions", settings=settings)
-    return as_doubles(job.finish())
+    replay = replay_lines(spark, data_dir, SPEND_COLUMNS, span)
+    return as_doubles(_final_table(replay, start_sessions, name="customer_sessions"))
 
 
 SPEND_ALERTS_SQL = f"""
@@ -158,22 +169,41 @@ SPEND_ALERTS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY customer_id, window_start ORDER BY file_date, line_id) = 1"""
 
 
-def stream_spend_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_spend_alerts(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The first line at which a customer's spend within a clock hour reaches 1000."""
-    lines, settings = replay_lines(spark, data_dir, ["file_date", "line_id", *SPEND_COLUMNS], deliveries)
-    return as_doubles(start_spend_alerts(lines, scratch_folder(spark, "alerts"), settings=settings).finish())
+    replay = replay_lines(spark, data_dir, ["file_date", "line_id", *SPEND_COLUMNS], span)
+    return as_doubles(_final_table(replay, start_spend_alerts))
+
+
+PRICE_PERIODS_SQL = """
+    WITH counts AS (
+        SELECT stock_code, invoice_date::DATE AS day, unit_price, count(*) AS lines FROM retail_lines
+        WHERE stock_code IS NOT NULL AND day IS NOT NULL AND quantity > 0 AND isfinite(unit_price) AND unit_price > 0
+        GROUP BY ALL),
+    days AS (
+        SELECT stock_code, day, last(unit_price ORDER BY lines, unit_price) AS price, sum(lines) AS lines
+        FROM counts GROUP BY ALL),
+    runs AS (
+        SELECT *, row_number() OVER (PARTITION BY stock_code ORDER BY day)
+                  - row_number() OVER (PARTITION BY stock_code, price ORDER BY day) AS run FROM days)
+    SELECT stock_code, min(day) AS valid_from,
+           lead(min(day)) OVER (PARTITION BY stock_code ORDER BY min(day)) AS valid_to,
+           price AS unit_price, sum(lines)::BIGINT AS line_count
+    FROM runs GROUP BY stock_code, price, run"""
+
+
+def product_price_history(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
+    """The periods in which each product had one usual price, as late lines have corrected them."""
+    return _final_table(replay_lines(spark, data_dir, PRICE_COLUMNS, span), start_price_history)
 
 
-def stream_approx_daily_distinct(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_approx_daily_distinct(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Live estimates of each day's customers, invoices and products."""
-    columns = ["invoice_date", "customer_id", "invoice_no", "stock_code"]
-    lines, settings = replay_lines(spark, data_dir, columns, deliveries)
-    job = live_totals.start_daily_distinct(lines, scratch_folder(spark, "daily-distinct"), "daily_distinct", settings)
-    return job.finish()
+    replay = replay_lines(spark, data_dir, ["invoice_date", "customer_id", "invoice_no", "stock_code"], span)
+    return _final_table(replay, live_totals.start_daily_distinct, name="daily_distinct")
 
 
-def stream_approx_best_sellers(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_approx_best_sellers(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """The products that hold at least half a percent of a week's purchase lines, from a sketch per week."""
-    lines, settings = replay_lines(spark, data_dir, ["invoice_date", "stock_code", "quantity"], deliveries)
-    job = live_totals.start_best_sellers(lines, scratch_folder(spark, "best-sellers"), "best_sellers", settings)
-    return best_seller_rows(job.finish())
+    replay = replay_lines(spark, data_dir, ["invoice_date", "stock_code", "quantity"], span)
+    return best_seller_rows(_final_table(replay, live_totals.start_best_sellers, name="best_sellers"))

@@ -39,12 +39,12 @@ def start_leaderboard(
         days = [row.file_date for row in rows.select("file_date").distinct().collect()]
         if not days:
             return
-        added = _spend_per_file(rows)
-        # A retry may find its own boards already written, and must not take them for those of earlier days.
-        stored = totals.read_near(added) if boards.has(delivery) else _totals_in_play(totals, boards, added, size)
-        with cached(_standings(stored, added)) as standings:
-            boards.upsert(_boards(standings, days, size), delivery)
-            totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
+        with cached(_spend_per_file(rows)) as added:
+            # A retry may find its own boards already written, and must not take them for those of earlier days.
+            stored = totals.read_near(added) if boards.has(delivery) else _totals_in_play(totals, boards, added, size)
+            with cached(_standings(stored, added)) as standings:
+                boards.upsert(_boards(standings, days, size), delivery)
+                totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
 
     job = for_each_delivery(lines.select("file_date", *SPEND_COLUMNS), totals, write, settings)
     return LiveTable(boards, job.queries)
@@ -59,16 +59,17 @@ def _totals_in_play(totals: VersionedTable, boards: VersionedTable, added: DataF
     """At least the stored totals that ``added`` changes or that can be on the next boards, some of them twice.
 
     Unless returns lower an entry of the last board, no unchanged total can overtake one. Only such a
-    delivery has to look at the whole history.
+    delivery has to scan the history, for the best of the totals that it leaves alone.
     """
-    if totals.is_small():
-        return totals.read()
     last_board = boards.read().orderBy(F.desc("file_date"), "place").limit(size)
     newest = F.col("file_date") == last_board.agg(F.max("file_date")).scalar()
     last_board = last_board.where(newest).select(_TOTALS.names)
     if join_null_safe(added.where(F.col("total_cost") < 0), last_board, WINDOW_KEYS, "left_semi").isEmpty():
-        return totals.read_near(added).unionByName(last_board)
-    return totals.read()
+        rivals = last_board
+    else:
+        untouched = join_null_safe(totals.read(), added, WINDOW_KEYS, "left_anti")
+        rivals = untouched.orderBy(largest_spend_first()).limit(size)
+    return totals.read_near(added).unionByName(rivals)
 
 
 def _standings(totals: DataFrame, added: DataFrame) -> DataFrame:

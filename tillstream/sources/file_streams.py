@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -26,3 +28,15 @@ def stream_parquet(
 def read_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that ``stream_parquet`` would find in the folder now, as a table."""
     return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+def with_origin(rows: DataFrame, name: str) -> DataFrame:
+    """Add a hash of each row's Parquet file and its place there, or 0 for rows from any other source.
+
+    It tells exact copies apart, and stays the same when a delivery is read again.
+    """
+    try:
+        source = rows.metadataColumn("_metadata")
+        return rows.withColumn(name, F.xxhash64(source["file_name"], source["row_index"]))
+    except AnalysisException:
+        return rows.withColumn(name, F.lit(0).cast("long"))

@@ -30,10 +30,6 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def is_mounted(self) -> bool:
-        """Whether the operating system serves the folder, from a disk or a network mount."""
-        return self._files.getUri().getScheme() == "file"
-
     def contains(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -44,14 +40,6 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """Bytes in all files below the folder."""
-        return self._files.getContentSummary(self._at("")).getLength()
-
-    def file_count(self) -> int:
-        """Number of files below the folder."""
-        return self._files.getContentSummary(self._at("")).getFileCount()
-
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file, whole or not at all. An existing one is never overwritten."""
         draft = f"_draft-{uuid4().hex}"
@@ -85,12 +73,10 @@ class Folder:
         if not self._files.rename(self._at(old), self._at(new)):
             raise OSError(f"could not rename {old} to {new} in {self.path}")
 
-    def set_modified(self, name: str, epoch_seconds: int) -> None:
-        """Set a file's modification time, failing where the file system would ignore it."""
-        path = self._at(name)
-        self._files.setTimes(path, epoch_seconds * 1000, -1)
-        if self._files.getFileStatus(path).getModificationTime() != epoch_seconds * 1000:
-            raise OSError(f"the file system of {self.path} does not let modification times be set")
+    def create(self) -> Folder:
+        """Make the folder if it is not there yet."""
+        self._files.mkdirs(self._at(""))
+        return self
 
     def new_scratch_child(self, prefix: str) -> str:
         """Make a folder of a fresh name, which goes away when this application ends."""

@@ -10,26 +10,28 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from tillstream.operators.filters import span_of
 from tillstream.operators.joins import join_null_safe
 from tillstream.sources.folders import Folder
 from tillstream.sources.schemas import no_rows
 
-# Up to this size, reading a whole table is cheaper than working out which part of it is needed.
-SMALL_TABLE_BYTES = 64 << 20
-
 _DEFINITION = "_table.json"
+_LAYOUT = 2
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_FOLD = "fold"
+_DAY = "table_day"
+_DAYS_NOTE = "_days.json"
+_UNDATED = "undated"
 _DELETED = "_deleted"
 
 
@@ -54,15 +56,19 @@ class ResultTable(ABC):
         """The rows as they are now; later writes do not change the returned frame."""
 
     def _define(self) -> None:
-        saved = self.folder.first_value(_DEFINITION, lambda: {"schema": self.schema.jsonValue(), "keys": self.keys})
+        definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "layout": _LAYOUT}
+        saved = self.folder.first_value(_DEFINITION, lambda: definition)
+        if saved["keys"] and saved.get("layout") != _LAYOUT:
+            raise ValueError(f"{self.path} was written in an older layout; build it again in a new folder")
         columns = StructType.fromJson(saved["schema"]).simpleString()
         if (columns, saved["keys"]) != (self.schema.simpleString(), self.keys):
             raise ValueError(f"{self.path} holds another table: {columns} with keys {saved['keys']}")
 
-    def _publish(self, rows: DataFrame, folder_name: str) -> None:
+    def _write_draft(self, rows: DataFrame, *partition_by: str) -> str:
+        """Write rows to a new hidden folder, and return its name."""
         draft = f"_draft-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{draft}")
-        self.folder.rename(draft, folder_name)
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{draft}")
+        return draft
 
 
 class AppendTable(ResultTable):
@@ -94,7 +100,7 @@ class AppendTable(ResultTable):
         """Add the rows of one delivery, unless that delivery is already there."""
         if self.has(delivery):
             return
-        self._publish(rows.to(self.schema), f"delivery={delivery:d}")
+        self.folder.rename(self._write_draft(rows.to(self.schema)), f"delivery={delivery:d}")
         if self._is_empty:
             self._is_empty = False
             self._offer_to_sql()
@@ -127,9 +133,10 @@ class _Version(NamedTuple):
 class VersionedTable(ResultTable):
     """A table that is replaced as a whole or, if it has ``keys``, changed row by row.
 
-    An upsert writes only the rows that changed, so its cost follows the delivery and not the table.
-    Reading lays the changes over the last snapshot; after ``max_changes`` upserts they are folded
-    into a new snapshot to keep that cheap. Null is a key value like any other.
+    An upsert writes only the rows that changed, so its cost follows the delivery and not the table. The
+    settled rows lie in one folder for each day of the first date or time among the keys. Reading lays the
+    changes over the days that they touch, and after ``max_changes`` upserts those days alone are written
+    anew. Null is a key value like any other.
     """
 
     def __init__(
@@ -143,8 +150,14 @@ class VersionedTable(ResultTable):
     ):
         super().__init__(spark, path, schema, list(keys), name)
         self._max_changes = max_changes
+        self._no_rows = no_rows(spark, self.schema)
+        dated = [key for key in self.keys if isinstance(self.schema[key].dataType, (DateType, TimestampNTZType))]
+        self._day_key = dated[0] if dated else None
         self._labels: set[str] = set()
-        self._current: list[_Version] = []
+        self._next_number = 0
+        self._settled_folder_of_day: dict[str, str] = {}
+        self._days_of_changes: dict[str, set[str]] = {}
+        self._superseded: list[str] = []
         for folder_name in self.folder.names():
             self._note(_Version.parse(folder_name))
         self._offer_to_sql()
@@ -158,31 +171,28 @@ class VersionedTable(ResultTable):
         return label is not None and _label_text(label) in self._labels
 
     def read(self) -> DataFrame:
-        return self._latest(self._stored())
-
-    def is_small(self) -> bool:
-        return sum(self.folder.child(version.folder_name).size() for version in self._current) <= SMALL_TABLE_BYTES
+        return self._read(None, lambda rows: rows)
 
     def read_near(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """At least the current rows that meet ``where`` and agree with a row of ``wanted`` in the keys that it has.
+        """The current rows that meet ``where`` and agree with a row of ``wanted`` in the keys that it has.
 
-        A small table is returned whole. Of a large one, only the span of the first such key is read,
-        and rows of other keys are discarded before anything else is done with them. ``where`` reaches
-        the files too, so a key that has once met it must meet it in all later writes.
+        Only the days of ``wanted`` are read or, if it tells none, the span of its first key. ``where``
+        reaches the files too, so a key that has once met it must meet it in all later writes.
         """
-        if self.is_small():
-            return self.read()
         keys = [key for key in self.keys if key in wanted.columns]
-        nearby = self._stored().where(span_of(wanted, keys[0])).where(F.lit(True) if where is None else where)
-        return self._latest(join_null_safe(nearby, wanted.select(keys).distinct(), keys, "left_semi"))
+        days = self._days_in(wanted) if self._day_key in keys else None
+        in_reach = span_of(wanted, keys[0]) if days is None else F.lit(True)
+        if where is not None:
+            in_reach &= where
+        wanted_keys = wanted.select(keys).distinct()
+        return self._read(days, lambda rows: join_null_safe(rows.where(in_reach), wanted_keys, keys, "left_semi"))
 
     def superseded_files(self) -> list[str]:
         """Globs for the files that new reads no longer need, for whoever looks after the storage to expire.
 
         Their folders must stay, because the names record which writes have been made.
         """
-        oldest_needed = self._current[0].folder_name if self._current else ""
-        return [f"{self.path}/{name}/*.parquet" for name in self.folder.names() if name < oldest_needed]
+        return [f"{self.path}/{name}/*.parquet" for name in self._superseded]
 
     def replace(self, rows: DataFrame, label: object = None) -> None:
         """Make ``rows`` the whole table."""
@@ -196,45 +206,78 @@ class VersionedTable(ResultTable):
         if delete_where is not None:
             columns.append(F.when(delete_where, True).alias(_DELETED))
         self._commit(rows.select(columns), _CHANGES, label)
-        if sum(version.kind == _CHANGES for version in self._current) >= self._max_changes:
-            self.replace(self.read())
+        if len(self._days_of_changes) >= self._max_changes:
+            self._commit(self._read(set().union(*self._days_of_changes.values()), lambda rows: rows), _FOLD, None)
 
     def merge(self, rows: DataFrame, label: object, combine: Mapping[str, Callable[[str], Column]]) -> None:
         """Fold partial results into the stored rows of their keys, with one aggregate function per column."""
         if self.has(label):
             return
-        together = rows.withColumn("_new", F.lit(True)).unionByName(self.read_near(rows), allowMissingColumns=True)
-        folds = [fold(name).alias(name) for name, fold in {**combine, "_new": F.bool_or}.items()]
-        self.upsert(together.groupBy(self.keys).agg(*folds).where("_new"), label)
-
-    def _stored(self) -> DataFrame:
-        """The rows of the last snapshot and of all changes since."""
+        together = rows.unionByName(self.read_near(rows))
+        self.upsert(together.groupBy(self.keys).agg(*[fold(name).alias(name) for name, fold in combine.items()]), label)
+
+    def _day(self) -> Column:
+        return F.coalesce(F.col(self._day_key).cast("date").cast("string"), F.lit(_UNDATED)).alias(_DAY)
+
+    def _days_in(self, rows: DataFrame) -> list[str]:
+        return [day for (day,) in rows.select(self._day()).distinct().collect()]
+
+    def _read(self, days: Collection[str] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of some days or of all, among the stored ones that ``narrow`` leaves."""
+        settled = {day: name for day, name in self._settled_folder_of_day.items() if days is None or day in days}
+        names = [name for name, its in self._days_of_changes.items() if days is None or not its.isdisjoint(days)]
+        touched = set().union(*(self._days_of_changes[name] for name in names))
+        untouched_rows = narrow(self._scan([name for day, name in settled.items() if day not in touched]))
+        if not names:
+            return untouched_rows
+        changes = self._newest(narrow(self._scan_changes(names)))
+        touched_rows = narrow(self._scan([name for day, name in settled.items() if day in touched]))
+        unchanged = join_null_safe(touched_rows, changes.select(self.keys), self.keys, "left_anti")
+        return changes.where(F.col(_DELETED).isNull()).select(self.schema.names).union(unchanged).union(untouched_rows)
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._no_rows
+
+    def _scan_changes(self, names: Sequence[str]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_DELETED, "boolean").add("version", "string")
-        paths = [f"{self.path}/{version.folder_name}" for version in self._current]
-        if not paths:
-            return no_rows(self.spark, schema)
+        paths = [f"{self.path}/{name}" for name in names]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def _latest(self, stored: DataFrame) -> DataFrame:
-        if len(self._current) > 1:
-            number = F.substring_index("version", "-", 1).cast("long")
-            values = [name for name in [*self.schema.names, _DELETED] if name not in self.keys]
-            stored = stored.groupBy(self.keys).agg(*[F.max_by(name, number).alias(name) for name in values])
-        return stored.where(F.col(_DELETED).isNull()).select(self.schema.names)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        number = F.substring_index("version", "-", 1).cast("long")
+        values = [name for name in [*self.schema.names, _DELETED] if name not in self.keys]
+        return changes.groupBy(self.keys).agg(*[F.max_by(name, number).alias(name) for name in values])
 
     def _commit(self, rows: DataFrame, kind: str, label: object) -> None:
         if self.has(label):
             return
-        number = self._current[-1].number + 1 if self._current else 0
-        version = _Version(number, kind, "" if label is None else _label_text(label))
+        version = _Version(self._next_number, kind, "" if label is None else _label_text(label))
+        by_day = [_DAY] if self._day_key and kind != _CHANGES else []
+        if by_day:
+            rows = rows.select("*", self._day()).hint("rebalance", _DAY)
         # Files in key order let Parquet skip the pages that a filter on the leading key rules out.
-        self._publish(rows.sortWithinPartitions(self.keys) if self.keys else rows, version.folder_name)
+        draft = self._write_draft(rows.sortWithinPartitions(by_day + self.keys) if self.keys else rows, *by_day)
+        if kind == _CHANGES:
+            days = self._days_in(self._scan([f"{draft}/*.parquet"])) if self._day_key else [_UNDATED]
+            self.folder.child(draft).write_text(_DAYS_NOTE, json.dumps(days))
+        self.folder.rename(draft, version.folder_name)
         self._note(version)
         self._offer_to_sql()
 
     def _note(self, version: _Version) -> None:
+        name, folder = version.folder_name, self.folder.child(version.folder_name)
         self._labels.add(version.label)
-        self._current = [version] if version.kind == _SNAPSHOT else [*self._current, version]
+        self._next_number = version.number + 1
+        if version.kind == _CHANGES:
+            self._days_of_changes[name] = set(json.loads(folder.read_text(_DAYS_NOTE)))
+            return
+        new = {day.partition("=")[2]: f"{name}/{day}" for day in folder.names()} if self._day_key else {_UNDATED: name}
+        settled = self._settled_folder_of_day
+        redone = set(settled) if version.kind == _SNAPSHOT else set().union(*self._days_of_changes.values())
+        self._superseded += [*(settled.pop(day) for day in sorted(redone & settled.keys())), *self._days_of_changes]
+        self._days_of_changes = {}
+        settled.update(new)
 
     def _offer_to_sql(self) -> None:
         if self.name:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import time
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from datetime import timedelta
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.functions import clock
@@ -16,81 +17,90 @@ from tillstream.session import side_by_side, task_width
 from tillstream.sources.file_streams import read_parquet, stream_parquet
 from tillstream.sources.folders import Folder, scratch_folder
 from tillstream.streaming.settings import StreamSettings
+from tillstream.streaming.sinks import LiveTable
 
-DELIVERIES = 3
+# A micro-batch should bring no more than this for each task, however long the history is.
+ROWS_PER_TASK = 1_000_000
 
-# Heap that a row of input may come to take as state, with room to spare.
-_HEAP_BYTES_PER_ROW = 1000
-_ROWS_PER_STATE_PARTITION = 1_000_000
 
+def by_span(rows: DataFrame, arrival: str, span: timedelta) -> Column:
+    """Delivery numbers, one for each ``span`` of a date or time column from its first value on.
 
-def in_order_of(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Column:
-    """Delivery numbers that cut the span of a date or time column into equal parts.
-
+    The span is shortened as far as is needed to keep the mean delivery within ``ROWS_PER_TASK``.
     Rows of equal arrival stay together, and rows without one come first.
     """
+    if span <= timedelta(0):
+        raise ValueError(f"span must be positive, not {span}")
     moment = clock.micros(F.col(arrival).cast("timestamp_ntz"))
-    ends = rows.agg(F.explode(F.array(F.min(arrival), F.max(arrival))).alias(arrival)).select(moment).collect()
-    first, last = (end[0] or 0 for end in ends)
-    cuts = [first + (last - first) * part // deliveries for part in range(1, deliveries)]
-    return sum((F.when(moment > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+    first, last, count = (value or 0 for value in rows.agg(F.min(moment), F.max(moment), F.count("*")).first())
+    affordable = (last - first + 1) * ROWS_PER_TASK * task_width(rows.sparkSession) // max(count, 1)
+    length = max(1, min(span // clock.MICROSECOND, affordable))
+    return F.zeroifnull(F.call_function("div", moment - first, F.lit(length)))
 
 
 class Replay:
-    """A scratch inbox per feed, filled with deliveries that a file stream takes one by one and in order."""
+    """A scratch inbox per feed, into which prepared deliveries are moved one by one while a job follows it."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._root = Folder(spark, scratch_folder(spark, "replay"))
         self._schemas: dict[str, StructType] = {}
         self._row_counts: Counter[str] = Counter()
-        self._files_per_delivery = 1
-        self._next_stamp = int(time.time())
+        self._waiting: dict[int, list[tuple[str, str]]] = defaultdict(list)
 
-    def deliver(self, delivery: Column, columns: Sequence[str], **feeds: DataFrame) -> Replay:
-        """Add the rows of each feed to its inbox, as one delivery per whole number that ``delivery`` gives.
+    def prepare(self, delivery: Column, columns: Sequence[str], **feeds: DataFrame) -> Replay:
+        """Lay out the rows of each feed for the next ``play``, one delivery per whole number that ``delivery`` gives.
 
-        Only a feed's share of ``columns`` is copied. Call it again for further rows once a run has taken these.
+        Only a feed's share of ``columns`` is copied.
         """
-        written = side_by_side(self.spark, lambda name: self._write(name, feeds[name], delivery, columns), feeds)
-        self._files_per_delivery = max((len(folder.names()) for folders in written for folder in folders), default=1)
-        for folders in written:
-            self._line_up(folders)
+        written = side_by_side(self.spark, lambda feed: self._write(feed, feeds[feed], delivery, columns), feeds)
+        for feed, folder in zip(feeds, written):
+            self._root.child(feed).create()
+            for name in self._root.child(folder).names():
+                self._waiting[int(name.partition("=")[2])].append((f"{folder}/{name}", feed))
         return self
 
     def inbox(self, feed: str) -> str:
         return f"{self._root.path}/{feed}"
 
     def stream(self, feed: str) -> DataFrame:
-        return stream_parquet(self.spark, self.inbox(feed), self._schemas[feed], self._files_per_delivery)
+        return stream_parquet(self.spark, self.inbox(feed), self._schemas[feed], files_per_delivery=None)
 
     @property
     def settings(self) -> StreamSettings:
-        return settings_for(self.spark, self._row_counts.total(), self._files_per_delivery)
-
-    def _write(self, feed: str, rows: DataFrame, delivery: Column, columns: Sequence[str]) -> list[Folder]:
+        """Settings under which a job takes each delivery whole and as soon as it is there."""
+        return StreamSettings(None, timedelta(0), state_partitions_for(self.spark, self._row_counts.total()))
+
+    def play(self, queries: Sequence[StreamingQuery]) -> None:
+        """Hand running queries the prepared deliveries, each once they are done with the last, and then stop them."""
+        try:
+            for number in sorted(self._waiting) or [0]:
+                for folder, feed in self._waiting.pop(number, []):
+                    self._root.rename(folder, f"{feed}/{uuid4().hex}")
+                for query in queries:
+                    # The first wait may be ended by a look at the inbox that began before the move.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()
+
+    def finish(self, job: LiveTable) -> DataFrame:
+        """Play the prepared deliveries to a job and return its table."""
+        self.play(job.queries)
+        return job.finish()
+
+    def _write(self, feed: str, rows: DataFrame, delivery: Column, columns: Sequence[str]) -> str:
         schema = self._schemas[feed] = StructType([field for field in rows.schema if field.name in columns])
-        target = self._root.child(f"{feed}/{uuid4().hex}")
+        folder = f"prepared-{uuid4().hex}"
+        path = f"{self._root.path}/{folder}"
         # Coalescing bounds the number of files without a shuffle.
         numbered = rows.select(*schema.names, delivery.alias("delivery"))
-        numbered.coalesce(task_width(self.spark)).write.partitionBy("delivery").parquet(target.path)
-        self._row_counts[feed] += read_parquet(self.spark, target.path, schema).count()
-        return [target.child(name) for name in sorted(target.names(), key=lambda name: int(name.partition("=")[2]))]
-
-    def _line_up(self, deliveries: Sequence[Folder]) -> None:
-        """A file stream takes a fixed number of files, oldest first: fill up with empty ones and date them."""
-        for folder in deliveries:
-            for number in range(len(folder.names()), self._files_per_delivery):
-                folder.write_text(f"filler-{number}.parquet", "")
-            for name in folder.names():
-                folder.set_modified(name, self._next_stamp)
-            self._next_stamp += 1
-
-
-def settings_for(spark: SparkSession, rows: int, files_per_delivery: int | None) -> StreamSettings:
-    """Settings for a run over a known number of rows: small state stays on the heap, in one wave of tasks."""
-    context = spark.sparkContext
-    executors = context._jsc.sc().statusTracker().getExecutorInfos()
-    on_disk = rows * _HEAP_BYTES_PER_ROW > sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    partitions = min(max(context.defaultParallelism, rows // _ROWS_PER_STATE_PARTITION), task_width(spark))
-    return StreamSettings(files_per_delivery, state_partitions=partitions, state_on_disk=on_disk)
+        numbered.coalesce(task_width(self.spark)).write.partitionBy("delivery").parquet(path)
+        self._row_counts[feed] += read_parquet(self.spark, path, schema).count()
+        return folder
+
+
+def state_partitions_for(spark: SparkSession, rows: int) -> int:
+    """One wave of tasks, and more for many rows, since every partition costs a commit in every micro-batch."""
+    return min(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK), task_width(spark))

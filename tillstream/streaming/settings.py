@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.clock import duration_text
 from tillstream.session import session_conf
-from tillstream.sources.folders import Folder
 
 CHECKPOINT = "_checkpoint"
 
@@ -29,15 +28,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a mounted file system Hadoop already keeps a checksum beside each file, and the default
-# checkpoint manager starts helper processes for every rename, which doubles the time of a small batch.
-_MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 _one_start_at_a_time = threading.Lock()
 
 
@@ -64,7 +54,6 @@ class StreamSettings:
         query_conf = {
             **_WATERMARK_RULES,
             **(_STATE_ON_DISK if self.state_on_disk else {}),
-            **(_MOUNTED_CHECKPOINT if Folder(spark, output).is_mounted() else {}),
             **({"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}),
             **(conf or {}),
         }
