@@ -36,10 +36,16 @@ def test_a_stored_query_result_can_be_asked_in_sql(spark, small_dir, output, cap
 
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
-    [("load-csv", "retail_table", 2), ("infer-schema", "column_types", 21), ("batch-report", "purchase_summary", 1)],
+    [
+        ("load-csv", "retail_table", 2),
+        ("load-csv --by-header", "retail_table", 2),
+        ("infer-schema", "column_types", 21),
+        ("batch-report", "purchase_summary", 1),
+        ("product-sales", "product_sales", 1),
+    ],
 )
 def test_batch_commands_store_their_tables(spark, day_files, output, command, table, rows):
-    main([command, day_files, output])
+    main([*command.split(), day_files, output])
     assert read_result_table(spark, f"{output}/{table}").count() == rows
 
 
@@ -81,6 +87,19 @@ def test_attribution_takes_its_limit_from_the_command_line(spark, feed_folders,
     assert_rows(read_result_table(spark, f"{output}/backfill").dropna(), pairs)
 
 
+def test_attribution_takes_the_lateness_that_calibration_prints(spark, feed_folders, output, capsys):
+    main(["calibrate", *feed_folders])
+    assert "|1.0        |1.0   |" in capsys.readouterr().out
+    for seconds, pairs in (("1", 1), ("0.999", 0)):
+        main(["attribute", *feed_folders, output + seconds, "--within-seconds=90", "--lateness-seconds", "1", seconds])
+        assert read_result_table(spark, f"{output}{seconds}/ad_attribution").dropna().count() == pairs
+
+
+def test_one_numbered_feed_can_be_attributed(spark, feed_folders, output):
+    main(["attribute-feed", feed_folders[0], output, "--number-column", "ad_id", "--time-column", "impression_time"])
+    assert_rows(read_result_table(spark, f"{output}/ad_attribution"), [])
+
+
 def test_screening_counts_the_rows_of_both_feeds(spark, feed_folders, output):
     main(["screen", *feed_folders, output])
     counts = read_result_table(spark, f"{output}/feed_status_counts")

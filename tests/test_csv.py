@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from tests import odd_tables
 from tests.comparing import assert_rows
 from tests.making import HEADER, ON_HEAP, Inbox, Line, at, day, frame, lines_frame
-from tillstream.functions.csv_fields import read_as, split_fields
+from tillstream.functions.csv_fields import all_fields, read_as, split_fields
+from tillstream.retail.batch_report import run_batch_report
 from tillstream.retail.csv_export import export_day_files, read_day_files, stream_day_files
-from tillstream.sources import csv_files, csv_schema
+from tillstream.retail.csv_load import CsvLayout, start_csv_load
+from tillstream.retail.live_totals import start_purchase_stream
+from tillstream.retail.product_sales import read_export, start_product_sales
+from tillstream.sources import csv_files, csv_headers, csv_schema
+from tillstream.sources.result_tables import read_result_table
 from tillstream.sources.schemas import INVOICE_CSV_HEADER, INVOICE_LINE, RETAIL_CSV_LINES
 from tillstream.streaming.sinks import append_to_table
 
@@ -30,12 +35,15 @@ def test_every_short_line_of_quotes_and_commas_is_split_by_the_standard(spark):
     split = frame(spark, zip(lines), "line string").select("line", split_fields(F.col("line"), 3).alias("fields"))
     expected = {line: fields for line in lines if len(fields := fields_one_by_one(line)) == 3}
     assert dict(split.where(F.size("fields") == 3).collect()) == expected
+    of_any_length = split.select("line", all_fields(F.col("line"))).collect()
+    assert dict(of_any_length) == {line: fields_one_by_one(line) for line in lines}
 
 
 def test_very_long_fields_are_kept_whole_but_no_record_spans_lines(spark):
     text = 'say "hi", ' * 100_000
     lines = frame(spark, [('1,"' + text.replace('"', '""') + '"',), ('1,"a\nb"',), ('"\na\nb',)], "line string")
     assert_rows(lines.select(split_fields(F.col("line"), 2)), [(["1", text],), ([],), ([],)])
+    assert lines.select(all_fields(F.col("line"))).first()[0] == ["1", text]
 
 
 def read_lines(spark, folder):
@@ -134,3 +142,46 @@ def test_day_files_may_have_further_columns_in_another_order(spark, tmp_path):
         "Narnia,17.0,5,A,mug,6,2024-01-01 08:26:00,2.55\n"
     )
     assert_rows(read_day_files(spark, str(tmp_path)), [("5", "A", "mug", 6, at(8, 26), 2.55, 17)])
+
+
+def test_codes_that_look_like_numbers_come_back_unchanged(spark, output):
+    lines = [Line(invoice_no="007", stock_code=code, description="1e3") for code in ("84029D", "84029F", "84029")]
+    export_day_files(lines_frame(spark, lines), output)
+    assert_rows(read_day_files(spark, output), [line[2:] for line in lines])
+
+
+_FOREIGN_FILES = {
+    CsvLayout(line_end="\r\n"): f"{HEADER}\r\n007,84029D,mug,6,2024-01-01 08:26:00,2.5,17\r\n",
+    CsvLayout(("Bill", *INVOICE_CSV_HEADER[1:]), by_header=True): (
+        'Country,customerid,"Bill",StockCode,Description,Quantity,InvoiceDate,UnitPrice\r\n'
+        '"Narnia, North",17.0,007,84029D,mug,6,2024-01-01T08:26:00.000,25e-1\r\n'
+    ),
+}
+
+
+@pytest.mark.parametrize("layout", _FOREIGN_FILES, ids=["line end", "header"])
+def test_the_three_jobs_read_other_layouts(spark, tmp_path, output, layout):
+    inbox = Inbox(tmp_path / "in")
+    (inbox.folder / "day.csv").write_bytes(_FOREIGN_FILES[layout].encode())
+    line = ("day.csv", "007", "84029D", "mug", 6, at(8, 26), 2.5, 17)
+    assert_rows(start_csv_load(spark, inbox.path, output, layout=layout).finish(), [line])
+    assert_rows(run_batch_report(spark, inbox.path, output, layout=layout).tables["lines_without_nulls"], [line])
+    assert_rows(start_purchase_stream(spark, inbox.path, output, layout=layout).finish(), [(17, at(8), at(9), 1, 15)])
+
+
+def test_product_sales_follow_each_file_s_own_header_and_set_bad_lines_aside(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "in")
+    (inbox.folder / "1.csv").write_text(
+        "StockCode,Till.No,Quantity,UnitPrice,InvoiceDate\n007,4,2,3,2024-01-01 08:00:00\n007,4,two,3,\n7,4,1\n"
+    )
+    assert_rows(start_product_sales(spark, inbox.path, output).finish(), [("007", 1, 2, 6, at(8))])
+    (inbox.folder / "2.csv").write_bytes(b"invoicedate,UNITPRICE,quantity,stockcode,New\r\n,0.25,-1,007,x\r\n,,,,\r\n")
+    (inbox.folder / "3.csv").write_text("some,other,file\n")
+    start_product_sales(spark, inbox.path, output).finish()
+
+    assert_rows(spark.sql("SELECT * FROM product_sales"), [("007", 2, 1, 5.75, at(8)), (None, 1, None, None, None)])
+    problems = read_result_table(spark, f"{output}/product_sales_quarantine").select("problem")
+    assert_rows(problems, zip(["unreadable Quantity", csv_files.MALFORMED, csv_headers.NO_HEADER]))
+    schema = csv_schema.load_schema(spark, output)
+    assert schema["Till.No"].dataType.simpleString() == "int"
+    assert_rows(read_export(spark, inbox.path, schema).select("`Till.No`"), [(4,), (None,), (None,)])

@@ -11,8 +11,9 @@ from tillstream.functions import clock
 from tillstream.retail import live_totals
 from tillstream.retail.alerts import start_spend_alerts
 from tillstream.retail.leaderboard import start_leaderboard
+from tillstream.retail.price_history import start_price_history
 from tillstream.retail.sessions import start_sessions
-from tillstream.sources.result_tables import VersionedTable
+from tillstream.sources.result_tables import VersionedTable, read_result_table
 
 
 @pytest.fixture
@@ -27,11 +28,11 @@ def crash_once(monkeypatch):
     def arrange(table_name, delivery):
         upsert = VersionedTable.upsert
 
-        def failing(table, rows, label):
+        def failing(table, rows, label, **options):
             if table.path.endswith(table_name) and label == delivery:
                 monkeypatch.setattr(VersionedTable, "upsert", upsert)
                 raise OSError("power cut")
-            upsert(table, rows, label)
+            upsert(table, rows, label, **options)
 
         monkeypatch.setattr(VersionedTable, "upsert", failing)
 
@@ -57,6 +58,33 @@ def test_the_purchase_stream_takes_one_file_at_a_time_and_resumes_with_unread_on
     assert_rows(totals, [(7, at(9), Decimal("1.25")), (None, at(10, days=1), 3)])
 
 
+def test_the_purchase_stream_gets_past_any_price_and_accounts_for_every_line(spark, inbox, output, caplog):
+    # The lines, most of them broken, are made up for the test.
+    sale = "1,A,mug,1,2024-01-01 09:30:00"
+    inbox.put_csv("huge.csv", f"{sale},{10**19},7", f"{sale},{10**34},7")
+    inbox.put_csv("foreign.csv", f"{sale},1,7\r", f"{sale},1,7,eighth")
+    inbox.put_csv("usual.csv", f"{sale},0.5,7")
+    totals = live_totals.start_purchase_stream(spark, inbox.path, output).finish()
+    assert_rows(totals.select("total_cost"), [(Decimal(f"{10**19}.5"),)])
+    problems = read_result_table(spark, f"{output}/purchase_stream_quarantine").select("problem")
+    assert_rows(problems, zip(["cost too large", "unreadable customer_id", "wrong field count or broken quoting"]))
+    assert "2 lines of delivery 1 were rejected" in caplog.text
+
+
+def test_late_lines_split_and_join_price_periods_also_across_a_crash(spark, inbox, output, crash_once):
+    def periods_after(*sales):
+        inbox.put(*[Line(invoice_date=at(days=number), unit_price=price) for number, price in sales])
+        return start_price_history(inbox.stream(spark), output).finish().drop("stock_code")
+
+    assert_rows(periods_after((0, 2.0), (4, 2.0), (5, 0.0)), [(day(0), None, 2.0, 2)])
+    split = [(day(0), day(2), 2.0, 1), (day(2), day(4), 3.0, 2), (day(4), None, 2.0, 1)]
+    assert_rows(periods_after((2, 3.0), (2, 2.0)), split)
+    crash_once("price_history", delivery=2)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        periods_after((2, 2.0))
+    assert_rows(periods_after(), [(day(0), None, 2.0, 5)])
+
+
 def test_a_job_is_not_resumed_with_another_window(spark, inbox, output):
     live_totals.start_spend_totals(inbox.stream(spark), output, clock.HOUR).finish()
     with pytest.raises(ValueError, match="was started with"):
@@ -86,7 +114,7 @@ def test_a_delivery_writes_only_its_customers_and_a_late_line_displaces_no_newer
     assert_rows(spark.read.parquet(*totals.inputFiles()).select("customer_id"), [(1,), (2,), (1,)])
 
 
-def test_a_return_lets_an_unchanged_hour_back_on_the_board(spark, inbox, output, as_if_large, crash_once):
+def test_a_return_lets_an_unchanged_hour_back_on_the_board(spark, inbox, output, crash_once):
     inbox.put(*[Line(file_date=day(0), customer_id=number, quantity=10 * number) for number in (1, 2, 3, 4)])
     inbox.put(Line(file_date=day(1), customer_id=5, quantity=1))
     inbox.put(Line(file_date=day(1), customer_id=1, quantity=25))
@@ -114,7 +142,7 @@ def test_an_alert_comes_once_with_its_delivery_even_after_a_crash(spark, inbox,
     assert_rows(job.table.read_deliveries(), [(1, at(), 4, day(0), 1000, 1)])
 
 
-def test_late_lines_join_sessions_and_leave_no_absorbed_row(spark, inbox, output, as_if_large):
+def test_late_lines_join_sessions_and_leave_no_absorbed_row(spark, inbox, output):
     def sessions_after(*minutes):
         inbox.put(*[Line(invoice_date=at(minutes=minute)) for minute in minutes])
         stored = start_sessions(inbox.stream(spark), output, settings=ON_HEAP).finish()

@@ -7,20 +7,25 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.ads.attribution import backfill
-from tillstream.ads.feeds import CLICKS, IMPRESSIONS
-from tillstream.ads.live_attribution import start_attribution_job
+from tillstream.ads.calibration import calibrate
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS, USUAL_ALLOWANCES, Allowances
+from tillstream.ads.live_attribution import SALTS, start_attribution_job, start_feed_attribution
 from tillstream.ads.live_feeds import start_screening
 from tillstream.plans.catalog import named_queries
 from tillstream.retail import live_totals
 from tillstream.retail.alerts import start_spend_alerts
 from tillstream.retail.batch_report import run_batch_report
-from tillstream.retail.csv_load import start_csv_load
+from tillstream.retail.csv_load import CsvLayout, start_csv_load
 from tillstream.retail.daily_spend import DailySpend
 from tillstream.retail.leaderboard import start_leaderboard
+from tillstream.retail.price_history import start_price_history
+from tillstream.retail.product_sales import start_product_sales
 from tillstream.retail.sessions import start_sessions
 from tillstream.retail.spend import top_spenders
 from tillstream.session import create_session
@@ -35,6 +40,7 @@ from tillstream.streaming.sinks import LiveTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+_LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 _LINE_STREAM_JOBS = {
     "alerts": start_spend_alerts,
     "best-sellers": live_totals.start_best_sellers,
@@ -42,6 +48,7 @@ _LINE_STREAM_JOBS = {
     "customer-totals": live_totals.start_customer_totals,
     "daily-distinct": live_totals.start_daily_distinct,
     "leaderboard": start_leaderboard,
+    "price-history": start_price_history,
     "sessions": start_sessions,
     "sliding-revenue": live_totals.start_sliding_revenue,
 }
@@ -72,7 +79,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Add new CSV day files to a typed table, and their bad lines to a quarantine."""
-    return start_csv_load(spark, options.input, options.output).finish()
+    return start_csv_load(spark, options.input, options.output, layout=_layout(options)).finish()
 
 
 def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -83,16 +90,21 @@ def _infer_schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _batch_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Write the purchase summary and the per-invoice reports of a folder of CSV day files."""
-    return run_batch_report(spark, options.input, options.output).summary
+    return run_batch_report(spark, options.input, options.output, layout=_layout(options)).summary
 
 
 def _purchase_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep each customer's spend per window current while CSV day files arrive."""
-    width = timedelta(minutes=options.window_minutes)
-    job = live_totals.start_purchase_stream(spark, options.input, options.output, width, _stream_settings(options))
+    width, settings = timedelta(minutes=options.window_minutes), _stream_settings(options)
+    job = live_totals.start_purchase_stream(spark, options.input, options.output, width, settings, _layout(options))
     return _watch(job, options, top_spenders)
 
 
+def _product_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep each product's sales current from CSV files whose layout is learned from their headers and values."""
+    return _watch(start_product_sales(spark, options.input, options.output, _stream_settings(options)), options)
+
+
 def _line_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a stream job over a folder in which Parquet files of typed invoice lines arrive."""
     settings = _stream_settings(options)
@@ -124,17 +136,36 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _attribute(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Join the impression and click streams, and append each impression with its clicks."""
-    job = start_attribution_job(
-        spark,
-        options.impressions,
-        options.clicks,
-        options.output,
-        within=timedelta(seconds=options.within_seconds),
-        keep_unclicked=not options.pairs_only,
-        screened=not options.unscreened,
-        settings=_stream_settings(options),
-    )
-    return _watch(job, options, lambda rows, count: rows.orderBy(IMPRESSIONS.time, IMPRESSIONS.key).limit(count))
+    folders = options.impressions, options.clicks, options.output
+    kind = {"keep_unclicked": not options.pairs_only, "screened": not options.unscreened}
+    return _watch(start_attribution_job(spark, *folders, **kind, **_join_options(options)), options, _earliest_rows)
+
+
+def _attribute_feed(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Derive impressions and clicks from one numbered stream, and append each impression with its clicks."""
+    columns = options.number_column, options.time_column
+    job = start_feed_attribution(spark, options.input, options.output, *columns, **_join_options(options))
+    return _watch(job, options, _earliest_rows)
+
+
+def _calibrate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Tell the seconds of lateness that would have covered 99 percent of each stored feed."""
+    impressions = read_parquet(spark, options.impressions, IMPRESSIONS.schema)
+    feeds = calibrate(impressions, read_parquet(spark, options.clicks, CLICKS.schema)).feeds()
+    return spark.range(1).select([F.lit(feed.lateness.total_seconds()).alias(f"{feed.name}s") for feed in feeds])
+
+
+def _join_options(options: argparse.Namespace) -> dict[str, Any]:
+    return {
+        "within": timedelta(seconds=options.within_seconds),
+        "allowances": Allowances(*(timedelta(seconds=seconds) for seconds in options.lateness_seconds)),
+        "salts": options.salts,
+        "settings": _stream_settings(options),
+    }
+
+
+def _layout(options: argparse.Namespace) -> CsvLayout:
+    return CsvLayout(tuple(options.headings.split(",")), options.by_header, _LINE_ENDS[options.line_end])
 
 
 def _stream_settings(options: argparse.Namespace) -> StreamSettings:
@@ -149,6 +180,10 @@ def _any_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.limit(count)
 
 
+def _earliest_rows(attributed: DataFrame, count: int) -> DataFrame:
+    return attributed.orderBy(IMPRESSIONS.time, IMPRESSIONS.key).limit(count)
+
+
 def _watch(
     job: LiveTable, options: argparse.Namespace, first_rows: Callable[[DataFrame, int], DataFrame] = _any_rows
 ) -> DataFrame:
@@ -182,13 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", _sql, "text")
     sql.add_argument("--table", nargs=2, action="append", required=True, metavar=("NAME", "PATH"))
 
-    add("load-csv", _load_csv, "input", "output")
+    load = add("load-csv", _load_csv, "input", "output")
     add("infer-schema", _infer_schema, "input", "output")
-    add("batch-report", _batch_report, "input", "output")
+    report = add("batch-report", _batch_report, "input", "output")
     add("merge-daily-spend", _merge_daily_spend, "input", "output")
 
     purchases = add("purchase-stream", _purchase_stream, "input", "output")
     purchases.add_argument("--window-minutes", type=int, default=60, help="width of a window (default: 60)")
+    products = add("product-sales", _product_sales, "input", "output")
     lines = add("line-stream", _line_stream, "input", "output")
     lines.add_argument("--job", choices=_LINE_STREAM_JOBS, required=True)
 
@@ -197,14 +233,40 @@ def _parser() -> argparse.ArgumentParser:
     attribute = add("attribute", _attribute, "impressions", "clicks", "output")
     attribute.add_argument("--pairs-only", action="store_true", help="leave out impressions without a click")
     attribute.add_argument("--unscreened", action="store_true", help="also try to match rows that were received late")
-
-    for command in (rebuild, attribute):
+    feed = add("attribute-feed", _attribute_feed, "input", "output")
+    feed.add_argument("--number-column", default="event_id", help="numbers the rows (default: %(default)s)")
+    feed.add_argument("--time-column", default="ts", help="holds their times (default: %(default)s)")
+    add("calibrate", _calibrate, "impressions", "clicks")
+
+    for command in (load, report, purchases):
+        _add_layout_options(command)
+    for command in (rebuild, attribute, feed):
         command.add_argument("--within-seconds", type=float, default=60, help="how long a click may take (default: 60)")
-    for command in (purchases, lines, screen, attribute):
+    for command in (attribute, feed):
+        _add_join_options(command)
+    for command in (purchases, products, lines, screen, attribute, feed):
         _add_stream_options(command)
     return parser
 
 
+def _add_layout_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--by-header", action="store_true", help="find the columns by name, with any line end")
+    parser.add_argument("--headings", default=",".join(INVOICE_CSV_HEADER), help="their names (default: %(default)s)")
+    parser.add_argument("--line-end", choices=_LINE_ENDS, default="lf", help="without --by-header (default: lf)")
+
+
+def _add_join_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--lateness-seconds",
+        type=float,
+        nargs=2,
+        default=[lateness.total_seconds() for lateness in USUAL_ALLOWANCES],
+        metavar=("IMPRESSIONS", "CLICKS"),
+        help="how late each feed's rows may be (default: 10 20)",
+    )
+    parser.add_argument("--salts", type=int, default=SALTS, help="tasks per ad and minute (default: %(default)s)")
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--files-per-delivery", type=int, default=1, help="0 takes all new files (default: 1)")
     parser.add_argument("--follow", type=float, metavar="SECONDS", help="never stop; look for new files this often")

@@ -19,6 +19,12 @@ SCIENTIFIC_TEXT = DECIMAL_TEXT + r"(?:[eE][+-]?[0-9]++)?"
 TIME_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _TEXT_OF_TYPE = {"int": INTEGER_TEXT, "bigint": INTEGER_TEXT, "double": DECIMAL_TEXT, "timestamp_ntz": TIME_TEXT}
+# Other tools also write exponents, fractions of seconds, and whole numbers that end in ".0".
+_LOOSE_TEXT_OF_TYPE = {
+    **dict.fromkeys(("int", "bigint"), INTEGER_TEXT + r"(?:\.0++)?"),
+    "double": SCIENTIFIC_TEXT,
+    "timestamp_ntz": TIME_TEXT.replace(" ", "[ T]") + r"(?:\.[0-9]{1,6})?",
+}
 
 
 def split_fields(line: Column, count: int) -> Column:
@@ -34,10 +40,25 @@ def split_fields(line: Column, count: int) -> Column:
     )
 
 
-def read_as(text: Column, type_name: str, pattern: str | None = None) -> Column:
-    """The value that ``text`` spells, or null. ``pattern`` replaces the usual spelling of the type."""
+def all_fields(line: Column) -> Column:
+    """The unquoted fields of a line, however many; none if any is not well-formed."""
+    closed = F.concat(line, F.lit(","))
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.transform(F.regexp_extract_all(closed, F.lit(f"({_FIELD}),"), 1), unquote)
+    is_well_formed = closed.rlike(rf"\A(?:{_FIELD},)*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_formed, fields).otherwise(F.array())
+
+
+def read_as(text: Column, type_name: str, loose: bool = False) -> Column:
+    """The value that ``text`` spells, or null. ``loose`` admits further spellings that leave no doubt."""
     if type_name == "string":
         return text
-    if pattern is None and type_name not in _TEXT_OF_TYPE:
+    if type_name not in _TEXT_OF_TYPE:
         raise ValueError(f"no CSV spelling is known for {type_name}; use string or one of {sorted(_TEXT_OF_TYPE)}")
-    return F.when(text.rlike(rf"\A{pattern or _TEXT_OF_TYPE[type_name]}\z"), text.try_cast(type_name))
+    pattern = (_LOOSE_TEXT_OF_TYPE if loose else _TEXT_OF_TYPE)[type_name]
+    digits = F.substring_index(text, ".", 1) if loose and type_name in ("int", "bigint") else text
+    return F.when(text.rlike(rf"\A{pattern}\z"), digits.try_cast(type_name))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.filters import drop_incomplete
 from tillstream.retail import summaries
-from tillstream.retail.csv_load import RETAIL_TABLE, read_parsed_lines
+from tillstream.retail.csv_load import RETAIL_TABLE, SHOP_LAYOUT, CsvLayout
 from tillstream.retail.estimates import stock_code_estimates
 from tillstream.session import side_by_side
 from tillstream.sources import csv_files
@@ -31,12 +31,14 @@ class BatchReport:
         return self.tables["purchase_summary"]
 
 
-def run_batch_report(spark: SparkSession, input_folder: str, output_folder: str, rsd_percent: int = 2) -> BatchReport:
+def run_batch_report(
+    spark: SparkSession, input_folder: str, output_folder: str, rsd_percent: int = 2, layout: CsvLayout = SHOP_LAYOUT
+) -> BatchReport:
     """Parse the day files once, offer their valid lines to SQL as ``retail_table``, and store each report.
 
     A later run replaces the reports.
     """
-    parsed = materialize(read_parsed_lines(spark, input_folder), "parsed")
+    parsed = materialize(csv_files.without_valid_text(layout.parse(layout.lines(spark.read, input_folder))), "parsed")
     lines = csv_files.valid_rows(parsed)
     lines.createOrReplaceTempView(RETAIL_TABLE)
 

@@ -36,13 +36,18 @@ def stream_day_files(spark: SparkSession, path: str, files_per_delivery: int | N
 
 
 def _inferred_schema(spark: SparkSession, path: str) -> StructType:
-    """With no file yet to infer from, the files to come are taken to look like our own export."""
+    """With no file yet to infer from, the files to come are taken to look like our own export.
+
+    Codes, names and invoice numbers stay text, however much they look like numbers.
+    """
+    texts = {name.lower() for name, field in zip(INVOICE_CSV_HEADER, INVOICE_LINE) if field.dataType == StringType()}
     try:
-        return csv_files.read_csv(spark, path).schema
+        inferred = csv_files.read_csv(spark, path).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return StructType([StructField(name, field.dataType) for name, field in zip(INVOICE_CSV_HEADER, INVOICE_LINE)])
+    return StructType([StructField(its.name, StringType()) if its.name.lower() in texts else its for its in inferred])
 
 
 def _as_invoice_lines(inferred: DataFrame) -> DataFrame:

@@ -1,47 +1,106 @@
-"""The nightly load of the shops' CSV exports into one typed table."""
+"""Reading the shops' CSV exports as invoice lines, and their nightly load into one typed table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from tillstream.sources import csv_files
-from tillstream.sources.result_tables import AppendTable
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from tillstream.functions.money import is_too_costly
+from tillstream.sources import csv_files, csv_headers
+from tillstream.sources.file_streams import stream_reader
+from tillstream.sources.result_tables import AppendTable, ResultTable
 from tillstream.sources.schemas import INVOICE_CSV_HEADER, INVOICE_LINE
 from tillstream.streaming.settings import StreamSettings
 from tillstream.streaming.sinks import LiveTable, cached, for_each_delivery
 
 RETAIL_TABLE = "retail_table"
 QUARANTINE = "quarantine"
+TOO_COSTLY = "cost too large"
 
 _ALL_NEW_FILES = StreamSettings(files_per_delivery=None)
+_LOADED_LINE = StructType([*StructType().add("file_name", "string"), *INVOICE_LINE])
+_REJECTED_LINE = StructType().add("file_name", "string").add("raw_line", "string").add("problem", "string")
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """How day files hold the seven columns of an invoice line. The default is the shops' own export.
+
+    Attributes:
+        headings: what the files call the columns, in the order of ``INVOICE_LINE``.
+        by_header: find the headings in each file's header, in any order and case and among others, and take
+            any line end, exponents and fractions of seconds. Otherwise a line has just these fields, in order.
+        line_end: what ends a line if the files are not read by header.
+    """
 
+    headings: tuple[str, ...] = INVOICE_CSV_HEADER
+    by_header: bool = False
+    line_end: str = "\n"
 
-def read_parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder of day files as ``csv_files.parse_lines`` gives them: typed, or with their fault."""
-    return csv_files.parse_lines(csv_files.read_lines(spark, folder, INVOICE_CSV_HEADER), INVOICE_LINE)
+    def __post_init__(self) -> None:
+        if len(self.headings) != len(INVOICE_LINE):
+            raise ValueError(f"give one heading for each of {INVOICE_LINE.names}")
 
+    def lines(self, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+        """The text lines of a folder or glob, as a table or a stream."""
+        if self.by_header:
+            return csv_headers.text_lines(reader, folder)
+        return csv_files.data_lines(reader, folder, self.headings, self.line_end)
 
-def stream_parsed_lines(spark: SparkSession, folder: str, files_per_delivery: int | None = 1) -> DataFrame:
-    """The same lines, under the same schema, as a stream."""
-    text = csv_files.stream_lines(spark, folder, INVOICE_CSV_HEADER, files_per_delivery)
-    return csv_files.parse_lines(text, INVOICE_LINE)
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The ``lines`` of whole files as ``csv_files.parse_lines`` gives them: typed, or with their fault."""
+        if self.by_header:
+            texts = dict(zip(csv_files.text_columns(INVOICE_LINE), self.headings))
+            fields = csv_headers.split_by_header(lines, csv_headers.headers(lines, self.headings), texts)
+            parsed = csv_files.type_fields(fields, INVOICE_LINE, loose=True)
+        else:
+            parsed = csv_files.parse_lines(lines, INVOICE_LINE)
+        return csv_files.reject(parsed, is_too_costly(), TOO_COSTLY)
+
+
+SHOP_LAYOUT = CsvLayout()
 
 
 def start_csv_load(
-    spark: SparkSession, input_folder: str, output_folder: str, settings: StreamSettings = _ALL_NEW_FILES
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    settings: StreamSettings = _ALL_NEW_FILES,
+    layout: CsvLayout = SHOP_LAYOUT,
 ) -> LiveTable:
     """Append the valid lines of new day files to ``retail_table``, and the others to ``quarantine``.
 
     Both are folders in ``output_folder``, and SQL can query the first by its name. The job remembers
     the files that it has read, so running it again adds only those that have come since.
     """
-    parsed = stream_parsed_lines(spark, input_folder, settings.files_per_delivery)
-    table = AppendTable(spark, f"{output_folder}/{RETAIL_TABLE}", csv_files.valid_rows(parsed).schema, RETAIL_TABLE)
-    quarantine = AppendTable(spark, f"{output_folder}/{QUARANTINE}", csv_files.rejected_lines(parsed).schema)
+    lines = layout.lines(stream_reader(spark, settings.files_per_delivery), input_folder)
+    table = AppendTable(spark, f"{output_folder}/{RETAIL_TABLE}", _LOADED_LINE, RETAIL_TABLE)
+    return for_each_parsed_delivery(lines, layout.parse, f"{output_folder}/{QUARANTINE}", table, table.append, settings)
+
+
+def for_each_parsed_delivery(
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    quarantine_path: str,
+    table: ResultTable,
+    write: Callable[[DataFrame, int], None],
+    settings: StreamSettings,
+) -> LiveTable:
+    """Like ``for_each_delivery`` with the valid rows of some text. The other lines are kept, counted and logged."""
+    quarantine = AppendTable(lines.sparkSession, quarantine_path, _REJECTED_LINE)
 
-    def write(lines: DataFrame, delivery: int) -> None:
-        with cached(lines):
-            quarantine.append(csv_files.rejected_lines(lines), delivery)
-            table.append(csv_files.valid_rows(lines), delivery)
+    def sort_out(delivered: DataFrame, delivery: int) -> None:
+        with cached(csv_files.without_valid_text(parse(delivered))) as parsed:
+            quarantine.append(csv_files.rejected_lines(parsed), delivery)
+            if rejected := quarantine.read_delivery(delivery).count():
+                _log.warning("%d lines of delivery %d were rejected; see %s", rejected, delivery, quarantine.path)
+            write(csv_files.valid_rows(parsed), delivery)
 
-    return for_each_delivery(parsed, table, write, settings)
+    return for_each_delivery(lines, table, sort_out, settings)

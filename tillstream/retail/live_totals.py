@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.aggregates import last_by
 from tillstream.retail import estimates
-from tillstream.retail.csv_load import stream_parsed_lines
+from tillstream.retail.csv_load import QUARANTINE, SHOP_LAYOUT, CsvLayout, for_each_parsed_delivery
 from tillstream.retail.spend import SPEND_COLUMNS, WINDOW_KEYS, daily_takings, spend_per_window, totals
-from tillstream.sources import csv_files
+from tillstream.sources.file_streams import stream_reader
 from tillstream.sources.result_tables import VersionedTable, store_result
-from tillstream.sources.schemas import require_columns
+from tillstream.sources.schemas import INVOICE_LINE, no_rows, require_columns
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
 from tillstream.streaming.sinks import (
     LiveTable,
@@ -38,13 +38,24 @@ def start_purchase_stream(
     output_folder: str,
     width: timedelta = clock.HOUR,
     settings: StreamSettings = DEFAULT_SETTINGS,
+    layout: CsvLayout = SHOP_LAYOUT,
 ) -> LiveTable:
     """Follow a folder of CSV day files, keeping each customer's spend per window in ``purchase_stream``.
 
-    Lines that the batch load would reject are left out.
+    Lines that the batch load would reject go to ``purchase_stream_quarantine``. The stored table is the
+    only state: a delivery adds its totals to those of the days that it touches.
     """
-    lines = csv_files.valid_rows(stream_parsed_lines(spark, input_folder, settings.files_per_delivery))
-    return start_spend_totals(lines, f"{output_folder}/{PURCHASE_STREAM}", width, PURCHASE_STREAM, settings)
+    path = f"{output_folder}/{PURCHASE_STREAM}"
+    pin_parameters(spark, path, width=width)
+    schema = spend_per_window(no_rows(spark, INVOICE_LINE), width).schema
+    table = VersionedTable(spark, path, schema, WINDOW_KEYS, PURCHASE_STREAM)
+    combine = {"window_end": F.max, "line_count": F.sum, "total_cost": F.try_sum}
+
+    def add(rows: DataFrame, delivery: int) -> None:
+        table.merge(spend_per_window(rows, width), delivery, combine)
+
+    lines = layout.lines(stream_reader(spark, settings.files_per_delivery), input_folder)
+    return for_each_parsed_delivery(lines, layout.parse, f"{path}_{QUARANTINE}", table, add, settings)
 
 
 def start_spend_totals(
@@ -120,7 +131,7 @@ def sliding_revenue(lines: DataFrame, width: timedelta = clock.HOUR, slide: time
         raise ValueError(f"the width {width} must be a multiple of the slide {slide}")
     panes = lines.groupBy(clock.window_start("invoice_date", slide).alias("pane")).agg(*totals())
     windows = panes.groupBy(clock.window("pane", width, slide)).agg(
-        F.sum("line_count").alias("line_count"), F.sum("total_cost").alias("total_cost")
+        F.sum("line_count").alias("line_count"), F.try_sum("total_cost").alias("total_cost")
     )
     return windows.select(*clock.window_bounds(), "line_count", "total_cost")
 
@@ -139,7 +150,7 @@ def start_sliding_revenue(
     table = VersionedTable(lines.sparkSession, path, schema, ["window_start", "window_end"], name)
 
     def add(rows: DataFrame, delivery: int) -> None:
-        table.merge(sliding_revenue(rows, width, slide), delivery, {"line_count": F.sum, "total_cost": F.sum})
+        table.merge(sliding_revenue(rows, width, slide), delivery, {"line_count": F.sum, "total_cost": F.try_sum})
 
     return for_each_delivery(lines.select("invoice_date", "quantity", "unit_price"), table, add, settings)
 

@@ -6,7 +6,7 @@ line as text, for ``parse_lines`` to accept or reject whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,10 @@ from tillstream.functions.csv_fields import read_as, split_fields
 from tillstream.session import task_width
 from tillstream.sources.file_streams import stream_reader
 
+MALFORMED = "wrong field count or broken quoting"
+# What a parsed line holds beside its values.
+LINE_COLUMNS = ("file_name", "raw_line", "problem")
+
 _RFC_4180 = {"header": True, "escape": '"', "timeZone": "UTC"}
 _AS_STORED = {
     "ignoreLeadingWhiteSpace": False,
@@ -26,7 +30,7 @@ _AS_STORED = {
 
 # With a separator and a quote that no line can hold, the CSV reader yields whole lines. Unlike the
 # text reader it knows which line is a file's header, also when the file is split over tasks.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "recursiveFileLookup": True}
+_WHOLE_LINES = {"header": True, "sep": "\n", "quote": "\n", "recursiveFileLookup": True}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -39,9 +43,9 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType, files_per_del
     return stream_reader(spark, files_per_delivery).options(**_RFC_4180).csv(path, schema=schema)
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), line_end: str = "\n") -> None:
     """Write files that ``read_csv`` reads back, into a folder that must not exist yet."""
-    rows.write.partitionBy(*partition_by).options(**_RFC_4180, **_AS_STORED).csv(folder)
+    rows.write.partitionBy(*partition_by).options(**_RFC_4180, **_AS_STORED).csv(folder, lineSep=line_end)
 
 
 def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataFrame:
@@ -49,23 +53,19 @@ def read_lines(spark: SparkSession, folder: str, header: Sequence[str]) -> DataF
 
     Only a line feed ends a line. Spark logs a warning for each file that does not begin with ``header``.
     """
-    return _lines(spark.read, folder, header)
+    return data_lines(spark.read, folder, header)
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, header: Sequence[str], files_per_delivery: int | None = 1
+def data_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, header: Sequence[str], line_end: str = "\n"
 ) -> DataFrame:
-    """The rows of ``read_lines`` as a stream."""
-    return _lines(stream_reader(spark, files_per_delivery), folder, header)
-
-
-def _lines(reader: DataFrameReader | DataStreamReader, folder: str, header: Sequence[str]) -> DataFrame:
+    """The rows of ``read_lines`` as a table or as a stream, with any one line end."""
     one_column = StructType().add(",".join(header), StringType())
-    lines = reader.options(**_WHOLE_LINES).schema(one_column).csv(folder)
-    return lines.select(_file_name(), "*").toDF("file_name", "raw_line")
+    lines = reader.options(**_WHOLE_LINES).schema(one_column).csv(folder, lineSep=line_end)
+    return lines.select(file_name(), "*").toDF("file_name", "raw_line")
 
 
-def _file_name() -> Column:
+def file_name() -> Column:
     """The name of the file being read or, for a part made by ``restore_files``, of the file it belongs to."""
 
     def unescape(text: Column) -> Column:
@@ -78,25 +78,46 @@ def _file_name() -> Column:
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add a text column per name, and ``well_formed``: whether ``raw_line`` has just these fields."""
+    """Add a text column per name, and a ``problem`` unless ``raw_line`` has just these fields."""
     # A generator keeps the optimizer from repeating the split inside every later filter and column.
     split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line"), len(names)))))
     texts = [F.nullif(F.get("_fields", position), F.lit("")).alias(name) for position, name in enumerate(names)]
-    return split.select(*lines.columns, (F.size("_fields") == len(names)).alias("well_formed"), *texts)
+    return split.select(*lines.columns, F.when(F.size("_fields") != len(names), MALFORMED).alias("problem"), *texts)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema``, and ``problem``: null for a valid line, else its first fault.
 
-    Nothing is trimmed, and an empty field is a valid null. Only faulty lines keep their ``raw_line``.
+    Nothing is trimmed, and an empty field is a valid null.
     """
-    texts = {name: f"_text_of_{name}" for name in schema.names}
-    values = [read_as(F.col(texts[field.name]), field.dataType.simpleString()).alias(field.name) for field in schema]
-    typed = split_lines(lines, list(texts.values())).select("*", F.inline(F.array(F.struct(values))))
-    problem = F.when(~F.col("well_formed"), "wrong field count or broken quoting")
-    for name, text in texts.items():
-        problem = problem.when(F.col(text).isNotNull() & F.col(name).isNull(), f"unreadable {name}")
-    parsed = typed.select(*lines.columns, *schema.names, problem.alias("problem"))
+    return type_fields(split_lines(lines, text_columns(schema)), schema)
+
+
+def text_columns(schema: StructType) -> list[str]:
+    """The names under which ``type_fields`` expects the text of each field."""
+    return [f"_text_{position}" for position in range(len(schema))]
+
+
+def type_fields(split: DataFrame, schema: StructType, loose: bool = False, optional: Collection[str] = ()) -> DataFrame:
+    """Turn split lines into parsed ones. An unreadable value is a fault, except in an ``optional`` column."""
+    texts = text_columns(schema)
+    values = [read_as(F.col(text), to.dataType.simpleString(), loose).alias(to.name) for text, to in zip(texts, schema)]
+    typed = split.withColumn("_values", F.explode(F.array(F.struct(values))))
+    faults = [
+        F.when(F.col(text).isNotNull() & F.col("_values")[name].isNull(), f"unreadable {name}")
+        for text, name in zip(texts, schema.names)
+        if name not in optional
+    ]
+    return typed.select("file_name", "raw_line", "_values.*", F.coalesce("problem", *faults).alias("problem"))
+
+
+def reject(parsed: DataFrame, condition: Column, problem: str) -> DataFrame:
+    """Give a fault to the valid lines that meet a condition."""
+    return parsed.withColumn("problem", F.coalesce("problem", F.when(condition, problem)))
+
+
+def without_valid_text(parsed: DataFrame) -> DataFrame:
+    """Keep the ``raw_line`` of faulty lines only, before parsed lines are stored."""
     return parsed.withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
 
 
@@ -107,7 +128,7 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, with their file, text and fault."""
-    return parsed.where(F.col("problem").isNotNull()).select("file_name", "raw_line", "problem")
+    return parsed.where(F.col("problem").isNotNull()).select(*LINE_COLUMNS)
 
 
 def restore_files(archive: DataFrame, folder: str, header: Sequence[str], lines_per_part: int = 250_000) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from tillstream.functions.csv_fields import SCIENTIFIC_TEXT, read_as
+from tillstream.functions.csv_fields import read_as
 from tillstream.sources.csv_files import split_lines
 from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import store_result
@@ -26,24 +26,25 @@ _BIT = {name: 1 << position for position, name in enumerate(_TYPES)}
 
 
 def run_inference(lines: DataFrame, names: Sequence[str], output_folder: str) -> DataFrame:
-    """Store the result of ``infer_types`` as ``column_types``, and save the overall schema beside it."""
-    types = store_result(infer_types(lines, names), f"{output_folder}/column_types")
+    """Store the ``column_types`` of lines with ``file_name`` and ``raw_line``, and save the overall schema."""
+    types = store_result(infer_types(split_lines(lines, names), names), f"{output_folder}/column_types")
     save_schema(lines.sparkSession, overall_schema(types, names), output_folder)
     return types
 
 
-def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def infer_types(split: DataFrame, names: Sequence[str], loose: bool = False) -> DataFrame:
     """The most preferred type that fits all values of each column, per file and, under a null name, overall.
 
-    ``lines`` holds ``file_name`` and ``raw_line``. Lines without the right fields and empty values have no say.
+    ``split`` holds lines with a text column per name. Those with a ``problem`` and empty values have no say.
+    With ``loose``, times may have fractions of seconds.
     """
-    fields = split_lines(lines, names).where("well_formed")
+    fields = split.where(F.col("problem").isNull())
     per_file = (
         fields.groupBy("file_name")
-        .agg(F.array([_evidence(name) for name in names]).alias("columns"))
+        .agg(F.array([_evidence(name, loose) for name in names]).alias("columns"))
         .select("file_name", F.inline("columns"))
     )
-    no_evidence = lines.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    no_evidence = split.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("column_name"))
     scopes = per_file.withColumn("file_name", F.explode(F.array("file_name", F.lit(None))))
     fits = F.bit_and("fits")
     preferred = [F.when(fits.bitwiseAND(bit) != 0, name) for name, bit in _BIT.items()]
@@ -57,14 +58,14 @@ def infer_types(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _evidence(name: str) -> Column:
+def _evidence(name: str, loose: bool) -> Column:
     """A column's count of values, and one bit for each type besides string that fits them all."""
     text = F.col(name)
     fits = (
         F.when(read_as(text, "int").isNotNull(), _BIT["int"] | _BIT["bigint"] | _BIT["double"])
         .when(read_as(text, "bigint").isNotNull(), _BIT["bigint"] | _BIT["double"])
-        .when(read_as(text, "double", SCIENTIFIC_TEXT).isNotNull(), _BIT["double"])
-        .when(read_as(text, "timestamp_ntz").isNotNull(), _BIT["timestamp"])
+        .when(read_as(text, "double", loose=True).isNotNull(), _BIT["double"])
+        .when(read_as(text, "timestamp_ntz", loose).isNotNull(), _BIT["timestamp"])
         .when(text.isNotNull(), 0)
     )
     filled = F.count(text).alias("filled_count")
