@@ -5,11 +5,12 @@ from itertools import combinations, pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.making import frame
 from tillstream.operators.components import connected_components
-from tillstream.operators.cooccurrence import frequent_pairs
+from tillstream.operators.cooccurrence import frequent_pairs, tiles
 from tillstream.operators.itemsets import frequent_itemsets
 
 
@@ -23,7 +24,7 @@ def members(spark, baskets):
     return frame(spark, rows, "basket int, item int")
 
 
-# Blocks of 2 make more baskets large than a mask has bits, blocks of 11 only a few, and blocks of 256 none.
+# Blocks of 2 make most baskets large, blocks of 11 only a few, and blocks of 256 none.
 @pytest.mark.parametrize(("min_shared", "block_size"), [(1, 2), (3, 2), (3, 11), (3, 256)])
 def test_pairs_are_exact_however_large_baskets_are_handled(spark, min_shared, block_size):
     baskets = [*random_baskets(120, items=45, largest=12), list(range(50))]
@@ -40,6 +41,22 @@ def test_a_giant_basket_is_counted_without_forming_its_pairs(spark):
     assert_rows(frequent_pairs(rows, min_shared=3), [(5, 6, 3, 5, 5)])
 
 
+def test_a_hundred_giant_baskets_cost_no_more_than_their_rows(spark):
+    # Each item lies in two giant baskets and a small one. Their pairs would be five billion.
+    giants = "array(id % 50, 50 + id div 10000, 100 + id)"
+    items = spark.range(500_000).selectExpr(f"explode({giants}) AS basket", "id AS item")
+    rows = items.union(frame(spark, [(-1, 5), (-1, 55), (-1, 6)], "basket long, item long"))
+    assert_rows(frequent_pairs(rows, min_shared=3), [(5, 55, 3, 4, 4)])
+    assert_rows(frequent_itemsets(rows, min_baskets=3), [([5, 55], 3)])
+
+
+def test_the_tiles_of_one_basket_are_spread_over_all_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    basket = spark.range(10_000).selectExpr("0 AS basket", "id", "10000 AS size")
+    per_task = [row["count"] for row in tiles(basket, 250).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40 * 41 / 2 and max(per_task) < 2 * sum(per_task) / 16
+
+
 def test_frequent_sets_of_every_size(spark):
     baskets = random_baskets(40, items=9, largest=7)
     held = Counter(items for basket in baskets for size in range(2, 8) for items in combinations(basket, size))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_summary
-from tillstream.sources.folders import materialize
+from tillstream.sources.folders import materialize_and_free
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are linked to no other do not appear.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct(), "components")
+    edges = materialize_and_free(edges.where(F.col("high") != F.col("low")).distinct(), "components")
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = materialize_and_free(_small_star(_large_star(edges)), "components")
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 

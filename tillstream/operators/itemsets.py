@@ -15,27 +15,18 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.aggregates import count_by
 from tillstream.operators.cooccurrence import frequent_pairs
-from tillstream.operators.joins import join_summary
-from tillstream.session import task_width
 from tillstream.sources.folders import materialize
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of two or more ``items``, in ascending order, with the ``baskets`` that hold it, if enough do.
 
-    ``members`` holds distinct, non-null ``(basket, item)`` rows. Rare items are removed first, so a tail
-    is never longer than the number of rows over ``min_baskets``, however large its basket is.
+    ``members`` holds distinct, non-null ``(basket, item)`` rows. A tail holds only frequent partners of its
+    set, so its length does not depend on the size of its basket.
     """
-    common = count_by(members, ["item"]).where(F.col("count") >= min_baskets)
-    members = materialize(join_summary(members, common, ["item"], "left_semi"), "common-items")
-    contents = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    no_items = F.slice("tail", 1, 0)
-    tails = _branch(contents.select(no_items.alias("prefix"), "tail").repartition(task_width(members.sparkSession)))
-
-    found = frequent_pairs(members, min_baskets).select(
-        F.array("item_a").alias("prefix"), F.col("item_b").alias("item"), F.col("shared").alias("baskets")
-    )
-    levels = [_store_by_prefix(found)]
+    pairs = materialize(frequent_pairs(members, min_baskets), "pairs")
+    found = pairs.select(F.array("item_a"), "item_b", "shared").toDF("prefix", "item", "baskets")
+    levels, tails = [_store_by_prefix(found)], _first_tails(members, pairs)
     # A longer set needs two frequent sets that differ only in their last item.
     while not (forks := levels[-1].where(F.size("extensions") > 1)).isEmpty():
         useful = F.array_intersect("tail", F.col("extensions.item"))
@@ -47,6 +38,14 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     return extended.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
 
 
+def _first_tails(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each item of each basket, its later frequent partners there. No step gathers a whole basket."""
+    offers = members.toDF("basket", "item_a").join(pairs.select("item_a", "item_b"), "item_a")
+    present = offers.join(members.toDF("basket", "item_b"), ["basket", "item_b"], "left_semi")
+    tails = present.groupBy("basket", "item_a").agg(F.sort_array(F.collect_list("item_b")).alias("tail"))
+    return tails.where(F.size("tail") > 1).select(F.array("item_a").alias("prefix"), "tail")
+
+
 def _store_by_prefix(found: DataFrame) -> DataFrame:
     grouped = found.groupBy("prefix").agg(F.collect_list(F.struct("item", "baskets")).alias("extensions"))
     return materialize(grouped, "itemsets")
