@@ -1,8 +1,8 @@
 """Next week's units per product.
 
 Weekly units are dominated by a few bulk orders and typing errors. The forecast therefore multiplies two
-steadier numbers: the product's lines per week, with older weeks fading, and its mean units per line,
-with the very largest lines trimmed. How fast weeks fade is chosen by forecasting the last known week.
+steadier numbers, both the product's own: its lines per week, with older weeks fading, and its typical
+units per line. How fast weeks fade is chosen by forecasting the last known week.
 """
 
 from __future__ import annotations
@@ -14,47 +14,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
-from tillstream.operators.aggregates import count_by
 from tillstream.retail.summaries import purchases_before
 from tillstream.sources.folders import materialize
 
-_TRIM_QUANTILE = 0.99
-# Absolute error is least at the median, which for lumpy demand lies about this many lines below the mean.
+# Sums are taken in whole millionths, which makes them independent of the order of the rows.
+_MILLION = 1e6
+# Absolute error is least at the median. For orders that come at random, that lies so many lines below the mean.
 _MEDIAN_SHORTFALL = 1 / 3
 
 
 def forecast_demand(lines: DataFrame, start: date, fades: Sequence[float] = (1.0, 0.85, 0.7, 0.5)) -> DataFrame:
     """Each product's units in the seven days before ``start``, and the forecast for the seven days from it on."""
     weeks_ago = F.floor((F.datediff(F.lit(start), clock.day_of("invoice_date")) - 1) / 7)
-    sold = purchases_before(lines, start).dropna(subset=["stock_code"]).withColumn("week", weeks_ago)
-    sales = materialize(count_by(sold, ["stock_code", "week", "quantity"], "lines"), "sales")
-
-    # On a scale of quarter octaves there are so few sizes that their exact quantile is cheap.
-    trim_step = F.percentile(F.ceil(4 * F.log2("quantity")), _TRIM_QUANTILE, F.col("lines"))
-    oldest_week, trim = sales.agg(F.zeroifnull(F.max("week")), F.ceil(F.pow(2, trim_step / 4))).first()
-    fade = _best_fade(sales, fades, oldest_week, trim) if oldest_week > 0 else fades[0]
-    return sales.groupBy("stock_code").agg(
-        _last_week_units().alias("last_week_units"), _forecast(0, oldest_week, fade, trim).alias("forecast_units")
+    sold = purchases_before(lines, start).dropna(subset=["stock_code"])
+    weeks = sold.groupBy("stock_code", weeks_ago.alias("week")).agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum(F.rint(F.cbrt("quantity") * _MILLION).cast("long")).alias("roots"),
+    )
+    weeks = materialize(weeks, "sales")
+    oldest_week = weeks.agg(F.zeroifnull(F.max("week"))).first()[0]
+    fade = _best_fade(weeks, fades, oldest_week) if oldest_week > 0 else fades[0]
+    return weeks.groupBy("stock_code").agg(
+        _last_week_units().alias("last_week_units"), _forecast(0, oldest_week, fade).alias("forecast_units")
     )
 
 
-def _best_fade(sales: DataFrame, fades: Sequence[float], oldest_week: int, trim: int) -> float:
+def _best_fade(weeks: DataFrame, fades: Sequence[float], oldest_week: int) -> float:
     """The fade with which the older weeks would have forecast the last one best."""
-    misses = [F.abs(_forecast(1, oldest_week, fade, trim) - _last_week_units()) for fade in fades]
-    products = sales.groupBy("stock_code").agg(F.array(misses).cast("array<decimal(28,4)>").alias("misses"))
+    misses = [F.abs(_forecast(1, oldest_week, fade) - _last_week_units()) for fade in fades]
+    products = weeks.groupBy("stock_code").agg(F.array(misses).cast("array<decimal(28,4)>").alias("misses"))
     errors = products.agg(*[F.sum(F.col("misses")[position]) for position in range(len(fades))]).first()
     return fades[errors.index(min(errors))]
 
 
 def _last_week_units() -> Column:
-    return F.sum(F.when(F.col("week") == 0, F.col("quantity") * F.col("lines")).otherwise(0))
+    return F.sum(F.when(F.col("week") == 0, F.col("units")).otherwise(0))
 
 
-def _forecast(newest_week: int, oldest_week: int, fade: float, trim: int | None) -> Column:
+def _forecast(newest_week: int, oldest_week: int, fade: float) -> Column:
     """The aggregate that forecasts the week after ``newest_week``, from that week and the older ones."""
-    lines = F.when(F.col("week") >= newest_week, F.col("lines"))
-    # Weights in whole millionths make the sum independent of the order of the rows.
-    weight = (F.pow(F.lit(fade), F.col("week") - newest_week) * 1e6).cast("long")
-    rate = F.sum(lines * weight) / 1e6 / sum(fade**age for age in range(oldest_week - newest_week + 1))
-    size = F.sum(lines * F.least("quantity", F.lit(trim))) / F.sum(lines)
-    return F.greatest((rate - _MEDIAN_SHORTFALL) * size, F.lit(0.0))
+    is_known, known_weeks = F.col("week") >= newest_week, oldest_week - newest_week + 1
+    lines = F.when(is_known, F.col("lines").cast("decimal(19,0)"))
+    weight = (F.pow(F.lit(fade), F.col("week") - newest_week) * _MILLION).cast("long")
+    count, squares, faded = (F.sum(lines * factor).cast("double") for factor in (1, lines, weight))
+    rate = faded / _MILLION / sum(fade**age for age in range(known_weeks))
+    # Variance over mean is 1 for random orders, and 0 for steady ones, whose median is their mean.
+    randomness = F.least(squares / count - count / known_weeks, F.lit(1.0))
+    # A mean of cube roots follows what the product usually sells, and hardly a single huge line.
+    size = F.pow(F.sum(F.when(is_known, F.col("roots"))) / _MILLION / count, 3)
+    return F.greatest((rate - _MEDIAN_SHORTFALL * randomness) * size, F.lit(0.0))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 from functools import reduce
 
@@ -14,30 +15,32 @@ from tillstream.retail.spend import invoice_day
 from tillstream.retail.summaries import purchases_before
 from tillstream.sources.folders import materialize
 
-# The spans begin a week apart. With only one, a single quiet week would shift every probability.
-_TRAINING_SPANS = 3
-_MIN_EXAMPLES_PER_OUTCOME = 5
+_log = logging.getLogger(__name__)
 
 
-def repeat_purchase_probability(lines: DataFrame, start: date, horizon_days: int = 14) -> DataFrame:
+def repeat_purchase_probability(
+    lines: DataFrame, start: date, horizon_days: int = 14, training_spans: int = 3
+) -> DataFrame:
     """Each earlier customer's chance of a purchase in the days from ``start`` on.
 
-    A logistic regression learns from the last few spans of that length before ``start``: what was known
-    of each customer when a span began, against whether they bought in it. Where the history is too
-    short for that, purchases are taken to go on at each customer's own rate.
+    A logistic regression learns from the last ``training_spans`` spans of that length before ``start``:
+    what was known of each customer when a span began, against whether they bought in it. The spans begin
+    a week apart; with only one, a single quiet week would shift every probability. If they do not show
+    both outcomes, no fit is possible, and purchases are taken to go on at each customer's own rate.
     """
     purchases = purchases_before(lines, start).dropna(subset=["customer_id"])
     days = materialize(purchases.select("customer_id", invoice_day()).distinct(), "purchase-days")
-    beginnings = [start - timedelta(days=horizon_days, weeks=back) for back in range(_TRAINING_SPANS)]
+    beginnings = [start - timedelta(days=horizon_days, weeks=back) for back in range(training_spans)]
     spans = [_profiles(days, beginning, horizon_days) for beginning in beginnings]
     examples = materialize(reduce(DataFrame.unionByName, spans), "examples")
     customers = _profiles(days, start, horizon_days)
 
     outcomes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    if min(outcomes) >= _MIN_EXAMPLES_PER_OUTCOME:
+    if all(outcomes):
         scored = LogisticRegression(regParam=0.01, tol=1e-5).fit(examples).transform(customers)
         probability = vector_to_array("probability")[1]
     else:
+        _log.warning("the history before %s lacks buyers or non-buyers; using each customer's own rate", start)
         scored, probability = customers, -F.expm1(-horizon_days * F.col("daily_rate"))
     rounded = F.round(probability, 6).alias("probability")
     return scored.select("customer_id", "last_purchase_day", "purchase_days", rounded)
