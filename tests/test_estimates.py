@@ -43,6 +43,14 @@ def test_product_count_within_three_standard_deviations(spark, data_dir, lines):
     assert list(map(tuple, retail.approx_stock_code_count(spark, data_dir).collect())) == expected
 
 
+@pytest.mark.parametrize("codes", [0, 300, 50_000])
+def test_neither_repeats_nor_the_order_of_lines_change_an_estimate(spark, codes):
+    once = spark.range(0, codes, 1, 1).selectExpr("string(id) AS stock_code")
+    repeated = once.union(once).repartition(7).sortWithinPartitions(F.desc("stock_code"))
+    found, expected = (estimates.stock_code_estimates(lines).drop("stock_code_count") for lines in (repeated, once))
+    assert_rows(found, expected.collect())
+
+
 def test_live_daily_counts_within_eight_percent(spark, data_dir, lines):
     found = {row[0]: row[1:] for row in retail_streams.stream_approx_daily_distinct(spark, data_dir).collect()}
     columns = ("customer_id", "invoice_no", "stock_code")

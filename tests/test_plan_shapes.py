@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.making import at
+from tests.making import at, frame
 from tillstream.ads import attribution, diagnostics, feeds
 from tillstream.functions import clock
-from tillstream.operators.filters import span_of
+from tillstream.operators.filters import near_times, span_of
 from tillstream.operators.running import with_running
 from tillstream.operators.salting import NO_SALTS, Salts, salted_join
 from tillstream.plans import ads, retail
@@ -58,7 +58,7 @@ def largest_share_of_a_task(frame):
 def test_top_spenders_read_four_columns_and_shuffle_only_partial_sums(spark, small_dir, plan_of):
     plan = plan_of(retail.top_spenders(spark, small_dir))
     assert "struct<quantity:int,invoice_date:timestamp_ntz,unit_price:double,customer_id:bigint>" in plan
-    assert plan.count("Exchange") == 1 and "partial_sum" in plan and "TakeOrderedAndProject" in plan
+    assert plan.count("Exchange") == 1 and "partial_try_sum" in plan and "TakeOrderedAndProject" in plan
 
 
 def test_daily_boards_are_cut_before_the_shuffle(spark, small_dir, plan_of):
@@ -75,6 +75,20 @@ def test_the_span_of_a_delivery_reaches_the_files_of_the_history(spark, small_di
     assert "GreaterThanOrEqual(impression_time" in plan and "LessThanOrEqual(impression_time" in plan
 
 
+def test_one_straggler_does_not_widen_the_scan_to_all_that_lies_between(spark, small_dir, plan_of):
+    times = [at(minutes=0.5), None, *(at(days=2, minutes=2 * n) for n in range(40))]
+    reach = near_times("impression_time", frame(spark, zip(times), "time timestamp_ntz"), "time", clock.MINUTE)
+    minutes = frame(spark, [(at(minutes=n), n) for n in range(-9, 3000)], "impression_time timestamp_ntz, n int")
+    assert sorted(row.n for row in minutes.where(reach).collect()) == [-1, 0, 1, *range(2879, 2960)]
+    assert "Or(And(GreaterThanOrEqual(impression_time" in plan_of(tables.ad_impressions(spark, small_dir).where(reach))
+
+
+@pytest.mark.parametrize("query", [retail.max_line_cost_per_day, retail.deduplicated_lines, retail.product_summary])
+def test_lines_are_hashed_into_groups_before_anything_is_sorted(spark, small_dir, plan_of, query):
+    steps = re.findall(r"\b(HashAggregate|Sort|Exchange|FileScan)\b", plan_of(query(spark, small_dir)))
+    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"HashAggregate"}
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -119,7 +133,9 @@ def test_running_sums_spread_a_hot_key_that_arrives_in_one_task(hot_rows):
     assert largest_share_of_a_task(summed) < 0.1
 
 
-def test_looking_back_lets_spark_split_a_hot_ad(hot_rows, plan_of):
+def test_looking_back_lets_spark_split_a_hot_ad(hot_rows, plan_of, monkeypatch):
+    # Storing the timeline would hide the join that builds it from the final plan.
+    monkeypatch.setattr("tillstream.operators.asof.materialize", lambda timeline, purpose: timeline)
     sweep = diagnostics.limit_sweep(*as_feeds(hot_rows))
     sweep.collect()
     assert "skew=true" in plan_of(sweep)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 # A sketch grows with the inverse square of its error; finer than this, an exact count is cheaper.
 FINEST_RSD = 0.005
 COARSEST_RSD = 0.3
+# The relative standard deviation of a sketch is this over the root of its number of registers.
+_SKETCH_ERROR = 1.04
 
 
 def _spread(measure: Callable[[str], Column]) -> Callable[[str], Column]:
@@ -41,7 +45,23 @@ def approx_distinct(column: str, rsd: float) -> Column:
     """Estimate the number of different non-null values, to a relative standard deviation of ``rsd``."""
     if not FINEST_RSD <= rsd <= COARSEST_RSD:
         raise ValueError(f"rsd must lie between {FINEST_RSD} and {COARSEST_RSD}, not {rsd}")
-    return F.approx_count_distinct(column, rsd)
+    sketch = distinct_sketch(column, math.ceil(2 * math.log2(_SKETCH_ERROR / rsd)))
+    # Only a merged sketch is estimated from its registers alone, and so regardless of the order of the rows.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
+def distinct_sketch(column: str, register_bits: int) -> Column:
+    """A HyperLogLog sketch of the non-null values of any type."""
+    # Hashing first makes empty text a value, which the sketch would skip.
+    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), register_bits)
+
+
+def packed(major: Column, minor: Column) -> Column:
+    """Two whole numbers, the first of up to 18 digits, as one that orders like the pair.
+
+    Spark finds the least or greatest of numbers by hashing, but would sort all rows for a struct.
+    """
+    return (major.cast("decimal(18,0)") * F.lit(Decimal(2**64)) + minor).cast("decimal(38,0)")
 
 
 def first_by(column: str, order: Sequence[str], where: Column | None = None) -> Column:

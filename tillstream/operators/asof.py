@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import clock
 from tillstream.operators.joins import join_summary
 from tillstream.operators.running import with_running
+from tillstream.sources.folders import materialize
 
 
 def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time: str, block: timedelta) -> DataFrame:
@@ -29,7 +30,8 @@ def look_back(moments: DataFrame, events: DataFrame, keys: Sequence[str], time:
         .select("_instant.*", "_events", *[f"_details.{name}" for name in details])
         .select(*keys, time, "_events", F.struct(time, *details).alias("_event"))
     )
-    timeline = moments.unionByName(instants, allowMissingColumns=True)
+    # The running values read the timeline twice.
+    timeline = materialize(moments.unionByName(instants, allowMissingColumns=True), "timeline")
     is_moment = F.col("_events").isNull()
     known = with_running(
         timeline,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
-from tillstream.operators.aggregates import count_by
+from tillstream.operators.aggregates import count_by, packed
 from tillstream.operators.asof import asof_join
 from tillstream.operators.joins import join_summary
 from tillstream.sources.schemas import INVOICE_LINE
@@ -16,10 +16,14 @@ _WHOLE = "decimal(38,0)"
 
 def deduplicate_lines(lines: DataFrame) -> DataFrame:
     """The first to arrive of each set of lines that agree in all business columns, with the set's size."""
+    file_day = F.unix_date("file_date")
     sets = lines.groupBy(INVOICE_LINE.names).agg(
-        F.min(F.struct("file_date", "line_id")).alias("first"), F.count("*").alias("copy_count")
+        F.min(packed(file_day, F.col("line_id"))).alias("arrival"),
+        F.min("file_date").alias("file_date"),
+        F.count("*").alias("copy_count"),
     )
-    return sets.select("first.line_id", "first.file_date", *INVOICE_LINE.names, "copy_count")
+    line_id = (F.col("arrival") - packed(file_day, F.lit(0))).cast("long").alias("line_id")
+    return sets.select(line_id, "file_date", *INVOICE_LINE.names, "copy_count")
 
 
 def match_returns(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
-from tillstream.operators.aggregates import approx_distinct
+from tillstream.operators.aggregates import approx_distinct, distinct_sketch
 from tillstream.retail.spend import invoice_day
 from tillstream.retail.summaries import is_purchase
 from tillstream.sources.result_tables import VersionedTable
@@ -22,8 +22,7 @@ _FREQUENT_ITEMS_ERROR = 3
 
 
 def _sketch(column: str) -> Column:
-    # Hashing first makes empty text a value, which the sketch would skip.
-    return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_BITS)
+    return distinct_sketch(column, _SKETCH_BITS)
 
 
 def stock_code_estimates(lines: DataFrame, rsd_percents: Sequence[int] = (10, 2, 1)) -> DataFrame:

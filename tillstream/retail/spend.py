@@ -57,7 +57,10 @@ def top_spenders(spend: DataFrame, n: int = BOARD_SIZE) -> DataFrame:
 def costliest_line(lines: DataFrame, per_day: bool = False) -> DataFrame:
     """The greatest line cost, overall or of each day, and the first line that has it."""
     best = F.min(F.when(F.col("total_cost").isNotNull(), F.struct(-F.col("total_cost"), "line_id", "total_cost")))
-    grouped = with_total_cost(lines).groupBy(*([invoice_day()] if per_day else []))
+    keys = ["invoice_day"] if per_day else []
+    # Choosing among structs sorts them, so the lines are first reduced to their different costs.
+    by_cost = with_total_cost(lines).select("*", invoice_day()).groupBy(*keys, "total_cost")
+    grouped = by_cost.agg(F.min("line_id").alias("line_id")).groupBy(*keys)
     return grouped.agg(best["total_cost"].alias("max_total_cost"), best["line_id"].alias("line_id"))
 
 
