@@ -11,58 +11,102 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import AddedToken, Tokenizer
 
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.tasks import bytes_function, text_bytes
-from tillstream.llm.words import is_between, is_white_space
+from tillstream.llm.words import hash_spans, is_between, is_white_space
 from tillstream.sources.folders import Folder
 
 ID_TYPE, ID_BYTES = "<u4", 4
 
-_REMEMBERED_WORDS = 600_000
+# A worker's memory of words takes about 110 MB when it is full.
+_SLOT_BITS, _SHELF_ROWS, _SHELF_BYTES = 23, 2_000_000, 32 << 20
 _WORDS_PER_CALL = 200
 # Texts are cut wherever a space follows a sign, so no word contains this.
 _SEPARATOR = "| |"
-_PROBE = "It's 42.\n\nTwo  words,\tthen é   more!\nend "
+_PROBE = "It's 42.\n\nTwo  words,\tthen é   more! a.m., so#1\nend "
 
 
 class WordCache:
-    """Encodes texts word by word. A word here takes the white space before it along.
+    """Encodes texts word by word. A word takes the white space before it along, but not the signs after it.
 
     This gives the ids of the whole text for any tokenizer that never joins a visible character to the
-    white space after it.
+    white space after it, nor a letter to a sign after it.
     """
 
     def __init__(self, encode_words: Callable[[list[bytes]], Ragged]):
         self._encode_words = encode_words
-        self._ids_of_word: dict[bytes, bytes] = {}
+
+    @cached_property
+    def _memory(self) -> _Memory:
+        return _Memory()
 
     def encode(self, texts: Ragged, end_id: int | None = None) -> Ragged:
         """The ids of each text, followed by ``end_id`` if one is given."""
         cuts = _word_cuts(texts)
         coded = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_word = Ragged.from_binary(pa.array(distinct, pa.binary()).take(coded.indices))
+        by_word = Ragged.from_binary(self._look_up(coded.dictionary).take(coded.indices))
         ids = by_word.regroup(np.searchsorted(cuts, texts.offsets)).view(ID_TYPE)
         if end_id is None:
             return ids
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._ids_of_word
-        found = list(map(known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if missing:
-            new_words = [words[place] for place in missing]
-            new_ids = self._encode_words(new_words).to_binary().to_numpy(zero_copy_only=False)
-            # Frequent words are met early, so the latest entries are the ones to give up.
-            for _ in range(min(len(known), len(known) + len(missing) - _REMEMBERED_WORDS)):
-                known.popitem()
-            for place, word, ids in zip(missing, new_words, new_ids):
-                found[place] = known[word] = ids
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        found = self._memory.get(words)
+        if not found.null_count:
+            return found
+        new_words = words.filter(found.is_null())
+        new_ids = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist()).to_binary()
+        if not self._memory.put(new_words, new_ids):
+            del self._memory
+        return pc.replace_with_mask(found, found.is_null(), new_ids)
+
+
+class _Shelf:
+    """Byte strings that are appended to one buffer. Row 0 is empty."""
+
+    def __init__(self) -> None:
+        self.rows = 1
+        self._data, self._offsets = np.empty(_SHELF_BYTES, np.uint8), np.zeros(_SHELF_ROWS + 1, np.int32)
+
+    def append(self, strings: Ragged) -> bool:
+        """Whether there was room."""
+        used = int(self._offsets[self.rows])
+        if self.rows + len(strings) > _SHELF_ROWS or used + len(strings.values) > _SHELF_BYTES:
+            return False
+        self._data[used : used + len(strings.values)] = strings.values
+        self._offsets[self.rows : self.rows + len(strings) + 1] = used + strings.offsets
+        self.rows += len(strings)
+        return True
+
+    def take(self, rows: np.ndarray | pa.Array) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.rows, buffers).take(rows)
+
+
+class _Memory:
+    """A map of byte strings that works on whole arrays, in a fifth of a dict's space. Keys may displace each other."""
+
+    def __init__(self) -> None:
+        self._keys, self._values, self._row_in_slot = _Shelf(), _Shelf(), np.zeros(1 << _SLOT_BITS, np.int32)
+
+    def get(self, keys: pa.Array) -> pa.Array:
+        """Null for the keys that are not held."""
+        rows = self._row_in_slot[self._slots(Ragged.from_binary(keys))]
+        return self._values.take(pc.if_else(pc.equal(self._keys.take(rows), keys), rows, None))
+
+    def put(self, keys: pa.Array, values: pa.Array) -> bool:
+        """Whether there was room. If not, the map must be given up."""
+        strings, first = Ragged.from_binary(keys), self._keys.rows
+        self._row_in_slot[self._slots(strings)] = np.arange(first, first + len(strings))
+        return self._keys.append(strings) and self._values.append(Ragged.from_binary(values))
+
+    @staticmethod
+    def _slots(keys: Ragged) -> np.ndarray:
+        return hash_spans(keys.values, keys.starts, keys.offsets[1:]) >> (64 - _SLOT_BITS)
 
 
 class _JsonTokenizer:
@@ -125,13 +169,15 @@ def with_token_ids(docs: DataFrame, tokenizer: WordCache, end_id: int | None = N
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and the places where white space follows a character that surely is none."""
+    """The ends of the texts, and where white space follows what surely is none, or a common sign an ASCII letter."""
     data = texts.values
     after_visible = np.zeros(len(data) + 1, bool)
     after_visible[1:] = is_between(data, ord("!"), ord("~"))
     # Lead bytes of two-byte and three-byte characters among which Unicode has no space.
     after_visible[2:] |= is_between(data[:-1], 0xC3, 0xDF)
     after_visible[3:] |= is_between(data[:-2], 0xE4, 0xEE) | (data[:-2] == 0xE0)
-    after_visible[:-1] &= is_white_space(data)
-    after_visible[texts.offsets] = True
-    return np.flatnonzero(after_visible)
+    is_cut = after_visible & np.append(is_white_space(data), False)
+    is_sign = is_between(data, ord("!"), ord(".")) & (data != ord("'"))
+    is_cut[1:-1] |= is_between(data[:-1] | 0x20, ord("a"), ord("z")) & is_sign[1:]
+    is_cut[texts.offsets] = True
+    return np.flatnonzero(is_cut)
