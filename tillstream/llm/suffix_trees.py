@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ _PREFIXES_PER_GROUP = 4
 _SAMPLES_PER_FULL_PREFIX = 16
 _EQUAL_SUFFIXES_PER_SLICE = 4
 _SUFFIX_BYTES_PER_SLICE = 8 << 20
-_SUFFIXES = parcels.parcel_schema(suffix="binary", doc_id="long", text_key="long", position="int")
+_SUFFIXES = parcels.parcel_schema(doc_id="long", text_key="long", position="int", suffixes="binary")
 
 
 def repeated_positions(passages: DataFrame, depth: int, suffixes_per_group: int) -> DataFrame:
@@ -47,14 +49,14 @@ def repeated_positions(passages: DataFrame, depth: int, suffixes_per_group: int)
         firsts = window_starts(words.starts, depth)
         owners, keys = firsts.spread(doc_ids.to_numpy()), firsts.spread(text_keys.to_numpy())
         positions = (firsts.spread(starts.to_numpy()) + firsts.positions()).astype(np.int32)
-        sent, subtrees = _route(words, depth, crowded.value, owners)
+        sent, subtrees = route(words, depth, crowded.value, owners)
         excerpts = words.excerpts(firsts.values[sent], np.full(len(sent), depth)).to_binary()
-        return parcels.pack(
-            subtrees % groups, suffix=excerpts, doc_id=owners[sent], text_key=keys[sent], position=positions[sent]
-        )
+        details = {"doc_id": owners[sent], "text_key": keys[sent], "position": positions[sent]}
+        packed = parcels.pack(subtrees % groups, **details, suffixes=excerpts)
+        return packed | {"suffixes": _compress(packed["suffixes"])}
 
-    def later_leaves(texts: pa.Array, doc_ids: pa.Array, text_keys: pa.Array, positions: pa.Array) -> dict:
-        leaves = deep_nodes(Words.of(Ragged.from_binary(texts)).symbols().values.reshape(-1, depth))
+    def later_leaves(doc_ids: pa.Array, text_keys: pa.Array, positions: pa.Array, texts: pa.Array) -> dict:
+        leaves = deep_nodes(Words.of(_decompress(texts)).symbols().values.reshape(-1, depth))
         owners = leaves.holding(doc_ids.to_numpy()[leaves.values])
         later = leaves.values[owners.values > owners.spread(owners.reduce(np.minimum))]
         return {"doc_id": doc_ids.take(later), "text_key": text_keys.take(later), "position": positions.take(later)}
@@ -98,6 +100,16 @@ def deep_nodes(suffixes: np.ndarray) -> Ragged:
     return nodes
 
 
+def _compress(suffixes: pa.Array) -> pa.Array:
+    """Each list of suffixes as a list of one compressed text. All have equally many words, so no bounds are kept."""
+    texts = list(map(zstandard.ZstdCompressor(level=1).compress, pc.binary_join(suffixes, b" ").to_pylist()))
+    return Ragged(pa.array(texts, pa.binary()), np.arange(len(texts) + 1)).to_lists()
+
+
+def _decompress(texts: pa.Array) -> Ragged:
+    return Ragged.from_binary(pa.array(map(zstandard.ZstdDecompressor().decompress, texts.to_pylist()), pa.binary()))
+
+
 def _prefix_hashes(word_hashes: np.ndarray, firsts: np.ndarray, depth: int) -> Iterator[np.ndarray]:
     """For each length from 1 to ``depth``, a hash of that many words from each of ``firsts`` on."""
     prefixes = np.zeros(len(firsts), np.uint64)
@@ -106,7 +118,7 @@ def _prefix_hashes(word_hashes: np.ndarray, firsts: np.ndarray, depth: int) -> I
         yield prefixes
 
 
-def _route(words: Words, depth: int, crowded: np.ndarray | None, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def route(words: Words, depth: int, crowded: np.ndarray | None, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which suffixes of a slice go to which subtree: that of their shortest prefix that is not crowded.
 
     Without a table every prefix counts as crowded. No prefix can divide suffixes that are equal to full
