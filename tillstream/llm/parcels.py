@@ -13,12 +13,13 @@ from tillstream.session import task_width
 
 
 def group_count(spark: SparkSession, entries: int, per_group: int) -> int:
-    """Enough groups to fit each in memory and to keep the cluster busy."""
-    return max(task_width(spark), -(-entries // per_group))
+    """Enough groups to fit each in memory, and equally many for each task."""
+    tasks = task_width(spark)
+    return tasks * max(1, -(-entries // (per_group * tasks)))
 
 
 def parcel_schema(**types: str) -> str:
-    return ", ".join(["group long", *(f"{name} array<{kind}>" for name, kind in types.items())])
+    return ", ".join(["group int", *(f"{name} array<{kind}>" for name, kind in types.items())])
 
 
 def pack(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> dict:
@@ -28,7 +29,7 @@ def pack(groups: np.ndarray, **columns: np.ndarray | pa.Array) -> dict:
     is_first = starts_run(groups)
     offsets = pa.array(offsets_of(run_lengths(is_first)), pa.int32())
     lists = {name: pa.ListArray.from_arrays(offsets, column.take(order)) for name, column in columns.items()}
-    return {"group": groups[is_first].astype(np.int64), **lists}
+    return {"group": groups[is_first].astype(np.int32), **lists}
 
 
 def per_group(parcels: DataFrame, compute: Callable[..., dict], schema: str) -> DataFrame:
@@ -37,4 +38,6 @@ def per_group(parcels: DataFrame, compute: Callable[..., dict], schema: str) ->
     def unpack(rows: pa.Table) -> pa.Table:
         return pa.table(compute(*(column.combine_chunks().flatten() for column in rows.drop_columns("group").columns)))
 
-    return parcels.groupBy("group").applyInArrow(unpack, schema)
+    # Hashing would give some tasks several times the groups of others.
+    dealt = parcels.repartitionById(task_width(parcels.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(unpack, schema)
