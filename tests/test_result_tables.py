@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows
 from tests.making import day, frame
-from tillstream.sources.folders import Folder, materialize, scratch_folder
+from tillstream.sources.folders import Folder, materialize, scratch_folder, supersede
 from tillstream.sources.result_tables import AppendTable, VersionedTable, read_result_table, store_result
 
 SCHEMA = StructType().add("key", "long").add("total", "long")
@@ -128,6 +128,16 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark, rows):
     assert all(shared.removeprefix("file:").lstrip("/") in file for file in stored.inputFiles())
 
 
+def test_a_loop_frees_its_own_earlier_results_and_never_its_input(spark, rows, output):
+    rows((1, 1)).write.parquet(output)
+    given = spark.read.parquet(output)
+    first = supersede(given, given.union(given), "test")
+    first_files = [Path(file.removeprefix("file://")) for file in first.inputFiles()]
+    assert all(file.exists() for file in first_files)
+    assert supersede(first, first.union(given), "test").count() == 3
+    assert given.count() == 1 and not any(file.exists() for file in first_files)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.aggregates import count_by
 from tillstream.operators.cooccurrence import frequent_pairs
-from tillstream.sources.folders import materialize
+from tillstream.sources.folders import materialize, supersede
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -30,7 +30,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     # A longer set needs two frequent sets that differ only in their last item.
     while not (forks := levels[-1].where(F.size("extensions") > 1)).isEmpty():
         useful = F.array_intersect("tail", F.col("extensions.item"))
-        tails = materialize(_branch(tails.join(forks, "prefix").select("prefix", useful.alias("tail"))), "tails")
+        tails = supersede(tails, _branch(tails.join(forks, "prefix").select("prefix", useful.alias("tail"))), "tails")
         counted = count_by(tails.select("prefix", F.explode("tail").alias("item")), ["prefix", "item"], "baskets")
         levels.append(_store_by_prefix(counted.where(F.col("baskets") >= min_baskets)))
 

@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Callable
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from tillstream.session import session_conf
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_scratch_of_frame: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder seen through Hadoop's file system API. It handles names and small notes, never rows."""
@@ -85,6 +88,10 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def _remove_scratch(self) -> None:
+        """Remove a folder that ``new_scratch_child`` made in this run, before the application ends."""
+        self._files.delete(self._at(""), True)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared one that ``spark.checkpoint.dir`` names.
@@ -104,12 +111,22 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``, but computes the frame once, lets later steps read
     single columns, and gives the optimizer a true size by which to choose a join.
     """
-    path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = Folder(frame.sparkSession, scratch_folder(frame.sparkSession, purpose))
+    frame.write.parquet(f"{folder.path}/rows")
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder.path}/rows")
+    _scratch_of_frame[stored] = folder
+    return stored
 
 
 def materialize_and_free(frame: DataFrame, purpose: str) -> DataFrame:
     """Materialize a frame and give back the disk of its shuffles at once, and not at the next garbage collection."""
     with session_conf(frame.sparkSession, _FREE_SHUFFLES):
         return materialize(frame, purpose)
+
+
+def supersede(old: DataFrame, new: DataFrame, purpose: str) -> DataFrame:
+    """Materialize the next result of a loop. If ``materialize`` made the last one, its scratch folder is removed."""
+    stored = materialize_and_free(new, purpose)
+    if folder := _scratch_of_frame.pop(old, None):
+        folder._remove_scratch()
+    return stored
