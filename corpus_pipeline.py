@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import jaccard_join, quality, substring_dedup, toxicity
 from tillstream.llm.queries import packing_layout, read_table
 from tillstream.session import create_session
-from tillstream.sources.folders import materialize_and_free
+from tillstream.sources.folders import supersede
 
 MIN_QUALITY = MAX_TOXICITY = 0.3
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize_and_free(stage(spark, docs, sf_dir), name)
+        docs = supersede(docs, stage(spark, docs, sf_dir), name)
     return docs
 
 
