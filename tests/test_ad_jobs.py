@@ -223,6 +223,15 @@ def test_a_row_is_dropped_as_soon_as_an_earlier_delivery_has_closed_its_window(s
     assert (job.late_rows_dropped, rows_held(job)) == (1, 1)
 
 
+def test_drops_are_counted_beyond_the_deliveries_that_spark_remembers(spark, shown, output, configure):
+    configure({"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    for second in (700, 0, 1, 701, 702, 703):
+        shown.put(impression(1, second))
+    job = live_feeds.start_impression_counts(shown.stream(spark), output, settings=ON_HEAP)
+    job.finish()
+    assert len(job.queries[0].recentProgress) < 3 and job.late_rows_dropped == 2
+
+
 def test_the_click_rate_of_a_window_waits_for_the_last_possible_click(spark, shown, clicked, output):
     shown.put(impression(1, 599), impression(2, 599), impression(3, 700))
     clicked.put(click(9, 679))

@@ -7,6 +7,7 @@ threshold can be crossed have their lines put in order.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -59,7 +60,7 @@ def start_spend_alerts(
             hours = blocks.where("is_last").join(alerts.read_delivery(delivery), _HOUR_KEYS, "left")
             totals.upsert(hours.withColumn("alerted", F.col("alerted") | F.col("line_id").isNotNull()), delivery)
 
-    return LiveTable(alerts, for_each_delivery(priced, totals, write, settings).queries)
+    return replace(for_each_delivery(priced, totals, write, settings), table=alerts)
 
 
 def _block_totals(lines: DataFrame, stored: DataFrame) -> DataFrame:

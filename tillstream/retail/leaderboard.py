@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -47,7 +48,7 @@ def start_leaderboard(
                 totals.upsert(standings.where(F.col("since").isNotNull() & F.col("until").isNull()), delivery)
 
     job = for_each_delivery(lines.select("file_date", *SPEND_COLUMNS), totals, write, settings)
-    return LiveTable(boards, job.queries)
+    return replace(job, table=boards)
 
 
 def _spend_per_file(lines: DataFrame) -> DataFrame:

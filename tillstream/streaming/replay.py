@@ -78,8 +78,6 @@ class Replay:
                 for folder, feed in self._waiting.pop(number, []):
                     self._root.rename(folder, f"{feed}/{uuid4().hex}")
                 for query in queries:
-                    # The first wait may be ended by a look at the inbox that began before the move.
-                    query.processAllAvailable()
                     query.processAllAvailable()
         finally:
             for query in queries:

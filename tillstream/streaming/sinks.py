@@ -6,7 +6,7 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable, ResultTable, VersionedTable
 from tillstream.sources.schemas import no_rows
+from tillstream.streaming.late_rows import LateRows
 from tillstream.streaming.settings import CHECKPOINT, DEFAULT_SETTINGS, StreamSettings
 
 _FAILURE_CHECK_SECONDS = 1
@@ -27,6 +28,7 @@ class LiveTable:
 
     table: ResultTable
     queries: tuple[StreamingQuery, ...]
+    late_rows: LateRows
 
     def __enter__(self) -> LiveTable:
         return self
@@ -36,7 +38,7 @@ class LiveTable:
 
     def along_with(self, *queries: StreamingQuery) -> LiveTable:
         """The same job with further queries, such as those that fill side folders."""
-        return LiveTable(self.table, (*self.queries, *queries))
+        return replace(self, queries=(*self.queries, *queries))
 
     @property
     def is_running(self) -> bool:
@@ -44,12 +46,11 @@ class LiveTable:
 
     @property
     def late_rows_dropped(self) -> int:
-        """Rows that reached a stateful step behind its watermark, in the deliveries that Spark still remembers.
+        """Rows that reached a stateful step behind its watermark since the job was started.
 
         They are counted as the step sees them: partial totals for an aggregate, and every copy for a join.
         """
-        deliveries = [progress for query in self.queries for progress in query.recentProgress]
-        return sum(step.numRowsDroppedByWatermark for progress in deliveries for step in progress.stateOperators)
+        return self.late_rows.total(self.queries[0])
 
     def stop(self) -> None:
         for query in self.queries:
@@ -108,7 +109,8 @@ def for_each_delivery(
         _log.info("delivery %d of %s took %.1f s", delivery, table.path, time.monotonic() - started)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
-    return LiveTable(table, (settings.start(stream.sparkSession, writer, table.path, conf),))
+    query = settings.start(stream.sparkSession, writer, table.path, conf)
+    return LiveTable(table, (query,), LateRows.following(stream.sparkSession, query))
 
 
 def append_to_table(
