@@ -40,7 +40,9 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[Ragged], Ragged], expected_k
         sent = np.concatenate([home, aside])
         return parcels.pack((targets >> 8) % groups, key=keys[sent].view(np.int64), owner=held.spread(owners)[sent])
 
-    sent = map_bytes(docs.select(text_bytes(), text_key()), send, parcels.parcel_schema(key="long", owner="long"))
+    # A retried task must cut the same slices, also if its rows come from a shuffle in another order.
+    texts = docs.select(text_bytes(), text_key()).sortWithinPartitions("text_key")
+    sent = map_bytes(texts, send, parcels.parcel_schema(key="long", owner="long"))
     found = parcels.per_group(sent, _held_by_several, "text_key long, key long")
     return found.groupBy("text_key").agg(F.collect_set("key").alias("shared"))
 
