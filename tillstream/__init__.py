@@ -1,3 +1,3 @@
 """Purchase analytics and ad attribution on Spark, over stored tables and over streams."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
