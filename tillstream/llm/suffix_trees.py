@@ -25,6 +25,7 @@ from tillstream.llm.words import Words, mix, window_starts
 # The table of prefixes is broadcast, at 8 bytes each.
 MAX_CROWDED_PREFIXES = 4_000_000
 
+_ROOM_PER_WORD = 16
 _PREFIXES_PER_GROUP = 4
 _SAMPLES_PER_FULL_PREFIX = 16
 _EQUAL_SUFFIXES_PER_SLICE = 4
@@ -39,7 +40,10 @@ def repeated_positions(passages: DataFrame, depth: int, suffixes_per_group: int)
     there in words, and its number of ``suffixes`` of at least ``depth`` words. A row may come twice.
     """
     spark, suffixes = passages.sparkSession, total(passages, "suffixes")
-    groups = parcels.group_count(spark, suffixes, suffixes_per_group)
+    # In a script without spaces a word is a whole line, and its suffix takes the room of many.
+    word_bytes = F.length("passage") / (F.col("suffixes") + depth - 1)
+    room = total(passages.withColumn("room", F.col("suffixes") * F.ceil(word_bytes / _ROOM_PER_WORD)), "room")
+    groups = parcels.group_count(spark, room, suffixes_per_group)
     passages = passages.select("passage", "doc_id", "text_key", "start")
     limit = max(_SAMPLES_PER_FULL_PREFIX, suffixes // (groups * _PREFIXES_PER_GROUP))
     crowded = spark.sparkContext.broadcast(crowded_prefixes(passages, depth, limit))
