@@ -60,6 +60,8 @@ def start_attribution_job(
 
     def usable(feed: Feed, folder: str) -> DataFrame:
         rows = stream_parquet(spark, folder, feed.schema, settings.files_per_delivery)
+        if not keep_unclicked:
+            rows = rows.where(CLICKS.has_valid_id())
         return rows.where(feed.is_on_time() if screened else feed.is_valid())
 
     streams = map(usable, both, (impressions_folder, clicks_folder))
