@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillstream.llm.frames import with_fields
 from tillstream.llm.ragged import Ragged, offsets_of
 from tillstream.llm.tasks import bytes_function, ship_library, text_bytes
 from tillstream.llm.tokenizing import ID_TYPE, WordCache, read_vocabulary
@@ -106,15 +107,22 @@ class ByteBpe:
         return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
-def encode_texts(docs: DataFrame, vocabulary: ByteBpe, output: str = "ids") -> DataFrame:
-    """Add the array of ids of each whole text. Every row is encoded alone; a null or empty text has no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(WordCache(ByteBpe(vocabulary.ranks).encode_words))
+def encode_texts(docs: DataFrame, vocabulary: ByteBpe, decode_too: bool = False) -> DataFrame:
+    """Add the array ``ids`` of each whole text. Every row is encoded alone; a null or empty text has no ids.
+
+    With ``decode_too``, the same pass also adds what ``decode_ids`` makes of them, as ``decoded``.
+    """
+    fresh = ByteBpe(vocabulary.ranks)
+    shared = docs.sparkSession.sparkContext.broadcast((fresh, WordCache(fresh.encode_words)))
 
     def bpe_encode(texts: Ragged) -> pa.Array:
-        ids = shared.value.encode(texts)
-        return ids.holding(ids.values.view(np.int32)).to_lists()
+        decoder, encoder = shared.value
+        ids = encoder.encode(texts)
+        decoded = {"decoded": decoder.decode(ids).to_binary()} if decode_too else {}
+        return pa.record_batch({"ids": ids.holding(ids.values.view(np.int32)).to_lists(), **decoded}).to_struct_array()
 
-    return docs.withColumn(output, bytes_function(docs.sparkSession, bpe_encode, "array<int>")(text_bytes()))
+    fields = "ids array<int>, decoded binary" if decode_too else "ids array<int>"
+    return with_fields(docs, bytes_function(docs.sparkSession, bpe_encode, fields)(text_bytes()))
 
 
 def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids", output: str = "decoded") -> DataFrame:

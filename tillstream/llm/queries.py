@@ -71,8 +71,7 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with digests of both results."""
     vocabulary = byte_bpe.ByteBpe.load(spark, _tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return byte_bpe.decode_ids(encoded, vocabulary).select(
+    return byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary, decode_too=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
