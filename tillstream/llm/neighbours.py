@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, from randomly rotated one-bit codes (Gao and Long, "RaBitQ", 2024).
 
-A vector is stored as the signs of its rotated offset from the centre, with two scalars: the length of
-that offset, and how well the signs align with it. They give an unbiased estimate of any inner product and
-a bound on its error. Only vectors whose bound reaches a query's best exact scores are scored exactly.
+A vector is stored as the signs of its rotated offset from the nearest of a few centres, with three
+correction scalars. They give an unbiased estimate of any inner product and a bound on its error. Only
+vectors whose bound reaches a query's best exact scores are scored exactly.
 """
 
 from __future__ import annotations
@@ -20,31 +20,54 @@ from tillstream.llm.ragged import Ragged, run_lengths, starts_run
 from tillstream.llm.tasks import map_batches
 from tillstream.sources.folders import materialize
 
-_CODES = "vec_id long, embedding array<double>, bits binary, radius double, alignment double"
+_CODES = "vec_id long, embedding array<double>, cell int, bits binary, scale double, shift double, spread double"
+_CENTRE_STEPS = 8
 _QUERIES_AT_ONCE = 64
 _NUMBERS_AT_ONCE = 1 << 20
-_ROUNDING = 1e-6
+_SINGLE_ROUNDING, _DOUBLE_ROUNDING = 1e-4, 1e-14
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """A centre, and a random rotation of the zero-padded space of ``code_bits`` dimensions."""
+    """Centres, and a random rotation of the zero-padded space of ``code_bits`` dimensions."""
 
-    centre: np.ndarray
+    centres: np.ndarray
     code_bits: int
     seed: int
 
+    @property
+    def dimensions(self) -> int:
+        return self.centres.shape[1]
+
     def rotate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rotated directions and the lengths."""
         lengths = np.linalg.norm(vectors, axis=1)
         directions = vectors / np.where(lengths > 0, lengths, 1)[:, None]
-        return directions @ _rotation(len(self.centre), self.code_bits, self.seed), lengths
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The packed signs, the distance from the centre and the alignment of each vector."""
-        directions, radii = self.rotate(vectors - self.centre)
-        alignments = np.where(radii > 0, np.abs(directions).sum(axis=1) / self.code_bits**0.5, 1)
-        return np.packbits(directions > 0, axis=1), radii, np.minimum(alignments, 1)
+        return directions @ _rotation(self.dimensions, self.code_bits, self.seed), lengths
+
+    def encode(self, vectors: np.ndarray) -> pa.Table:
+        """The ``cell`` of each vector's centre c, its packed signs ``bits``, and its scalars.
+
+        Its product with q is about <c, q> + ``shift`` + ``scale`` <signs, rotated q>, with a standard error of at
+        most ``spread`` |q - c|. So the closer vectors and query huddle around a centre, the finer the estimate.
+        """
+        cells = _nearest(vectors, self.centres)
+        offsets = vectors - self.centres[cells]
+        directions, radii = self.rotate(offsets)
+        alignments = np.where(radii > 0, np.abs(directions).sum(axis=1) / self.code_bits**0.5, 1).clip(max=1)
+        scales = radii / alignments / self.code_bits**0.5
+        centre_directions, centre_lengths = self.rotate(self.centres)
+        estimated = (np.where(directions > 0, 1, -1) * centre_directions[cells]).sum(axis=1) * centre_lengths[cells]
+        bits = np.packbits(directions > 0, axis=1)
+        return pa.table(
+            {
+                "cell": cells.astype(np.int32),
+                "bits": Ragged.of_lengths(bits.ravel(), np.full(len(bits), bits.shape[1])).to_binary(),
+                "scale": scales,
+                "shift": (offsets * self.centres[cells]).sum(axis=1) - scales * estimated,
+                "spread": radii * np.sqrt((1 - alignments**2) / (self.code_bits - 1)) / alignments,
+            }
+        )
 
 
 @dataclass(frozen=True)
@@ -58,43 +81,57 @@ class VectorIndex:
 class Estimator:
     """Estimates inner products with one block of codes."""
 
-    def __init__(self, quantizer: Quantizer, bits: np.ndarray, radii: np.ndarray, alignments: np.ndarray):
+    def __init__(self, quantizer: Quantizer, codes: pa.Table):
         self._quantizer = quantizer
-        self._signs = np.unpackbits(bits, axis=1).astype(np.float32) * 2 - 1
-        self._scales = radii / alignments / quantizer.code_bits**0.5
-        deviations = radii * np.sqrt((1 - alignments**2) / (quantizer.code_bits - 1)) / alignments
-        self._deviations = deviations + _ROUNDING * (radii + np.linalg.norm(quantizer.centre))
+        bits = np.unpackbits(Ragged.from_binary(codes["bits"].combine_chunks()).values)
+        self._signs = bits.reshape(len(codes), -1).astype(np.float32) * 2 - 1
+        self._cells, self._scales, self._shifts, self._spreads = (
+            codes[name].to_numpy() for name in ("cell", "scale", "shift", "spread")
+        )
 
     def __call__(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By (query, vector): the estimates, and upper limits of their standard errors."""
-        directions, lengths = self._quantizer.rotate(queries)
+        """By (query, vector): the estimates, and upper limits of their standard errors, rounding included."""
+        centres, (directions, lengths) = self._quantizer.centres, self._quantizer.rotate(queries)
         estimates = directions.astype(np.float32) @ self._signs.T * np.outer(lengths, self._scales)
-        return estimates + (queries @ self._quantizer.centre)[:, None], np.outer(lengths, self._deviations)
+        estimates += (queries @ centres.T).take(self._cells, axis=1) + self._shifts
+        distances = np.linalg.norm(queries[:, None] - centres, axis=2) + _SINGLE_ROUNDING * lengths[:, None]
+        rounding = _DOUBLE_ROUNDING * np.abs(centres).sum(axis=1).max() * lengths + np.finfo(float).tiny
+        return estimates, distances.take(self._cells, axis=1) * self._spreads + rounding[:, None]
 
 
-def build_index(vectors: DataFrame, min_code_bits: int = 256, seed: int = 0) -> VectorIndex:
-    """Encode every usable row of ``vec_id`` and ``embedding``; the centre is the mean of them all.
+def build_index(
+    vectors: DataFrame, min_code_bits: int = 256, centres: int = 64, max_sample: int = 4096, seed: int = 0
+) -> VectorIndex:
+    """Encode every usable row of ``vec_id`` and ``embedding``. The centres are fitted to ``max_sample`` of them.
 
     A row takes no part if its id is null, or its vector is null, zero or has a null or non-finite
     component. Rows that share an id count once, with the greatest vector. Shorter vectors end in zeros.
     Codes have a bit per dimension and at least ``min_code_bits``: more bits mean fewer exact scores.
     """
     usable = materialize(_usable(vectors), "vectors")
-    components = usable.select(F.posexplode("embedding").alias("place", "value"))
-    sums = sorted(components.groupBy("place").agg(F.sum("value"), F.count("*")).collect())
-    centre = np.array([value for _, value, _ in sums]) / sums[0][2] if sums else np.zeros(1)
-    quantizer = Quantizer(centre, -(-max(len(centre), min_code_bits) // 8) * 8, seed)
+    dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
+    sample = _matrix(usable.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()["embedding"], dimensions)
+    quantizer = Quantizer(fit_centres(sample, centres), -(-max(dimensions, min_code_bits) // 8) * 8, seed)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bits, radii, alignments = quantizer.encode(_matrix(batch["embedding"], len(centre)))
-            packed = Ragged.of_lengths(bits.ravel(), np.full(len(bits), bits.shape[1])).to_binary()
-            added = {"bits": packed, "radius": radii, "alignment": alignments}
-            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | added)
+            codes = quantizer.encode(_matrix(batch["embedding"], dimensions))
+            yield from pa.table(batch.columns + codes.columns, batch.column_names + codes.column_names).to_batches()
 
     return VectorIndex(quantizer, materialize(map_batches(usable, encode, _CODES), "codes"))
 
 
+def fit_centres(sample: np.ndarray, count: int) -> np.ndarray:
+    """At most ``count`` centres, by a few steps of k-means from the first rows of a shuffled sample."""
+    if not len(sample):
+        return np.zeros((1, sample.shape[1]))
+    centres = sample[:count]
+    for _ in range(_CENTRE_STEPS):
+        cells = _nearest(sample, centres)
+        centres = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
+    return centres
+
+
 def search(
     index: VectorIndex, queries: DataFrame, k: int, confidence: float = 3.0, block_rows: int = 8192
 ) -> DataFrame:
@@ -135,6 +172,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1)
+
+
 def _own_block(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
 
@@ -162,20 +203,22 @@ def _search_tile(
     quantizer: Quantizer, asked: pa.Table, codes: pa.Table, k: int, confidence: float
 ) -> Iterator[pa.RecordBatch]:
     """The ``k`` best of one block of codes for each query of one block."""
-    ids, vectors = codes["vec_id"].to_numpy(), _matrix(codes["embedding"], len(quantizer.centre))
-    bits = Ragged.from_binary(codes["bits"].combine_chunks()).values.reshape(len(ids), -1)
-    estimate = Estimator(quantizer, bits, codes["radius"].to_numpy(), codes["alignment"].to_numpy())
-    # One more than k, as a query's own vector may be among them.
-    leaders = min(k + 1, len(ids))
+    ids, vectors = codes["vec_id"].to_numpy(), _matrix(codes["embedding"], quantizer.dimensions)
+    estimate = Estimator(quantizer, codes)
+    # The bar is the exact score that k + 1 of the likeliest reach, as a query's own vector may be among them.
+    needed, tried = min(k + 1, len(ids)), min(3 * (k + 1), len(ids))
     for batch in asked.to_batches(_QUERIES_AT_ONCE):
-        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], len(quantizer.centre))
+        query_ids, queries = batch["vec_id"].to_numpy(), _matrix(batch["embedding"], quantizer.dimensions)
         estimates, deviations = estimate(queries)
-        likeliest = np.argpartition(estimates, -leaders, axis=1)[:, -leaders:]
-        sure = _exact_scores(queries, np.repeat(np.arange(len(queries)), leaders), vectors, likeliest.ravel())
-        may_lead = estimates + confidence * deviations >= sure.reshape(-1, leaders).min(axis=1, keepdims=True)
+        likeliest = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
+        sure = _exact_scores(queries, np.repeat(np.arange(len(queries)), tried), vectors, likeliest.ravel())
+        bars = np.sort(sure.reshape(-1, tried))[:, -needed]
+        may_lead = estimates + confidence * deviations >= bars[:, None]
         np.put_along_axis(may_lead, likeliest, True, axis=1)
-        rows, columns = np.nonzero(may_lead & (query_ids[:, None] != ids))
+        rows, columns = np.nonzero(may_lead)
         scores = _exact_scores(queries, rows, vectors, columns)
+        leads = (scores >= bars[rows]) & (query_ids[rows] != ids[columns])
+        rows, columns, scores = rows[leads], columns[leads], scores[leads]
         ranked = Ragged.of_lengths(np.lexsort((ids[columns], -scores, rows)), run_lengths(starts_run(rows)))
         best = ranked.values[ranked.positions() < k]
         yield pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
