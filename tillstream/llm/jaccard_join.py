@@ -140,7 +140,9 @@ def _shingles_of(docs: DataFrame, suspects: DataFrame, shingle_words: int) -> Da
     def shingles(texts: Ragged) -> pa.Array:
         return shingle_sets(texts, shingle_words).to_binary()
 
-    texts = docs.select(_row_key(), text_bytes().alias("content")).join(suspects, "row_key").dropDuplicates(["set_id"])
+    # The suspects grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    texts = docs.select(_row_key(), text_bytes().alias("content")).join(suspects.hint("shuffle_hash"), "row_key")
+    texts = texts.dropDuplicates(["set_id"])
     tokens = bytes_function(docs.sparkSession, shingles, "binary")("content")
     return texts.select("set_id", "room", tokens.alias("tokens"))
 
