@@ -19,15 +19,21 @@ def shingles(text, width):
 
 def brute_force(rows, width, threshold):
     sets = [shingles(text, width) for _, text in rows]
-    groups = list(range(len(rows)))
+    groups, links = list(range(len(rows))), [0] * len(rows)
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
         shared = len(first & second)
         if shared and Fraction(shared, len(first) + len(second) - shared) >= Fraction(str(threshold)):
+            links[one], links[other] = links[one] + 1, links[other] + 1
             old, new = groups[other], groups[one]
             groups = [new if group == old else group for group in groups]
-    for (doc_id, _), own_set, group in zip(rows, sets, groups):
+    for (doc_id, _), own_set, group, count in zip(rows, sets, groups, links):
         ids = [row[0] for row, its_group in zip(rows, groups) if its_group == group and row[0] is not None]
-        yield doc_id, len(own_set), min(ids, default=None)
+        yield doc_id, len(own_set), min(ids, default=None), count
+
+
+def assert_like_brute_force(docs, rows, width, threshold, count_links, **options):
+    expected = [row if count_links else row[:3] for row in brute_force(rows, width, threshold)]
+    assert_rows(similarity_groups(docs, width, threshold, count_links, **options), expected)
 
 
 def drifting_copies(seed, families, generations):
@@ -44,10 +50,9 @@ def drifting_copies(seed, families, generations):
 
 
 @pytest.mark.parametrize(("width", "threshold"), [(1, 0.9), (2, 0.85), (3, 0.8), (4, 0.5), (1, 1.0)])
-def test_groups_are_exact_across_bands_and_small_blocks(spark, as_if_large, width, threshold):
+def test_groups_and_links_are_exact_across_bands_and_small_blocks(spark, as_if_large, width, threshold):
     rows = drifting_copies(width, families=80, generations=5)
-    groups = similarity_groups(documents(spark, rows).repartition(4), width, threshold, block_shingles=600)
-    assert_rows(groups, brute_force(rows, width, threshold))
+    assert_like_brute_force(documents(spark, rows).repartition(4), rows, width, threshold, True, block_shingles=600)
 
 
 def test_pairs_exactly_at_the_threshold_link_at_every_size_and_those_just_below_do_not(spark):
@@ -60,18 +65,19 @@ def test_pairs_exactly_at_the_threshold_link_at_every_size_and_those_just_below_
     assert_rows(groups, [(number, number - (number % 4 == 1)) for number in range(len(texts))])
 
 
-def test_a_large_group_with_outsiders_over_many_blocks(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_large_group_with_outsiders_over_many_blocks(spark, count_links):
     random, base = Random(0), prose(0, 80).split()
     edited = [random.sample(range(80), random.randint(0, 7)) for _ in range(400)]
     texts = [" ".join(f"e{at}" if at in places else word for at, word in enumerate(base)) for places in edited]
     rows = list(enumerate(texts))
-    assert_rows(similarity_groups(documents(spark, rows), 2, 0.85, block_shingles=2000), brute_force(rows, 2, 0.85))
+    assert_like_brute_force(documents(spark, rows), rows, 2, 0.85, count_links, block_shingles=2000)
 
 
 def test_odd_rows_and_very_long_near_copies(spark):
     rows = [*ODD_ROWS, (40, f"{LONG_TEXT} more"), (41, " SAME\nWords again"), (42, "É"), (43, "é"), (44, "no id")]
     docs = with_clashing_columns(documents(spark, rows), "n_shingles", "component_id")
-    assert_rows(similarity_groups(docs, 4, 0.85), brute_force(rows, 4, 0.85))
+    assert_like_brute_force(docs, rows, 4, 0.85, count_links=True)
     assert_rows(similarity_groups(documents(spark, [])), [])
 
 

@@ -13,6 +13,8 @@ Shingles are compared by their 64-bit hashes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +26,7 @@ from tillstream.llm import parcels
 from tillstream.llm.frames import private_name, text_key, total, with_sum_before
 from tillstream.llm.pigeonhole import Pigeonhole
 from tillstream.llm.ragged import Ragged
-from tillstream.llm.set_blocks import Block, Sets, lists_elsewhere
+from tillstream.llm.set_blocks import SET_COLUMNS, Block, Sets, lists_elsewhere
 from tillstream.llm.shared_keys import shared_keys
 from tillstream.llm.tasks import bytes_function, text_bytes
 from tillstream.llm.words import shingle_sets
@@ -41,11 +43,16 @@ _SIGNATURES_PER_GROUP = 500_000
 _PROFILE = "n_shingles long, set_key binary, min_token long, needed array<struct<parity: long, segments: long>>"
 _SUMMARY = parcels.parcel_schema(block="long", signature="long", is_segment="boolean", segments="int", deletions="int")
 _FAR_LISTS = "block long, list long, far_length long, first_block long"
-_PROBES = "set_id long, label long, lists array<long>, first_blocks array<long>, listed_on array<long>"
+_OUTCOMES = "set_id long, label long, root long, links long"
+_PROBES = "set_id long, label long, links long, lists array<long>, first_blocks array<long>, listed_on array<long>"
 
 
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, for every row.
 
@@ -53,9 +60,12 @@ def similarity_groups(
     words as one shingle if it has fewer. Two documents link if the Jaccard similarity of their sets is at
     least ``threshold``. A null or wordless text has no shingles and no links. Rows of equal id are
     separate documents; one with a null id links like any other but never names a group.
+
+    ``count_links`` adds ``n_links``, the number of other documents that a document links to. That takes
+    a test of every similar pair of different texts, which the groups alone do not.
     """
-    rows = _grouped_rows(docs, shingle_words, Pigeonhole(threshold), block_shingles)
-    return rows.select("row_key.doc_id", "n_shingles", "component_id")
+    rows = _grouped_rows(docs, shingle_words, _SetJoin(Pigeonhole(threshold), count_links, block_shingles))
+    return rows.select("row_key.doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -63,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Rows without words stay, except that rows of equal id and text always become one.
     """
-    rows = _grouped_rows(docs, shingle_words, Pigeonhole(threshold), BLOCK_SHINGLES)
+    rows = _grouped_rows(docs, shingle_words, _SetJoin(Pigeonhole(threshold)))
     key, turn = private_name(), private_name()
     first_rows = rows.where(F.col("row_key.doc_id").eqNullSafe(F.col("component_id")))
     kept = materialize_and_free(first_rows.groupBy("group").agg(F.min("row_key").alias(key)).select(key), "kept")
@@ -76,21 +86,24 @@ def _row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key()).alias("row_key")
 
 
-def _grouped_rows(docs: DataFrame, shingle_words: int, scheme: Pigeonhole, block_shingles: int) -> DataFrame:
-    """``row_key``, ``n_shingles``, an opaque ``group`` and its ``component_id`` for every row."""
+def _grouped_rows(docs: DataFrame, shingle_words: int, join: _SetJoin) -> DataFrame:
+    """``row_key``, ``n_shingles``, ``n_links``, an opaque ``group`` and its ``component_id`` for every row."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    rows = materialize_and_free(_profiles(docs, shingle_words, scheme), "profiles")
-    suspects = _suspects(docs, rows, shingle_words, scheme)
+    rows = materialize_and_free(_profiles(docs, shingle_words, join.scheme), "profiles")
+    suspects = _suspects(docs, rows, shingle_words, join.scheme)
     sets = materialize_and_free(_shingles_of(docs, suspects, shingle_words), "sets")
-    labels = suspects.join(_SetJoin(sets, scheme, block_shingles).labels(), "set_id").select("set_key", "label")
+    labels = suspects.join(join.run(sets), "set_id").select("set_key", "label", "links")
     # Without a label a row's group is that of its set, and without a set it is alone.
     group = F.struct(
         "label",
         F.when(F.col("label").isNull(), F.col("set_key")).alias("set_key"),
         F.when(F.col("n_shingles") == 0, F.col("row_key")).alias("row_key"),
     )
-    grouped = join_summary(rows, labels, ["set_key"], "left").select("row_key", "n_shingles", group.alias("group"))
+    n_links = F.when(F.col("n_shingles") > 0, F.col("count") - 1 + F.zeroifnull("links")).otherwise(0)
+    by_set = rows.groupBy("set_key").count().join(labels, "set_key", "left")
+    grouped = join_summary(rows, by_set, ["set_key"])
+    grouped = grouped.select("row_key", "n_shingles", n_links.alias("n_links"), group.alias("group"))
     return join_summary(grouped, grouped.groupBy("group").agg(F.min("row_key.doc_id").alias("component_id")), ["group"])
 
 
@@ -131,7 +144,8 @@ def _suspects(docs: DataFrame, rows: DataFrame, shingle_words: int, scheme: Pige
     counts = shared.select("text_key", F.array(F.size("shared") - in_odd_band, in_odd_band).alias("found"))
     counted = join_summary(rows.select("*", "row_key.text_key"), counts, ["text_key"])
     matched = counted.where(F.exists("needed", lambda cut: F.col("found")[cut["parity"]] >= cut["segments"]))
-    sets = matched.groupBy("set_key", "min_token", "n_shingles").agg(F.min("row_key").alias("row_key"))
+    by_set = matched.groupBy("set_key", "min_token", "n_shingles")
+    sets = by_set.agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
     sized = sets.withColumn("room", F.col("n_shingles") + _ROOM_PER_SET)
     return with_sum_before(sized, ["min_token", "set_key"], "room", "set_id")
 
@@ -144,98 +158,102 @@ def _shingles_of(docs: DataFrame, suspects: DataFrame, shingle_words: int) -> Da
     texts = docs.select(_row_key(), text_bytes().alias("content")).join(suspects.hint("shuffle_hash"), "row_key")
     texts = texts.dropDuplicates(["set_id"])
     tokens = bytes_function(docs.sparkSession, shingles, "binary")("content")
-    return texts.select("set_id", "room", tokens.alias("tokens"))
+    return texts.select("set_id", "room", "copies", tokens.alias("tokens"))
 
 
+@dataclass(frozen=True)
 class _SetJoin:
-    """The join over stored ``sets`` of ``set_id``, ``room`` and binary ``tokens``."""
+    """The join of stored sets that have ``set_id``, ``room``, ``copies`` and binary ``tokens``."""
 
-    def __init__(self, sets: DataFrame, scheme: Pigeonhole, block_shingles: int):
-        self._sets, self._scheme, self._block_shingles = sets, scheme, block_shingles
+    scheme: Pigeonhole
+    count_links: bool = False
+    block_shingles: int = BLOCK_SHINGLES
 
-    def labels(self) -> DataFrame:
-        """``set_id`` and a ``label`` that is equal exactly for connected sets."""
-        probes = materialize_and_free(self._join_within_blocks(), "probes")
+    def run(self, sets: DataFrame) -> DataFrame:
+        """Each ``set_id`` with a ``label`` that is equal exactly for connected sets, and its ``links`` if counted."""
+        probes = materialize_and_free(self._join_within_blocks(sets), "probes")
         first_visits = probes.select("set_id", F.explode(F.array_remove("first_blocks", self._block())).alias("block"))
-        labels = self._verify(first_visits, probes, probes.select("set_id", "label"))
-        other_visits = materialize_and_free(self._other_visits(probes, labels), "visits")
-        return self._verify(other_visits, probes, labels)
+        probes = self._visit(first_visits, sets, probes)
+        return self._visit(materialize_and_free(self._other_visits(probes), "visits"), sets, probes)
 
     def _block(self) -> Column:
-        return F.expr(f"set_id div {self._block_shingles}")
+        return F.expr(f"set_id div {self.block_shingles}")
 
-    def _join_within_blocks(self) -> DataFrame:
-        """Each set's ``label`` within its block, and what ties it to others.
+    def _join_within_blocks(self, sets: DataFrame) -> DataFrame:
+        """Each set's ``label`` and ``links`` within its block, and what ties it to other blocks.
 
         Those are the ``lists`` that it must read there with their ``first_blocks``, and the shared lists
         that it is ``listed_on``.
         """
-        scheme, sets = self._scheme, self._sets.withColumn("block", self._block())
         groups = parcels.group_count(sets.sparkSession, total(sets, "room"), _SIGNATURES_PER_GROUP)
 
         def summarize(rows: pa.Table) -> pa.Table:
-            summary = Block(scheme, Sets.of(rows)).summary()
+            summary = Block(self.scheme, Sets.of(rows)).summary()
             block = np.full(len(summary["signature"]), rows["block"][0].as_py())
             return pa.table(parcels.pack(summary["signature"] % groups, block=block, **summary))
 
         def join(rows: pa.Table, far: pa.Table) -> pa.Table:
-            block, shared = Block(scheme, Sets.of(rows)), far["list"].combine_chunks()
-            ids, lists = block.sets.ids, block.allocate(shared, far["far_length"].combine_chunks())
-            links = block.link(ids, block.sets, ids, lists)
+            block, shared = Block(self.scheme, Sets.of(rows)), far["list"].combine_chunks()
+            lists = block.allocate(shared, far["far_length"].combine_chunks())
+            outcome = block.link(block.sets, lists, self.count_links)
             told = far.take(pc.index_in(lists.values, shared))
             is_far = told["far_length"].fill_null(0).to_numpy() > 0
             first_blocks = lists.holding(told["first_block"].fill_null(0).to_numpy()).where(is_far).distinct()
             return pa.table(
                 {
-                    "set_id": ids,
-                    "label": links["root"][np.searchsorted(links["label"], ids)],
+                    "set_id": block.sets.ids,
+                    "label": outcome["root"][: len(rows)],
+                    "links": pc.add(outcome["links"][: len(rows)], outcome["links"][len(rows) :]),
                     "lists": lists.where(is_far).to_lists(),
                     "first_blocks": first_blocks.to_lists(),
                     "listed_on": block.postings(shared.to_numpy()).to_lists(),
                 }
             )
 
-        summaries = _grouped(sets, ["block"], "set_id", "tokens").applyInArrow(summarize, _SUMMARY)
+        alone = sets.withColumns({"block": self._block(), "label": F.col("set_id")})
+        summaries = _sets_by(alone, ["block"]).applyInArrow(summarize, _SUMMARY)
         far = parcels.per_group(summaries, lists_elsewhere, _FAR_LISTS)
-        return _grouped(sets, ["block"], "set_id", "tokens").cogroup(far.groupBy("block")).applyInArrow(join, _PROBES)
+        return _sets_by(alone, ["block"]).cogroup(far.groupBy("block")).applyInArrow(join, _PROBES)
 
-    def _other_visits(self, probes: DataFrame, labels: DataFrame) -> DataFrame:
-        """``set_id`` and each ``block`` not yet visited in which one of its lists holds a set of another label."""
-        labelled = probes.drop("label").join(labels, "set_id").withColumn("block", self._block())
-        readers = labelled.select("set_id", "label", F.explode("lists").alias("list"))
-        postings = labelled.select("block", "label", F.explode("listed_on").alias("list"))
+    def _other_visits(self, probes: DataFrame) -> DataFrame:
+        """``set_id`` and each ``block`` not yet visited in which one of its lists holds a set that it must test."""
+        readers = probes.select("set_id", "label", F.explode("lists").alias("list"))
+        postings = probes.select(self._block().alias("block"), "label", F.explode("listed_on").alias("list"))
         sole_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label")
         parts = postings.groupBy("list", "block").agg(sole_label)
         shelf = F.expr(f"block div {_BLOCKS_PER_ROW}").alias("shelf")
         shelves = parts.groupBy("list", "sole_label", shelf).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-        foreign = join_summary(readers, shelves, ["list"]).where(~F.col("label").eqNullSafe(F.col("sole_label")))
-        due = foreign.groupBy("set_id", "shelf").agg(F.flatten(F.collect_set("blocks")).alias("blocks"))
+        is_open = F.lit(self.count_links) | ~F.col("label").eqNullSafe(F.col("sole_label"))
+        by_shelf = join_summary(readers, shelves, ["list"]).where(is_open).groupBy("set_id", "shelf")
+        due = by_shelf.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
         unvisited = F.explode(F.array_except("blocks", F.array_append("first_blocks", self._block()))).alias("block")
         return due.join(probes.select("set_id", "first_blocks"), "set_id").select("set_id", unvisited)
 
-    def _verify(self, visits: DataFrame, probes: DataFrame, labels: DataFrame) -> DataFrame:
-        """The labels after the visits. A block with more visitors than fit a task is copied to several."""
+    def _visit(self, visits: DataFrame, sets: DataFrame, probes: DataFrame) -> DataFrame:
+        """The probes after some visits. A block with more visitors than fit a task is copied to several."""
         if visits.isEmpty():
-            return labels
-        scheme, sets = self._scheme, self._sets.join(labels, "set_id")
-        demand = visits.join(self._sets, "set_id").groupBy("block")
-        copies = demand.agg(F.ceil(F.sum("room") / self._block_shingles).alias("copies"))
-        visitors = join_summary(visits, copies, ["block"]).join(probes.select("set_id", "lists"), "set_id")
-        visitors = visitors.join(sets, "set_id").withColumn("copy", F.pmod(F.xxhash64("set_id"), "copies"))
-        residents = sets.withColumn("block", self._block()).join(copies, "block")
-        residents = residents.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            return probes
+        labelled = sets.join(probes.select("set_id", "label", "lists"), "set_id")
+        demand = visits.join(sets, "set_id").groupBy("block")
+        tasks = demand.agg(F.ceil(F.sum("room") / self.block_shingles).alias("tasks"))
+        visitors = join_summary(visits, tasks, ["block"]).join(labelled, "set_id")
+        visitors = visitors.withColumn("task", F.pmod(F.xxhash64("set_id"), "tasks"))
+        residents = labelled.withColumn("block", self._block()).join(tasks, "block")
+        residents = residents.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
 
         def link(guests: pa.Table, rows: pa.Table) -> pa.Table:
-            arriving = Sets.of(guests), guests["label"].to_numpy(), Ragged.from_lists(guests["lists"])
-            return pa.table(Block(scheme, Sets.of(rows)).link(rows["label"].to_numpy(), *arriving))
+            block = Block(self.scheme, Sets.of(rows))
+            return block.link(Sets.of(guests), Ragged.from_lists(guests["lists"]), self.count_links)
 
-        task, columns = ["block", "copy"], ["set_id", "label", "tokens"]
-        tasks = _grouped(visitors, task, *columns, "lists").cogroup(_grouped(residents, task, *columns))
-        roots = connected_components(tasks.applyInArrow(link, "label long, root long")).toDF("label", "root")
-        merged = join_summary(labels, roots, ["label"], "left")
-        return materialize_and_free(merged.select("set_id", F.coalesce("root", "label").alias("label")), "labels")
+        meetings = _sets_by(visitors, ["block", "task"], "lists").cogroup(_sets_by(residents, ["block", "task"]))
+        outcomes = materialize_and_free(meetings.applyInArrow(link, _OUTCOMES), "outcomes")
+        roots = connected_components(outcomes.select("label", "root")).toDF("label", "root")
+        found = outcomes.groupBy("set_id").agg(F.sum("links").alias("found"))
+        merged = join_summary(probes.join(found, "set_id", "left"), roots, ["label"], "left")
+        updates = {"label": F.coalesce("root", "label"), "links": F.col("links") + F.zeroifnull("found")}
+        return materialize_and_free(merged.withColumns(updates).select(probes.columns), "probes")
 
 
-def _grouped(rows: DataFrame, keys: list[str], *columns: str) -> GroupedData:
-    """Some columns by keys. They are renamed to themselves, so that two groupings of one table can be cogrouped."""
-    return rows.select(*[F.col(name).alias(name) for name in (*keys, *columns)]).groupBy(*keys)
+def _sets_by(rows: DataFrame, keys: list[str], *further: str) -> GroupedData:
+    """Sets by keys. Their columns are renamed to themselves, so that two groupings of one table can be cogrouped."""
+    return rows.select(*[F.col(name).alias(name) for name in (*keys, *SET_COLUMNS, *further)]).groupBy(*keys)

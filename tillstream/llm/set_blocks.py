@@ -15,15 +15,22 @@ import pyarrow.compute as pc
 from tillstream.llm.pigeonhole import Pigeonhole
 from tillstream.llm.ragged import Ragged, ranges, run_lengths, starts_run
 
+SET_COLUMNS = ("set_id", "copies", "label", "tokens")
+
 
 @dataclass(frozen=True)
 class Sets:
+    """Distinct sets of tokens, each with the number of documents that have it and the label of its group so far."""
+
     ids: np.ndarray
+    copies: np.ndarray
+    labels: np.ndarray
     tokens: Ragged
 
     @classmethod
     def of(cls, rows: pa.Table) -> Sets:
-        return cls(rows["set_id"].to_numpy(), Ragged.from_binary(rows["tokens"].combine_chunks()).view(np.uint64))
+        numbers = (rows[name].to_numpy() for name in SET_COLUMNS[:-1])
+        return cls(*numbers, Ragged.from_binary(rows["tokens"].combine_chunks()).view(np.uint64))
 
 
 class Block:
@@ -74,23 +81,29 @@ class Block:
         found = self._find(lists)
         return self._by_set(self._listed[found], self._keys[found])
 
-    def link(self, labels: np.ndarray, probes: Sets, probe_labels: np.ndarray, lists: Ragged) -> dict[str, np.ndarray]:
-        """Each ``label`` with the smallest ``root`` that similar pairs of a probe and one of these sets connect it to.
+    def link(self, probes: Sets, lists: Ragged, count_links: bool) -> pa.Table:
+        """Verify probes against the sets on their lists. There is a row for each set here, and then each probe.
 
-        A candidate that is already connected to the probe is not verified, so a tight group costs a few
-        tests per member.
+        It has the ``set_id``, its ``label``, and as ``root`` the smallest label that it is now connected to.
+        With ``count_links``, ``links`` is the number of documents that it was found to be similar to.
+        Without, candidates that are already connected are skipped, so a tight group costs a few tests a member.
         """
-        distinct, nodes = np.unique(np.concatenate([labels, probe_labels]), return_inverse=True)
-        roots = np.arange(len(distinct))
+        own = len(self.sets.ids)
+        labels, nodes = np.unique(np.concatenate([self.sets.labels, probes.labels]), return_inverse=True)
+        roots, links = np.arange(len(labels)), np.zeros(len(nodes), np.int64)
         for probe in np.flatnonzero(lists.lengths):
-            node, tokens, at_once = nodes[len(labels) + probe], probes.tokens[probe], 8
+            node, tokens, at_once = nodes[own + probe], probes.tokens[probe], 8
             waiting = self._candidates(lists[probe], probes.ids[probe], len(tokens))
-            while len(waiting := waiting[roots[nodes[waiting]] != roots[node]]):
-                if len(linked := self._similar(waiting[:at_once], tokens)):
-                    merged = np.append(roots[nodes[linked]], roots[node])
-                    roots[np.isin(roots, merged)] = merged.min()
+            while len(waiting := waiting[count_links | (roots[nodes[waiting]] != roots[node])]):
+                linked = self._similar(waiting[:at_once], tokens)
+                merged = np.append(roots[nodes[linked]], roots[node])
+                roots[np.isin(roots, merged)] = merged.min()
+                if count_links:
+                    links[linked] += probes.copies[probe]
+                    links[own + probe] += self.sets.copies[linked].sum()
                 waiting, at_once = waiting[at_once:], 8 * at_once
-        return {"label": distinct, "root": distinct[roots]}
+        set_ids = np.concatenate([self.sets.ids, probes.ids])
+        return pa.table({"set_id": set_ids, "label": labels[nodes], "root": labels[roots[nodes]], "links": links})
 
     def _lengths(self, lists: np.ndarray) -> np.ndarray:
         return (np.searchsorted(self._keys, lists, "right") - np.searchsorted(self._keys, lists)).astype(np.int32)
