@@ -181,15 +181,16 @@ def ad_attribution_restart(spark: SparkSession, data_dir: str, stop_before: date
     impressions, clicks = tables.ad_feeds(spark, data_dir)
     replay, output = Replay(spark), scratch_folder(spark, "attribution")
     early = F.col("received_time") < clock.literal(stop_before)
+    delivery = by_span(both_feeds(impressions, clicks), "received_time", DELIVERY_SPAN)
 
     def run() -> DataFrame:
         job = start_attribution(replay, output)
         replay.finish(job)
         return job.table.read_deliveries()
 
-    replay.prepare(F.lit(1), _IDS_AND_TIMES, impressions=impressions.where(early), clicks=clicks.where(early))
+    replay.prepare(delivery, _IDS_AND_TIMES, impressions=impressions.where(early), clicks=clicks.where(early))
     last_of_first_run = run().agg(F.max("delivery")).first()[0]
-    replay.prepare(F.lit(2), _IDS_AND_TIMES, impressions=impressions.where(~early), clicks=clicks.where(~early))
+    replay.prepare(delivery, _IDS_AND_TIMES, impressions=impressions.where(~early), clicks=clicks.where(~early))
     run()
     after_idle_run = run()
     run_no = F.when(F.col("delivery") <= F.lit(last_of_first_run), 1).otherwise(2)

@@ -66,7 +66,8 @@ def catch_up_settings(lines: DataFrame) -> StreamSettings:
 
 def retail_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the load makes of the day files; bad lines go to quarantine."""
-    return start_csv_load(spark, _restore_day_files(spark, data_dir), scratch_folder(spark, "csv-load")).finish()
+    files, settings = _restore_day_files(spark, data_dir), catch_up_settings(retail_csv_lines(spark, data_dir))
+    return start_csv_load(spark, files, scratch_folder(spark, "csv-load"), settings).finish()
 
 
 CSV_PURCHASE_SUMMARY_SQL = purchase_summary_sql(f"({VALID_CSV_LINES_SQL})")

@@ -73,14 +73,15 @@ RESTARTED_SPEND_SQL = f"""
 def purchase_stream_restart(spark: SparkSession, data_dir: str, stop_before: date = date(2024, 2, 5)) -> DataFrame:
     """Spend per ten minutes from a stream that stops at a date and resumes, with the totals at the stop."""
     lines, replay, path = retail_lines(spark, data_dir), Replay(spark), scratch_folder(spark, "stream-table")
+    delivery = by_span(lines, "file_date", DELIVERY_SPAN)
 
     def run() -> DataFrame:
         stream, width = replay.stream("lines"), 10 * clock.MINUTE
         return replay.finish(live_totals.start_spend_totals(stream, path, width, "stream_table", replay.settings))
 
-    replay.prepare(F.lit(1), SPEND_COLUMNS, lines=lines.where(F.col("file_date") < stop_before))
+    replay.prepare(delivery, SPEND_COLUMNS, lines=lines.where(F.col("file_date") < stop_before))
     at_stop = run().select(*WINDOW_KEYS, F.col("total_cost").alias("cost_at_stop"))
-    replay.prepare(F.lit(2), SPEND_COLUMNS, lines=lines.where(F.col("file_date") >= stop_before))
+    replay.prepare(delivery, SPEND_COLUMNS, lines=lines.where(F.col("file_date") >= stop_before))
     run()
     after_idle_run = run()
     return as_doubles(join_null_safe(after_idle_run, at_stop, WINDOW_KEYS, "left"))
