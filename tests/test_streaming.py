@@ -1,5 +1,6 @@
 """Sinks, settings, replays and polling, whatever the stream computes."""
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 import pytest
@@ -11,6 +12,7 @@ from tests.making import ON_HEAP, Inbox, Line, day, lines_frame
 from tillstream.functions import clock
 from tillstream.plans import ad_streams, retail
 from tillstream.plans.live_reads import live_table_reads_while_running
+from tillstream.session import session_conf
 from tillstream.sources.result_tables import AppendTable, VersionedTable
 from tillstream.sources.views import run_sql
 from tillstream.streaming import sinks
@@ -83,6 +85,17 @@ def test_a_job_leaves_the_settings_of_the_session_alone(spark, inbox, output):
     assert spark.conf.getAll == before
 
 
+def test_overlapping_changes_of_a_setting_leave_it_as_it_was(spark):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(session_conf(spark, {key: "11"}))
+        second.enter_context(session_conf(spark, {key: "12"}))
+        first.close()
+        assert spark.conf.get(key) == "12"
+    assert spark.conf.get(key) == before
+
+
 def test_a_replay_delivers_uneven_parts_whole_and_in_order(spark, output):
     days = [0] * 30 + [4] + [8, 9] * 5
     lines = lines_frame(spark, [Line(number, day(arrival)) for number, arrival in enumerate(days)]).repartition(3)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,6 +25,9 @@ _DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing_settings = threading.Lock()
+_values_by_block: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
 
 def create_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Sizing and, unless given, the master are left to ``spark-submit``."""
@@ -38,18 +42,32 @@ def task_width(spark: SparkSession) -> int:
 
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
+    """Apply settings for the length of a ``with`` block. Blocks may overlap in any order, as those of threads do."""
+    block = object()
     try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
+        with _changing_settings:
+            for key, value in conf.items():
+                _values_by_block.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+                spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _changing_settings:
+            for key in conf:
+                _leave_block(spark, key, block)
+
+
+def _leave_block(spark: SparkSession, key: str, block: object) -> None:
+    """Give a setting the value of the latest block that is still open, or else its original one."""
+    values = _values_by_block.get((spark, key), {})
+    if values.pop(block, None) is None:
+        return
+    latest = next(reversed(values.values()))
+    if len(values) == 1:
+        del _values_by_block[spark, key]
+    if latest is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, latest)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
