@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_summary
-from tillstream.sources.folders import materialize_and_free, supersede
+from tillstream.sources.folders import in_few_files, materialize_and_free, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = materialize_and_free(edges.where(F.col("high") != F.col("low")).distinct(), "components")
     while not _is_star_forest(edges):
-        edges = supersede(edges, _small_star(_large_star(edges)), "components")
+        edges = supersede(edges, in_few_files(_small_star(_large_star(edges)), edges.count()), "components")
     centres = edges.select("low").distinct().select("low", "low")
     return edges.union(centres).toDF("node", "component")
 

@@ -118,6 +118,11 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def in_few_files(frame: DataFrame, size: int, size_per_file: int = 1_000_000) -> DataFrame:
+    """Gather a frame of about a known ``size``, by default in rows, so that not every task writes a tiny file."""
+    return frame.repartition(max(1, -(-size // size_per_file)))
+
+
 def materialize_and_free(frame: DataFrame, purpose: str) -> DataFrame:
     """Materialize a frame and give back the disk of its shuffles at once, and not at the next garbage collection."""
     with session_conf(frame.sparkSession, _FREE_SHUFFLES):
