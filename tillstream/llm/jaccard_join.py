@@ -32,7 +32,7 @@ from tillstream.llm.tasks import bytes_function, text_bytes
 from tillstream.llm.words import shingle_sets
 from tillstream.operators.components import connected_components
 from tillstream.operators.joins import join_summary
-from tillstream.sources.folders import materialize_and_free
+from tillstream.sources.folders import in_few_files, materialize_and_free
 
 BLOCK_SHINGLES = 1 << 18
 
@@ -40,6 +40,7 @@ BLOCK_SHINGLES = 1 << 18
 _ROOM_PER_SET = 64
 _BLOCKS_PER_ROW = 256
 _SIGNATURES_PER_GROUP = 500_000
+_PROBES_PER_FILE = 50_000
 _PROFILE = "n_shingles long, set_key binary, min_token long, needed array<struct<parity: long, segments: long>>"
 _SUMMARY = parcels.parcel_schema(block="long", signature="long", is_segment="boolean", segments="int", deletions="int")
 _FAR_LISTS = "block long, list long, far_length long, first_block long"
@@ -76,7 +77,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     rows = _grouped_rows(docs, shingle_words, _SetJoin(Pigeonhole(threshold)))
     key, turn = private_name(), private_name()
     first_rows = rows.where(F.col("row_key.doc_id").eqNullSafe(F.col("component_id")))
-    kept = materialize_and_free(first_rows.groupBy("group").agg(F.min("row_key").alias(key)).select(key), "kept")
+    kept = first_rows.groupBy("group").agg(F.min("row_key").alias(key)).select(key)
+    kept = materialize_and_free(in_few_files(kept, docs.count()), "kept")
     equal_rows = Window.partitionBy(key).orderBy(key)
     numbered = docs.withColumn(key, _row_key()).withColumn(turn, F.row_number().over(equal_rows))
     return numbered.where(F.col(turn) == 1).join(kept, key, "left_semi").drop(key, turn)
@@ -174,7 +176,8 @@ class _SetJoin:
         probes = materialize_and_free(self._join_within_blocks(sets), "probes")
         first_visits = probes.select("set_id", F.explode(F.array_remove("first_blocks", self._block())).alias("block"))
         probes = self._visit(first_visits, sets, probes)
-        return self._visit(materialize_and_free(self._other_visits(probes), "visits"), sets, probes)
+        other_visits = materialize_and_free(in_few_files(self._other_visits(probes), sets.count()), "visits")
+        return self._visit(other_visits, sets, probes)
 
     def _block(self) -> Column:
         return F.expr(f"set_id div {self.block_shingles}")
@@ -246,12 +249,13 @@ class _SetJoin:
             return block.link(Sets.of(guests), Ragged.from_lists(guests["lists"]), self.count_links)
 
         meetings = _sets_by(visitors, ["block", "task"], "lists").cogroup(_sets_by(residents, ["block", "task"]))
-        outcomes = materialize_and_free(meetings.applyInArrow(link, _OUTCOMES), "outcomes")
+        outcomes = materialize_and_free(in_few_files(meetings.applyInArrow(link, _OUTCOMES), sets.count()), "outcomes")
         roots = connected_components(outcomes.select("label", "root")).toDF("label", "root")
         found = outcomes.groupBy("set_id").agg(F.sum("links").alias("found"))
         merged = join_summary(probes.join(found, "set_id", "left"), roots, ["label"], "left")
         updates = {"label": F.coalesce("root", "label"), "links": F.col("links") + F.zeroifnull("found")}
-        return materialize_and_free(merged.withColumns(updates).select(probes.columns), "probes")
+        updated = merged.withColumns(updates).select(probes.columns)
+        return materialize_and_free(in_few_files(updated, sets.count(), _PROBES_PER_FILE), "probes")
 
 
 def _sets_by(rows: DataFrame, keys: list[str], *further: str) -> GroupedData:
