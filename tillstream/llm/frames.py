@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.tasks import text_bytes
-from tillstream.sources.folders import materialize_and_free
+from tillstream.sources.folders import in_few_files, materialize_and_free
 
 
 def private_name() -> str:
@@ -47,10 +47,14 @@ def sum_of_earlier_parts(rows: DataFrame, part: str, amount: str) -> Column:
     return long_array(list(before))[F.col(part)]
 
 
-def with_sum_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over all earlier rows by a unique ``order``, without a window over the whole table."""
+def with_sum_before(rows: DataFrame, order: Sequence[str], amount: str, name: str, rows_at_most: int) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows by a unique ``order``, without a window over the whole table.
+
+    The result is stored; ``rows_at_most`` only decides in how many files.
+    """
     part = private_name()
     ranged = rows.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
     so_far = Window.partitionBy(part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = materialize_and_free(ranged.withColumn(name, F.sum(amount).over(so_far) - F.col(amount)), "sums")
+    summed = ranged.withColumn(name, F.sum(amount).over(so_far) - F.col(amount))
+    summed = materialize_and_free(in_few_files(summed, rows_at_most), "sums")
     return summed.withColumn(name, F.col(name) + sum_of_earlier_parts(summed, part, amount)).drop(part)

@@ -40,7 +40,7 @@ BLOCK_SHINGLES = 1 << 18
 _ROOM_PER_SET = 64
 _BLOCKS_PER_ROW = 256
 _SIGNATURES_PER_GROUP = 500_000
-_PROBES_PER_FILE = 50_000
+_SHINGLES_PER_FILE, _PROBES_PER_FILE = 4_000_000, 50_000
 _PROFILE = "n_shingles long, set_key binary, min_token long, needed array<struct<parity: long, segments: long>>"
 _SUMMARY = parcels.parcel_schema(block="long", signature="long", is_segment="boolean", segments="int", deletions="int")
 _FAR_LISTS = "block long, list long, far_length long, first_block long"
@@ -94,7 +94,8 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, join: _SetJoin) -> DataFr
         raise ValueError("a shingle needs at least one word")
     rows = materialize_and_free(_profiles(docs, shingle_words, join.scheme), "profiles")
     suspects = _suspects(docs, rows, shingle_words, join.scheme)
-    sets = materialize_and_free(_shingles_of(docs, suspects, shingle_words), "sets")
+    sets = in_few_files(_shingles_of(docs, suspects, shingle_words), total(suspects, "room"), _SHINGLES_PER_FILE)
+    sets = materialize_and_free(sets, "sets")
     labels = suspects.join(join.run(sets), "set_id").select("set_key", "label", "links")
     # Without a label a row's group is that of its set, and without a set it is alone.
     group = F.struct(
@@ -149,7 +150,7 @@ def _suspects(docs: DataFrame, rows: DataFrame, shingle_words: int, scheme: Pige
     by_set = matched.groupBy("set_key", "min_token", "n_shingles")
     sets = by_set.agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
     sized = sets.withColumn("room", F.col("n_shingles") + _ROOM_PER_SET)
-    return with_sum_before(sized, ["min_token", "set_key"], "room", "set_id")
+    return with_sum_before(sized, ["min_token", "set_key"], "room", "set_id", rows.count())
 
 
 def _shingles_of(docs: DataFrame, suspects: DataFrame, shingle_words: int) -> DataFrame:
@@ -173,7 +174,8 @@ class _SetJoin:
 
     def run(self, sets: DataFrame) -> DataFrame:
         """Each ``set_id`` with a ``label`` that is equal exactly for connected sets, and its ``links`` if counted."""
-        probes = materialize_and_free(self._join_within_blocks(sets), "probes")
+        probes = in_few_files(self._join_within_blocks(sets), sets.count(), _PROBES_PER_FILE)
+        probes = materialize_and_free(probes, "probes")
         first_visits = probes.select("set_id", F.explode(F.array_remove("first_blocks", self._block())).alias("block"))
         probes = self._visit(first_visits, sets, probes)
         other_visits = materialize_and_free(in_few_files(self._other_visits(probes), sets.count()), "visits")
