@@ -20,7 +20,7 @@ from tillstream.llm.labelled import labelled_sample, prior_logit, sigmoid
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.tasks import bytes_function, map_bytes, text_bytes
 from tillstream.llm.words import Words, window_hashes
-from tillstream.sources.folders import in_few_files, materialize_and_free
+from tillstream.streaming.sinks import cached
 
 # Lengths of the n-grams, which lie within one word and the space on either side of it.
 NGRAM_LENGTHS = (4, 5, 6, 8, 10)
@@ -30,7 +30,7 @@ _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32
 _MIN_EVIDENCE = 15
 # An n-gram must be about twelve times as frequent in one class, which rules out those of a language or topic.
 _MIN_LOG_RATIO = 2.5
-_TEXTS_PER_FILE = 2000
+_TEXTS_PER_TASK = 2000
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,17 @@ def fit_toxicity(
     that tell the classes apart best enter a regression with an L2 ``penalty``. With one class or no
     labels, every text gets the smoothed base rate.
     """
-    sample = in_few_files(labelled_sample(docs, labels, label, max_texts), max_texts, _TEXTS_PER_FILE)
-    sample = materialize_and_free(sample, "toxicity")
-    ngrams, ratios = _log_count_ratios(sample, max_features)
+    tasks = max(1, max_texts // _TEXTS_PER_TASK)
+    with cached(labelled_sample(docs, labels, label, max_texts).coalesce(tasks)) as sample:
+        partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean double, toxic double")
+        with cached(partial.groupBy("ngram").sum("clean", "toxic").toDF(*partial.columns)) as counts:
+            ngrams, ratios = _log_count_ratios(counts, max_features)
 
-    def chosen_ngrams(texts: Ragged) -> pa.Array:
-        return _features(texts, ngrams).to_lists()
+        def chosen_ngrams(texts: Ragged) -> pa.Array:
+            return _features(texts, ngrams).to_lists()
 
-    present = bytes_function(docs.sparkSession, chosen_ngrams, "array<int>")("content")
-    rows = sample.select("text_key", "label", present.alias("present")).toArrow().sort_by("text_key")
+        present = bytes_function(docs.sparkSession, chosen_ngrams, "array<int>")("content")
+        rows = sample.select("text_key", "label", present.alias("present")).toArrow().sort_by("text_key")
     targets = rows["label"].to_numpy()
     if not len(ngrams):
         return ToxicityModel(ngrams, ratios, prior_logit(targets), len(targets))
@@ -136,11 +138,8 @@ def _count_ngrams(texts: Ragged, labels: pa.Array) -> dict:
     return {"ngram": keys, "clean": clean, "toxic": toxic}
 
 
-def _log_count_ratios(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with the most evidence of a difference between the classes, and the log ratios of their rates."""
-    partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean double, toxic double")
-    counts = partial.groupBy("ngram").sum("clean", "toxic").toDF(*partial.columns)
-    counts = materialize_and_free(in_few_files(counts, sample.count(), _TEXTS_PER_FILE), "ngrams")
     _, clean_words, toxic_words = counts.where(F.col("ngram").isNull()).first() or (None, 0, 0)
     if not clean_words or not toxic_words:
         return np.zeros(0, np.int64), np.zeros(0)
