@@ -97,6 +97,8 @@ def test_a_crash_after_part_of_the_state_is_saved_loses_and_doubles_nothing(
         return for_each_delivery(stream, table, save_some_and_crash, *options, **named)
 
     settings = replace(ON_HEAP, state_partitions=4, state_on_disk=state_on_disk)
+    shown.put(impression(7, 0))
+    start_join(kind, spark, shown, clicked, output, settings).finish()
     times = [number / 1000 for number in range(30_000)]
     shown.put(*[impression(1, time) for time in times])
     clicked.put(click(1, 40))
