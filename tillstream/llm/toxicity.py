@@ -20,7 +20,7 @@ from tillstream.llm.labelled import labelled_sample, prior_logit, sigmoid
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.tasks import bytes_function, map_bytes, text_bytes
 from tillstream.llm.words import Words, window_hashes
-from tillstream.streaming.sinks import cached
+from tillstream.session import cached
 
 # Lengths of the n-grams, which lie within one word and the space on either side of it.
 NGRAM_LENGTHS = (4, 5, 6, 8, 10)
