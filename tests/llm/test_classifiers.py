@@ -90,6 +90,18 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_found_in_any_case(spark):
     assert_rows(toxicity.drop_toxic(docs, model, 0.3).select("doc_id"), [(1,), (3,)])
 
 
+def test_a_stem_that_harmless_words_have_too_is_judged_against_the_size_of_the_text(spark):
+    def text(seed, words, with_stem):
+        return prose(seed, words) + "".join(f" grumb{seed}x{ending}" for ending in range(with_stem))
+
+    # Made up: in clean texts one word in 500 has the stem by chance, and in toxic ones one in 10.
+    rows = [(seed, text(seed, 30, 3) if seed % 4 == 0 else text(seed, 250, seed % 2)) for seed in range(200)]
+    labels = frame(spark, [(seed, int(seed % 4 == 0)) for seed in range(200)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(documents(spark, rows), labels)
+    docs = documents(spark, enumerate([text(901, 250, 1), text(902, 3000, 5), text(903, 30, 3)]))
+    assert_rows(toxicity.drop_toxic(docs, model, 0.3).select("doc_id"), [(0,), (1,)])
+
+
 def test_the_sample_is_bounded_and_has_each_text_once_with_its_majority_label(spark):
     docs = documents(spark, [(1, "a"), (2, "a"), (3, "a"), (4, "b"), (4, "b"), (5, None), (6, "unlabelled")])
     labels = frame(spark, [(1, 0), (2, 0), (3, 1), (4, 0), (4, 1), (5, 0), (6, 7)], "doc_id long, toxic int")

@@ -1,7 +1,9 @@
 """Toxicity by logistic regression on character n-grams scaled by naive Bayes log-count ratios.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is the presence of a
-hashed n-gram anywhere in the text, so one insult weighs as much in a long text as in a short one.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature grows with the logarithm
+of the number of distinct words that have a hashed n-gram, and shrinks with the number that would have it by
+chance in a clean text of that size. So an insult that clean texts never use weighs as much in a long text
+as in a short one, while a stem that harmless words have too does not condemn a text for being long.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import private_name
+from tillstream.llm.frames import private_name, with_fields
 from tillstream.llm.labelled import labelled_sample, prior_logit, sigmoid
 from tillstream.llm.ragged import Ragged
 from tillstream.llm.tasks import bytes_function, map_bytes, text_bytes
@@ -28,23 +30,54 @@ NGRAM_LENGTHS = (4, 5, 6, 8, 10)
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 # A G statistic that chance exceeds for about one n-gram in 10,000.
 _MIN_EVIDENCE = 15
-# An n-gram must be about twelve times as frequent in one class, which rules out those of a language or topic.
-_MIN_LOG_RATIO = 2.5
+# An n-gram must be over four times as frequent in one class, which rules out those of a language or topic.
+_MIN_LOG_RATIO = 1.5
+# An n-gram counts half in a text if one in so many clean texts of that size would have it.
+_CHANCE_DAMPING = 12
 _TEXTS_PER_TASK = 2000
 
 
+@dataclass(frozen=True)
+class Ngrams:
+    """The hashes of the n-grams that count, with their log-count ratios and their rates per word of clean texts."""
+
+    hashes: np.ndarray
+    ratios: np.ndarray
+    clean_rates: np.ndarray
+
+    def features(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
+        """For each text the places of the n-grams that it has, and the scaled value of each."""
+        used, characters = _spellings(texts)
+        present, words = self._places(characters).take(used.values).regroup(used.offsets).tally()
+        by_chance = self.clean_rates[present.values] * present.spread(used.lengths)
+        return present, self.ratios[present.values] * (1 + np.log(words)) / (1 + _CHANCE_DAMPING * by_chance)
+
+    def _places(self, characters: Ragged) -> Ragged:
+        """For each word, the places of the n-grams that it has."""
+        words, places = [], []
+        for length in NGRAM_LENGTHS:
+            hashes = window_hashes(characters, length)
+            found = pc.index_in(hashes.values.view(np.int64), pa.array(self.hashes)).fill_null(-1).to_numpy()
+            known = hashes.holding(found).where(found >= 0)
+            words.append(known.row_numbers())
+            places.append(known.values)
+        words, places = np.concatenate(words), np.concatenate(places)
+        return Ragged.of_lengths(places[np.argsort(words)], np.bincount(words, minlength=len(characters)))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the n-grams that count, each with its log-count ratio times its learned coefficient."""
+    """A learned coefficient for each n-gram, and the number of labelled texts behind them."""
 
-    ngrams: np.ndarray
-    weights: np.ndarray
+    ngrams: Ngrams
+    coefficients: np.ndarray
     intercept: float
     examples: int
 
     def probabilities(self, texts: Ragged) -> np.ndarray:
-        present = _features(texts, self.ngrams)
-        return sigmoid(self.intercept + present.holding(self.weights[present.values]).reduce(np.add, np.float64))
+        present, values = self.ngrams.features(texts)
+        terms = present.holding(values * self.coefficients[present.values])
+        return sigmoid(self.intercept + terms.reduce(np.add, np.float64))
 
 
 def fit_toxicity(
@@ -53,7 +86,7 @@ def fit_toxicity(
     label: str = "toxic",
     max_texts: int = 16_000,
     max_features: int = 8192,
-    penalty: float = 3.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and a 0 or 1 in ``label``) covers.
 
@@ -65,18 +98,20 @@ def fit_toxicity(
     with cached(labelled_sample(docs, labels, label, max_texts).coalesce(tasks)) as sample:
         partial = map_bytes(sample.select("content", "label"), _count_ngrams, "ngram long, clean double, toxic double")
         with cached(partial.groupBy("ngram").sum("clean", "toxic").toDF(*partial.columns)) as counts:
-            ngrams, ratios = _log_count_ratios(counts, max_features)
+            ngrams = _telling_ngrams(counts, max_features)
 
-        def chosen_ngrams(texts: Ragged) -> pa.Array:
-            return _features(texts, ngrams).to_lists()
+        def features(texts: Ragged) -> pa.Array:
+            present, values = ngrams.features(texts)
+            lists = present.to_lists(), present.holding(values.astype(np.float32)).to_lists()
+            return pa.StructArray.from_arrays(lists, ["places", "values"])
 
-        present = bytes_function(docs.sparkSession, chosen_ngrams, "array<int>")("content")
-        rows = sample.select("text_key", "label", present.alias("present")).toArrow().sort_by("text_key")
+        found = bytes_function(docs.sparkSession, features, "places array<int>, values array<float>")("content")
+        rows = with_fields(sample, found).drop("content").toArrow().sort_by("text_key")
     targets = rows["label"].to_numpy()
-    if not len(ngrams):
-        return ToxicityModel(ngrams, ratios, prior_logit(targets), len(targets))
-    coefficients, intercept = _regress(Ragged.from_lists(rows["present"]), ratios, targets, penalty)
-    return ToxicityModel(ngrams, ratios * coefficients, intercept, len(targets))
+    if not len(ngrams.hashes):
+        return ToxicityModel(ngrams, np.zeros(0), prior_logit(targets), len(targets))
+    present, values = Ragged.from_lists(rows["places"]), Ragged.from_lists(rows["values"]).values
+    return ToxicityModel(ngrams, *_regress(present, values, len(ngrams.hashes), targets, penalty), len(targets))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
@@ -108,21 +143,6 @@ def _spellings(texts: Ragged) -> tuple[Ragged, Ragged]:
     return used, Ragged.of_lengths(characters, list(map(len, vocabulary)))
 
 
-def _features(texts: Ragged, ngrams: np.ndarray) -> Ragged:
-    """For each text, the places among ``ngrams`` of those that it has."""
-    used, characters = _spellings(texts)
-    words, places = [], []
-    for length in NGRAM_LENGTHS:
-        hashes = window_hashes(characters, length)
-        found = pc.index_in(hashes.values.view(np.int64), pa.array(ngrams)).fill_null(-1).to_numpy()
-        known = hashes.holding(found).where(found >= 0)
-        words.append(known.row_numbers())
-        places.append(known.values)
-    words, places = np.concatenate(words), np.concatenate(places)
-    by_word = Ragged.of_lengths(places[np.argsort(words)], np.bincount(words, minlength=len(characters)))
-    return by_word.take(used.values).regroup(used.offsets).distinct()
-
-
 def _count_ngrams(texts: Ragged, labels: pa.Array) -> dict:
     """How often each n-gram occurs in a slice's clean and toxic texts, and under a null their numbers of words.
 
@@ -138,11 +158,11 @@ def _count_ngrams(texts: Ragged, labels: pa.Array) -> dict:
     return {"ngram": keys, "clean": clean, "toxic": toxic}
 
 
-def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams with the most evidence of a difference between the classes, and the log ratios of their rates."""
+def _telling_ngrams(counts: DataFrame, max_features: int) -> Ngrams:
+    """The n-grams with the most evidence of a difference between the classes."""
     _, clean_words, toxic_words = counts.where(F.col("ngram").isNull()).first() or (None, 0, 0)
     if not clean_words or not toxic_words:
-        return np.zeros(0, np.int64), np.zeros(0)
+        return Ngrams(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
     clean, toxic = F.col("clean"), F.col("toxic")
     rate = (clean + toxic) / (clean_words + toxic_words)
     evidence = 2 * sum(
@@ -151,24 +171,26 @@ def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray,
     )
     ratio = F.log((toxic + 1) / toxic_words) - F.log((clean + 1) / clean_words)
     telling = counts.dropna().where((evidence >= _MIN_EVIDENCE) & (F.abs(ratio) >= _MIN_LOG_RATIO))
-    best = telling.orderBy(evidence.desc(), "ngram").limit(max_features).select("ngram", ratio.alias("ratio"))
-    chosen = best.toArrow().sort_by("ngram")
-    return chosen["ngram"].to_numpy(), chosen["ratio"].to_numpy()
+    best = telling.orderBy(evidence.desc(), "ngram").limit(max_features)
+    chosen = best.select("ngram", ratio.alias("ratio"), (clean / clean_words).alias("clean_rate"))
+    return Ngrams(*(column.to_numpy() for column in chosen.toArrow().sort_by("ngram").columns))
 
 
-def _regress(present: Ragged, scales: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Coefficients and intercept of a logistic regression on features that are ``scales`` where present."""
+def _regress(
+    present: Ragged, values: np.ndarray, features: int, labels: np.ndarray, penalty: float
+) -> tuple[np.ndarray, float]:
+    """Coefficients and intercept of a logistic regression on sparse rows: ``values`` at the ``present`` places."""
     rows = present.row_numbers()
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         coefficients = point[:-1]
-        logits = point[-1] + np.bincount(rows, (scales * coefficients)[present.values], len(labels))
+        logits = point[-1] + np.bincount(rows, values * coefficients[present.values], len(labels))
         errors = sigmoid(logits) - labels
-        slopes = scales * np.bincount(present.values, errors[rows], len(scales)) + penalty * coefficients
+        slopes = np.bincount(present.values, values * errors[rows], features) + penalty * coefficients
         loss = (np.logaddexp(0, logits) - labels * logits).sum() + penalty * (coefficients**2).sum() / 2
         return loss, np.append(slopes, errors.sum())
 
-    best = _minimize(loss_and_gradient, np.append(np.zeros(len(scales)), prior_logit(labels)))
+    best = _minimize(loss_and_gradient, np.append(np.zeros(features), prior_logit(labels)))
     return best[:-1], float(best[-1])
 
 
