@@ -67,6 +67,13 @@ def test_among_nothing_but_copies_the_smallest_ids_win(spark):
     assert_rows(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
 
 
+def test_a_vector_that_a_third_of_all_rows_hold_changes_no_answer(spark):
+    distinct = np.random.default_rng(2).integers(-99, 99, (300, 16)).astype(float).tolist()
+    rows = [(299 - number, distinct[number * (number % 3 > 0)]) for number in range(300)]
+    found = search(build_index(vectors(spark, rows)), vectors(spark, rows), 4, confidence=math.inf, block_rows=160)
+    assert_rows(found, brute_force(rows, range(300), 4))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no vector", "one vector"])
 def test_without_candidates_nothing_is_found(spark, rows):
     assert_rows(search(build_index(vectors(spark, rows)), vectors(spark, rows), 5), [])

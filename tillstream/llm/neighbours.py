@@ -203,6 +203,7 @@ def _search_tile(
     quantizer: Quantizer, asked: pa.Table, codes: pa.Table, k: int, confidence: float
 ) -> Iterator[pa.RecordBatch]:
     """The ``k`` best of one block of codes for each query of one block."""
+    codes = _first_copies(codes, quantizer.dimensions, k + 1)
     ids, vectors = codes["vec_id"].to_numpy(), _matrix(codes["embedding"], quantizer.dimensions)
     estimate = Estimator(quantizer, codes)
     # The bar is the exact score that k + 1 of the likeliest reach, as a query's own vector may be among them.
@@ -224,6 +225,15 @@ def _search_tile(
         yield pa.record_batch({"query_id": query_ids[rows[best]], "vec_id": ids[columns[best]], "score": scores[best]})
 
 
+def _first_copies(codes: pa.Table, dimensions: int, count: int) -> pa.Table:
+    """Of equal vectors, the ``count`` smallest ids. The others lose every tie, yet no bound could rule them out."""
+    vectors = _matrix(codes["embedding"], dimensions)
+    spelled = Ragged.of_lengths(vectors.ravel(), np.full(len(vectors), dimensions)).to_binary()
+    originals = spelled.dictionary_encode().indices.to_numpy()
+    order = np.lexsort((codes["vec_id"].to_numpy(), originals))
+    return codes.take(order[Ragged.of_lengths(order, np.bincount(originals)).positions() < count])
+
+
 def _exact_scores(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Inner products of pairs, added from the first component on, so that equal vectors tie exactly."""
     scores, step = np.empty(len(rows)), max(1, _NUMBERS_AT_ONCE // vectors.shape[1])
