@@ -243,6 +243,27 @@ def test_the_click_rate_of_a_window_waits_for_the_last_possible_click(spark, sho
     assert rows_held(job) == 4
 
 
+@pytest.mark.parametrize("state_on_disk", [False, True], ids=["heap", "disk"])
+@pytest.mark.parametrize("leader", ["impressions", "clicks"])
+def test_the_click_rate_remembers_the_leading_feed_at_a_restart(spark, shown, clicked, output, leader, state_on_disk):
+    def run():
+        streams, settings = (shown.stream(spark), clicked.stream(spark)), replace(ON_HEAP, state_on_disk=state_on_disk)
+        return live_attribution.start_click_rate(*streams, output, settings=settings).finish()
+
+    steps = [lambda: shown.put(impression(2, 1300)), lambda: clicked.put(click(9, 1300))]
+    lead, follow = steps if leader == "impressions" else reversed(steps)
+    shown.put(impression(1, 0))
+    clicked.put(click(1, 5))
+    lead()
+    assert_rows(run(), [])
+    follow()
+    first = (at(), at(minutes=10), 1, 1, 1.0)
+    assert_rows(run(), [first])
+    shown.put(impression(3, 2000))
+    clicked.put(click(9, 2000))
+    assert_rows(run(), [first, (at(minutes=20), at(minutes=30), 1, 0, 0.0)])
+
+
 def test_screening_sends_every_row_to_a_clean_folder_or_to_quarantine(spark, shown, clicked, output):
     shown.put(impression(0, 0, lag=10), impression(1, 0, lag=10.001), impression(None, 0))
     clicked.put(click(1, 0, lag=20), click(0, 0), click(1, 5, lag=-1))

@@ -18,7 +18,7 @@ from tillstream.operators.salting import Salts, salted_join
 from tillstream.session import cached
 from tillstream.sources.file_streams import stream_parquet, with_origin
 from tillstream.sources.result_tables import AppendTable
-from tillstream.streaming.marks import with_lasting_watermark
+from tillstream.streaming.marks import GroupKeys, JoinSide, with_lasting_watermark
 from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
 from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
 
@@ -124,7 +124,7 @@ def _join_streams(
     def side(feed: Feed, rows: DataFrame, name: str) -> DataFrame:
         origin = f"_{name}_origin"
         slim = with_origin(rows, origin).select(F.col("ad_id").alias(feed.key), feed.time, origin)
-        return with_lasting_watermark(slim, feed.time, feed.watermarked, path, name)
+        return with_lasting_watermark(slim, feed.time, feed.watermarked, path, JoinSide(name))
 
     sides = map(side, allowances.feeds(), (impressions, clicks), ("left", "right"))
     return clock.as_clock_times(rule.unsettled(*sides, how).drop("_left_origin", "_right_origin"))
@@ -146,20 +146,26 @@ def start_click_rate(
     """
     pin_parameters(impressions.sparkSession, path, width=width, within=within)
     impressions, clicks = feeds.on_time(impressions, clicks)
-    both = _anchored(IMPRESSIONS, impressions, width, within).unionByName(_anchored(CLICKS, clicks, width, within))
+    shown = _anchored(IMPRESSIONS, impressions, width, within, path)
+    both = shown.unionByName(_anchored(CLICKS, clicks, width, within, path))
     held = both.groupBy(clock.window("anchor", width), "is_click", "ad_id", "time").agg(F.count("*").alias("copies"))
     released = clock.as_clock_times(held.select(*clock.window_bounds(), "is_click", "ad_id", "time", "copies"))
     return append_finished(released, lambda events: _window_rates(events, within), path, name, settings)
 
 
-def _anchored(feed: Feed, rows: DataFrame, width: timedelta, within: timedelta) -> DataFrame:
+def _anchored(feed: Feed, rows: DataFrame, width: timedelta, within: timedelta, path: str) -> DataFrame:
     """Give each event an ``anchor`` time in every window that it bears on; a click does so up to ``within`` back."""
     reach = within if feed is CLICKS else timedelta(0)
     offsets = sorted({*(width * step for step in range(reach // width + 1)), reach})
-    anchors = F.explode(F.array([F.col(feed.time) - F.lit(offset) for offset in offsets])).alias("anchor")
-    events = rows.select(F.lit(feed is CLICKS).alias("is_click"), "ad_id", F.col(feed.time).alias("time"), anchors)
-    # A click may come exactly at the limit, and watermarks count in milliseconds.
-    return clock.with_watermark(events, "anchor", feed.lateness + within + clock.MILLISECOND)
+    anchors = F.explode(F.array([F.col("time") - F.lit(offset) for offset in offsets])).alias("anchor")
+
+    def watermarked(events: DataFrame) -> DataFrame:
+        # A click may come exactly at the limit, and watermarks count in milliseconds.
+        return clock.with_watermark(events.select("*", anchors), "anchor", feed.lateness + within + clock.MILLISECOND)
+
+    slim, is_click = rows.select("ad_id", F.col(feed.time).alias("time")), F.lit(feed is CLICKS)
+    held = GroupKeys(feed.name, F.col("is_click") == is_click)
+    return with_lasting_watermark(slim, "time", watermarked, path, held).withColumn("is_click", is_click)
 
 
 def _window_rates(events: DataFrame, within: timedelta) -> DataFrame:

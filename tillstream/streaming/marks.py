@@ -1,14 +1,15 @@
-"""Watermarks of a stream-stream join that survive a restart side by side.
+"""Watermarks of two streams of one job that survive a restart side by side.
 
-Spark saves only the earlier of the two. After a restart the other is forgotten, and the join stands
+Spark saves only the earlier of the two. After a restart the other is forgotten, and the job stands
 still until that stream brings a row, however far the slower one moves on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions import clock
@@ -17,22 +18,44 @@ from tillstream.sources.folders import Folder
 from tillstream.streaming.settings import CHECKPOINT
 
 
+@dataclass(frozen=True)
+class JoinSide:
+    """The rows that a join holds of its input ``name``, 'left' or 'right'."""
+
+    name: str
+
+    def rows(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        return spark.read.format("statestore").option("joinSide", self.name).load(checkpoint).select("value.*")
+
+
+@dataclass(frozen=True)
+class GroupKeys:
+    """The keys that an aggregate holds of the stream ``name``: those for which ``is_own`` is true."""
+
+    name: str
+    is_own: Column
+
+    def rows(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+        return spark.read.format("statestore").load(checkpoint).select("key.*").where(self.is_own)
+
+
 def with_lasting_watermark(
-    stream: DataFrame, time: str, watermarked: Callable[[DataFrame], DataFrame], path: str, side: str
+    stream: DataFrame, time: str, watermarked: Callable[[DataFrame], DataFrame], path: str, held: JoinSide | GroupKeys
 ) -> DataFrame:
-    """Apply ``watermarked`` to the 'left' or 'right' input of the join at ``path``, reminded of its latest time.
+    """Apply ``watermarked`` to one input of the job at ``path``, reminded of its latest time.
 
-    A side's latest row is ahead of every watermark, and so always in the join's state. On a restart its
-    clock ``time`` is read from there and streamed in once more, in a row that only the watermark sees.
-    The other columns of the stream must be numbers.
+    An input's latest row is ahead of every watermark, and so always ``held`` in the job's state. On a restart
+    its clock ``time`` is read from there and streamed in once more, in a row that only the watermark sees.
+    A key that the stream is joined on must be a number, and the event time its only column of instants.
     """
     spark = stream.sparkSession
-    reminders = Folder(spark, f"{path}/_marks/{side}").create()
+    reminders = Folder(spark, f"{path}/_marks/{held.name}").create()
     if Folder(spark, f"{path}/{CHECKPOINT}/commits").names():
-        held = spark.read.format("statestore").option("joinSide", side).load(f"{path}/{CHECKPOINT}")
-        latest = clock.as_clock_times(held.agg(F.max(f"value.{time}").alias(time))).dropna()
-        latest.write.mode("append").parquet(reminders.path)
+        latest = held.rows(spark, f"{path}/{CHECKPOINT}").agg(F.max(time).alias(time))
+        clock.as_clock_times(latest).dropna().write.mode("append").parquet(reminders.path)
     # Spark moves filters ahead of the watermark, the join's own on null keys too, unless they read the event time.
     reminded = stream_parquet(spark, reminders.path, stream.schema, files_per_delivery=None).fillna(0)
     both = stream.withColumn("_skip", F.lit(0)).unionByName(reminded.withColumn("_skip", F.lit(1)))
-    return watermarked(both).where(F.get(F.array(time), "_skip").isNotNull()).drop("_skip")
+    marked = watermarked(both)
+    (event_time,) = (name for name in marked.columns if clock.is_instant(marked, name))
+    return marked.where(F.get(F.array(event_time), "_skip").isNotNull()).drop("_skip")
