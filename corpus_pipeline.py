@@ -3,12 +3,13 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of the tables,
 whose ``documents`` and ``labels`` train the filters. All but the last return the columns they were given.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT [--keep-stages FOLDER]
 """
 
 from __future__ import annotations
 
 import argparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.llm import jaccard_join, quality, substring_dedup, toxicity
 from tillstream.llm.queries import packing_layout, read_table
 from tillstream.session import create_session
-from tillstream.sources.folders import supersede
+from tillstream.sources.folders import Folder, supersede
 
 MIN_QUALITY = MAX_TOXICITY = 0.3
 
@@ -72,12 +73,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``path`` under the stage's name, where it can be audited.
+
+    A later call goes on after the last finished stage, so the tables must not change in between. A result
+    gets its name only once it is whole, and a folder that was begun on other tables is refused.
+    """
+    folder = Folder(spark, path)
+    if (first := folder.first_value("_tables.json", lambda: sf_dir)) != sf_dir:
+        raise ValueError(f"{path} was started on {first}; use a new folder for {sf_dir}")
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.contains(name):
+            draft = f"_draft-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/{draft}")
+            folder.rename(draft, name)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
+    return docs
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the packing layout")
+    parser.add_argument("--keep-stages", metavar="FOLDER", help="keep each stage's result here, and resume from there")
     arguments = parser.parse_args()
-    run(create_session(), arguments.tables).write.parquet(arguments.output)
+    spark, stages = create_session(), arguments.keep_stages
+    packed = run_resumably(spark, arguments.tables, stages) if stages else run(spark, arguments.tables)
+    packed.write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
