@@ -50,3 +50,18 @@ def test_the_whole_pipeline_packs_clean_documents_only(spark, medium_dir, labell
     rows = labelled[labelled["doc_id"].isin(originals["doc_id"])]
     kept = rows["doc_id"].isin(packed).groupby((rows["quality"] == 1) & (rows["toxic"] == 0)).mean()
     assert kept[False] < 0.02 and kept[True] > 0.9
+
+
+def test_a_run_that_fails_in_a_write_goes_on_after_its_last_finished_stage(spark, small_dir, output, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('power cut') IS NULL")
+
+    whole = corpus_pipeline.run(spark, small_dir).drop("sequence_id", "offset").collect()
+    sound, broken = corpus_pipeline.STAGES, [(name, failing) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", sound[:3] + broken[3:])
+    with pytest.raises(Exception, match="power cut"):
+        corpus_pipeline.run_resumably(spark, small_dir, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:3] + sound[3:])
+    assert_rows(corpus_pipeline.run_resumably(spark, small_dir, output).drop("sequence_id", "offset"), whole)
+    with pytest.raises(ValueError, match="use a new folder"):
+        corpus_pipeline.run_resumably(spark, "other tables", output)
