@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tillstream.llm.frames import with_fields
 from tillstream.llm.ragged import Ragged, offsets_of
-from tillstream.llm.tasks import bytes_function, ship_library, text_bytes
+from tillstream.llm.tasks import bytes_function, prepare_session, text_bytes
 from tillstream.llm.tokenizing import ID_TYPE, WordCache, read_vocabulary
 
 # The split pattern of GPT-2: contractions, letters, numbers, signs and white space.
@@ -130,7 +130,7 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids", output: s
 
     The result is binary because ids may end within a character.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(ByteBpe(vocabulary.ranks))
 
     @F.arrow_udf("binary")

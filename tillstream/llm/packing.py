@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import private_name, with_fields
-from tillstream.llm.tasks import ship_library
+from tillstream.llm.tasks import prepare_session
 from tillstream.llm.tokenizing import ID_BYTES, WordCache, with_token_ids
 from tillstream.sources.folders import materialize
 
@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 50_000
         sequence_ids = sequences * shards + shard["shard"].to_numpy()
         return pa.table({row: shard[row], "sequence_id": sequence_ids, "offset": offsets})
 
-    ship_library(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     dealt = stored.select(row, "length", F.pmod(F.xxhash64(row), F.lit(shards)).alias("shard"))
     places = dealt.groupBy("shard").applyInArrow(pack_shard, f"{row} long, sequence_id long, offset long")
     placed = stored.join(places.select(row, F.struct("sequence_id", "offset").alias(place)), row)

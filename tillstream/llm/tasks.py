@@ -20,9 +20,27 @@ from tillstream.sources.folders import Folder, scratch_folder
 # Working arrays take some tens of bytes for each byte of text.
 SLICE_BYTES = 2 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package, and have Spark hand it two slices at a time unless the session sets a batch size itself.
+
+    Spark's own batches reach 64 MB, of which every task holds several copies outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
+def release_memory() -> None:
+    """Give freed arrays back to the system. A Python worker outlives its task, and would stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package. One that was itself loaded from an archive is already shipped."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():
@@ -51,8 +69,9 @@ def bytes_function(spark: SparkSession, compute: Callable[..., pa.Array], result
         for columns in batches:
             for arguments in _slices(columns if isinstance(columns, tuple) else [columns], SLICE_BYTES):
                 yield compute(*arguments)
+        release_memory()
 
-    ship_library(spark)
+    prepare_session(spark)
     over_batches.__name__ = compute.__name__
     # It is repeatable, but Spark would otherwise run it once for a filter on its result and again for the result.
     return F.arrow_udf(over_batches, result_type).asNondeterministic()
@@ -69,8 +88,13 @@ def map_bytes(rows: DataFrame, compute: Callable[..., dict], schema: str, slice_
 
 def map_batches(rows: DataFrame, compute: Callable, schema: str) -> DataFrame:
     """Turn each partition's Arrow batches into others."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def over_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(batches)
+        release_memory()
+
+    prepare_session(rows.sparkSession)
+    return rows.mapInArrow(over_partition, schema)
 
 
 def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[tuple]:
