@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -151,6 +152,14 @@ def test_a_restart_remembers_how_far_the_leading_feed_had_come(spark, shown, cli
     assert_rows(run(), [unclicked(1, 0)])
 
 
+@pytest.mark.parametrize("kind", ["left", "full"])
+def test_a_restart_opens_a_snapshot_and_plays_no_log_of_past_rows(spark, shown, clicked, output, kind):
+    shown.put(impression(1, 0))
+    start_join(kind, spark, shown, clicked, output, replace(ON_HEAP, state_on_disk=True)).finish()
+    saved = {file.suffix for file in Path(output).rglob("*")}
+    assert ".zip" in saved and ".changelog" not in saved
+
+
 def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
     lags = [*[0.5] * 98, 30.001, 900, -5]
     history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)

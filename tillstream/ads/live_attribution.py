@@ -19,7 +19,7 @@ from tillstream.session import cached
 from tillstream.sources.file_streams import stream_parquet, with_origin
 from tillstream.sources.result_tables import AppendTable
 from tillstream.streaming.marks import GroupKeys, JoinSide, with_lasting_watermark
-from tillstream.streaming.settings import DEFAULT_SETTINGS, StreamSettings
+from tillstream.streaming.settings import DEFAULT_SETTINGS, PASSING_STATE, StreamSettings
 from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
 
 AD_ATTRIBUTION = "ad_attribution"
@@ -60,7 +60,7 @@ def start_attribution_job(
 
     streams = map(usable, both, (impressions_folder, clicks_folder))
     joined = _join_streams(_stream_rule(within, salts), *streams, how, allowances, path)
-    return append_to_table(joined, path, AD_ATTRIBUTION, settings)
+    return append_to_table(joined, path, AD_ATTRIBUTION, settings, PASSING_STATE)
 
 
 def start_feed_attribution(
@@ -86,7 +86,7 @@ def start_feed_attribution(
     streams = feeds.impressions_from_events(events, number, time), feeds.clicks_from_events(events, number, time)
     joined = _join_streams(_stream_rule(within, salts), *streams, "left_outer", allowances, path)
     joined = clock.shifted(joined, [IMPRESSIONS.time, CLICKS.time], -clock.head_start())
-    return append_to_table(joined, path, AD_ATTRIBUTION, settings)
+    return append_to_table(joined, path, AD_ATTRIBUTION, settings, PASSING_STATE)
 
 
 def start_full_accounting(
@@ -109,7 +109,9 @@ def start_full_accounting(
         .when(F.col(IMPRESSIONS.time).isNull(), "no_impression")
         .otherwise("matched")
     )
-    return append_finished(joined, lambda rows: rule.settle(rows).withColumn("outcome", outcome), path, name, settings)
+    return append_finished(
+        joined, lambda rows: rule.settle(rows).withColumn("outcome", outcome), path, name, settings, PASSING_STATE
+    )
 
 
 def _stream_rule(within: timedelta, salts: int) -> IntervalJoin:
@@ -150,7 +152,7 @@ def start_click_rate(
     both = shown.unionByName(_anchored(CLICKS, clicks, width, within, path))
     held = both.groupBy(clock.window("anchor", width), "is_click", "ad_id", "time").agg(F.count("*").alias("copies"))
     released = clock.as_clock_times(held.select(*clock.window_bounds(), "is_click", "ad_id", "time", "copies"))
-    return append_finished(released, lambda events: _window_rates(events, within), path, name, settings)
+    return append_finished(released, lambda events: _window_rates(events, within), path, name, settings, PASSING_STATE)
 
 
 def _anchored(feed: Feed, rows: DataFrame, width: timedelta, within: timedelta, path: str) -> DataFrame:

@@ -28,6 +28,12 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For jobs whose state takes in every row and soon lets it go. A log of those changes is as long as the input,
+# and a restart would have to play it again, while a snapshot has only to be opened.
+PASSING_STATE = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
+
 _one_start_at_a_time = threading.Lock()
 
 

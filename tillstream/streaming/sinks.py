@@ -131,6 +131,7 @@ def append_finished(
     path: str,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
+    conf: Mapping[str, str] | None = None,
 ) -> LiveTable:
     """Append what the batch step ``finish`` makes of each micro-batch, which it may read several times."""
     spark = stream.sparkSession
@@ -140,7 +141,7 @@ def append_finished(
         with cached(rows):
             table.append(finish(rows), delivery)
 
-    return for_each_delivery(stream, table, write, settings)
+    return for_each_delivery(stream, table, write, settings, conf=conf)
 
 
 def upsert_to_table(
