@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,21 @@ def test_product_sales_follow_each_file_s_own_header_and_set_bad_lines_aside(spa
     schema = csv_schema.load_schema(spark, output)
     assert schema["Till.No"].dataType.simpleString() == "int"
     assert_rows(read_export(spark, inbox.path, schema).select("`Till.No`"), [(4,), (None,), (None,)])
+
+
+def test_product_sales_read_each_value_for_one_purpose_only(spark, tmp_path, output):
+    inbox = Inbox(tmp_path / "inbox")
+    rows = ["Low,High,Over,Under,StockCode,Quantity,UnitPrice,InvoiceDate"]
+    rows.append(f"{-(2**31)},{2**31 - 1},{2**31},{-(2**31) - 1},007,2,3,2024-01-01 08:00:00")
+    (inbox.folder / "day 1+%.csv").write_text("\n".join([*rows, "broken"]))
+    (inbox.folder / "no header.csv").write_text("stray\n")
+    with (
+        patch.object(csv_schema, "infer_types", wraps=csv_schema.infer_types) as inferred,
+        patch.object(csv_files, "type_fields", wraps=csv_files.type_fields) as typed,
+    ):
+        assert_rows(start_product_sales(spark, inbox.path, output).finish(), [("007", 1, 2, 6, at(8))])
+    assert len(inferred.call_args.args[1]) == len(typed.call_args.args[1]) == 4
+    types = [field.dataType.simpleString() for field in csv_schema.load_schema(spark, output)]
+    assert types == ["int", "int", "bigint", "bigint", "string", "bigint", "double", "timestamp_ntz"]
+    rejected = read_result_table(spark, f"{output}/product_sales_quarantine").select("file_name", "raw_line")
+    assert_rows(rejected, [("day 1+%.csv", "broken"), ("no header.csv", "stray")])

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tillstream.functions.money import MAX_COST, cost_sum
 from tillstream.retail.csv_load import QUARANTINE, TOO_COSTLY, for_each_parsed_delivery
+from tillstream.session import cached
 from tillstream.sources import csv_files, csv_headers, csv_schema
 from tillstream.sources.file_streams import stream_reader
 from tillstream.sources.result_tables import VersionedTable
@@ -50,11 +51,14 @@ def start_product_sales(
 
     def add(rows: DataFrame, delivery: int) -> None:
         lines = rows.select([F.col(heading).alias(name) for heading, name in _NEEDED.items()])
-        table.merge(sales_per_product(lines), delivery, _COMBINE)
+        with cached(sales_per_product(lines)) as sales:
+            table.merge(sales, delivery, _COMBINE)
 
+    # Spark cannot prune the columns of a cached delivery, and the others never make a line unreadable.
+    needed = StructType([field for field in schema if field.name.lower() in _NEEDED])
     text = csv_headers.text_lines(stream_reader(spark, settings.files_per_delivery), input_folder)
     quarantine = f"{output_folder}/{PRODUCT_SALES}_{QUARANTINE}"
-    return for_each_parsed_delivery(text, lambda lines: _parse(lines, schema), quarantine, table, add, settings)
+    return for_each_parsed_delivery(text, lambda lines: _parse(lines, needed), quarantine, table, add, settings)
 
 
 def sales_per_product(lines: DataFrame) -> DataFrame:
@@ -72,10 +76,13 @@ def infer_export_schema(spark: SparkSession, folder: str) -> StructType:
     lines = csv_headers.text_lines(spark.read, folder)
     headers = csv_headers.headers(lines, list(_NEEDED))
     headings = {f"column_{at}": name for at, name in enumerate(csv_headers.heading_names(headers) or _NEEDED)}
-    fields = csv_headers.split_by_header(lines, headers, headings)
-    inferred = csv_schema.overall_schema(csv_schema.infer_types(fields, list(headings), loose=True), list(headings))
-    types = (_SETTLED_TYPES.get(headings[field.name].lower(), field.dataType) for field in inferred)
-    return StructType(list(map(StructField, headings.values(), types)))
+    unsettled = {column: name for column, name in headings.items() if name.lower() not in _SETTLED_TYPES}
+    types = dict(_SETTLED_TYPES)
+    if unsettled:
+        fields = csv_headers.split_by_header(lines, headers, unsettled)
+        found = csv_schema.overall_schema(csv_schema.infer_types(fields, list(unsettled), loose=True), list(unsettled))
+        types.update({unsettled[field.name].lower(): field.dataType for field in found})
+    return StructType([StructField(name, types[name.lower()]) for name in headings.values()])
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

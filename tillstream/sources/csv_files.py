@@ -65,16 +65,16 @@ def data_lines(
     return lines.select(file_name(), "*").toDF("file_name", "raw_line")
 
 
-def file_name() -> Column:
-    """The name of the file being read or, for a part made by ``restore_files``, of the file it belongs to."""
+def file_name(path: str = "_metadata.file_path") -> Column:
+    """The name of the file at ``path`` or, for a part made by ``restore_files``, of the file it belongs to."""
 
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    owner = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
+    owner = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
     # A folder's name is escaped once as a partition value and again in the path.
     owner_name = unescape(unescape(F.substring_index(owner, "=", -1)))
-    return F.when(owner.startswith("file_name="), owner_name).otherwise(unescape(F.col("_metadata.file_name")))
+    return F.when(owner.startswith("file_name="), owner_name).otherwise(unescape(F.substring_index(path, "/", -1)))
 
 
 def split_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:

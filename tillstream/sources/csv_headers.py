@@ -19,9 +19,9 @@ NO_HEADER = "no header with the needed columns"
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``file_name``, ``raw_line`` and ``file_path`` of every line that is not empty, headers included."""
+    """``raw_line`` and ``file_path`` of every line that is not empty, headers included."""
     lines = reader.text(folder, recursiveFileLookup=True).where(F.col("value") != "")
-    return lines.select(file_name(), "value", "_metadata.file_path").toDF("file_name", "raw_line", "file_path")
+    return lines.select("value", "_metadata.file_path").toDF("raw_line", "file_path")
 
 
 def headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -47,15 +47,17 @@ def heading_names(file_headers: DataFrame) -> list[str]:
 def split_by_header(lines: DataFrame, file_headers: DataFrame, headings: Mapping[str, str]) -> DataFrame:
     """The data lines with a ``problem`` or null, and for each entry of ``headings`` the text under that heading.
 
-    A heading that a file lacks gives nulls.
+    Each line also gets its ``file_name``. A heading that a file lacks gives nulls.
     """
     fields, header = F.col("_fields"), F.col("header")
     places = F.array([F.array_position(_folded(header), heading.lower()) - 1 for heading in headings.values()])
-    located = file_headers.withColumn("_places", places.cast("array<int>"))
+    # Decoding a name is costly, so it is done once per file, and line by line only for a file without a header.
+    located = file_headers.withColumns({"_places": places.cast("array<int>"), "_name": file_name("file_path")})
+    source = F.coalesce("_name", file_name("file_path")).alias("file_name")
     rows = _with_fields(lines).join(located, "file_path", "left").where(~fields.eqNullSafe(header))
     problem = F.when(header.isNull(), NO_HEADER).when(F.size(fields) != F.size(header), MALFORMED)
     texts = [F.nullif(F.get(fields, F.col("_places")[at]), F.lit("")).alias(name) for at, name in enumerate(headings)]
-    return rows.select("file_name", "raw_line", problem.alias("problem"), *texts)
+    return rows.select(source, "raw_line", problem.alias("problem"), *texts)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:

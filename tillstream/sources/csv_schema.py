@@ -61,12 +61,13 @@ def infer_types(split: DataFrame, names: Sequence[str], loose: bool = False) ->
 def _evidence(name: str, loose: bool) -> Column:
     """A column's count of values, and one bit for each type besides string that fits them all."""
     text = F.col(name)
-    fits = (
-        F.when(read_as(text, "int").isNotNull(), _BIT["int"] | _BIT["bigint"] | _BIT["double"])
-        .when(read_as(text, "bigint").isNotNull(), _BIT["bigint"] | _BIT["double"])
-        .when(read_as(text, "double", loose=True).isNotNull(), _BIT["double"])
-        .when(read_as(text, "timestamp_ntz", loose).isNotNull(), _BIT["timestamp"])
-        .when(text.isNotNull(), 0)
+    # A cast that overflows throws inside Spark, which is slow, so the high bits tell whether a number fits an int.
+    is_small = F.shiftright(read_as(text, "bigint"), 31).isin(0, -1)
+    fits = F.coalesce(
+        is_small.cast("int") * _BIT["int"] + (_BIT["bigint"] | _BIT["double"]),
+        F.when(read_as(text, "double", loose=True).isNotNull(), _BIT["double"]),
+        F.when(read_as(text, "timestamp_ntz", loose).isNotNull(), _BIT["timestamp"]),
+        F.when(text.isNotNull(), 0),
     )
     filled = F.count(text).alias("filled_count")
     return F.struct(F.lit(name).alias("column_name"), F.bit_and(fits).alias("fits"), filled)
