@@ -160,6 +160,16 @@ def test_a_restart_opens_a_snapshot_and_plays_no_log_of_past_rows(spark, shown,
     assert ".zip" in saved and ".changelog" not in saved
 
 
+def test_full_accounting_copies_a_click_only_to_the_slots_that_it_can_reach(spark, shown, clicked, output):
+    shown.put(impression(1, 240), impression(2, 299.999), impression(3, 300), impression(8, 800))
+    lone = [(2, 360), (4, 299.999), (5, 300), (6, 359.999), (7, 360), (7, 360)]
+    clicked.put(click(1, 300), click(2, 359.999), click(3, 360), *[click(*row) for row in lone], click(9, 800))
+    job = start_join("full", spark, shown, clicked, output, ON_HEAP)
+    matched = [(*pair(*row), "matched") for row in [(1, 240, 300), (2, 299.999, 359.999), (3, 300, 360)]]
+    assert_rows(job.finish(), matched + [(None, None, ad, at(seconds=time), "no_impression") for ad, time in lone])
+    assert rows_held(job) == 1 + live_attribution.SALTS
+
+
 def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
     lags = [*[0.5] * 98, 30.001, 900, -5]
     history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,12 @@ from tillstream.streaming.sinks import LiveTable, append_finished, append_to_tab
 
 AD_ATTRIBUTION = "ad_attribution"
 
-# The impressions of one ad and minute are dealt over so many tasks, and its clicks are copied to each.
-# With a click for every tenth impression, the join then takes in 1.6 times the rows of the feeds.
+# The impressions of one ad and slot are dealt over so many tasks, and its clicks are copied to each.
 SALTS = 4
+# Every copy of a click passes through the join's state. In slots of this many click limits only every fifth
+# click needs copies for the slot before. With a click for every tenth impression, the join then takes in
+# 1.35 times the rows of the feeds.
+LIMITS_PER_SLOT = 5
 
 
 def start_attribution_job(
@@ -50,7 +54,7 @@ def start_attribution_job(
     """
     path, both = f"{output_folder}/{AD_ATTRIBUTION}", allowances.feeds()
     how: JoinType = "left_outer" if keep_unclicked else "inner"
-    pin_parameters(spark, path, within=within, how=how, screened=screened, allowances=allowances, salts=salts)
+    _pin_join(spark, path, within=within, how=how, screened=screened, allowances=allowances, salts=salts)
 
     def usable(feed: Feed, folder: str) -> DataFrame:
         rows = stream_parquet(spark, folder, feed.schema, settings.files_per_delivery)
@@ -79,7 +83,7 @@ def start_feed_attribution(
     The feed needs no time of arrival. It must come in order of ``time``, give or take the allowances.
     """
     path = f"{output_folder}/{AD_ATTRIBUTION}"
-    pin_parameters(spark, path, number=number, time=time, within=within, allowances=allowances, salts=salts)
+    _pin_join(spark, path, number=number, time=time, within=within, allowances=allowances, salts=salts)
     schema = StructType().add(number, "long").add(time, "timestamp_ntz")
     events = stream_parquet(spark, feed_folder, schema, settings.files_per_delivery).dropna()
     events = clock.shifted(events, [time], clock.head_start())
@@ -100,7 +104,7 @@ def start_full_accounting(
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'."""
-    pin_parameters(impressions.sparkSession, path, within=within, allowances=allowances, salts=salts)
+    _pin_join(impressions.sparkSession, path, within=within, allowances=allowances, salts=salts)
     rule = _stream_rule(within, salts)
     streams = [rows.where(feed.is_on_time()) for feed, rows in zip(allowances.feeds(), (impressions, clicks))]
     joined = _join_streams(rule, *streams, "full_outer", allowances, path)
@@ -114,8 +118,13 @@ def start_full_accounting(
     )
 
 
+def _pin_join(spark: SparkSession, path: str, **parameters: object) -> None:
+    """Slots are part of the state's keys, so rows held under other slots would never be found."""
+    pin_parameters(spark, path, limits_per_slot=LIMITS_PER_SLOT, **parameters)
+
+
 def _stream_rule(within: timedelta, salts: int) -> IntervalJoin:
-    return click_rule(within, [Salts.for_every_key(salts)])
+    return replace(click_rule(within, [Salts.for_every_key(salts)]), limits_per_slot=LIMITS_PER_SLOT)
 
 
 def _join_streams(

@@ -4,7 +4,8 @@ Joining on the key alone would compare every row of a hot key with every other,
 therefore cut into slots as long as the limit, and the slot joins the key: a cause sits in its own
 slot, and an effect is offered to its own and to the one before. A key is then spread over as many
 tasks as it has slots, and only rows of neighbouring slots are ever compared. Where a single slot is
-still too large, salts cut it into a grid.
+still too large, salts cut it into a grid. Where copies cost more than comparisons, a slot may be several
+limits long, and only the effects of its first limit are offered to the slot before.
 
 Slots and salts copy rows. Every pair still meets once, but an outer join reports each copy that found
 nothing. Settling its result keeps a row as unmatched once, and only if all its copies were.
@@ -48,16 +49,19 @@ class IntervalJoin:
     within: timedelta
     cause_salts: Salts = NO_SALTS
     effect_salts: Salts = NO_SALTS
+    limits_per_slot: int = 1
 
     def __post_init__(self) -> None:
         if self.within <= timedelta(0):
             raise ValueError(f"within must be positive, not {self.within}")
+        if self.limits_per_slot < 1:
+            raise ValueError(f"a slot must be at least one limit long, not {self.limits_per_slot}")
 
     def salted_for(self, causes: DataFrame, effects: DataFrame) -> IntervalJoin:
         """The same join, with salts for the keys that overfill a slot of either table."""
         sides = [
-            (self._slotted(causes), self.cause_key, ["_slot"]),
-            (self._offers(effects), self.effect_key, ["_offered_slot"]),
+            (self._slotted(causes, self.limits_per_slot), self.cause_key, ["_slot"]),
+            (self._offers(effects, self.limits_per_slot), self.effect_key, ["_offered_slot"]),
         ]
         cause_salts, effect_salts = side_by_side(causes.sparkSession, lambda side: Salts.measure(*side), sides)
         return replace(self, cause_salts=cause_salts, effect_salts=effect_salts)
@@ -74,9 +78,9 @@ class IntervalJoin:
         """The join, in which a copied row of an outer side stands once for each copy that found nothing."""
         if how not in get_args(JoinType):
             raise ValueError(f"how must be one of {get_args(JoinType)}, not {how!r}")
-        placed = self._slotted(self.cause_salts.draw(causes, self.cause_key, "_row"))
+        placed = self._slotted(self.cause_salts.draw(causes, self.cause_key, "_row"), self.limits_per_slot)
         placed = self.effect_salts.copy(placed, self.cause_key, "_column")
-        offered = self._offers(self.effect_salts.draw(effects, self.effect_key, "_offered_column"))
+        offered = self._offers(self.effect_salts.draw(effects, self.effect_key, "_offered_column"), self.limits_per_slot)
         offered = self.cause_salts.copy(offered, self.effect_key, "_offered_row")
         # Spark derives from the two time comparisons when a stream can let go of a row. It keeps a row a
         # millisecond longer for an inclusive one, so they are strict comparisons with the next microsecond.
@@ -103,9 +107,10 @@ class IntervalJoin:
         A stream gives up all copies of a row in the same micro-batch, since they carry the same time.
         """
         cause_copies, effect_copies = self.effect_salts.count(self.cause_key), self.cause_salts.count(self.effect_key)
+        effect_copies *= self._slots_reached(joined, self.limits_per_slot)
         sides = {
             _LONE_CAUSE: (self.cause_key, self.cause_time, cause_copies, self.cause_salts),
-            _LONE_EFFECT: (self.effect_key, self.effect_time, 2 * effect_copies, self.effect_salts),
+            _LONE_EFFECT: (self.effect_key, self.effect_time, effect_copies, self.effect_salts),
         }
         marks = [mark for mark in sides if mark in joined.columns]
         certain = joined.where(F.coalesce(*marks).isNull()) if marks else joined
@@ -153,12 +158,19 @@ class IntervalJoin:
     def _deadline(self) -> Column:
         return F.col(self.cause_time) + F.lit(self.within)
 
-    def _slotted(self, causes: DataFrame) -> DataFrame:
-        return causes.withColumn("_slot", clock.slot(causes, self.cause_time, self.within))
+    def _slotted(self, causes: DataFrame, limits: int = 1) -> DataFrame:
+        return causes.withColumn("_slot", clock.slot(causes, self.cause_time, limits * self.within))
 
-    def _offers(self, effects: DataFrame) -> DataFrame:
-        own = clock.slot(effects, self.effect_time, self.within)
-        return effects.select("*", F.posexplode(F.array(own, own - 1)).alias("_slots_back", "_offered_slot"))
+    def _offers(self, effects: DataFrame, limits: int = 1) -> DataFrame:
+        own = clock.slot(effects, self.effect_time, limits * self.within)
+        offers = effects.select("*", F.posexplode(F.array(own, own - 1)).alias("_slots_back", "_offered_slot"))
+        return offers.where(F.col("_slots_back") < self._slots_reached(effects, limits))
+
+    def _slots_reached(self, effects: DataFrame, limits: int) -> Column:
+        """In how many slots of so many ``limits`` an effect's causes can lie."""
+        if limits == 1:
+            return F.lit(2)
+        return F.when(clock.slot(effects, self.effect_time, self.within) % limits == 0, 2).otherwise(1)
 
 
 def _unmatched_in_all_copies(
