@@ -170,6 +170,15 @@ def test_full_accounting_copies_a_click_only_to_the_slots_that_it_can_reach(spar
     assert rows_held(job) == 1 + live_attribution.SALTS
 
 
+def test_the_join_of_one_feed_looks_nothing_up_just_to_count_its_rows(spark, tmp_path, output):
+    log = Inbox(tmp_path / "events", EVENTS)
+    log.put(*[(10 * number + 1, at(), 1, "view") for number in range(100)])
+    job = live_attribution.start_feed_attribution(spark, log.path, output)
+    job.finish()
+    metrics = job.queries[0].recentProgress[0].stateOperators[0].customMetrics
+    assert metrics["rocksdbPutCount"] >= 100 and metrics["rocksdbGetCount"] < 1.5 * metrics["rocksdbPutCount"]
+
+
 def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
     lags = [*[0.5] * 98, 30.001, 900, -5]
     history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)

@@ -32,6 +32,8 @@ _STATE_ON_DISK = {
 # and a restart would have to play it again, while a snapshot has only to be opened.
 PASSING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # Counting the held rows for the progress report takes a lookup before every write and every removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _one_start_at_a_time = threading.Lock()
