@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.making import at, frame
+from tests.comparing import assert_rows
+from tests.making import Line, at, frame, lines_frame
 from tillstream.ads import attribution, diagnostics, feeds
 from tillstream.functions import clock
 from tillstream.operators.filters import near_times, span_of
@@ -86,7 +87,26 @@ def test_one_straggler_does_not_widen_the_scan_to_all_that_lies_between(spark, s
 @pytest.mark.parametrize("query", [retail.max_line_cost_per_day, retail.deduplicated_lines, retail.product_summary])
 def test_lines_are_hashed_into_groups_before_anything_is_sorted(spark, small_dir, plan_of, query):
     steps = re.findall(r"\b(HashAggregate|Sort|Exchange|FileScan)\b", plan_of(query(spark, small_dir)))
-    assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"HashAggregate"}
+    if query is retail.deduplicated_lines:
+        assert steps == ["HashAggregate", "HashAggregate", "Exchange", "FileScan"]
+    else:
+        assert {above for above, step in zip(steps, steps[1:]) if step == "FileScan"} == {"HashAggregate"}
+
+
+def as_lines(rows, invoice):
+    ordinary = lines_frame(rows.sparkSession, [Line()]).drop("line_id", "invoice_no")
+    return rows.selectExpr("id AS line_id", f"string({invoice}) AS invoice_no").crossJoin(F.broadcast(ordinary))
+
+
+def test_deduplication_takes_more_tasks_for_more_lines(spark, monkeypatch):
+    monkeypatch.setattr(audit, "_LINES_PER_TASK", ROWS // 40)
+    assert largest_share_of_a_task(audit.deduplicate_lines(as_lines(spark.range(ROWS), "id"))) < 1 / 30
+
+
+def test_deduplication_counts_a_huge_set_of_copies_beside_the_others(hot_rows):
+    kept = audit.deduplicate_lines(as_lines(hot_rows, "key")).select("line_id", "copy_count")
+    assert_rows(kept.where("copy_count > 1"), [(0, ROWS // 3 + 1)])
+    assert kept.count() == ROWS - ROWS // 3
 
 
 @pytest.mark.parametrize(

@@ -9,15 +9,31 @@ from tillstream.functions import clock
 from tillstream.operators.aggregates import count_by, packed
 from tillstream.operators.asof import asof_join
 from tillstream.operators.joins import join_summary
+from tillstream.operators.salting import Salts
+from tillstream.session import task_width
 from tillstream.sources.schemas import INVOICE_LINE
 
 _WHOLE = "decimal(38,0)"
+_LINES_PER_TASK = 500_000
 
 
 def deduplicate_lines(lines: DataFrame) -> DataFrame:
-    """The first to arrive of each set of lines that agree in all business columns, with the set's size."""
+    """The first to arrive of each set of lines that agree in all business columns, with the set's size.
+
+    Most lines are unique, so grouping them where they are read would hold all of a task's input and save
+    nothing. They are first dealt to as many tasks as their number needs. Only the few sets that would
+    overfill a task are grouped where they are read.
+    """
+    keyed = lines.withColumn("_content", F.xxhash64(*INVOICE_LINE.names))
+    is_large = Salts.measure(keyed, "_content").count("_content") > 1
+    tasks = max(task_width(lines.sparkSession), -(-lines.count() // _LINES_PER_TASK))
+    dealt = keyed.where(~is_large).repartition(tasks, "_content")
+    return _first_copies(dealt).union(_first_copies(keyed.where(is_large)))
+
+
+def _first_copies(lines: DataFrame) -> DataFrame:
     file_day = F.unix_date("file_date")
-    sets = lines.groupBy(INVOICE_LINE.names).agg(
+    sets = lines.groupBy("_content", *INVOICE_LINE.names).agg(
         F.min(packed(file_day, F.col("line_id"))).alias("arrival"),
         F.min("file_date").alias("file_date"),
         F.count("*").alias("copy_count"),
