@@ -2,6 +2,7 @@
 
 from contextlib import ExitStack
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +65,21 @@ def test_a_following_job_takes_new_files_until_it_is_stopped(spark, inbox, outpu
     assert not job.is_running
 
 
+def test_polling_rests_in_proportion_to_the_length_of_a_read(spark, inbox, output, monkeypatch):
+    def slow_read(text):
+        starts.append(sum(passed))
+        passed.append(10)
+        return sql(text)
+
+    starts, passed, sql = [], [], spark.sql
+    timer = SimpleNamespace(monotonic=lambda: sum(passed), sleep=passed.append)
+    monkeypatch.setattr("tillstream.streaming.polling.time", timer)
+    monkeypatch.setattr(spark, "sql", slow_read)
+    with sinks.append_to_table(inbox.stream(spark), output, settings=FOLLOWING) as job:
+        poll(spark, [job], "SELECT 1 AS one", reads=3, rest=2)
+    assert starts == [0, 30, 60]
+
+
 def test_one_failing_query_stops_the_whole_job(spark, inbox, output):
     inbox.put(Line())
     healthy = sinks.append_to_table(inbox.stream(spark), f"{output}/healthy", settings=FOLLOWING)

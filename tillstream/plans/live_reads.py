@@ -35,7 +35,7 @@ def live_table_reads_while_running(spark: SparkSession, data_dir: str) -> DataFr
         ad_streams.start_attribution(feeds, output) as attribution,
     ):
         steps = [
-            lambda: poll(spark, [totals, attribution], _PROGRESS, pause=clock.SECOND / 4),
+            lambda: poll(spark, [totals, attribution], _PROGRESS, pause=clock.SECOND / 4, rest=2),
             lambda: lines.play(totals.queries),
             lambda: feeds.play(attribution.queries),
         ]

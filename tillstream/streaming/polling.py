@@ -16,20 +16,31 @@ from tillstream.streaming.sinks import LiveTable, await_all
 
 
 def poll(
-    spark: SparkSession, jobs: Sequence[LiveTable], text: str, pause: timedelta = SECOND, reads: int | None = None
+    spark: SparkSession,
+    jobs: Sequence[LiveTable],
+    text: str,
+    pause: timedelta = SECOND,
+    reads: int | None = None,
+    rest: float = 0,
 ) -> DataFrame:
     """Run SQL ``text`` until ``jobs`` have ended and once more, or at most ``reads`` times.
 
     Returns all answers, each with its ``read_no`` from 1 and ``while_running``, which tells whether
     a job was still writing when the read began. If the jobs ended in a failure, that is raised.
+
+    Reads compete with the jobs, and take longer as the tables grow. While a job runs, the ``pause`` after
+    a read is therefore repeated until ``rest`` times the length of that read has passed.
     """
     log = f"{scratch_folder(spark, 'reads')}/answers"
     for read_no in itertools.count(1):
-        running = any(job.is_running for job in jobs)
+        started, running = time.monotonic(), any(job.is_running for job in jobs)
         answer = spark.sql(text).select(F.lit(read_no).alias("read_no"), F.lit(running).alias("while_running"), "*")
         answer.write.mode("append").parquet(log)
         if not running:
             await_all([query for job in jobs for query in job.queries])
         if not running or read_no == reads:
             return spark.read.schema(answer.schema).parquet(log)
+        rested = started + (1 + rest) * (time.monotonic() - started)
         time.sleep(pause.total_seconds())
+        while time.monotonic() < rested and any(job.is_running for job in jobs):
+            time.sleep(pause.total_seconds())
