@@ -179,6 +179,16 @@ def test_the_join_of_one_feed_looks_nothing_up_just_to_count_its_rows(spark, tmp
     assert metrics["rocksdbPutCount"] >= 100 and metrics["rocksdbGetCount"] < 1.5 * metrics["rocksdbPutCount"]
 
 
+def test_unscreened_a_late_click_finds_its_held_impression_without_needless_copies(spark, shown, clicked, output):
+    shown.put(impression(1, 299), impression(2, 350))
+    clicked.put(click(2, 370, lag=100))
+    clicked.put(click(1, 355, lag=200))
+    folders = shown.path, clicked.path, output
+    job = live_attribution.start_attribution_job(spark, *folders, screened=False, settings=ON_HEAP)
+    assert_rows(job.finish(), [pair(1, 299, 355), pair(2, 350, 370)])
+    assert rows_held(job) == 2 + 3 * live_attribution.SALTS
+
+
 def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
     lags = [*[0.5] * 98, 30.001, 900, -5]
     history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)
