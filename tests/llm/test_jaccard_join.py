@@ -8,8 +8,9 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, keeps_clashing_columns, prose, with_clashing_columns
-from tillstream.llm import queries
+from tillstream.llm import jaccard_join, queries
 from tillstream.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from tillstream.operators.joins import join_summary
 
 
 def shingles(text, width):
@@ -74,6 +75,20 @@ def test_a_large_group_with_outsiders_over_many_blocks(spark, count_links):
     assert_like_brute_force(documents(spark, rows), rows, 2, 0.85, count_links, block_shingles=2000)
 
 
+def test_a_list_of_many_groups_is_not_joined_to_its_readers_group_by_group(spark, monkeypatch):
+    def counting(*arguments):
+        joined = join_summary(*arguments)
+        sizes.append(joined.count())
+        return joined
+
+    sizes, sets = [], range(100)
+    monkeypatch.setattr(jaccard_join, "join_summary", counting)
+    probes = spark.createDataFrame([(n, n // 2, 0, [7], [0], [7]) for n in sets], jaccard_join._PROBES)
+    visits = jaccard_join._SetJoin(jaccard_join.Pigeonhole(0.8), block_shingles=2)._other_visits(probes)
+    assert_rows(visits, [(n, block) for n in sets for block in range(1, 50) if block != n // 2])
+    assert max(sizes) <= len(sets)
+
+
 def test_odd_rows_and_very_long_near_copies(spark):
     rows = [*ODD_ROWS, (40, f"{LONG_TEXT} more"), (41, " SAME\nWords again"), (42, "É"), (43, "é"), (44, "no id")]
     docs = with_clashing_columns(documents(spark, rows), "n_shingles", "component_id")

@@ -221,15 +221,25 @@ class _SetJoin:
         return _sets_by(alone, ["block"]).cogroup(far.groupBy("block")).applyInArrow(join, _PROBES)
 
     def _other_visits(self, probes: DataFrame) -> DataFrame:
-        """``set_id`` and each ``block`` not yet visited in which one of its lists holds a set that it must test."""
+        """``set_id`` and each ``block`` not yet visited in which one of its lists holds a set that it must test.
+
+        The open blocks of a list are the same for all sets of a group, so they are found once per group, and
+        reach a set in one row per shelf of blocks, however many other groups are on the list.
+        """
+
+        def is_open(part: Column) -> Column:
+            return F.lit(self.count_links) | ~F.col("label").eqNullSafe(part["sole_label"])
+
         readers = probes.select("set_id", "label", F.explode("lists").alias("list"))
         postings = probes.select(self._block().alias("block"), "label", F.explode("listed_on").alias("list"))
         sole_label = F.when(F.min("label") == F.max("label"), F.min("label")).alias("sole_label")
         parts = postings.groupBy("list", "block").agg(sole_label)
         shelf = F.expr(f"block div {_BLOCKS_PER_ROW}").alias("shelf")
-        shelves = parts.groupBy("list", "sole_label", shelf).agg(F.sort_array(F.collect_list("block")).alias("blocks"))
-        is_open = F.lit(self.count_links) | ~F.col("label").eqNullSafe(F.col("sole_label"))
-        by_shelf = join_summary(readers, shelves, ["list"]).where(is_open).groupBy("set_id", "shelf")
+        shelves = parts.groupBy("list", shelf).agg(F.collect_list(F.struct("block", "sole_label")).alias("parts"))
+        blocks = F.sort_array(F.filter("parts", is_open)["block"]).alias("blocks")
+        by_group = join_summary(readers.select("list", "label").distinct(), shelves, ["list"])
+        open_shelves = by_group.select("list", "label", "shelf", blocks).where(F.size("blocks") > 0)
+        by_shelf = join_summary(readers, open_shelves, ["list", "label"]).groupBy("set_id", "shelf")
         due = by_shelf.agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
         unvisited = F.explode(F.array_except("blocks", F.array_append("first_blocks", self._block()))).alias("block")
         return due.join(probes.select("set_id", "first_blocks"), "set_id").select("set_id", unvisited)
