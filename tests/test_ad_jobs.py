@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_rows
-from tests.making import ON_HEAP, Inbox, at, click, frame, impression
+from tests.making import ON_HEAP, Inbox, at, click, frame, impression, write_parquet
 from tillstream.ads import attribution, feeds, live_attribution, live_feeds
 from tillstream.ads.calibration import calibrate
 from tillstream.ads.feeds import CLICKS, IMPRESSIONS, Allowances
 from tillstream.ads.late_merge import AttributionTable
 from tillstream.functions import clock
+from tillstream.operators.salting import Salts
 from tillstream.plans import ad_streams, ads
 from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.schemas import EVENTS
@@ -84,6 +85,12 @@ def state_partitions(spark, job, side):
     return [row.partition_id for row in state.select("partition_id").collect()]
 
 
+def state_keys(spark, job, side):
+    """The key of each row that a join holds."""
+    state = spark.read.format("statestore").option("joinSide", side).load(f"{job.table.path}/_checkpoint")
+    return [tuple(row.key) for row in state.select("key").collect()]
+
+
 @pytest.mark.parametrize("state_on_disk", [False, True], ids=["heap", "disk"])
 @pytest.mark.parametrize("kind", ["inner", "left", "full", "id only"])
 def test_a_crash_after_part_of_the_state_is_saved_loses_and_doubles_nothing(
@@ -189,6 +196,40 @@ def test_unscreened_a_late_click_finds_its_held_impression_without_needless_copi
     assert rows_held(job) == 2 + 3 * live_attribution.SALTS
 
 
+def test_a_replay_spreads_a_crowded_ad_and_holds_the_clicks_of_other_ads_once(spark, tmp_path, monkeypatch):
+    def start_and_keep(*arguments, **options):
+        jobs.append(start(*arguments, **options))
+        return jobs[-1]
+
+    jobs, start = [], live_attribution.start_attribution_job
+    monkeypatch.setattr(live_attribution, "start_attribution_job", start_and_keep)
+    ad_ids = [1] * 6000 + list(range(2, 102))
+    write_parquet(tmp_path / "ad_impressions.parquet", [impression(ad_id, 100) for ad_id in ad_ids], IMPRESSIONS.schema)
+    write_parquet(tmp_path / "ad_clicks.parquet", [click(ad_id, 110, lag=90) for ad_id in set(ad_ids)], CLICKS.schema)
+    pairs = ad_streams.ad_attribution_best_effort(spark, str(tmp_path))
+    assert Counter(pairs.collect()) == Counter(pair(ad_id, 100, 110) for ad_id in ad_ids)
+    assert len(state_keys(spark, jobs[0], "right")) == 100 + live_attribution.SALTS
+    assert max(Counter(state_keys(spark, jobs[0], "left")).values()) < 0.3 * 6000
+
+
+def test_the_state_of_a_new_job_is_sorted_by_slot_before_ad(spark, shown, clicked, output):
+    shown.put(impression(2, 0), impression(1, 300))
+    job = start_join("left", spark, shown, clicked, output, ON_HEAP)
+    job.finish()
+    assert [key[-1] for key in sorted(state_keys(spark, job, "left"))] == [2, 1]
+
+
+def test_a_job_whose_state_has_the_ad_first_still_finds_its_held_rows(spark, shown, clicked, output, monkeypatch):
+    ad_first = attribution.click_rule(salts=[Salts.for_every_key(live_attribution.SALTS)])
+    ad_first = replace(ad_first, limits_per_slot=live_attribution.LIMITS_PER_SLOT)
+    shown.put(impression(1, 0))
+    with monkeypatch.context() as patch:
+        patch.setattr(live_attribution, "_stream_rule", lambda *job: ad_first)
+        start_join("left", spark, shown, clicked, output, ON_HEAP).finish()
+    clicked.put(click(1, 30))
+    assert_rows(start_join("left", spark, shown, clicked, output, ON_HEAP).finish(), [pair(1, 0, 30)])
+
+
 def test_allowances_are_calibrated_exactly_and_decide_which_rows_count(spark, shown, clicked, output):
     lags = [*[0.5] * 98, 30.001, 900, -5]
     history = frame(spark, [impression(1, 0, lag) for lag in lags] + [impression(None, 0, 999)], IMPRESSIONS.schema)

@@ -14,7 +14,7 @@ from tillstream.functions import clock
 from tillstream.operators.asof import asof_join, look_back
 from tillstream.operators.interval_join import IntervalJoin
 from tillstream.operators.joins import join_null_safe
-from tillstream.operators.salting import NO_SALTS, Salts, salted_join
+from tillstream.operators.salting import CROWD, MAX_LISTED_KEYS, NO_SALTS, Salts, salted_join
 
 RULE = IntervalJoin("cause_key", "cause_time", "effect_key", "effect_time", clock.MINUTE)
 NOTHING = (None, None, None)
@@ -104,6 +104,16 @@ def test_salts_on_both_sides_give_each_pair_once(sides):
     assert_rows(salted_join(left, right, "key", Salts({1: 3, 2: 2}), Salts({1: 4, 3: 2})), expected)
 
 
+def test_only_crowded_keys_get_salts_unless_they_are_too_many_to_list(spark):
+    def salts(groups, key, slot):
+        rows = spark.range(groups * 3 * CROWD).selectExpr(f"{key} AS key", f"{slot} AS slot")
+        return Salts.for_crowded_keys(4, rows, "key", ["slot"])
+
+    assert salts(3, "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END", "0") == Salts({-1: 4})
+    assert salts(3, "1", "id % 100") == salts(0, "1", "0") == NO_SALTS
+    assert salts(MAX_LISTED_KEYS + 1, f"id div {3 * CROWD}", "0") == Salts.for_every_key(4)
+
+
 def test_measured_salts_spread_exact_copies_evenly(spark, configure):
     configure({"spark.sql.shuffle.partitions": "6"})
     key = F.when(F.col("id") < 60_000, -1).when(F.col("id") < 150_000, F.col("id"))

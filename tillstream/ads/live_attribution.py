@@ -18,9 +18,10 @@ from tillstream.operators.interval_join import IntervalJoin, JoinType
 from tillstream.operators.salting import Salts, salted_join
 from tillstream.session import cached
 from tillstream.sources.file_streams import stream_parquet, with_origin
+from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable
 from tillstream.streaming.marks import GroupKeys, JoinSide, with_lasting_watermark
-from tillstream.streaming.settings import DEFAULT_SETTINGS, PASSING_STATE, StreamSettings
+from tillstream.streaming.settings import CHECKPOINT, DEFAULT_SETTINGS, PASSING_STATE, StreamSettings
 from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
 
 AD_ATTRIBUTION = "ad_attribution"
@@ -33,6 +34,18 @@ SALTS = 4
 LIMITS_PER_SLOT = 5
 
 
+def salts_for_history(impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT) -> Salts:
+    """The ``salts`` for a job that replays stored feeds, where it is known which ads will crowd a slot.
+
+    Those are spread as in a live stream. The clicks of all others pass through the state without copies for salts.
+    """
+    shown, clicked = (
+        rows.where(feed.is_valid()).select("ad_id", clock.slot(rows, feed.time, LIMITS_PER_SLOT * within).alias("slot"))
+        for feed, rows in ((IMPRESSIONS, impressions), (CLICKS, clicks))
+    )
+    return Salts.for_crowded_keys(SALTS, shown.union(clicked), "ad_id", ["slot"])
+
+
 def start_attribution_job(
     spark: SparkSession,
     impressions_folder: str,
@@ -42,7 +55,7 @@ def start_attribution_job(
     keep_unclicked: bool = True,
     screened: bool = True,
     allowances: Allowances = USUAL_ALLOWANCES,
-    salts: int = SALTS,
+    salts: int | Salts = SALTS,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Follow two folders of Parquet files, in order of receipt, and append to the table ``ad_attribution``.
@@ -63,7 +76,7 @@ def start_attribution_job(
         return rows.where(feed.is_on_time() if screened else feed.is_valid())
 
     streams = map(usable, both, (impressions_folder, clicks_folder))
-    joined = _join_streams(_stream_rule(within, salts), *streams, how, allowances, path)
+    joined = _join_streams(_stream_rule(spark, path, within, salts), *streams, how, allowances, path)
     return append_to_table(joined, path, AD_ATTRIBUTION, settings, PASSING_STATE)
 
 
@@ -75,7 +88,7 @@ def start_feed_attribution(
     time: str = "ts",
     within: timedelta = CLICK_LIMIT,
     allowances: Allowances = USUAL_ALLOWANCES,
-    salts: int = SALTS,
+    salts: int | Salts = SALTS,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Derive both ad streams from one numbered feed of Parquet files, and append their join to ``ad_attribution``.
@@ -88,7 +101,7 @@ def start_feed_attribution(
     events = stream_parquet(spark, feed_folder, schema, settings.files_per_delivery).dropna()
     events = clock.shifted(events, [time], clock.head_start())
     streams = feeds.impressions_from_events(events, number, time), feeds.clicks_from_events(events, number, time)
-    joined = _join_streams(_stream_rule(within, salts), *streams, "left_outer", allowances, path)
+    joined = _join_streams(_stream_rule(spark, path, within, salts), *streams, "left_outer", allowances, path)
     joined = clock.shifted(joined, [IMPRESSIONS.time, CLICKS.time], -clock.head_start())
     return append_to_table(joined, path, AD_ATTRIBUTION, settings, PASSING_STATE)
 
@@ -99,13 +112,13 @@ def start_full_accounting(
     path: str,
     within: timedelta = CLICK_LIMIT,
     allowances: Allowances = USUAL_ALLOWANCES,
-    salts: int = SALTS,
+    salts: int | Salts = SALTS,
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Account for every on-time row of both streams, with the ``outcome`` 'matched', 'no_click' or 'no_impression'."""
     _pin_join(impressions.sparkSession, path, within=within, allowances=allowances, salts=salts)
-    rule = _stream_rule(within, salts)
+    rule = _stream_rule(impressions.sparkSession, path, within, salts)
     streams = [rows.where(feed.is_on_time()) for feed, rows in zip(allowances.feeds(), (impressions, clicks))]
     joined = _join_streams(rule, *streams, "full_outer", allowances, path)
     outcome = (
@@ -123,8 +136,12 @@ def _pin_join(spark: SparkSession, path: str, **parameters: object) -> None:
     pin_parameters(spark, path, limits_per_slot=LIMITS_PER_SLOT, **parameters)
 
 
-def _stream_rule(within: timedelta, salts: int) -> IntervalJoin:
-    return replace(click_rule(within, [Salts.for_every_key(salts)]), limits_per_slot=LIMITS_PER_SLOT)
+def _stream_rule(spark: SparkSession, path: str, within: timedelta, salts: int | Salts) -> IntervalJoin:
+    """The join of the job at ``path``. State that was begun without the note on its order has the ad first."""
+    folder = Folder(spark, path)
+    slot_first = folder.first_value("_slot_first.json", lambda: not folder.contains(CHECKPOINT))
+    of_each_ad = salts if isinstance(salts, Salts) else Salts.for_every_key(salts)
+    return replace(click_rule(within, [of_each_ad]), limits_per_slot=LIMITS_PER_SLOT, slot_first=slot_first)
 
 
 def _join_streams(

@@ -40,6 +40,9 @@ class IntervalJoin:
     Causes are the left side, and the two sides must not share a column name. A null key or time never
     matches. On streams both time columns need a watermark, from which Spark tells when a row can no
     longer match.
+
+    State on disk is sorted by the join's keys. With ``slot_first``, rows that arrive together lie together
+    there, which makes them cheaper to look up and to write. A stream that has begun cannot change it.
     """
 
     cause_key: str
@@ -50,6 +53,7 @@ class IntervalJoin:
     cause_salts: Salts = NO_SALTS
     effect_salts: Salts = NO_SALTS
     limits_per_slot: int = 1
+    slot_first: bool = False
 
     def __post_init__(self) -> None:
         if self.within <= timedelta(0):
@@ -86,9 +90,10 @@ class IntervalJoin:
         # millisecond longer for an inclusive one, so they are strict comparisons with the next microsecond.
         placed = placed.withColumn("_after_cause", F.col(self.cause_time) + F.lit(clock.MICROSECOND))
         offered = offered.withColumn("_after_effect", F.col(self.effect_time) + F.lit(clock.MICROSECOND))
+        same_key = [F.col(self.cause_key) == F.col(self.effect_key)]
+        same_place = [F.col(part) == F.col(f"_offered{part}") for part in ("_slot", "_row", "_column")]
         condition = [
-            F.col(self.cause_key) == F.col(self.effect_key),
-            *[F.col(part) == F.col(f"_offered{part}") for part in ("_slot", "_row", "_column")],
+            *(same_place + same_key if self.slot_first else same_key + same_place),
             F.col(self.cause_time) < F.col("_after_effect"),
             F.col(self.effect_time) < F.col("_after_cause") + F.lit(self.within),
         ]

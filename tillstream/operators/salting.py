@@ -19,6 +19,11 @@ from tillstream.session import task_width
 MIN_ROWS_PER_SALT = 10_000
 _ROWS_TO_ESTIMATE_A_SHARE = 1000
 
+# Fewer rows than this, of both sides together, make under a million pairs.
+CROWD = 2000
+_ROWS_TO_NOTICE_A_CROWD = 40
+MAX_LISTED_KEYS = 256
+
 
 @dataclass(frozen=True)
 class Salts:
@@ -38,6 +43,18 @@ class Salts:
             raise ValueError(f"there must be at least one salt, not {count}")
         return cls({}, count)
 
+    @classmethod
+    def for_crowded_keys(cls, count: int, rows: DataFrame, key: str, further_keys: Sequence[str] = ()) -> Salts:
+        """Salts for a stream whose ``rows`` are known, only for keys with a ``CROWD`` of equal ``further_keys``.
+
+        A delivery may be any part of the rows, so a group's size counts and not its share. Sizes are
+        estimated. If the crowded keys are too many to list in a plan, every key gets the salts.
+        """
+        groups = rows.sample(_ROWS_TO_NOTICE_A_CROWD / CROWD, seed=0).groupBy(key, *further_keys).count()
+        crowded = groups.where(F.col("count") >= _ROWS_TO_NOTICE_A_CROWD).select(key).dropna().distinct()
+        hot = sorted(value for (value,) in crowded.take(MAX_LISTED_KEYS + 1))
+        return cls.for_every_key(count) if len(hot) > MAX_LISTED_KEYS else cls(dict.fromkeys(hot, count))
+
     @property
     def spread_anything(self) -> bool:
         return bool(self.counts) or self.default > 1

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillstream.ads import live_attribution, live_feeds
 from tillstream.ads.calibration import calibrate
-from tillstream.ads.feeds import CLICKS, IMPRESSIONS, both_feeds
+from tillstream.ads.feeds import CLICKS, IMPRESSIONS, both_feeds, clicks_from_events
 from tillstream.functions import clock
+from tillstream.operators.salting import Salts
 from tillstream.plans.ads import (
     BOTH_FEEDS_SQL,
     MATCHES_SQL,
@@ -50,6 +51,11 @@ def _replay_together(impressions: DataFrame, clicks: DataFrame, span: timedelta,
     return Replay(impressions.sparkSession).prepare(delivery, columns, impressions=impressions, clicks=clicks)
 
 
+def _feed_salts(spark: SparkSession, data_dir: str) -> Salts:
+    """The ``salts`` for joining a replay of the stored feeds, or of any part of them."""
+    return live_attribution.salts_for_history(*tables.ad_feeds(spark, data_dir))
+
+
 def start_attribution(replay: Replay, output: str, **options: Any) -> LiveTable:
     """Start the attribution job, with any of its options, on the inboxes of ``replay_feeds``."""
     inboxes = replay.inbox("impressions"), replay.inbox("clicks")
@@ -93,7 +99,7 @@ STREAMED_ATTRIBUTION_SQL = f"""
 
 def ad_attribution_stream(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Each on-time impression with its clicks, or with none once none can come."""
-    return _attributed(replay_feeds(spark, data_dir, span))
+    return _attributed(replay_feeds(spark, data_dir, span), salts=_feed_salts(spark, data_dir))
 
 
 STREAMED_PAIRS_SQL = f"""
@@ -102,12 +108,12 @@ STREAMED_PAIRS_SQL = f"""
 
 def stream_attribution_inner(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Each on-time click with the impressions of its ad in the minute before it."""
-    return _attributed(replay_feeds(spark, data_dir, span), keep_unclicked=False)
+    return _attributed(replay_feeds(spark, data_dir, span), keep_unclicked=False, salts=_feed_salts(spark, data_dir))
 
 
 def ad_attribution_best_effort(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Attribution over unscreened feeds, where a late row still matches if its partner happens to be held."""
-    return _attributed(replay_feeds(spark, data_dir, span), screened=False)
+    return _attributed(replay_feeds(spark, data_dir, span), screened=False, salts=_feed_salts(spark, data_dir))
 
 
 def _calibrated_sql(feed: str, valid: str, usual_seconds: int) -> str:
@@ -146,7 +152,7 @@ def attribution_calibrated_lateness(
     allowances = calibrate(*(rows.where(is_history) for rows in stored))
     replay = _replay_together(*(rows.where(~is_history) for rows in stored), span, _IDS_AND_TIMES)
     seconds = [F.lit(feed.lateness // clock.SECOND).cast("long") for feed in allowances.feeds()]
-    table = _attributed(replay, allowances=allowances)
+    table = _attributed(replay, allowances=allowances, salts=_feed_salts(spark, data_dir))
     return table.withColumns(dict(zip(("impression_allowance", "click_allowance"), seconds)))
 
 
@@ -164,7 +170,9 @@ def single_feed_to_attribution(spark: SparkSession, data_dir: str, span: timedel
     feed = tables.ad_impressions(spark, data_dir).dropna(subset=columns)
     replay = Replay(spark).prepare(by_span(feed, IMPRESSIONS.time, span), columns, feed=feed)
     folders = replay.inbox("feed"), scratch_folder(spark, "attribution")
-    return replay.finish(live_attribution.start_feed_attribution(spark, *folders, *columns, settings=replay.settings))
+    salts = live_attribution.salts_for_history(feed, clicks_from_events(feed, *columns))
+    job = live_attribution.start_feed_attribution(spark, *folders, *columns, salts=salts, settings=replay.settings)
+    return replay.finish(job)
 
 
 RESTARTED_ATTRIBUTION_SQL = f"""
@@ -182,9 +190,10 @@ def ad_attribution_restart(spark: SparkSession, data_dir: str, stop_before: date
     replay, output = Replay(spark), scratch_folder(spark, "attribution")
     early = F.col("received_time") < clock.literal(stop_before)
     delivery = by_span(both_feeds(impressions, clicks), "received_time", DELIVERY_SPAN)
+    salts = _feed_salts(spark, data_dir)
 
     def run() -> DataFrame:
-        job = start_attribution(replay, output)
+        job = start_attribution(replay, output, salts=salts)
         replay.finish(job)
         return job.table.read_deliveries()
 
@@ -209,7 +218,9 @@ FULL_ACCOUNTING_SQL = f"""
 def stream_attribution_full_outer(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Matched pairs, impressions without a click and clicks without an impression, from the two streams."""
     replay, path = replay_feeds(spark, data_dir, span), scratch_folder(spark, "accounting")
-    job = live_attribution.start_full_accounting(*_streams(replay), path, name="ad_outcomes", settings=replay.settings)
+    job = live_attribution.start_full_accounting(
+        *_streams(replay), path, salts=_feed_salts(spark, data_dir), name="ad_outcomes", settings=replay.settings
+    )
     return replay.finish(job)
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.ads.live_attribution import AD_ATTRIBUTION
+from tillstream.ads.live_attribution import AD_ATTRIBUTION, salts_for_history
 from tillstream.functions import clock
 from tillstream.plans import ad_streams, retail_streams
 from tillstream.retail.live_totals import PURCHASE_STREAM, start_spend_totals
 from tillstream.retail.spend import SPEND_COLUMNS
 from tillstream.session import side_by_side
 from tillstream.sources.folders import scratch_folder
+from tillstream.sources.tables import ad_feeds
 from tillstream.streaming.polling import poll
 
 _PROGRESS = f"""
@@ -32,7 +33,7 @@ def live_table_reads_while_running(spark: SparkSession, data_dir: str) -> DataFr
     totals_path = f"{output}/{PURCHASE_STREAM}"
     with (
         start_spend_totals(lines.stream("lines"), totals_path, clock.HOUR, PURCHASE_STREAM, lines.settings) as totals,
-        ad_streams.start_attribution(feeds, output) as attribution,
+        ad_streams.start_attribution(feeds, output, salts=salts_for_history(*ad_feeds(spark, data_dir))) as attribution,
     ):
         steps = [
             lambda: poll(spark, [totals, attribution], _PROGRESS, pause=clock.SECOND / 4, rest=2),
