@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,6 +22,7 @@ from tillstream.sources.file_streams import stream_parquet
 from tillstream.sources.schemas import EVENTS
 from tillstream.sources.tables import ad_feeds
 from tillstream.streaming import sinks
+from tillstream.streaming.replay import Replay
 from tillstream.streaming.sinks import append_to_table
 
 
@@ -134,6 +136,29 @@ def test_copies_of_an_ad_that_turns_hot_later_are_spread_for_under_twice_the_row
     assert len(left + right) < 2 * 3300
 
 
+def test_a_replayed_join_on_the_ad_copies_only_the_clicks_of_crowded_ads(spark, tmp_path):
+    odd_ids = (None, 0, -1)
+    impressions = [impression(1, 30)] * 5000 + [impression(ad_id, 30) for ad_id in (2, 2, *odd_ids)]
+    impressions.append((3, None, at(hours=7), None, None))
+    clicks = [click(ad_id, 20) for ad_id in (1, 2, 2, 3, 4, *odd_ids)] + [(2, None, at(hours=7))]
+    write_parquet(tmp_path / "ad_impressions.parquet", impressions, IMPRESSIONS.schema)
+    write_parquet(tmp_path / "ad_clicks.parquet", clicks, CLICKS.schema)
+    with mock.patch.object(Replay, "finish", autospec=True, side_effect=Replay.finish) as finish:
+        pairs = ad_streams.stream_join_on_ad_id(spark, str(tmp_path))
+
+    seen, hit = at(seconds=30), at(seconds=20)
+    assert_rows(pairs, [(1, seen, hit)] * 5000 + [(2, seen, hit)] * 4 + [(2, seen, None)] * 2 + [(3, None, hit)])
+    held = Counter(ad_id for ad_id, *_ in state_keys(spark, finish.call_args.args[1], "right"))
+    assert held == {1: 8, 2: 3, 3: 1, 4: 1}
+
+
+def test_the_join_on_the_ad_spends_no_lookups_on_counting_its_rows(spark, shown, clicked, output):
+    shown.put(*[impression(ad_id, 0) for ad_id in range(1, 11)])
+    job = start_join("id only", spark, shown, clicked, output, replace(ON_HEAP, state_on_disk=True))
+    job.finish()
+    assert len(state_keys(spark, job, "left")) == 10 and rows_held(job) <= 0
+
+
 @pytest.mark.parametrize("files_per_delivery", [1, None], ids=["file by file", "all at once"])
 @pytest.mark.parametrize("kind", ["inner", "left", "full"])
 def test_a_row_right_at_its_allowance_counts_under_any_cut(spark, shown, clicked, output, kind, files_per_delivery):

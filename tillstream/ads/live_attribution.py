Do less state work per row in stream_join_on_ad_id

Symptom: stream_join_on_ad_id took 5612 CPU seconds per GB of ad feeds.
Evidence: 157 of 170 CPU seconds went to the stateful join. It took in 3.84 million rows for 2.16 million events, because every click was copied to eight salts, and RocksDB did an extra lookup per write to count its rows.
Fix: A replay copies only the clicks of crowded ads (grid_for_history), and the join no longer counts the rows it holds. Live jobs still spread every ad.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1699 -> 903 s, shuffle 0.48 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.70 GB, longest task 56 -> 26 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 13065 -> 4318 s, shuffle 3.38 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 4.23 GB, longest task 58 -> 26 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1664 -> 736 s, shuffle 0.48 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.70 GB, longest task 49 -> 24 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -21,7 +21,7 @@ from tillstream.sources.file_streams import stream_parquet, with_origin
 from tillstream.sources.folders import Folder
 from tillstream.sources.result_tables import AppendTable
 from tillstream.streaming.marks import GroupKeys, JoinSide, with_lasting_watermark
-from tillstream.streaming.settings import CHECKPOINT, DEFAULT_SETTINGS, PASSING_STATE, StreamSettings
+from tillstream.streaming.settings import CHECKPOINT, DEFAULT_SETTINGS, PASSING_STATE, UNCOUNTED_STATE, StreamSettings
 from tillstream.streaming.sinks import LiveTable, append_finished, append_to_table, for_each_delivery, pin_parameters
 
 AD_ATTRIBUTION = "ad_attribution"
@@ -32,6 +32,10 @@ SALTS = 4
 # click needs copies for the slot before. With a click for every tenth impression, the join then takes in
 # 1.35 times the rows of the feeds.
 LIMITS_PER_SLOT = 5
+# The join on the ad alone has no slots to spread an ad, only its salts.
+SALTS_WITHOUT_SLOTS = 2 * SALTS
+
+Grid = tuple[int | Salts, int | Salts]
 
 
 def salts_for_history(impressions: DataFrame, clicks: DataFrame, within: timedelta = CLICK_LIMIT) -> Salts:
@@ -46,6 +50,15 @@ def salts_for_history(impressions: DataFrame, clicks: DataFrame, within: timedel
     return Salts.for_crowded_keys(SALTS, shown.union(clicked), "ad_id", ["slot"])
 
 
+def grid_for_history(impressions: DataFrame, clicks: DataFrame) -> Grid:
+    """The ``grid`` for joining stored feeds on the ad alone, where it is known which ads will be crowded.
+
+    Those are spread as in a live stream. The clicks of all others are held once.
+    """
+    ads = impressions.select("ad_id").union(clicks.select("ad_id")).where(CLICKS.has_valid_id())
+    return Salts.for_crowded_keys(SALTS_WITHOUT_SLOTS, ads, "ad_id"), 1
+
+
 def start_attribution_job(
     spark: SparkSession,
     impressions_folder: str,
@@ -210,22 +223,23 @@ def start_join_on_ad_id(
     impressions: DataFrame,
     clicks: DataFrame,
     path: str,
-    grid: tuple[int, int] = (2 * SALTS, 1),
+    grid: Grid = (SALTS_WITHOUT_SLOTS, 1),
     name: str | None = None,
     settings: StreamSettings = DEFAULT_SETTINGS,
 ) -> LiveTable:
     """Pair every click with every impression of its ad, whatever their times. The state grows for ever.
 
     Each ad is spread over a ``grid`` of tasks: an impression takes one of its rows and a click one of its
-    columns. The default copies only the clicks, which are the fewer.
+    columns. The default copies only the clicks, which are the fewer; ``grid_for_history`` only those of crowded ads.
     """
     pin_parameters(impressions.sparkSession, path, grid=grid)
     shown, clicked = (
         with_origin(rows, f"_{feed.name}").where(CLICKS.has_valid_id()).select("ad_id", feed.time, f"_{feed.name}")
         for feed, rows in ((IMPRESSIONS, impressions), (CLICKS, clicks))
     )
-    pairs = salted_join(shown, clicked, "ad_id", *map(Salts.for_every_key, grid))
-    return append_to_table(pairs.select("ad_id", IMPRESSIONS.time, CLICKS.time), path, name, settings)
+    salts = (side if isinstance(side, Salts) else Salts.for_every_key(side) for side in grid)
+    pairs = salted_join(shown, clicked, "ad_id", *salts)
+    return append_to_table(pairs.select("ad_id", IMPRESSIONS.time, CLICKS.time), path, name, settings, UNCOUNTED_STATE)
 
 
 def start_click_enrichment(

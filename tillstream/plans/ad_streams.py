@@ -247,7 +247,8 @@ SAME_AD_PAIRS_SQL = """
 def stream_join_on_ad_id(spark: SparkSession, data_dir: str, span: timedelta = DELIVERY_SPAN) -> DataFrame:
     """Every click with every impression of the same ad, from two streams and with no time limit."""
     replay, path = replay_feeds(spark, data_dir, span), scratch_folder(spark, "ad-pairs")
-    job = live_attribution.start_join_on_ad_id(*_streams(replay), path, name="ad_pairs", settings=replay.settings)
+    grid = live_attribution.grid_for_history(*tables.ad_feeds(spark, data_dir))
+    job = live_attribution.start_join_on_ad_id(*_streams(replay), path, grid, name="ad_pairs", settings=replay.settings)
     return replay.finish(job)
 
 

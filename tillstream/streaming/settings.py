@@ -28,12 +28,14 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Counting the held rows for the progress report takes a lookup before every write and every removal.
+UNCOUNTED_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 # For jobs whose state takes in every row and soon lets it go. A log of those changes is as long as the input,
 # and a restart would have to play it again, while a snapshot has only to be opened.
 PASSING_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
-    # Counting the held rows for the progress report takes a lookup before every write and every removal.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **UNCOUNTED_STATE,
 }
 
 _one_start_at_a_time = threading.Lock()
