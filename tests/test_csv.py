@@ -12,6 +12,7 @@ from tests import odd_tables
 from tests.comparing import assert_rows
 from tests.making import HEADER, ON_HEAP, Inbox, Line, at, day, frame, lines_frame
 from tillstream.functions.csv_fields import all_fields, read_as, split_fields
+from tillstream.retail import product_sales
 from tillstream.retail.batch_report import run_batch_report
 from tillstream.retail.csv_export import export_day_files, read_day_files, stream_day_files
 from tillstream.retail.csv_load import CsvLayout, start_csv_load
@@ -20,6 +21,7 @@ from tillstream.retail.product_sales import read_export, start_product_sales
 from tillstream.sources import csv_files, csv_headers, csv_schema
 from tillstream.sources.result_tables import read_result_table
 from tillstream.sources.schemas import INVOICE_CSV_HEADER, INVOICE_LINE, RETAIL_CSV_LINES
+from tillstream.streaming.settings import StreamSettings
 from tillstream.streaming.sinks import append_to_table
 
 
@@ -204,3 +206,45 @@ def test_product_sales_read_each_value_for_one_purpose_only(spark, tmp_path, out
     assert types == ["int", "int", "bigint", "bigint", "string", "bigint", "double", "timestamp_ntz"]
     rejected = read_result_table(spark, f"{output}/product_sales_quarantine").select("file_name", "raw_line")
     assert_rows(rejected, [("day 1+%.csv", "broken"), ("no header.csv", "stray")])
+
+
+_SALES_HEADER = "StockCode,Quantity,UnitPrice,InvoiceDate"
+_SWAPPED_HEADER = "StockCode,UnitPrice,Quantity,InvoiceDate"
+# These files are made up for the test, and some are broken on purpose.
+_ODD_EXPORT = {
+    "repeats.csv": f"{_SALES_HEADER}\nA,2,3,\n{_SALES_HEADER}\nA,2,3,\n\n,,,\nA,two,3,\n",
+    "header last.csv": f"A,5,1,\n{_SWAPPED_HEADER}\n",
+    "no header.csv": "stray\n",
+    "empty.csv": "",
+}
+
+
+@pytest.mark.parametrize(("most_files", "searches"), [(10, 1), (2, 2)], ids=["few files", "too many files"])
+def test_product_sales_reuse_the_headers_found_for_the_schema(spark, tmp_path, output, most_files, searches):
+    inbox = Inbox(tmp_path / "in")
+    for name, text in _ODD_EXPORT.items():
+        (inbox.folder / name).write_text(text)
+    with (
+        patch.object(csv_headers, "headers", wraps=csv_headers.headers) as search,
+        patch.dict(vars(product_sales), _MAX_REUSED_HEADERS=most_files),
+    ):
+        sales = start_product_sales(spark, inbox.path, output, StreamSettings(files_per_delivery=None)).finish()
+    assert_rows(sales, [("A", 3, 5, 17, None), (None, 1, None, None, None)])
+    rejected = read_result_table(spark, f"{output}/product_sales_quarantine").select("file_name", "problem")
+    assert_rows(rejected, [("repeats.csv", "unreadable Quantity"), ("no header.csv", csv_headers.NO_HEADER)])
+    assert search.call_count == searches
+
+
+@pytest.mark.parametrize("name", ["1.csv", "2.csv"], ids=["replaced", "added"])
+def test_a_file_written_after_the_inference_is_read_by_its_own_header(spark, tmp_path, output, name):
+    def save_and_write(*arguments):
+        save_schema(*arguments)
+        (inbox.folder / name).write_text(f"{_SWAPPED_HEADER}\nB,5,1,\n")
+
+    inbox, save_schema = Inbox(tmp_path / "in"), csv_schema.save_schema
+    (inbox.folder / "0.csv").write_text(f"{_SALES_HEADER}\nA,2,3,\n")
+    (inbox.folder / "1.csv").write_text(f"{_SALES_HEADER}\n")
+    with patch.object(csv_schema, "save_schema", save_and_write):
+        sales = start_product_sales(spark, inbox.path, output, StreamSettings(files_per_delivery=None)).finish()
+    assert_rows(sales, [("A", 1, 2, 6, None), ("B", 1, 1, 5, None)])
+    assert_rows(read_result_table(spark, f"{output}/product_sales_quarantine"), [])

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -86,6 +87,19 @@ def start_csv_load(
     return for_each_parsed_delivery(lines, layout.parse, f"{output_folder}/{QUARANTINE}", table, table.append, settings)
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """A cheaper way to parse the first deliveries of a stream.
+
+    Attributes:
+        refuted_by: true for a rejected line which shows that ``parse`` does not suit its delivery. That
+            delivery and all later ones are parsed the usual way.
+    """
+
+    parse: Callable[[DataFrame], DataFrame]
+    refuted_by: Column
+
+
 def for_each_parsed_delivery(
     lines: DataFrame,
     parse: Callable[[DataFrame], DataFrame],
@@ -93,15 +107,28 @@ def for_each_parsed_delivery(
     table: ResultTable,
     write: Callable[[DataFrame, int], None],
     settings: StreamSettings,
+    shortcut: Shortcut | None = None,
 ) -> LiveTable:
     """Like ``for_each_delivery`` with the valid rows of some text. The other lines are kept, counted and logged."""
     quarantine = AppendTable(lines.sparkSession, quarantine_path, _REJECTED_LINE)
 
+    def store(valid: DataFrame, faulty: DataFrame, delivery: int) -> None:
+        quarantine.append(faulty, delivery)
+        if rejected := quarantine.read_delivery(delivery).count():
+            _log.warning("%d lines of delivery %d were rejected; see %s", rejected, delivery, quarantine.path)
+        write(valid, delivery)
+
     def sort_out(delivered: DataFrame, delivery: int) -> None:
+        nonlocal shortcut
+        if shortcut:
+            with cached(csv_files.without_valid_text(shortcut.parse(delivered))) as parsed:
+                faulty = csv_files.rejected_lines(parsed)
+                faults, refuted = faulty.agg(F.count("*"), F.bool_or(shortcut.refuted_by)).first()
+                if not refuted:
+                    store(csv_files.valid_rows(parsed), faulty if faults else faulty.limit(0), delivery)
+                    return
+            shortcut = None
         with cached(csv_files.without_valid_text(parse(delivered))) as parsed:
-            quarantine.append(csv_files.rejected_lines(parsed), delivery)
-            if rejected := quarantine.read_delivery(delivery).count():
-                _log.warning("%d lines of delivery %d were rejected; see %s", rejected, delivery, quarantine.path)
-            write(csv_files.valid_rows(parsed), delivery)
+            store(csv_files.valid_rows(parsed), csv_files.rejected_lines(parsed), delivery)
 
     return for_each_delivery(lines, table, sort_out, settings)

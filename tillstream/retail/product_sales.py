@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from tillstream.functions.money import MAX_COST, cost_sum
-from tillstream.retail.csv_load import QUARANTINE, TOO_COSTLY, for_each_parsed_delivery
+from tillstream.retail.csv_load import QUARANTINE, TOO_COSTLY, Shortcut, for_each_parsed_delivery
 from tillstream.session import cached
 from tillstream.sources import csv_files, csv_headers, csv_schema
 from tillstream.sources.file_streams import stream_reader
@@ -30,6 +32,15 @@ _SETTLED_TYPES = {
     "invoicedate": TimestampNTZType(),
 }
 _COMBINE = {"line_count": F.sum, "total_quantity": F.try_sum, "total_cost": F.try_sum, "last_time": F.max}
+# Every delivery gets all reused headers. With more files than this, each searches for its own few.
+_MAX_REUSED_HEADERS = 10_000
+
+
+class SearchedFiles(NamedTuple):
+    """The lines of the files that a folder held at one moment, and the headers found among them."""
+
+    lines: DataFrame
+    headers: DataFrame
 
 
 def start_product_sales(
@@ -41,10 +52,12 @@ def start_product_sales(
     need the columns StockCode, Quantity, UnitPrice and InvoiceDate, in any order and case. Unreadable
     lines go to ``product_sales_quarantine``.
     """
+    searched = None
     try:
         schema = csv_schema.load_schema(spark, output_folder)
     except FileNotFoundError:
-        schema = infer_export_schema(spark, input_folder)
+        searched = search_export(spark, input_folder)
+        schema = infer_export_schema(spark, input_folder, searched)
         csv_schema.save_schema(spark, schema, output_folder)
     totals = sales_per_product(no_rows(spark, INVOICE_LINE)).schema
     table = VersionedTable(spark, f"{output_folder}/{PRODUCT_SALES}", totals, ["stock_code"], PRODUCT_SALES)
@@ -58,7 +71,10 @@ def start_product_sales(
     needed = StructType([field for field in schema if field.name.lower() in _NEEDED])
     text = csv_headers.text_lines(stream_reader(spark, settings.files_per_delivery), input_folder)
     quarantine = f"{output_folder}/{PRODUCT_SALES}_{QUARANTINE}"
-    return for_each_parsed_delivery(text, lambda lines: _parse(lines, needed), quarantine, table, add, settings)
+    shortcut = _reusing_headers(searched, needed) if searched else None
+    return for_each_parsed_delivery(
+        text, lambda lines: _parse(lines, needed), quarantine, table, add, settings, shortcut
+    )
 
 
 def sales_per_product(lines: DataFrame) -> DataFrame:
@@ -71,10 +87,15 @@ def sales_per_product(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_export_schema(spark: SparkSession, folder: str) -> StructType:
-    """The columns that the headers of a folder's files name, each with the narrowest type that fits its values."""
+def search_export(spark: SparkSession, folder: str) -> SearchedFiles:
+    """Find the headers of a folder's files, which takes a pass over all their lines."""
     lines = csv_headers.text_lines(spark.read, folder)
-    headers = csv_headers.headers(lines, list(_NEEDED))
+    return SearchedFiles(lines, csv_headers.headers(lines, list(_NEEDED)))
+
+
+def infer_export_schema(spark: SparkSession, folder: str, searched: SearchedFiles | None = None) -> StructType:
+    """The columns that the headers of a folder's files name, each with the narrowest type that fits its values."""
+    lines, headers = searched or search_export(spark, folder)
     headings = {f"column_{at}": name for at, name in enumerate(csv_headers.heading_names(headers) or _NEEDED)}
     unsettled = {column: name for column, name in headings.items() if name.lower() not in _SETTLED_TYPES}
     types = dict(_SETTLED_TYPES)
@@ -90,11 +111,24 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return csv_files.valid_rows(_parse(csv_headers.text_lines(spark.read, folder), schema))
 
 
-def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
+def _reusing_headers(searched: SearchedFiles, schema: StructType) -> Shortcut | None:
+    """Spare the first deliveries, which bring the files that were searched, a second search.
+
+    A file that has come or changed its layout since then shows by its header, which is rejected as a line.
+    """
+    if not 0 < len(searched.lines.inputFiles()) <= _MAX_REUSED_HEADERS:
+        return None
+    headers = F.broadcast(searched.headers)
+    return Shortcut(lambda lines: _parse(lines, schema, headers), refuted_by=csv_headers.is_header(list(_NEEDED)))
+
+
+def _parse(lines: DataFrame, schema: StructType, headers: DataFrame | None = None) -> DataFrame:
     """Only a needed column can make a line unreadable; an unreadable value in any other is null."""
+    if headers is None:
+        headers = csv_headers.headers(lines, list(_NEEDED))
     usable = StructType([field for field in schema if field.name.lower() not in csv_files.LINE_COLUMNS])
     headings = dict(zip(csv_files.text_columns(usable), usable.names))
-    fields = csv_headers.split_by_header(lines, csv_headers.headers(lines, list(_NEEDED)), headings)
+    fields = csv_headers.split_by_header(lines, headers, headings)
     optional = [name for name in usable.names if name.lower() not in _NEEDED]
     parsed = csv_files.type_fields(fields, usable, loose=True, optional=optional)
     return csv_files.reject(parsed, F.abs(F.col("quantity") * F.col("unitprice")) >= MAX_COST, TOO_COSTLY)

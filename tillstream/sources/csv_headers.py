@@ -30,13 +30,16 @@ def headers(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     A file may repeat its header, but one with two different headers has none. The result is stored, so
     that Spark knows whether it is small enough to broadcast.
     """
-    candidates = lines.where(F.col("raw_line").rlike(rf"(?i)\Q{required[0]}\E"))
-    lacking = F.array_except(F.lit([name.lower() for name in required]), _folded("_fields"))
-    found = _with_fields(candidates).where(F.size(lacking) == 0)
+    found = _with_fields(lines.where(_mentions(required[0]))).where(_holds_all("_fields", required))
     files = found.groupBy("file_path").agg(F.min("_fields").alias("header"), F.max("_fields").alias("other"))
     return materialize(files.where(F.col("header") == F.col("other")).drop("other"), "headers")
 
 
+def is_header(required: Sequence[str]) -> Column:
+    """Whether ``headers`` would take a ``raw_line`` for a header."""
+    return _mentions(required[0]) & _holds_all(all_fields(F.col("raw_line")), required)
+
+
 def heading_names(file_headers: DataFrame) -> list[str]:
     """One spelling of each name in the result of ``headers``, in the order of the files' columns."""
     names = file_headers.select("header").distinct().select(F.posexplode("header").alias("place", "name"))
@@ -60,6 +63,14 @@ def split_by_header(lines: DataFrame, file_headers: DataFrame, headings: Mapping
     return rows.select(source, "raw_line", problem.alias("problem"), *texts)
 
 
+def _mentions(name: str) -> Column:
+    return F.col("raw_line").rlike(rf"(?i)\Q{name}\E")
+
+
+def _holds_all(fields: Column | str, names: Sequence[str]) -> Column:
+    return F.size(F.array_except(F.lit([name.lower() for name in names]), _folded(fields))) == 0
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # A generator keeps the optimizer from repeating the split inside every later filter and column.
     return lines.withColumn("_fields", F.explode(F.array(all_fields(F.col("raw_line")))))
