@@ -421,3 +421,16 @@ def test_a_late_click_withdraws_the_unclicked_row_and_a_second_merge_changes_not
     assert_rows(table.merge_late_rows(impressions, clicks), [(*withdrawn, 2, 0), (*inserted, 0, 2)])
     assert_rows(table.merge_late_rows(impressions, clicks), [])
     assert_rows(table.read(), [(*inserted, 2), (2, at(), None, 1)])
+
+
+def test_click_enrichment_reads_each_delivery_once(spark, clicked, output):
+    stored = [impression(1, 50), impression(1, 50), impression(2, 0), impression(None, 50), (3, None, at(), None, None)]
+    clicked.put(click(1, 70), click(1, 70), *[click(2, 61)] * 3)
+    clicked.put(click(2, 60), *[(3, None, at())] * 2)
+    clicked.put(click(None, 50), click(0, 50))
+    history = frame(spark, stored, IMPRESSIONS.schema)
+    job = live_attribution.start_click_enrichment(clicked.stream(spark), history, output)
+    details, nothing = ("/news/today", "phone"), (None, None, None)
+    matched = [(1, at(seconds=70), at(seconds=50), *details)] * 4 + [(2, at(seconds=60), at(), *details)]
+    assert_rows(job.finish(), matched + [(2, at(seconds=61), *nothing)] * 3 + [(3, None, *nothing)] * 2)
+    assert [progress.numInputRows for progress in job.queries[0].recentProgress[:2]] == [5, 3]

@@ -60,6 +60,13 @@ def test_inner_and_outer_joins(sides, cause_salts, effect_salts):
     assert_rows(rule.join(*sides, "full_outer"), PAIRS + LONE_CAUSES + LONE_EFFECTS)
 
 
+@pytest.mark.parametrize("cause_salts", [NO_SALTS, Salts({1: 5, 2: 2})], ids=["plain causes", "salted causes"])
+@pytest.mark.parametrize("effect_salts", [NO_SALTS, Salts({1: 3, 3: 2})], ids=["plain effects", "salted effects"])
+def test_unmatched_rows_rebuilt_from_their_count_keep_their_copies_and_nulls(sides, cause_salts, effect_salts):
+    rule = replace(RULE, cause_salts=cause_salts, effect_salts=effect_salts)
+    assert_rows(rule.settle(rule.unsettled(*sides, "full_outer"), measured=True), PAIRS + LONE_CAUSES + LONE_EFFECTS)
+
+
 def test_flags_agree_with_the_pairs(sides):
     assert_rows(RULE.flag_causes(*sides, "flag"), [(*cause, cause + NOTHING not in LONE_CAUSES) for cause in CAUSES])
     assert_rows(RULE.flag_effects(*sides, "flag"), [(*row, NOTHING + row not in LONE_EFFECTS) for row in EFFECTS])

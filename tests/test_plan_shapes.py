@@ -15,6 +15,7 @@ from tillstream.operators.salting import NO_SALTS, Salts, salted_join
 from tillstream.plans import ads, retail
 from tillstream.retail import audit
 from tillstream.sources import tables
+from tillstream.sources.folders import materialize
 
 ROWS = 60_000
 
@@ -143,6 +144,22 @@ def test_attribution_spreads_exact_copies_of_either_feed(hot_rows, configure, co
     assert largest_share_of_a_task(table) < 0.1
 
 
+def test_settling_without_hot_keys_takes_two_reads_and_no_join(spark, small_dir, plan_of):
+    rule = attribution.click_rule()
+    joined = rule.unsettled(*attribution.join_sides(*tables.ad_feeds(spark, small_dir)), "right_outer")
+    plan = plan_of(rule.settle(materialize(joined, "joined"), measured=True))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 1, 0)
+
+
+def test_settling_spreads_the_exact_copies_of_an_unmatched_click(hot_rows, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    clicks = hot_rows.select(F.col("key").alias("ad_id"), clock.literal(at()).alias("click_time"))
+    later = clicks.distinct().select("ad_id", clock.literal(at(hours=1)).alias("impression_time"))
+    sides = attribution.join_sides(later, clicks)
+    rule = attribution.click_rule().salted_for(*sides)
+    assert largest_share_of_a_task(rule.settle(rule.unsettled(*sides, "right_outer"), measured=True)) < 0.1
+
+
 def test_salts_are_drawn_in_an_order_that_a_retried_task_repeats(hot_rows, plan_of):
     plan = plan_of(salted_join(hot_rows, hot_rows.select("key"), "key", Salts({1: 4}), NO_SALTS))
     assert re.search(r"rand\(.*\n.*Sort \[xxhash64", plan)

@@ -263,9 +263,11 @@ def start_click_enrichment(
 
     def write(rows: DataFrame, delivery: int) -> None:
         clicked = CLICKS.join_side(rows)
-        with cached(shown.where(near_times(IMPRESSIONS.time, rows, CLICKS.time, within))) as reachable:
+        with cached(rows), cached(shown.where(near_times(IMPRESSIONS.time, rows, CLICKS.time, within))) as reachable:
             rule = click_rule(within).salted_for(reachable, clicked)
             with cached(rule.unsettled(reachable, clicked, "right_outer")) as joined:
-                table.append(rule.settle(joined).withColumnRenamed(CLICKS.key, "ad_id"), delivery)
+                # Every reader of a cache that is still empty would start the join for itself.
+                joined.select().write.format("noop").mode("append").save()
+                table.append(rule.settle(joined, measured=True).withColumnRenamed(CLICKS.key, "ad_id"), delivery)
 
     return for_each_delivery(clicks, table, write, settings)

@@ -106,10 +106,13 @@ class IntervalJoin:
             marks.append(F.when(F.col("_column").isNull(), copy).alias(_LONE_EFFECT))
         return placed.join(offered, condition, how).select(*causes.columns, *effects.columns, *marks)
 
-    def settle(self, joined: DataFrame) -> DataFrame:
+    def settle(self, joined: DataFrame, measured: bool = False) -> DataFrame:
         """Finish the result of ``unsettled``, which is read several times.
 
         A stream gives up all copies of a row in the same micro-batch, since they carry the same time.
+
+        If the salts were ``measured`` by ``salted_for``, a key without any has few enough equal rows for one
+        task. Its unmatched rows are then rebuilt from their count, which spares a read and a join.
         """
         cause_copies, effect_copies = self.effect_salts.count(self.cause_key), self.cause_salts.count(self.effect_key)
         effect_copies *= self._slots_reached(joined, self.limits_per_slot)
@@ -119,7 +122,7 @@ class IntervalJoin:
         }
         marks = [mark for mark in sides if mark in joined.columns]
         certain = joined.where(F.coalesce(*marks).isNull()) if marks else joined
-        unmatched = [_unmatched_in_all_copies(joined, mark, *sides[mark]) for mark in marks]
+        unmatched = [_unmatched_in_all_copies(joined, mark, *sides[mark], measured) for mark in marks]
         return reduce(DataFrame.unionByName, unmatched, certain).drop(*marks)
 
     def flag_causes(self, causes: DataFrame, effects: DataFrame, flag: str) -> DataFrame:
@@ -179,12 +182,19 @@ class IntervalJoin:
 
 
 def _unmatched_in_all_copies(
-    joined: DataFrame, mark: str, key: str, time: str, copies: Column, salts: Salts
+    joined: DataFrame, mark: str, key: str, time: str, copies: Column, salts: Salts, measured: bool
 ) -> DataFrame:
     """The first copy of each row whose ``copies`` all bear the mark. Rows of one key and time share their fate."""
     lone = joined.where(F.col(mark).isNotNull())
     is_first = F.col(mark) == 0
-    verdicts = lone.groupBy(key, time).agg((F.count("*") == F.count_if(is_first) * copies).alias("_all_lone"))
-    unmatched = salts.copy(verdicts.where("_all_lone"), key, "_salt")
-    first_copies = salts.draw(lone.where(is_first), key, "_salt")
-    return join_null_safe(first_copies, unmatched, [key, time, "_salt"], "left_semi").drop("_salt")
+    all_lone = (F.count("*") == F.count_if(is_first) * copies).alias("_all_lone")
+    maybe_hot = lone.where(salts.count(key) > 1) if measured else lone
+    unmatched = salts.copy(maybe_hot.groupBy(key, time).agg(all_lone).where("_all_lone"), key, "_salt")
+    first_copies = salts.draw(maybe_hot.where(is_first), key, "_salt")
+    spread = join_null_safe(first_copies, unmatched, [key, time, "_salt"], "left_semi").drop("_salt")
+    if not measured:
+        return spread
+    equal_rows = lone.where(salts.count(key) == 1).groupBy(lone.drop(mark).columns)
+    counted = equal_rows.agg(all_lone, F.count_if(is_first).cast("int").alias("_rows")).where("_all_lone")
+    rebuilt = counted.withColumn(mark, F.explode(F.array_repeat(F.lit(0), "_rows")))
+    return spread.unionByName(rebuilt.drop("_all_lone", "_rows"))
